@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from ringmeter.session import build_session
+from tests import awkward
+from tests.rows import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +28,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables():
+    return awkward.tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward_tables, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables)
