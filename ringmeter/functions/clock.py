@@ -13,6 +13,8 @@ HALF_HOUR = timedelta(minutes=30)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+RFC_3339_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def now() -> datetime:
     """The wall clock."""
@@ -71,9 +73,9 @@ def shifted(time: Column | str, span: timedelta) -> Column:
 
 def ticks(first: Column | str, last: Column | str, step: timedelta) -> Column:
     """The array of times from ``first`` up to ``last``, ``step`` apart; null if there are none."""
-    start, stop = F.unix_micros(first), F.unix_micros(last)
-    instants = F.when(start <= stop, F.sequence(start, stop, F.lit(micros(step)).cast("long")))
-    return F.transform(instants, lambda instant: F.timestamp_micros(instant))
+    if step >= DAY:
+        raise ValueError("a step of a day or more would follow the session's time zone")
+    return F.when(F.unix_micros(first) <= F.unix_micros(last), F.sequence(first, last, F.lit(step)))
 
 
 def utc_day(time: Column | str) -> Column:
@@ -93,7 +95,5 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def rfc3339(time: Column | str) -> Column:
     """``time`` as RFC 3339 text in UTC, to the microsecond."""
-    since_epoch = F.unix_micros(time) * F.expr("INTERVAL 1 MICROSECOND")
-    on_utc_clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
-    # date_format would pass through the session's zone and move times that fall in its summer-time gap.
-    return F.to_csv(F.struct(on_utc_clock), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"})
+    # Unlike date_format, to_csv can be told which zone to write in.
+    return F.to_csv(F.struct(time), RFC_3339_OPTIONS)

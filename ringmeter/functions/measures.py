@@ -89,7 +89,9 @@ def kpis(*names: str) -> list[Column]:
 
 def names_that_apply(conditions: Mapping[str, Column]) -> Column:
     """The sorted array of the names whose condition is true for the row."""
-    return F.array_compact(F.array(*[F.when(conditions[name], name) for name in sorted(conditions)]))
+    # array_compact would do as well, but it keeps the whole stage from being compiled.
+    names = [F.when(conditions[name], name).otherwise("") for name in sorted(conditions)]
+    return F.array_remove(F.array(*names), "")
 
 
 def exceeds(limits: Mapping[str, int]) -> Column:

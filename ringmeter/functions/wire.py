@@ -2,29 +2,42 @@
 
 The wire form is stricter than ``from_json``: "12" is no integer, 417 is no text, a time needs its zone and
 nothing may follow the value. It is also more lenient: names match in any ASCII case and the last of a
-repeated name counts. So objects are parsed as maps of raw tokens and typed afterwards. To tell strings
-from other tokens then, a mark is put at the start of every JSON string beforehand. An unmarked closing
-element, which no input can imitate, shows that the parser read the input to its end.
+repeated name counts.
+
+Nearly all texts are plain: they have only known, lower-case names with values of the right kind. A pattern
+recognises these, and ``from_json`` reads them as they are. All others are parsed as maps of raw tokens and
+typed afterwards, which takes three times as long. To tell strings from other tokens there, a mark is put
+at the start of every JSON string. An unmarked closing element, which no input can imitate, shows that the
+parser has read the input to its end.
 """
 
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ringmeter.functions.clock import rfc3339
-from ringmeter.schemas import ABSENT_VALUES, EVENT_FIELDS, FLAG, INT, OPTIONAL_TEXT, REAL, TEXT, TIME
+from ringmeter.functions.clock import RFC_3339_OPTIONS
+from ringmeter.schemas import ABSENT_VALUES, EVENT_FIELDS, FLAG, INT, OPTIONAL_TEXT, REAL, TEXT, TIME, schema
 
-_MARK = "~"
-_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_ENVELOPE = "parts array<array<map<string, string>>>, malformed string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
-_HOURS_MINUTES = "([01][0-9]|2[0-3]):[0-5][0-9]"
-_RFC_3339 = rf"^{_MARK}\d\d\d\d-\d\d-\d\dT{_HOURS_MINUTES}:[0-5]\d(\.\d+)?(Z|[+-]{_HOURS_MINUTES})\z"
+_MARK = "~"
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_RFC_3339 = rf"\d\d\d\d-\d\d-\d\dT{_HOURS_MINUTES}:[0-5]\d(?:\.\d++)?(?:Z|[+-]{_HOURS_MINUTES})"
+
+# What a value of each type looks like in a plain text. The parser checks the finer points.
+_PLAIN_VALUES = {
+    TEXT: f'"{_STRING_CONTENT}"',
+    INT: r"-?\d++",
+    TIME: f'"{_RFC_3339}"',
+    FLAG: "true|false",
+    REAL: r"-?\d(?:\.\d++)?",
+}
 
 # SQL that turns the token {0} into a value of each type, or into null if it is of another type.
 # Offsets are subtracted by hand because a cast refuses those beyond 18 hours.
@@ -34,17 +47,28 @@ _TYPED = {
     REAL: "if(abs(try_cast({0} AS double)) < double('inf'), try_cast({0} AS double), NULL)",
     FLAG: "CASE {0} WHEN 'true' THEN true WHEN 'false' THEN false END",
     TIME: f"""CASE
-        WHEN {{0}} NOT RLIKE r'{_RFC_3339}' THEN NULL
+        WHEN {{0}} NOT RLIKE r'^{_MARK}{_RFC_3339}\\z' THEN NULL
         WHEN endswith({{0}}, 'Z') THEN try_cast(substr({{0}}, 2) AS timestamp_ltz)
         ELSE try_cast(substr({{0}}, 2, length({{0}}) - 7) || 'Z' AS timestamp_ltz)
              - cast(substr({{0}}, -6) AS INTERVAL HOUR TO MINUTE) END""",
 }
 
 
-def _envelope(array_text: Column) -> Column:
-    marked = F.regexp_replace(array_text, _JSON_STRING, f'"{_MARK}$1')
-    text = F.concat(F.lit('{"parts":['), marked, F.lit(',[{"end":true}]]}'))
-    return F.from_json(text, _ENVELOPE, _STRICT_JSON)
+def _parsed_if_plain(array_text: Column) -> Column:
+    members = "|".join(
+        rf"""(?:{"|".join(n for n in EVENT_FIELDS if EVENT_FIELDS[n] == kind)})"\s*+:\s*+(?:{value}|null)"""
+        for kind, value in _PLAIN_VALUES.items()
+    )
+    plain = rf'^\s*+\[(?:\s*+\{{(?:\s*+"(?:{members})\s*+,?)*+\}}\s*+,?)*+\]\s*+\z'
+    typed = schema(events=T.ArrayType(schema(**EVENT_FIELDS)), malformed=TEXT)
+    wrapped = F.concat(F.lit('{"events":'), array_text, F.lit("}"))
+    return F.when(array_text.rlike(plain), F.from_json(wrapped, typed, _STRICT_JSON))
+
+
+def _parsed_as_tokens(array_text: Column) -> Column:
+    marked = F.regexp_replace(array_text, f'(?s)"({_STRING_CONTENT}"?)', f'"{_MARK}$1')
+    wrapped = F.concat(F.lit('{"parts":['), marked, F.lit(',[{"end":true}]]}'))
+    return F.from_json(wrapped, "parts array<array<map<string, string>>>, malformed string", _STRICT_JSON)
 
 
 def _typed_objects(objects: str) -> str:
@@ -73,17 +97,24 @@ def decode_events(rows: DataFrame, text: str, is_batch: Column) -> DataFrame:
     Absent fields are null.
     """
     array_text = F.when(is_batch, F.col(text)).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    read_to_end = F.expr(
-        "_json.malformed IS NULL AND size(_json.parts) = 2"
-        " AND map_contains_key(get(get(_json.parts, 1), 0), 'end')"
-    )
-    well_formed = read_to_end & (is_batch | F.expr("size(get(_json.parts, 0)) = 1"))
-    objects = F.when(well_formed, F.expr(_typed_objects("coalesce(get(_json.parts, 0), array())")))
+    is_plain = "_plain.malformed IS NULL AND _plain.events IS NOT NULL"
+    read_to_end = """_raw.malformed IS NULL AND size(_raw.parts) = 2
+        AND map_contains_key(get(get(_raw.parts, 1), 0), 'end')"""
+    objects = _typed_objects("coalesce(get(_raw.parts, 0), array())")
     types_fit = " AND ".join(f"(o.tokens.{f} IS NULL OR o.event.{f} IS NOT NULL)" for f in EVENT_FIELDS)
-    events = F.expr(f"if(forall(_objects, o -> {types_fit}), _objects.event, NULL)")
-
-    parsed = _computed_once(rows, "_json", _envelope(array_text))
-    return _computed_once(parsed, "_objects", objects).withColumn("events", events).drop("_json", "_objects")
+    steps = {
+        "_plain": _parsed_if_plain(array_text),
+        "_raw": F.when(~F.expr(is_plain), _parsed_as_tokens(array_text)),
+        "_objects": F.expr(f"if({read_to_end}, {objects}, NULL)"),
+        "_events": F.expr(
+            f"""CASE WHEN {is_plain} THEN _plain.events
+                     WHEN forall(_objects, o -> {types_fit}) THEN _objects.event END"""
+        ),
+    }
+    for name, value in steps.items():
+        rows = _computed_once(rows, name, value)
+    events = F.when(is_batch | (F.size("_events") == 1), F.col("_events"))
+    return rows.withColumn("events", events).drop(*steps)
 
 
 def filled_field(name: str, prefix: str = "") -> Column:
@@ -97,14 +128,11 @@ def encoded_event() -> Column:
 
     Absent text, counters and flags are written out; empty optional text and other nulls are left out.
     """
-
-    def member(name: str) -> Column:
-        if name in OPTIONAL_TEXT:
-            return F.expr(f"nullif({name}, '')")
-        return rfc3339(name) if EVENT_FIELDS[name] == TIME else filled_field(name)
-
-    members = [member(name).alias(name) for name in EVENT_FIELDS]
-    return F.to_json(F.struct(*members), {"ignoreNullFields": "true"})
+    members = [
+        (F.expr(f"nullif({name}, '')") if name in OPTIONAL_TEXT else filled_field(name)).alias(name)
+        for name in EVENT_FIELDS
+    ]
+    return F.to_json(F.struct(*members), {"ignoreNullFields": "true", **RFC_3339_OPTIONS})
 
 
 def message_key() -> Column:

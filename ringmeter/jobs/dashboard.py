@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ringmeter.plans import dashboard, serving
 from ringmeter.sources.files import Files
-from ringmeter.sources.scratch import cached
+from ringmeter.sources.scratch import checkpointed
 
 
 def refresh(metrics: DataFrame, agents: DataFrame, folder: str) -> DataFrame:
@@ -16,12 +16,12 @@ def refresh(metrics: DataFrame, agents: DataFrame, folder: str) -> DataFrame:
     a reader sees each document either old or new, never in part.
     """
     drafts = f"{folder}/_drafts-{uuid.uuid4().hex}"
-    with cached(serving.latest_run_rows(metrics)) as latest:
-        dashboard.documents(latest, agents).select("document", "body").write.partitionBy("document").text(drafts)
+    documents = checkpointed(dashboard.documents(serving.LatestRuns(metrics), agents))
+    documents.select("document", "body").write.partitionBy("document").text(drafts)
 
     files = Files(metrics.sparkSession, folder)
     for document in dashboard.DOCUMENTS:
         (part,) = files.names(f"{drafts}/document={document}", "part-*")
         files.publish_over(f"{drafts}/document={document}/{part}", f"{folder}/{document}.json")
     files.discard_own(drafts)
-    return dashboard.documents(metrics, agents)
+    return documents

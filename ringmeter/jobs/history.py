@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringmeter.plans import admission
-from ringmeter.sources.scratch import checkpointed
+from ringmeter.sources.scratch import cached, checkpointed
 from ringmeter.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -30,10 +30,12 @@ def judge(store: Store, events: DataFrame) -> DataFrame:
     return admission.with_reasons(placed, store.table("agents").read(), store.table("queues").read())
 
 
-def quarantine_rejected(store: Store, judged: DataFrame) -> None:
-    """Keep each rejected event, whole and with its reasons, unless the quarantine has it already."""
+def quarantine_rejected(store: Store, judged: DataFrame) -> int:
+    """Keep each rejected event, whole and with its reasons, once; returns the number of rejected rows."""
     quarantine = store.table("quarantine")
-    quarantine.append(admission.rejected(judged).distinct().join(quarantine.read(), _EVENT, "left_anti"))
+    with cached(admission.rejected(judged)) as rejected:
+        quarantine.append(rejected.distinct().join(quarantine.read(), _EVENT, "left_anti"))
+        return rejected.count()
 
 
 def bulk_load(store: Store, events: DataFrame) -> LoadCounts:
@@ -41,12 +43,11 @@ def bulk_load(store: Store, events: DataFrame) -> LoadCounts:
     store.warn_about_missing_tables()
     calls = store.table("calls")
     judged = judge(store, events)
-    received, rejected = judged.selectExpr("count(1)", "count_if(size(reasons) > 0)").first()
-    quarantine_rejected(store, judged)
+    rejected = quarantine_rejected(store, judged)
     new_events = admission.unstored(admission.valid(judged), calls.read())
     inserted = calls.append(admission.as_calls(new_events)).count()
 
-    counts = LoadCounts(inserted, rejected, ignored=received - rejected - inserted)
+    counts = LoadCounts(inserted, rejected, ignored=events.count() - rejected - inserted)
     log.info("bulk load: %d inserted, %d rejected, %d ignored", *counts)
     return counts
 

@@ -8,8 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringmeter.functions.clock import MINUTE, slot_number
-from ringmeter.operators.scan import Running, with_running
+from ringmeter.operators.scan import Running, minutes_of_hot_keys, with_running
 
 
 def _nearest(
@@ -18,23 +17,21 @@ def _nearest(
     key: str,
     row_place: Sequence[str],
     record_place: Sequence[str],
-    nearest: Running,
     name: str,
+    looking_ahead: bool,
 ) -> DataFrame:
-    places = [f"_place_{index}" for index in range(len(row_place))]
-
-    def on_timeline(side: DataFrame, place: Sequence[str], is_row: bool) -> DataFrame:
-        coordinates = [F.col(column).alias(alias) for column, alias in zip(place, places)]
-        content = side.columns if is_row else [*place, *(c for c in side.columns if c not in (key, *place))]
-        packed = F.struct(*content).alias("_row" if is_row else "_record")
-        return side.select(key, *coordinates, F.lit(is_row).alias("_is_row"), packed)
-
-    timeline = on_timeline(rows, row_place, True).unionByName(
-        on_timeline(records.where(f"{key} IS NOT NULL"), record_place, False), allowMissingColumns=True
+    content = [*record_place, *(column for column in records.columns if column not in (key, *record_place))]
+    placed = [F.col(column).alias(alias) for column, alias in zip(record_place, row_place)]
+    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
+        records.where(f"{key} IS NOT NULL").select(key, *placed, F.struct(*content).alias("_record")),
+        allowMissingColumns=True,
     )
-    block = slot_number(places[0], MINUTE)
-    scanned = with_running(timeline, [key], [*places, "_is_row"], block, {name: nearest})
-    return scanned.where("_is_row").select("_row.*", name)
+    # At the same place a record, whose flag is null, comes before a row.
+    order = [*row_place, "_is_row"]
+    nearest = Running("min", "_record", "after") if looking_ahead else Running("max", "_record", "before")
+    block = minutes_of_hot_keys(timeline, key, row_place[0])
+    scanned = with_running(timeline, [key], order, block, {name: nearest})
+    return scanned.where("_is_row").select(*rows.columns, name)
 
 
 def with_next(
@@ -44,11 +41,11 @@ def with_next(
 
     ``order`` is a time and its tie-breaks. ``after`` holds the row's place in the leading ones of them.
     """
-    return _nearest(rows, records, key, after, order, Running("min", "_record", "after"), name)
+    return _nearest(rows, records, key, after, order, name, looking_ahead=True)
 
 
 def with_latest(
     rows: DataFrame, records: DataFrame, key: str, at: str, order: Sequence[str], name: str
 ) -> DataFrame:
     """Add, as the struct ``name``, the key's last record in ``order`` whose time is at or before ``at``."""
-    return _nearest(rows, records, key, [at], order, Running("max", "_record", "before"), name)
+    return _nearest(rows, records, key, [at], order, name, looking_ahead=False)

@@ -9,22 +9,22 @@ from ringmeter.operators.scan import Running, with_running
 
 
 def nearest_rank_quantiles(
-    histogram: DataFrame, keys: Sequence[str], block: Column, percents: Mapping[str, int]
+    histogram: DataFrame,
+    keys: Sequence[str],
+    block: Column,
+    percents: Mapping[str, int],
+    aggregates: Sequence[Column] = (),
 ) -> DataFrame:
-    """Per key, its number of values as ``total`` and the value at place ceil(total * percent / 100).
+    """Per key with n values, any other ``aggregates`` and the values at the places ceil(n * percent / 100).
 
     ``histogram`` has one row per key and ``value``, with its ``count``. ``block`` cuts the values into
     rising ranges. ``percents`` names the result columns.
     """
-    ranked = with_running(
-        histogram,
-        keys,
-        ["value"],
-        block,
-        {"through": Running("sum", "count", "through"), "above": Running("sum", "count", "after")},
-    )
+    counts = {"through": Running("sum", "count", "through"), "above": Running("sum", "count", "after")}
+    ranked = with_running(histogram, keys, ["value"], block, counts)
     quantiles = [
-        F.expr(f"min(value) FILTER (WHERE through * 100 >= (through + above) * {percent}) AS {name}")
+        F.expr(f"min(value) FILTER (WHERE through * 100 >= total * {percent}) AS {name}")
         for name, percent in percents.items()
     ]
-    return ranked.groupBy(*keys).agg(F.sum("count").alias("total"), *quantiles)
+    totalled = ranked.withColumn("total", F.expr("through + coalesce(above, 0)"))
+    return totalled.groupBy(*keys).agg(*aggregates, *quantiles)

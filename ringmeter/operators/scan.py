@@ -1,7 +1,7 @@
 """Running sums, minima and maxima per key, for keys too large for one task.
 
-A plain window sorts all rows of a key in one task. Here the order is cut into blocks, such as minutes.
-Each block is scanned by itself, and receives as one value what the other blocks of its key contribute.
+A plain window sorts all rows of a key in one task. Here a key's order is cut into blocks, such as minutes.
+Each block is scanned by itself, behind one extra row that carries what the key's other blocks contribute.
 The only window over a whole key runs on one row per block.
 """
 
@@ -11,13 +11,16 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringmeter.operators.keyed import attach
+from ringmeter.functions.clock import MINUTE, slot_number
+from ringmeter.operators.frequent import is_hot
+
+_BEFORE_ALL_TIME = -(2**63)
 
 
 class Running(NamedTuple):
     """An aggregate of the SQL expression ``value`` over the rows before, through or after each row.
 
-    Nulls are skipped. A sum over nothing is 0, a minimum or maximum null.
+    Nulls are skipped, and an aggregate of nothing is null.
     """
 
     function: Literal["sum", "min", "max"]
@@ -25,15 +28,17 @@ class Running(NamedTuple):
     rows: Literal["before", "through", "after"]
 
 
-_COMBINED = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
+def minutes_of_hot_keys(rows: DataFrame, key: str, time: str) -> Column:
+    """Blocks that cut the keys that are hot in ``rows`` into minutes, and leave all others whole."""
+    return F.when(is_hot(rows, key), F.coalesce(slot_number(time, MINUTE), F.lit(_BEFORE_ALL_TIME)))
 
 
-def _over(keys: Sequence[str], order: Sequence[str], rows: str) -> str:
+def _over(keys: Sequence[str], order: Sequence[str], rows: str, leading: Sequence[str] = ()) -> str:
     # Looking ahead is done as looking back in reverse: Spark recomputes a following frame for every row.
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    direction = ", ".join(f"{name} DESC" if rows == "after" else name for name in order)
+    ordering = ", ".join([*leading, *(f"{name} DESC" if rows == "after" else name for name in order)])
     end = "CURRENT ROW" if rows == "through" else "1 PRECEDING"
-    return f"OVER ({partition} ORDER BY {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+    return f"OVER ({partition} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
 
 
 def with_running(
@@ -45,17 +50,30 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates per key, in the ascending order of the ``order`` columns.
 
-    ``block`` must never decrease along that order. ``rows`` is read twice, so checkpoint a costly input.
+    ``block`` must never decrease along that order. Where it is null for a key, that key is scanned whole.
+    The rows are shuffled once. Those of split keys are read twice, so checkpoint a costly input.
     """
-    blocked = rows.withColumn("_block", block)
+    values = {f"_{name}": F.expr(running.value) for name, running in columns.items()}
+    blocked = rows.withColumns({"_block": block, **values})
     block_keys = [*keys, "_block"]
-    totals, carried, results = [], [], {}
-    for name, (function, value, side) in columns.items():
-        other_blocks = _over(keys, ["_block"], "after" if side == "after" else "before")
-        within_block = f"{function}({value}) {_over(block_keys, order, side)}"
-        totals.append(F.expr(f"{function}({value}) AS _total_{name}"))
-        carried.append(f"{function}(_total_{name}) {other_blocks} AS _carried_{name}")
-        results[name] = F.expr(_COMBINED[function].format(within_block, f"_carried_{name}"))
 
-    carries = blocked.groupBy(*block_keys).agg(*totals).selectExpr(*block_keys, *carried)
-    return attach(blocked, carries, block_keys).withColumns(results).select(*rows.columns, *columns)
+    totals, carried, results = [], [], []
+    for name, (function, _, side) in columns.items():
+        aggregate = f"{function}(_{name})"
+        other_blocks = _over(keys, ["_block"], "after" if side == "after" else "before")
+        own_block = _over(["_hash", *block_keys], order, side, leading=["_is_given"])
+        totals.append(F.expr(f"{aggregate} AS _{name}"))
+        carried.append(f"{aggregate} {other_blocks} AS _{name}")
+        results.append(f"{aggregate} {own_block} AS {name}")
+
+    per_block = blocked.where("_block IS NOT NULL").groupBy(*block_keys).agg(*totals)
+    carries = per_block.selectExpr(*block_keys, *carried, "false AS _is_given")
+    return (
+        blocked.withColumn("_is_given", F.lit(True))
+        .unionByName(carries, allowMissingColumns=True)
+        # Sorting looks at the first eight bytes first, and those of phone numbers are all alike.
+        .withColumn("_hash", F.xxhash64(*block_keys))
+        .selectExpr(*rows.columns, *results, "_is_given")
+        .where("_is_given")
+        .drop("_is_given")
+    )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from ringmeter.functions.clock import SECOND, micros, slot_number
 from ringmeter.operators.scan import Running, with_running
 
+_COMBINED = {"sum": "come_{0} + coalesce(staying_{0}, 0)", "max": "greatest(come_{0}, staying_{0})"}
+
 
 def trailing(rows: DataFrame, time: str, span: timedelta, aggregates: Mapping[str, str]) -> DataFrame:
     """One row per distinct ``time`` t, aggregating the rows after t - ``span`` and up to t.
@@ -20,12 +22,9 @@ def trailing(rows: DataFrame, time: str, span: timedelta, aggregates: Mapping[st
     """
     comes = ", ".join(f"{name} AS in_{name}, NULL AS out_{name}" for name in aggregates)
     leaves = ", ".join(f"NULL AS in_{name}, {name} AS out_{name}" for name in aggregates)
-    moves = rows.selectExpr(
-        f"""inline(array(
-            struct({time}, true AS comes, {comes}),
-            struct(timestamp_micros(unix_micros({time}) + {micros(span)}) AS {time}, false AS comes, {leaves})
-        ))"""
-    )
+    leaving_time = f"timestamp_micros(unix_micros({time}) + {micros(span)}) AS {time}"
+    entries = f"struct({time}, true AS comes, {comes}), struct({leaving_time}, false AS comes, {leaves})"
+    moves = rows.selectExpr(f"inline(array({entries}))")
     instants = moves.groupBy(time).agg(
         F.max("comes").alias("comes"),
         *[
@@ -39,8 +38,7 @@ def trailing(rows: DataFrame, time: str, span: timedelta, aggregates: Mapping[st
     for name, function in aggregates.items():
         parts[f"come_{name}"] = Running(function, f"in_{name}", "through")
         parts[f"staying_{name}"] = Running(function, f"out_{name}", "after")
-        both = f"come_{name} + staying_{name}" if function == "sum" else f"greatest(come_{name}, staying_{name})"
-        results.append(f"{both} AS {name}")
+        results.append(f"{_COMBINED[function].format(name)} AS {name}")
 
     in_laps = instants.withColumn("lap", slot_number(time, span))
     scanned = with_running(in_laps, ["lap"], [time], slot_number(time, SECOND), parts)

@@ -12,7 +12,6 @@ from ringmeter.functions.clock import (
     HALF_HOUR,
     HOUR,
     MICROSECOND,
-    MINUTE,
     SECOND,
     floor_to,
     micros,
@@ -22,7 +21,7 @@ from ringmeter.functions.clock import (
     ticks,
 )
 from ringmeter.functions.measures import percent, summed, tallies
-from ringmeter.operators.scan import Running, with_running
+from ringmeter.operators.scan import Running, minutes_of_hot_keys, with_running
 from ringmeter.plans.workforce import handled_by_agents
 
 
@@ -34,7 +33,8 @@ def _conversations(calls: DataFrame, *keep: str) -> DataFrame:
 def _with_busy_until(conversations: DataFrame) -> DataFrame:
     """Add the latest end of the agent's earlier conversations; null for their first."""
     busy_until = {"busy_until": Running("max", "ended_at", "before")}
-    return with_running(conversations, ["agent_id"], ["answered_at"], slot_number("answered_at", MINUTE), busy_until)
+    block = minutes_of_hot_keys(conversations, "agent_id", "answered_at")
+    return with_running(conversations, ["agent_id"], ["answered_at"], block, busy_until)
 
 
 def hourly_occupancy(calls: DataFrame) -> DataFrame:
@@ -87,14 +87,15 @@ def overlapping_calls(calls: DataFrame) -> DataFrame:
     """
     steps = _conversations(calls, "call_id").selectExpr(
         "agent_id",
-        "stack(2, answered_at, 1, call_id, ended_at, ended_at, -1, NULL, NULL) AS (instant, step, call_id, ended_at)",
+        """stack(2, answered_at, 1, call_id, ended_at,
+                    ended_at, -1, NULL, NULL) AS (instant, step, call_id, ended_at)""",
     )
     last_end_first = "if(step > 0, struct(-unix_micros(ended_at) AS minus_end, call_id), NULL)"
     swept = with_running(
         steps,
         ["agent_id"],
         ["instant", "step", "call_id"],
-        slot_number("instant", MINUTE),
+        minutes_of_hot_keys(steps, "agent_id", "instant"),
         {"open_calls": Running("sum", "step", "before"), "other": Running("min", last_end_first, "before")},
     )
     both_open_until = F.least("ended_at", F.expr("timestamp_micros(-other.minus_end)"))

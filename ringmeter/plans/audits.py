@@ -24,10 +24,16 @@ FITTING_REASONS = {
 
 
 def duplicate_calls(events: DataFrame, calls: DataFrame) -> DataFrame:
-    """Call ids delivered more than once or although stored, and in how many differing versions."""
-    content = [name for name in EVENT_FIELDS if name != "call_id"]
-    per_event = events.fillna({"call_id": ""}).groupBy("event_id", "arrived_at", "call_id", *content).count()
-    per_version = per_event.groupBy("call_id", *content).agg(
+    """Call ids delivered more than once or although stored, and in how many differing versions.
+
+    Versions are told apart by a 128-bit fingerprint, so that only narrow rows are shuffled.
+    """
+    # A hash passes over nulls, so each field is preceded by whether it is null.
+    content = ", ".join(f"{name} IS NULL, {name}" for name in EVENT_FIELDS if name != "call_id")
+    fingerprint = {f"fingerprint_{seed}": F.expr(f"xxhash64({seed}, {content})") for seed in (0, 1)}
+    delivered = events.fillna({"call_id": ""}).withColumns(fingerprint)
+    per_event = delivered.groupBy("event_id", "arrived_at", "call_id", *fingerprint).count()
+    per_version = per_event.groupBy("call_id", *fingerprint).agg(
         F.expr("sum(count) AS deliveries"),
         F.expr("count(1) AS events"),
         F.expr("min(struct(arrived_at, event_id)) AS earliest"),
@@ -129,12 +135,10 @@ def arrival_lags(events: DataFrame) -> DataFrame:
         "event_id",
     )
     histogram = lags.distinct().groupBy(*keys, "value").count()
-    outliers = {"ahead": "value < 0", **{f"over_{label}": f"value > {micros(span)}" for label, span in WINDOWS.items()}}
-    counts = histogram.groupBy(*keys).agg(
-        *[F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in outliers.items()]
-    )
+    counted = {"events": "true", "ahead": "value < 0"}
+    counted |= {f"over_{label}": f"value > {micros(span)}" for label, span in WINDOWS.items()}
+    counts = [F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in counted.items()]
     percents = {"median": 50, "p99": 99, "max": 100}
-    quantiles = nearest_rank_quantiles(histogram, keys, quotient("value", micros(SECOND)), percents)
-    return counts.join(quantiles, keys).selectExpr(
-        *keys, "total AS events", *outliers, *(f"{name} / {micros(SECOND)} AS {name}_lag_seconds" for name in percents)
-    )
+    quantiles = nearest_rank_quantiles(histogram, keys, quotient("value", micros(SECOND)), percents, counts)
+    in_seconds = [f"{name} / {micros(SECOND)} AS {name}_lag_seconds" for name in percents]
+    return quantiles.selectExpr(*keys, *counted, *in_seconds)

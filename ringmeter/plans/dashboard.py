@@ -10,25 +10,26 @@ from ringmeter.functions import display
 from ringmeter.functions.clock import rfc3339
 from ringmeter.functions.measures import OVERALL_KPIS, QUEUE_KPIS, percent
 from ringmeter.plans import serving
+from ringmeter.schemas import TIME
 from ringmeter.settings import DEFAULT_RUNS, WINDOWS
 
 DOCUMENTS = ("latest", "queues", "status_distribution", "top_agents")
 
 
-def kpi_grid(metrics: DataFrame) -> DataFrame:
+def kpi_grid(runs: serving.LatestRuns) -> DataFrame:
     """The ten overall KPIs against the windows, as values and as display text."""
-    latest = serving.latest_overall(metrics.where(F.col("name").isin(*OVERALL_KPIS)))
+    latest = serving.latest_overall(runs).where(F.col("name").isin(*OVERALL_KPIS))
     values = latest.groupBy("name").agg(
         *[F.max(F.when(F.col("time_window") == label, F.col("value"))).alias(f"value_{label}") for label in WINDOWS]
     )
-    lines = metrics.sparkSession.tvf.posexplode(F.lit(list(OVERALL_KPIS))).selectExpr("pos + 1 AS position", "col AS name")
+    lines = runs.metrics.sparkSession.tvf.posexplode(F.lit(list(OVERALL_KPIS))).selectExpr("pos + 1 AS position", "col AS name")
     texts = [display.metric_text("name", f"value_{label}").alias(f"text_{label}") for label in WINDOWS]
     return lines.join(values, "name", "left").select("position", *values.columns, *texts)
 
 
-def queue_cards(metrics: DataFrame) -> DataFrame:
+def queue_cards(runs: serving.LatestRuns) -> DataFrame:
     """Per window and queue: the latest figures rounded for display, the share of calls and the bands."""
-    per_queue = serving.latest_per_queue(metrics).groupBy("time_window", "queue_id")
+    per_queue = serving.latest_per_queue(runs).groupBy("time_window", "queue_id")
     figures = per_queue.agg(
         *[F.expr(f"coalesce(max(value) FILTER (WHERE name = '{name}'), 0) AS {name}") for name in QUEUE_KPIS]
     )
@@ -47,9 +48,9 @@ def queue_cards(metrics: DataFrame) -> DataFrame:
     return totalled.select(*figures.columns, "total_calls", share, "sla_band", "abandonment_band")
 
 
-def status_chart(metrics: DataFrame, labels: Mapping[str, str] = display.STATUS_LABELS) -> DataFrame:
+def status_chart(runs: serving.LatestRuns, labels: Mapping[str, str] = display.STATUS_LABELS) -> DataFrame:
     """The slices of the status chart: each status with its label and a caption such as 'Completed 73%'."""
-    slices = serving.status_distribution(metrics).withColumn("label", display.labelled("status", labels))
+    slices = serving.status_distribution(runs).withColumn("label", display.labelled("status", labels))
     whole_percent = display.round_half_up("share_percent", 0).cast("string")
     return slices.withColumn("caption", F.concat("label", F.lit(" "), whole_percent, F.lit("%")))
 
@@ -88,14 +89,14 @@ def _array_document(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("count(1)", f"if(count(1) = 0, 'null', to_json({items}))")
 
 
-def documents(metrics: DataFrame, agents: DataFrame) -> DataFrame:
+def documents(runs: serving.LatestRuns, agents: DataFrame) -> DataFrame:
     """The four JSON documents of a refresh. Each holds rows of one run per window, never the history."""
     bodies = (
-        _latest_document(serving.latest_overall(metrics)),
-        _queues_document(serving.latest_per_queue(metrics)),
-        _array_document(serving.status_distribution(metrics).drop("share_percent")),
-        _array_document(serving.top_agents(metrics, agents)),
+        _latest_document(serving.latest_overall(runs)),
+        _queues_document(serving.latest_per_queue(runs)),
+        _array_document(serving.status_distribution(runs).drop("share_percent")),
+        _array_document(serving.top_agents(runs, agents)),
     )
     named = [body.toDF("entries", "body").withColumn("document", F.lit(name)) for name, body in zip(DOCUMENTS, bodies)]
-    run_at = serving.latest_run_time(metrics, DEFAULT_RUNS.detail_window).alias("run_at")
+    run_at = F.lit(runs.times.get(DEFAULT_RUNS.detail_window)).cast(TIME).alias("run_at")
     return reduce(DataFrame.union, named).select("document", run_at, "entries", "body")

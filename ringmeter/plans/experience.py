@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringmeter.functions.clock import quotient, utc_day
 from ringmeter.functions.measures import HANDLE_SECONDS, HAS_NUMBER, INBOUND, percent, summed, tallies
+from ringmeter.operators.frequent import frequent_values
 from ringmeter.operators.keyed import attach
 from ringmeter.operators.quantiles import nearest_rank_quantiles
 
@@ -96,8 +97,8 @@ def time_percentiles(calls: DataFrame) -> DataFrame:
     levels = [[*level, "measure", "value"] for level in (["day", "queue_id"], ["queue_id"], [])]
     histogram = times.groupBy(*keys, "value").count().groupingSets(levels, *keys, "value").agg(*summed("count"))
     percents = {"p50": 50, "p90": 90, "p99": 99, "max_seconds": 100}
-    quantiles = nearest_rank_quantiles(histogram, keys, quotient("value", 100_000), percents)
-    return quantiles.withColumnRenamed("total", "calls_count")
+    calls_count = F.sum("count").alias("calls_count")
+    return nearest_rank_quantiles(histogram, keys, quotient("value", 100_000), percents, [calls_count])
 
 
 def distinct_callers(calls: DataFrame) -> DataFrame:
@@ -124,19 +125,6 @@ def distinct_callers(calls: DataFrame) -> DataFrame:
 
 
 def frequent_callers(events: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The numbers behind at least one in ``one_in`` events, from frequent-items sketches.
-
-    No such number is missed. An estimate is never too low, and too high by under a quarter of the threshold.
-    Each task sketches its own rows and the sketches are merged in two steps, so no number is shuffled.
-    """
-    tracked = 12 * one_in
-    sketches = (
-        events.where(HAS_NUMBER)
-        .withColumn("share", F.spark_partition_id() % 1024)
-        .groupBy("share")
-        .agg(F.expr(f"approx_top_k_accumulate(customer_phone, {tracked}) AS sketch"), F.count("*").alias("events"))
-    )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(events) AS total_events")
-    candidates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "total_events")
-    frequent = candidates.where(f"count * {one_in} >= total_events")
+    """The numbers behind at least one in ``one_in`` events that have a number, with estimated counts."""
+    frequent = frequent_values(events.where(HAS_NUMBER), F.col("customer_phone"), one_in)
     return frequent.toDF("customer_phone", "estimated_events", "total_events")

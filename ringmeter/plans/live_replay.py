@@ -18,8 +18,8 @@ from ringmeter.functions.clock import (
     ticks,
     time_range,
 )
-from ringmeter.operators.keyed import last_per_key
-from ringmeter.operators.scan import Running, with_running
+from ringmeter.operators.keyed import attach, last_per_key
+from ringmeter.operators.scan import Running, minutes_of_hot_keys, with_running
 from ringmeter.operators.trailing import trailing
 from ringmeter.plans import live
 from ringmeter.plans.admission import arrival_order
@@ -27,10 +27,14 @@ from ringmeter.settings import DEFAULT_LIVE, LiveSettings
 from ringmeter.sources.scratch import checkpointed
 
 
+def _buffers(arrivals: DataFrame, settings: LiveSettings) -> DataFrame:
+    tallied = trailing(arrivals, "arrived_at", settings.buffer, live.BUFFER_TALLIES)
+    return live.with_buffer_figures(tallied, settings)
+
+
 def per_arrival(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
     """The buffer's figures after each distinct arrival time."""
-    buffers = trailing(live.arrivals(events), "arrived_at", settings.buffer, live.BUFFER_TALLIES)
-    return live.with_buffer_figures(buffers, settings).select(
+    return _buffers(live.arrivals(events), settings).select(
         "arrived_at",
         "buffer_size",
         "avg_wait_sec",
@@ -42,20 +46,33 @@ def per_arrival(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> Dat
 
 
 def _per_tick(events: DataFrame, settings: LiveSettings) -> DataFrame:
-    """For each ``tick`` that is the first to see some arrivals, the figures after the last of them."""
-    seen = per_arrival(events, settings).withColumn("tick", ceil_to("arrived_at", SECOND))
-    return last_per_key(seen, ["tick"], ["arrived_at"])
+    """For each ``tick`` that is the first to see some arrivals, the figures after the last of them.
+
+    The start of at most one of these buffers falls into any second. So a second's arrivals are summed
+    into two pieces, before and after that cut, and the rest of the work grows only with the clock.
+    """
+    arrivals = live.arrivals(events).withColumn("tick", ceil_to("arrived_at", SECOND))
+    cuts = arrivals.groupBy(shifted("tick", -settings.buffer).alias("tick")).agg(
+        shifted(F.max("arrived_at"), -settings.buffer).alias("cut")
+    )
+    pieces = (
+        attach(arrivals, cuts, ["tick"])
+        .groupBy("tick", F.expr("arrived_at > cut"))
+        .agg(F.max("arrived_at").alias("arrived_at"), *live.combined_tallies())
+    )
+    seen = _buffers(pieces, settings).withColumn("tick", ceil_to("arrived_at", SECOND))
+    return last_per_key(seen.select("tick", "arrived_at", "buffer_size", *live.BUFFER_FIGURES), ["tick"], ["arrived_at"])
 
 
 def _agent_moves(events: DataFrame, settings: LiveSettings) -> DataFrame:
     """Steps of +1 and -1, by tick, in the numbers of talking and of busy agents."""
     seen = live.agent_events(events).withColumn("tick", ceil_to("arrived_at", SECOND))
-    deciding = live.with_busy_times(last_per_key(seen, ["agent_id", "tick"], arrival_order(events)), settings)
+    deciding = live.with_busy_times(last_per_key(seen, ["tick", "agent_id"], arrival_order(events)), settings)
     reigns = with_running(
         deciding.select("agent_id", "tick", "talking_until", "busy_until"),
         ["agent_id"],
         ["tick"],
-        slot_number("tick", HOUR),
+        minutes_of_hot_keys(seen, "agent_id", "tick"),
         {"next_tick": Running("min", "tick", "after")},
     )
     ends = {name: F.least(ceil_to(name, SECOND), "next_tick") for name in ("talking_until", "busy_until")}

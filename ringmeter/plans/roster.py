@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringmeter import schemas
-from ringmeter.functions.clock import MINUTE, slot_number
 from ringmeter.functions.measures import exceeds, lacks, names_that_apply
 from ringmeter.operators.keyed import attach, first_per_key, last_per_key
-from ringmeter.operators.scan import Running, with_running
+from ringmeter.operators.scan import Running, minutes_of_hot_keys, with_running
 from ringmeter.sources.scratch import checkpointed
 
 FEED_ORDER = ("submitted_at", "feed_id")
@@ -62,7 +61,7 @@ def roster_versions(agents: DataFrame, accepted: DataFrame) -> DataFrame:
     """
     records = _stored_then_fed(agents, accepted).select("agent_id", *FEED_ORDER, F.struct(*TRACKED).alias("state"))
     loads = checkpointed(last_per_key(records, ["agent_id", "submitted_at"], ["feed_id"]))
-    per_agent = (["agent_id"], ["submitted_at"], slot_number("submitted_at", MINUTE))
+    per_agent = (["agent_id"], ["submitted_at"], minutes_of_hot_keys(loads, "agent_id", "submitted_at"))
 
     compared = with_running(loads, *per_agent, {"prior": Running("max", "struct(submitted_at, state)", "before")})
     changes = checkpointed(compared.where("NOT state <=> prior.state").drop("prior"))

@@ -6,9 +6,10 @@ run; where one does, the row written last, which has the highest id, counts.
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringmeter.functions.clock import EPOCH, MICROSECOND
 from ringmeter.functions.measures import OVERALL_KPIS, percent
 from ringmeter.operators.keyed import attach, last_per_key, numbered, top
 from ringmeter.plans.metrics import AGENT_PREFIX, STATUS_PREFIX
@@ -20,21 +21,24 @@ MARKS_RUN = "name = 'calls_count' AND queue_id IS NULL"
 _WHOLE_VALUE = "try_cast(rint(value) AS bigint)"
 
 
-def latest_run_time(metrics: DataFrame, window: str) -> Column:
-    """When a window last ran, as a subquery. Spark pushes its value into scans that filter by it."""
-    marks = metrics.where(MARKS_RUN).where(F.col("time_window") == window)
-    return marks.agg(F.max("calculated_at")).scalar()
+class LatestRuns:
+    """Each window's latest run in one state of the metric table.
 
+    Finding the runs is a small job that returns one time per window label. All reads then filter by these
+    times as literals, so scans skip the older runs and no join is needed.
+    """
+
+    def __init__(self, metrics: DataFrame) -> None:
+        newest = metrics.where(MARKS_RUN).groupBy("time_window").agg(F.unix_micros(F.max("calculated_at")))
+        self.times = {window: EPOCH + instant * MICROSECOND for window, instant in newest.collect()}
+        self.metrics = metrics
 
-def latest_run_rows(metrics: DataFrame, windows: Collection[str] | None = None) -> DataFrame:
-    """The rows of each window's latest run: of the given windows, or else of all that occur."""
-    if windows is None:
-        runs = metrics.where(MARKS_RUN).groupBy("time_window").agg(F.max("calculated_at").alias("calculated_at"))
-        return metrics.join(runs, ["time_window", "calculated_at"], "left_semi")
-    is_latest = F.lit(False)
-    for window in windows:
-        is_latest |= (F.col("time_window") == window) & (F.col("calculated_at") == latest_run_time(metrics, window))
-    return metrics.where(is_latest)
+    def rows(self, windows: Collection[str]) -> DataFrame:
+        """The rows of these windows' latest runs; none for a window that has not run."""
+        is_latest = F.lit(False)
+        for window in sorted(self.times.keys() & windows):
+            is_latest |= (F.col("time_window") == window) & (F.col("calculated_at") == self.times[window])
+        return self.metrics.where(is_latest)
 
 
 def zero_metrics(moments: DataFrame) -> DataFrame:
@@ -49,31 +53,32 @@ def recent_overall(metrics: DataFrame, count: int = 100) -> DataFrame:
     return top(overall, [F.desc("calculated_at"), "time_window", "name", "id"], count)
 
 
-def latest_overall(metrics: DataFrame) -> DataFrame:
+def latest_overall(runs: LatestRuns) -> DataFrame:
     """The overall, status and agent figures of each window's latest run; zeros if there is no run at all."""
-    latest = last_per_key(latest_run_rows(metrics).where("queue_id IS NULL"), ["time_window", "name"], ["id"])
-    now_if_no_run = metrics.where(MARKS_RUN).groupBy().count().where("count = 0").selectExpr("now() AS calculated_at")
-    columns = ["time_window", "name", "value", "calculated_at"]
-    return latest.select(*columns).union(zero_metrics(now_if_no_run).select(*columns))
+    if runs.times:
+        rows = last_per_key(runs.rows(runs.times).where("queue_id IS NULL"), ["name", "time_window"], ["id"])
+    else:
+        rows = zero_metrics(runs.metrics.sparkSession.sql("SELECT now() AS calculated_at"))
+    return rows.select("time_window", "name", "value", "calculated_at")
 
 
-def latest_per_queue(metrics: DataFrame, windows: Collection[str] = tuple(WINDOWS)) -> DataFrame:
+def latest_per_queue(runs: LatestRuns, windows: Collection[str] = tuple(WINDOWS)) -> DataFrame:
     """The per-queue figures of each window's latest run. Older runs never fill in for a missing queue."""
     key = ["time_window", "queue_id", "name"]
-    rows = latest_run_rows(metrics, windows).where("queue_id IS NOT NULL")
+    rows = runs.rows(windows).where("queue_id IS NOT NULL")
     return last_per_key(rows.select(*key, "id", "value"), key, ["id"]).drop("id")
 
 
-def _latest_counts(metrics: DataFrame, prefix: str, subject: str, window: str) -> DataFrame:
+def _latest_counts(runs: LatestRuns, prefix: str, subject: str, window: str) -> DataFrame:
     """The latest run's values whose name is ``prefix`` and a subject, one per subject."""
-    rows = latest_run_rows(metrics, [window]).where(F.isnull("queue_id") & F.col("name").startswith(prefix))
+    rows = runs.rows([window]).where(F.isnull("queue_id") & F.col("name").startswith(prefix))
     named = rows.select(F.replace("name", F.lit(prefix)).alias(subject), "time_window", "id", "value")
     return last_per_key(named, [subject], ["id"])
 
 
-def status_distribution(metrics: DataFrame, window: str = DEFAULT_RUNS.detail_window) -> DataFrame:
+def status_distribution(runs: LatestRuns, window: str = DEFAULT_RUNS.detail_window) -> DataFrame:
     """Calls per status in the latest run, most frequent first, with each status's share."""
-    counts = _latest_counts(metrics, STATUS_PREFIX, "status", window).withColumn("count", F.expr(_WHOLE_VALUE))
+    counts = _latest_counts(runs, STATUS_PREFIX, "status", window).withColumn("count", F.expr(_WHOLE_VALUE))
     return counts.select(
         F.expr("row_number() OVER (PARTITION BY time_window ORDER BY value DESC, status) AS position"),
         "status",
@@ -82,13 +87,13 @@ def status_distribution(metrics: DataFrame, window: str = DEFAULT_RUNS.detail_wi
     )
 
 
-def top_agents(metrics: DataFrame, agents: DataFrame, count: int = 10, window: str = DEFAULT_RUNS.detail_window) -> DataFrame:
+def top_agents(runs: LatestRuns, agents: DataFrame, count: int = 10, window: str = DEFAULT_RUNS.detail_window) -> DataFrame:
     """The known agents who handled most calls in the latest run.
 
     Runs store only a count per agent, so the three other figures that readers expect are 0.
     ``workforce.scorecard`` computes them from the calls.
     """
-    named = _latest_counts(metrics, AGENT_PREFIX, "agent_id", window).join(agents, "agent_id")
+    named = _latest_counts(runs, AGENT_PREFIX, "agent_id", window).join(agents, "agent_id")
     return top(named, [F.desc("value"), "agent_id"], count).selectExpr(
         "position",
         "agent_id",

@@ -24,7 +24,9 @@ def kpi_rollup(calls: DataFrame) -> DataFrame:
     """The ten KPIs per day and queue, per day, per queue and overall; null stands for all."""
     needed = tallies_behind(OVERALL_KPIS)
     daily = calls.groupBy(utc_day("ended_at").alias("day"), "queue_id").agg(*tallies(*needed))
-    return daily.cube("day", "queue_id").agg(*summed(*needed)).select("day", "queue_id", *kpis(*OVERALL_KPIS))
+    levels = daily.groupingSets([["day", "queue_id"], ["day"], ["queue_id"]], "day", "queue_id")
+    rolled_up = levels.agg(*summed(*needed)).unionByName(daily.agg(*summed(*needed)), allowMissingColumns=True)
+    return rolled_up.select("day", "queue_id", *kpis(*OVERALL_KPIS))
 
 
 def daily_increments(calls: DataFrame) -> DataFrame:

@@ -11,6 +11,10 @@ from ringmeter.sources.inputs import read_tables
 from ringmeter.streaming.schedule import start_schedule
 
 
+def _latest_runs(spark: SparkSession, data_dir: str) -> serving.LatestRuns:
+    return serving.LatestRuns(*read_tables(spark, data_dir, "global_metrics"))
+
+
 def analyser_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One metric run at the time the last call was stored, as appended to the metric table."""
     return analyser.run_once(Workspace(spark, data_dir).store("calls", "global_metrics"))
@@ -44,37 +48,37 @@ def recent_overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall figures of each window's latest run, or zeros before the first run."""
-    return serving.latest_overall(*read_tables(spark, data_dir, "global_metrics"))
+    return serving.latest_overall(_latest_runs(spark, data_dir))
 
 
 def latest_queue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-queue figures of each window's latest run."""
-    return serving.latest_per_queue(*read_tables(spark, data_dir, "global_metrics"))
+    return serving.latest_per_queue(_latest_runs(spark, data_dir))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls per status of the latest ten-minute run, with their shares."""
-    return serving.status_distribution(*read_tables(spark, data_dir, "global_metrics"))
+    return serving.status_distribution(_latest_runs(spark, data_dir))
 
 
 def status_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slices of the dashboard's status chart, with their labels and captions."""
-    return dashboard.status_chart(*read_tables(spark, data_dir, "global_metrics"))
+    return dashboard.status_chart(_latest_runs(spark, data_dir))
 
 
 def top_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten agents who handled most calls in the latest ten-minute run."""
-    return serving.top_agents(*read_tables(spark, data_dir, "global_metrics", "agents"))
+    return serving.top_agents(_latest_runs(spark, data_dir), *read_tables(spark, data_dir, "agents"))
 
 
 def metric_display_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten overall KPIs against the two windows, with their display text."""
-    return dashboard.kpi_grid(*read_tables(spark, data_dir, "global_metrics"))
+    return dashboard.kpi_grid(_latest_runs(spark, data_dir))
 
 
 def queue_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's queue cards: latest figures, share of calls and quality bands."""
-    return dashboard.queue_cards(*read_tables(spark, data_dir, "global_metrics"))
+    return dashboard.queue_cards(_latest_runs(spark, data_dir))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

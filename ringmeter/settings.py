@@ -46,6 +46,8 @@ class LiveSettings:
     def __post_init__(self) -> None:
         if min(self.buffer, self.expiry) <= timedelta(0) or self.time_divisor < 1:
             raise ValueError("the buffer, the expiry and the time divisor must be positive")
+        if self.buffer.microseconds:
+            raise ValueError("the buffer must last a whole number of seconds")
 
 
 DEFAULT_RUNS = RunSettings()
