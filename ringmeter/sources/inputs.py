@@ -1,50 +1,19 @@
-"""Input files, read in one batch or as a stream, always with their declared schema."""
+"""The input tables, by name."""
 
 import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from ringmeter.schemas import INPUT_TABLES
 from ringmeter.sources.files import Files
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimiser knows to be empty."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    return spark.range(1).selectExpr(*nulls).limit(0)
-
-
-def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """A file or a folder of files. The listing is taken now, so all uses see the same rows."""
-    return spark.read.schema(schema).format(file_format).load(path)
-
-
-def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """A file or a growing folder as a stream, from its oldest file on.
-
-    Without ``files_per_batch`` each micro-batch takes all files that are new.
-    """
-    reader = spark.readStream.schema(schema).format(file_format).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Files(spark, path).is_file(path):
-        # The file source takes folders and patterns only, so a lone file is given as a pattern.
-        folder, name = posixpath.split(path)
-        path = posixpath.join(folder, "{" + name + "}")
-    return reader.load(path)
+from ringmeter.sources.readers import read_files, stream_files
+from ringmeter.sources.store import REQUIRED_TABLES, Store
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds the input tables as ``<name>.parquet``."""
+    """A folder that holds the input tables as ``<name>.parquet``. For batch reads, a store will do too."""
 
     spark: SparkSession
     folder: str
@@ -55,6 +24,10 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """A whole table."""
+        if name in REQUIRED_TABLES and not Files(self.spark, self.folder).exists(self.path(name)):
+            stored = Store(self.spark, self.folder).table(name)
+            if stored.exists():
+                return stored.read()
         return read_files(self.spark, self.path(name), INPUT_TABLES[name])
 
     def stream(self, name: str) -> DataFrame:

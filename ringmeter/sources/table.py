@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ringmeter.functions.clock import EPOCH, HOUR, slot_number
 from ringmeter.sources.files import Files
-from ringmeter.sources.inputs import no_rows
+from ringmeter.sources.readers import no_rows
 from ringmeter.sources.scratch import cached
 
 # Folder to the period it holds; None for a folder that may hold rows of any time.
@@ -47,6 +47,9 @@ class Step(NamedTuple):
     writer: str
     number: int
 
+    def __str__(self) -> str:
+        return f"{self.writer}-{self.number:012d}"
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer changed the table after it was read. Nothing was stored; run the job again."""

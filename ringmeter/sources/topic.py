@@ -6,10 +6,11 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ringmeter.schemas import TOPIC_MESSAGES
 from ringmeter.sources.files import Files
-from ringmeter.sources.inputs import stream_files
+from ringmeter.sources.readers import stream_files
 
 
 class Topic(Protocol):
@@ -24,10 +25,11 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic in a shared folder. A segment appears whole and only once."""
+    """A topic in a shared folder. A segment appears whole and only once. It can carry any ``schema``."""
 
     spark: SparkSession
     path: str
+    schema: StructType = TOPIC_MESSAGES
     files_per_batch: int | None = None
 
     def publish(self, messages: DataFrame, segment: str) -> None:
@@ -36,19 +38,19 @@ class FolderTopic:
         target = f"{self.path}/{segment}"
         if not files.exists(target):
             draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-            messages.to(TOPIC_MESSAGES).write.parquet(draft)
+            messages.to(self.schema).write.parquet(draft)
             files.publish(draft, target)
 
     def read(self) -> DataFrame:
         """All messages published so far."""
-        return self.spark.read.schema(TOPIC_MESSAGES).parquet(self.path, recursiveFileLookup=True)
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
         """The messages as a stream. A consumer may start before anything is published."""
         files = Files(self.spark, self.path)
         if not files.exists(self.path):
             files.make_folder(self.path)
-        return stream_files(self.spark, self.path, TOPIC_MESSAGES, files_per_batch=self.files_per_batch)
+        return stream_files(self.spark, self.path, self.schema, files_per_batch=self.files_per_batch)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

@@ -8,19 +8,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringmeter.jobs.history import judge
 from ringmeter.plans import admission, intake
+from ringmeter.schemas import CALLS
 from ringmeter.sources.scratch import cached
 from ringmeter.sources.store import Store
 from ringmeter.sources.table import Step
+from ringmeter.sources.topic import FolderTopic
 from ringmeter.streaming import runner
 
 log = logging.getLogger(__name__)
 
 
-def start_ingest(messages: DataFrame, store: Store, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
+def start_ingest(
+    messages: DataFrame,
+    store: Store,
+    checkpoint: str,
+    every: timedelta | None = None,
+    feed_location: str | None = None,
+) -> StreamingQuery:
     """Decode and validate topic messages, store new calls, and keep the rest with the reason.
 
     A call id is checked against the table itself and not against stream state, so a repeat is ignored
     however late it comes and whoever stored the call. Each micro-batch sees the newest agents and queues.
+    With ``feed_location`` the new calls are also published to that folder, for streams of calls to follow.
     """
     store.warn_about_missing_tables()
     calls, quarantine, undecodable = map(store.table, ("calls", "quarantine", "undecodable_messages"))
@@ -33,7 +42,11 @@ def start_ingest(messages: DataFrame, store: Store, checkpoint: str, every: time
             judged = judge(store, intake.decoded_events(decoded))
             rejected = quarantine.refresh().append(admission.rejected(judged), step).count()
             new_events = admission.unstored(admission.valid(judged), calls.refresh().read(), at_most=received)
-            stored = calls.append(admission.as_calls(new_events), step).count()
-        log.info("history: %d messages, %d undecodable, %d rejected, %d calls stored", received, garbled, rejected, stored)
+            new_calls = admission.as_calls(new_events)
+            if feed_location:
+                FolderTopic(store.spark, feed_location, CALLS).publish(new_calls, str(step))
+            stored = calls.append(new_calls, step).count()
+        report = "history: %d messages, %d undecodable, %d rejected, %d calls stored"
+        log.info(report, received, garbled, rejected, stored)
 
     return runner.start(messages, apply_batch, checkpoint, every)

@@ -40,7 +40,7 @@ def publish(requests: DataFrame, topic: Topic, refused_requests: Table, step: St
         ).first()
         if refused:
             refused_requests.append(intake.refusals(judged), step)
-        topic.publish(intake.request_messages(judged), f"{step.writer}-{step.number:012d}")
+        topic.publish(intake.request_messages(judged), str(step))
 
     # Publishing either takes every event or fails the step.
     counts = IntakeCounts(total, refused, events_received=events, events_published=events)

@@ -22,11 +22,18 @@ def start(
     A table takes each step once. A job with several tables therefore writes the one that carries its
     state last: whatever was not written is then computed again from the same state.
     """
-    context = stream.sparkSession.sparkContext
+    spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint: it survives restarts and is new for a new checkpoint.
-        apply_batch(batch, Step(context.getLocalProperty("sql.streaming.queryId"), number))
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        try:
+            apply_batch(batch, Step(query_id, number))
+        except Exception:
+            if spark.streams.get(query_id).isActive:
+                raise
+            # stop() has cut the micro-batch short. Spark takes an error of this name as a clean end.
+            raise InterruptedError("java.lang.InterruptedException") from None
 
     trigger = {"processingTime": f"{every.total_seconds():f} seconds"} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)

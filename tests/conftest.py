@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders of sample tables."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,27 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configured(spark):
+    """A context in which the session has other settings."""
+
+    @contextmanager
+    def with_settings(settings):
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+    return with_settings
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
