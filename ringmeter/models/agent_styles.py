@@ -14,6 +14,9 @@ _TRAITS = {
     "avg_sentiment": "coalesce(avg(sentiment_score), 0)",
 }
 
+# A trait that varies by no more than this is the same for all agents and cannot tell them apart.
+_ROUNDING_NOISE = 1e-12
+
 
 def clusters(calls: DataFrame, styles: int = 4, min_calls: int = 10, seed: int = 0) -> DataFrame:
     """Each agent with enough handled calls: their traits and their k-means ``cluster`` on standard scores."""
@@ -22,13 +25,13 @@ def clusters(calls: DataFrame, styles: int = 4, min_calls: int = 10, seed: int =
     profiles = checkpointed(per_agent.where(F.col("calls_count") >= min_calls))
 
     moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in _TRAITS]
-    agents, *scales = profiles.agg(F.count("*"), *moments).first()
-    if not agents:
-        return profiles.withColumn("cluster", F.lit(0))
     scores = [
-        (F.col(name) - mean) / spread if spread > 1e-12 else F.lit(0.0)
-        for name, (mean, spread) in zip(_TRAITS, scales)
+        (F.col(name) - mean) / spread
+        for name, (mean, spread) in zip(_TRAITS, profiles.agg(*moments).first())
+        if spread and spread > _ROUNDING_NOISE
     ]
+    if not scores:
+        return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*scores)))
     model = KMeans(k=styles, seed=seed, maxIter=50, tol=5e-3, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

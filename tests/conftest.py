@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from ringmeter.queries.workspace import Workspace
 from ringmeter.session import build_session
 from tests import awkward
-from tests.rows import write_tables
+from tests.rows import agent, queue, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +61,10 @@ def awkward_tables():
 @pytest.fixture(scope="session")
 def awkward_dir(awkward_tables, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables)
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    """A store that knows the agent 'ann' and the queue 'sales', and has no calls or metrics."""
+    inputs = write_tables(tmp_path / "given", agents=[agent("ann")], queues=[queue("sales")])
+    return Workspace(spark, inputs).store("agents", "queues")
