@@ -61,7 +61,11 @@ _OPTIONS = {
     "--day": {"type": date.fromisoformat, "action": "append", "help": "a day to write; by default all"},
     "--through": {"type": date.fromisoformat, "help": "last complete day; by default yesterday"},
     "--beat": {"type": _seconds, "default": DEFAULT_RUNS.beat, "help": "seconds between metric runs"},
-    "--retention": {"type": _seconds, "default": DEFAULT_RUNS.retention, "help": "seconds that runs are kept"},
+    "--retention": {
+        "type": _seconds,
+        "default": DEFAULT_RUNS.retention,
+        "help": "seconds that runs are kept",
+    },
     "--total-agents": {"type": int, "default": DEFAULT_LIVE.total_agents, "help": "agents on duty"},
     "--time-divisor": {"type": int, "default": DEFAULT_LIVE.time_divisor, "help": "shortens busy times"},
 }
@@ -108,7 +112,9 @@ def _live(args: Namespace) -> LiveSettings:
 
 def _deployment(spark: SparkSession, args: Namespace) -> services.Deployment:
     requests, topic = _stream(spark, args, "intake_requests"), open_topic(spark, args.topic)
-    return services.Deployment(requests, topic, _store(spark, args), args.checkpoint, _runs(args), _live(args))
+    return services.Deployment(
+        requests, topic, _store(spark, args), args.checkpoint, _runs(args), _live(args)
+    )
 
 
 @_command("bootstrap", *_STORE, "--load")
@@ -146,7 +152,9 @@ def _roster_history(spark: SparkSession, args: Namespace) -> None:
 def _intake(spark: SparkSession, args: Namespace) -> None:
     """Publish the events of a request log to the topic."""
     requests, topic = _stream(spark, args, "intake_requests"), open_topic(spark, args.topic)
-    intake.start_publishing(requests, topic, _store(spark, args), args.checkpoint, args.every).awaitTermination()
+    intake.start_publishing(
+        requests, topic, _store(spark, args), args.checkpoint, args.every
+    ).awaitTermination()
 
 
 @_command("ingest", "--topic", *_STORE, *_STREAM, "--feed")
@@ -210,7 +218,9 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 def _live_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Keep the live snapshot of the topic; with --every, on the wall clock."""
     messages, now = open_topic(spark, args.topic).stream(), clock.now if args.every else None
-    live.start_snapshot(messages, args.output, args.checkpoint, _live(args), args.every, now).awaitTermination()
+    live.start_snapshot(
+        messages, args.output, args.checkpoint, _live(args), args.every, now
+    ).awaitTermination()
 
 
 @_command("snapshot", "--input")
@@ -245,13 +255,17 @@ def _queue_windows(spark: SparkSession, args: Namespace) -> None:
 def _leaderboards(spark: SparkSession, args: Namespace) -> None:
     """Keep the busiest agents of every window from a stream of calls."""
     calls, agents = _stream(spark, args, "calls"), _stored(spark, args, "agents")
-    windows.start_leaderboards(calls, agents, args.output, args.checkpoint, every=args.every).awaitTermination()
+    windows.start_leaderboards(
+        calls, agents, args.output, args.checkpoint, every=args.every
+    ).awaitTermination()
 
 
 @_command("closed-intervals", *_INPUT, *_STORE, "--output", *_STREAM)
 def _closed_intervals(spark: SparkSession, args: Namespace) -> None:
     """Publish final two-minute figures from a stream of events."""
-    tables = _stream(spark, args, "call_events"), _stored(spark, args, "agents"), _stored(spark, args, "queues")
+    tables = _stream(
+        spark, args, "call_events"
+    ), _stored(spark, args, "agents"), _stored(spark, args, "queues")
     windows.start_closed_intervals(*tables, args.output, args.checkpoint, every=args.every).awaitTermination()
 
 

@@ -24,7 +24,9 @@ def required_agents(load: str, patience: str, target: float) -> Column:
             sequence(greatest(1, int({load} - {reach})), int({load} + {reach})),
             struct(0 AS agents, 0D AS level, 1D AS inverse),
             (so_far, n) -> if(
-                so_far.level >= {target!r}D, so_far, struct(n AS agents, {level} AS level, {inverse} AS inverse)
+                so_far.level >= {target!r}D,
+                so_far,
+                struct(n AS agents, {level} AS level, {inverse} AS inverse)
             )
         )"""
     )

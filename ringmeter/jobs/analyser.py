@@ -16,7 +16,9 @@ from ringmeter.sources.table import Layout, Step, Table
 log = logging.getLogger(__name__)
 
 
-def store_runs(table: Table, runs: DataFrame, first: datetime, last: datetime, step: Step | None = None) -> None:
+def store_runs(
+    table: Table, runs: DataFrame, first: datetime, last: datetime, step: Step | None = None
+) -> None:
     """Add the runs from ``first`` to ``last`` in one step, in place of earlier attempts at these times.
 
     A row's id is a hash of its run, window, queue and name. So ids need no counter, and a repeated task
@@ -37,14 +39,16 @@ def run_once(store: Store, moment: datetime | None = None, settings: RunSettings
     store.warn_about_missing_tables()
     calls, table = store.table("calls"), store.table("global_metrics")
     moment = moment or clock.latest_time(calls.read(), "created_at") or clock.now()
-    store_runs(table, metrics.run_at(calls.read_since(moment - settings.reach), moment, settings), moment, moment)
+    store_runs(
+        table, metrics.run_at(calls.read_since(moment - settings.reach), moment, settings), moment, moment
+    )
     table.delete_before(moment - settings.retention)
     log.info("metric run at %s stored", moment.isoformat())
     return table.read_since(moment).where(F.col("calculated_at") == moment).select(*METRIC_RUNS.names)
 
 
 def clean_up(store: Store, moment: datetime | None = None, settings: RunSettings = DEFAULT_RUNS) -> None:
-    """Delete the metric rows that are past their retention at ``moment``, by default the newest run's time."""
+    """Delete the metric rows past their retention at ``moment``, by default the newest run's time."""
     table = store.table("global_metrics")
     moment = moment or clock.latest_time(table.read(), "calculated_at")
     if moment:

@@ -16,12 +16,14 @@ def set_up(store: Store, initial_rows: Mapping[str, DataFrame] | None = None) ->
 
 
 def inspect(store: Store) -> DataFrame:
-    """The start-up check as a table: whether each required table is ``present`` now, and its ``row_count``."""
+    """The start-up check as rows: whether each required table is ``present``, and its ``row_count``."""
     missing = store.warn_about_missing_tables()
 
     def finding(name: str) -> DataFrame:
         present = F.lit(name not in missing)
         row_count = F.when(present, F.count("*")).alias("row_count")
-        return store.table(name).read().agg(F.lit(name).alias("table_name"), present.alias("present"), row_count)
+        return (
+            store.table(name).read().agg(F.lit(name).alias("table_name"), present.alias("present"), row_count)
+        )
 
     return reduce(DataFrame.union, map(finding, REQUIRED_TABLES))

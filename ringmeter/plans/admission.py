@@ -22,7 +22,9 @@ def arrival_order(events: DataFrame) -> list[str]:
 
 def filled(events: DataFrame) -> DataFrame:
     """Events with '' for absent text, 0 for absent counters and false for absent flags."""
-    return events.withColumns({name: filled_field(name) for name in schemas.ABSENT_VALUES if name in events.columns})
+    return events.withColumns(
+        {name: filled_field(name) for name in schemas.ABSENT_VALUES if name in events.columns}
+    )
 
 
 def with_reasons(events: DataFrame, agents: DataFrame, queues: DataFrame) -> DataFrame:

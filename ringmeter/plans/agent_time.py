@@ -61,14 +61,17 @@ def work_sessions(calls: DataFrame, longest_break: timedelta = HALF_HOUR) -> Dat
         }
     )
     # Calls answered within one break's length share a session, so they can be summed before it is known.
-    pieces = gaps.groupBy("agent_id", slot_number("answered_at", longest_break).alias("slot"), "queue_id").agg(
+    slot = slot_number("answered_at", longest_break).alias("slot")
+    pieces = gaps.groupBy("agent_id", slot, "queue_id").agg(
         F.expr("min(if(continues, NULL, answered_at)) AS opened_at"),
         F.expr("max(ended_at) AS ended_at"),
         F.expr("max(if(continues, idle, 0)) AS idle"),
         *tallies("calls_count", "talk_sum"),
     )
     return (
-        pieces.withColumn("session_start", F.max("opened_at").over(Window.partitionBy("agent_id").orderBy("slot")))
+        pieces.withColumn(
+            "session_start", F.max("opened_at").over(Window.partitionBy("agent_id").orderBy("slot"))
+        )
         .groupBy("agent_id", "session_start")
         .agg(
             F.max("ended_at").alias("session_end"),

@@ -59,7 +59,9 @@ def reconciliation(events: DataFrame, calls: DataFrame, agents: DataFrame, queue
     """Per day of arrival and queue, what became of each delivered row. The five fates sum to ``received``."""
     judged = admission.filled(admission.with_reasons(events, agents, queues))
     place = [utc_day("arrived_at").alias("day"), "queue"]
-    distinct = judged.groupBy("event_id", "arrived_at", "call_id", "queue", F.expr("size(reasons) = 0 AS is_valid")).count()
+    distinct = judged.groupBy(
+        "event_id", "arrived_at", "call_id", "queue", F.expr("size(reasons) = 0 AS is_valid")
+    ).count()
     distinct = checkpointed(_with_already_stored(distinct, calls))
 
     counts = distinct.groupBy(*place).agg(
@@ -68,12 +70,18 @@ def reconciliation(events: DataFrame, calls: DataFrame, agents: DataFrame, queue
         F.expr("count_if(NOT is_valid) AS rejected"),
         F.expr("count_if(is_valid AND already_stored) AS already_stored"),
     )
-    candidates = distinct.where("is_valid AND NOT already_stored").select("call_id", "arrived_at", "event_id", "queue")
+    candidates = distinct.where("is_valid AND NOT already_stored").select(
+        "call_id", "arrived_at", "event_id", "queue"
+    )
     inserted = admission.first_per_call(candidates).groupBy(*place).agg(F.count("*").alias("inserted"))
     return (
         counts.join(inserted, ["day", "queue"], "left")
         .fillna({"inserted": 0})
-        .selectExpr(*counts.columns, "received - reread - rejected - already_stored - inserted AS duplicate", "inserted")
+        .selectExpr(
+            *counts.columns,
+            "received - reread - rejected - already_stored - inserted AS duplicate",
+            "inserted",
+        )
     )
 
 
@@ -111,16 +119,26 @@ def live_versus_history(
     """Per slot, the figures of all rows by arrival beside those of the storable calls by their end."""
 
     def side(rows: DataFrame, time: str, label: str) -> DataFrame:
-        counted = rows.groupBy(floor_to(time, slot).alias("slot_start")).agg(*tallies("calls_count", "within_sla", "abandoned"))
+        counted = rows.groupBy(floor_to(time, slot).alias("slot_start")).agg(
+            *tallies("calls_count", "within_sla", "abandoned")
+        )
         rates = [kpi(name).alias(f"{label}_{name}") for name in ("sla_percent", "abandonment_rate")]
         return counted.select("slot_start", F.col("calls_count").alias(f"{label}_calls"), *rates)
 
     valid = admission.valid(admission.with_reasons(events, agents, queues))
-    storable = admission.first_per_call(valid.select("call_id", "arrived_at", "event_id", "ended_at", "sla_met", "status"))
-    both = side(events, "arrived_at", "live").join(side(storable, "ended_at", "history"), "slot_start", "full")
+    storable = admission.first_per_call(
+        valid.select("call_id", "arrived_at", "event_id", "ended_at", "sla_met", "status")
+    )
+    both = side(events, "arrived_at", "live").join(
+        side(storable, "ended_at", "history"), "slot_start", "full"
+    )
     return both.fillna(0).selectExpr(
         "slot_start",
-        *(f"{label}_{name}" for name in ("calls", "sla_percent", "abandonment_rate") for label in ("live", "history")),
+        *(
+            f"{label}_{name}"
+            for name in ("calls", "sla_percent", "abandonment_rate")
+            for label in ("live", "history")
+        ),
         "live_sla_percent - history_sla_percent AS sla_gap",
     )
 

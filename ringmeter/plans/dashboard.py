@@ -20,9 +20,14 @@ def kpi_grid(runs: serving.LatestRuns) -> DataFrame:
     """The ten overall KPIs against the windows, as values and as display text."""
     latest = serving.latest_overall(runs).where(F.col("name").isin(*OVERALL_KPIS))
     values = latest.groupBy("name").agg(
-        *[F.max(F.when(F.col("time_window") == label, F.col("value"))).alias(f"value_{label}") for label in WINDOWS]
+        *[
+            F.max(F.when(F.col("time_window") == label, F.col("value"))).alias(f"value_{label}")
+            for label in WINDOWS
+        ]
+    )
+    lines = runs.metrics.sparkSession.tvf.posexplode(F.lit(list(OVERALL_KPIS))).selectExpr(
+        "pos + 1 AS position", "col AS name"
     )
-    lines = runs.metrics.sparkSession.tvf.posexplode(F.lit(list(OVERALL_KPIS))).selectExpr("pos + 1 AS position", "col AS name")
     texts = [display.metric_text("name", f"value_{label}").alias(f"text_{label}") for label in WINDOWS]
     return lines.join(values, "name", "left").select("position", *values.columns, *texts)
 
@@ -97,6 +102,9 @@ def documents(runs: serving.LatestRuns, agents: DataFrame) -> DataFrame:
         _array_document(serving.status_distribution(runs).drop("share_percent")),
         _array_document(serving.top_agents(runs, agents)),
     )
-    named = [body.toDF("entries", "body").withColumn("document", F.lit(name)) for name, body in zip(DOCUMENTS, bodies)]
+    named = [
+        body.toDF("entries", "body").withColumn("document", F.lit(name))
+        for name, body in zip(DOCUMENTS, bodies)
+    ]
     run_at = F.lit(runs.times.get(DEFAULT_RUNS.detail_window)).cast(TIME).alias("run_at")
     return reduce(DataFrame.union, named).select("document", run_at, "entries", "body")

@@ -17,9 +17,9 @@ CALLER_SKETCH_BITS = 15
 
 
 def menu_funnel(calls: DataFrame) -> DataFrame:
-    """For every prefix of the voice-menu paths: the calls that reach it, end their path there, and their fate.
+    """For every prefix of the voice-menu paths: the calls that reach it or stop there, and their fate.
 
-    Calls are counted per path before paths are expanded. Depth 0 stands for all calls, the first step's parent.
+    Calls are counted per path before paths are expanded. Depth 0, all calls, is the first steps' parent.
     """
     paths = calls.where("ivr_path != ''").groupBy("ivr_path")
     steps = (
@@ -50,7 +50,10 @@ def patience_curve(calls: DataFrame) -> DataFrame:
         waits.agg(*tallies("calls_count", "abandoned"))
         .withColumn("at_risk", F.sum("calls_count").over(per_queue.orderBy(F.desc("wait_seconds"))))
         .where("abandoned > 0")
-        .withColumn("still_waiting", F.product(F.expr("1 - abandoned / at_risk")).over(per_queue.orderBy("wait_seconds")))
+        .withColumn(
+            "still_waiting",
+            F.product(F.expr("1 - abandoned / at_risk")).over(per_queue.orderBy("wait_seconds")),
+        )
         .select("queue_id", "wait_seconds", "at_risk", "abandoned", "still_waiting")
     )
 
@@ -95,7 +98,9 @@ def time_percentiles(calls: DataFrame) -> DataFrame:
         F.expr(f"stack(2, 'wait', bigint(wait_seconds), 'handle', {HANDLE_SECONDS}) AS (measure, value)"),
     )
     levels = [[*level, "measure", "value"] for level in (["day", "queue_id"], ["queue_id"], [])]
-    histogram = times.groupBy(*keys, "value").count().groupingSets(levels, *keys, "value").agg(*summed("count"))
+    histogram = (
+        times.groupBy(*keys, "value").count().groupingSets(levels, *keys, "value").agg(*summed("count"))
+    )
     percents = {"p50": 50, "p90": 90, "p99": 99, "max_seconds": 100}
     calls_count = F.sum("count").alias("calls_count")
     return nearest_rank_quantiles(histogram, keys, quotient("value", 100_000), percents, [calls_count])

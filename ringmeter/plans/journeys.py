@@ -10,7 +10,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringmeter.functions.clock import DAY, HALF_HOUR, MICROSECOND, seconds_between, shifted, slot_number, utc_day
+from ringmeter.functions.clock import (
+    DAY,
+    HALF_HOUR,
+    MICROSECOND,
+    seconds_between,
+    shifted,
+    slot_number,
+    utc_day,
+)
 from ringmeter.functions.measures import HANDLED, HAS_NUMBER, INBOUND, UNANSWERED, percent, summed
 from ringmeter.operators.asof import with_next
 from ringmeter.operators.graphs import follow_chains
@@ -19,10 +27,14 @@ HANDOVER_TIME = timedelta(minutes=10)
 
 
 def _with_later_call(
-    rows: DataFrame, candidates: DataFrame, after: Sequence[str], within: timedelta, tie_break: str = "call_id"
+    rows: DataFrame, candidates: DataFrame, after: Sequence[
+        str
+    ], within: timedelta, tie_break: str = "call_id"
 ) -> DataFrame:
-    """Add ``later``: the number's first candidate past ``after``, if it starts ``within`` of the row's end."""
-    matched = with_next(rows, candidates.where(HAS_NUMBER), "customer_phone", after, ["started_at", tie_break], "later")
+    """Add ``later``: the number's first candidate past ``after``, if ``within`` of the row's end."""
+    matched = with_next(
+        rows, candidates.where(HAS_NUMBER), "customer_phone", after, ["started_at", tie_break], "later"
+    )
     in_time = F.col("later.started_at") <= shifted("ended_at", within)
     return matched.withColumn("later", F.when(in_time, F.col("later")))
 
@@ -70,7 +82,9 @@ def observed_resolution(calls: DataFrame, within: timedelta = DAY) -> DataFrame:
 def recoveries(calls: DataFrame, within: timedelta = DAY) -> DataFrame:
     """Each abandoned or voicemail call with the next conversation with its caller, if there was one."""
     missed = calls.where(UNANSWERED).select("call_id", "queue_id", "status", "customer_phone", "ended_at")
-    conversations = calls.where(HANDLED).selectExpr("customer_phone", "started_at", "call_id", f"{INBOUND} AS inbound")
+    conversations = calls.where(HANDLED).selectExpr(
+        "customer_phone", "started_at", "call_id", f"{INBOUND} AS inbound"
+    )
     outcome = f"""CASE WHEN ({HAS_NUMBER}) IS NOT TRUE THEN 'no_number' WHEN later IS NULL THEN 'lost'
                        WHEN later.inbound THEN 'redialled' ELSE 'called_back' END AS outcome"""
     return _with_later_call(missed, conversations, ["ended_at"], within).select(
@@ -103,7 +117,9 @@ def transfer_flows(calls: DataFrame, within: timedelta = HANDOVER_TIME) -> DataF
         )
     )
     share = percent("transfers", "sum(transfers) OVER (PARTITION BY from_queue)").alias("share_percent")
-    return flows.select("from_queue", "to_queue", "transfers", share, "avg_next_wait_seconds", "next_abandoned")
+    return flows.select(
+        "from_queue", "to_queue", "transfers", share, "avg_next_wait_seconds", "next_abandoned"
+    )
 
 
 def transfer_outcomes(calls: DataFrame, within: timedelta = HANDOVER_TIME) -> DataFrame:

@@ -57,7 +57,9 @@ def with_buffer_figures(tallied: DataFrame, settings: LiveSettings = DEFAULT_LIV
     )
 
 
-def in_buffer(rows: DataFrame, last_arrival: datetime | None, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
+def in_buffer(
+    rows: DataFrame, last_arrival: datetime | None, settings: LiveSettings = DEFAULT_LIVE
+) -> DataFrame:
     """The rows that are in the buffer after ``last_arrival``; one exactly as old as the buffer is out."""
     return rows.where(F.col("arrived_at") > last_arrival - settings.buffer) if last_arrival else rows
 
@@ -89,7 +91,9 @@ def with_busy_times(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) ->
     )
 
 
-def with_agent_state(last_events: DataFrame, now: datetime | None, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
+def with_agent_state(
+    last_events: DataFrame, now: datetime | None, settings: LiveSettings = DEFAULT_LIVE
+) -> DataFrame:
     """Add each agent's ``state`` at ``now``: 'in_call', 'wrap_up' or 'available'."""
     state = F.when(F.col("talking_until") > now, "in_call").when(F.col("busy_until") > now, "wrap_up")
     return with_busy_times(last_events, settings).withColumn("state", state.otherwise("available"))
@@ -109,15 +113,21 @@ def agent_figures(settings: LiveSettings = DEFAULT_LIVE) -> list[str]:
     ]
 
 
-def snapshot(buffer: DataFrame, last_events: DataFrame, now: datetime, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
+def snapshot(
+    buffer: DataFrame, last_events: DataFrame, now: datetime, settings: LiveSettings = DEFAULT_LIVE
+) -> DataFrame:
     """The one-row snapshot at ``now``, from the buffer's tallies and the agents' last events."""
     states = with_agent_state(last_events, now, settings).select("state")
     totals = buffer.unionByName(states, allowMissingColumns=True).agg(*combined_tallies(), *busy_counts())
     figures = with_buffer_figures(totals, settings).withColumn("updated_at", F.lit(now))
-    return figures.selectExpr("updated_at", *agent_figures(settings), "0 AS agents_offline", *BUFFER_FIGURES, "buffer_size")
+    return figures.selectExpr(
+        "updated_at", *agent_figures(settings), "0 AS agents_offline", *BUFFER_FIGURES, "buffer_size"
+    )
 
 
-def queue_staffing(events: DataFrame, agents: DataFrame, queues: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
+def queue_staffing(
+    events: DataFrame, agents: DataFrame, queues: DataFrame, settings: LiveSettings = DEFAULT_LIVE
+) -> DataFrame:
     """Per active queue at the last arrival: what its rostered agents are doing, beside its buffer."""
     now = latest_time(events, "arrived_at")
     busy = with_agent_state(last_per_agent(events), now, settings).where("state != 'available'")
@@ -127,7 +137,11 @@ def queue_staffing(events: DataFrame, agents: DataFrame, queues: DataFrame, sett
         .groupBy(F.col("primary_queue").alias("queue_id"))
         .agg(F.count("*").alias("agents_total"), *busy_counts())
     )
-    recent = arrivals(in_buffer(events, now, settings), "queue AS queue_id").groupBy("queue_id").agg(*combined_tallies())
+    recent = (
+        arrivals(in_buffer(events, now, settings), "queue AS queue_id")
+        .groupBy("queue_id")
+        .agg(*combined_tallies())
+    )
     active = queues.where("is_active").select("queue_id")
     joined = active.join(staff, "queue_id", "left").join(recent, "queue_id", "left").fillna(0)
     return with_buffer_figures(joined, settings).selectExpr(

@@ -61,7 +61,9 @@ def _per_tick(events: DataFrame, settings: LiveSettings) -> DataFrame:
         .agg(F.max("arrived_at").alias("arrived_at"), *live.combined_tallies())
     )
     seen = _buffers(pieces, settings).withColumn("tick", ceil_to("arrived_at", SECOND))
-    return last_per_key(seen.select("tick", "arrived_at", "buffer_size", *live.BUFFER_FIGURES), ["tick"], ["arrived_at"])
+    return last_per_key(
+        seen.select("tick", "arrived_at", "buffer_size", *live.BUFFER_FIGURES), ["tick"], ["arrived_at"]
+    )
 
 
 def _agent_moves(events: DataFrame, settings: LiveSettings) -> DataFrame:
@@ -87,7 +89,9 @@ def snapshot_series(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) ->
     Only ticks at which an event arrives or an agent's state lapses are ever formed.
     """
     final_tick = events.agg(ceil_to(F.max("arrived_at"), SECOND)).scalar()
-    buffers = _per_tick(events, settings).select("tick", F.struct("tick", *live.BUFFER_FIGURES).alias("new_buffer"))
+    buffers = _per_tick(events, settings).select(
+        "tick", F.struct("tick", *live.BUFFER_FIGURES).alias("new_buffer")
+    )
     moves = (
         _agent_moves(events, settings)
         .where(F.col("tick") <= final_tick)
@@ -104,7 +108,9 @@ def snapshot_series(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) ->
 
     figures = ", ".join([*live.agent_figures(settings), *(f"buffer.{name}" for name in live.BUFFER_FIGURES)])
     snapshots = checkpointed(states.selectExpr("tick", f"struct({figures}) AS figures"))
-    compared = with_running(snapshots, *along_ticks, {"prior": Running("max", "struct(tick, figures)", "before")})
+    compared = with_running(
+        snapshots, *along_ticks, {"prior": Running("max", "struct(tick, figures)", "before")}
+    )
     return compared.where("NOT figures <=> prior.figures").selectExpr("tick AS updated_at", "figures.*")
 
 
@@ -136,9 +142,13 @@ def recent_trend(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> Da
 
 
 def snapshot_reads(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
-    """If each arrival wrote a snapshot: the once-a-second polls that get it before it is replaced or expires."""
-    polled = checkpointed(_per_tick(events, settings).select("tick", "arrived_at", "buffer_size", "service_level"))
-    followed = with_running(polled, [], ["tick"], slot_number("tick", HOUR), {"next_tick": Running("min", "tick", "after")})
+    """If each arrival wrote a snapshot: the polls, one a second, that get it until it is replaced or old."""
+    polled = checkpointed(
+        _per_tick(events, settings).select("tick", "arrived_at", "buffer_size", "service_level")
+    )
+    followed = with_running(
+        polled, [], ["tick"], slot_number("tick", HOUR), {"next_tick": Running("min", "tick", "after")}
+    )
     first_miss = F.least("next_tick", ceil_to(shifted("arrived_at", settings.expiry), SECOND))
     return followed.where(first_miss > F.col("tick")).select(
         F.col("arrived_at").alias("updated_at"),

@@ -27,18 +27,24 @@ _TALLIES = (*tallies_behind(OVERALL_KPIS), "handled")
 def run_at(calls: DataFrame, moment: datetime, settings: RunSettings = DEFAULT_RUNS) -> DataFrame:
     """The run at ``moment``. Windows have no upper bound, so calls from a clock that is ahead count."""
     recent = calls.where(F.col("ended_at") >= moment - settings.reach)
-    counted = _tally(recent, F.lit(moment), lambda window: F.when(F.col("ended_at") >= moment - window, moment), settings)
+    counted = _tally(
+        recent, F.lit(moment), lambda window: F.when(F.col("ended_at") >= moment - window, moment), settings
+    )
     return _metric_rows(_spread(_with_empty_runs(counted, moment, moment), settings))
 
 
-def scheduled_runs(calls: DataFrame, first: datetime, last: datetime, settings: RunSettings = DEFAULT_RUNS) -> DataFrame:
+def scheduled_runs(
+    calls: DataFrame, first: datetime, last: datetime, settings: RunSettings = DEFAULT_RUNS
+) -> DataFrame:
     """The runs at the beats from ``first`` to ``last``. Each sees only the calls stored by then."""
 
     def last_beat(window: timedelta) -> Column:
         return F.least(floor_to(shifted("ended_at", window), settings.beat), F.lit(last))
 
     recent = calls.where((F.col("ended_at") >= first - settings.reach) & (F.col("created_at") <= last))
-    counted = _tally(recent, F.greatest(ceil_to("created_at", settings.beat), F.lit(first)), last_beat, settings)
+    counted = _tally(
+        recent, F.greatest(ceil_to("created_at", settings.beat), F.lit(first)), last_beat, settings
+    )
     return _metric_rows(_spread(_with_empty_runs(counted, first, last), settings))
 
 
@@ -52,11 +58,15 @@ def backfilled_runs(calls: DataFrame, settings: RunSettings = DEFAULT_RUNS) -> D
     return _metric_rows(_spread(counted, settings))
 
 
-def _tally(calls: DataFrame, first_beat: Column, last_beat: Callable[[timedelta], Column], settings: RunSettings) -> DataFrame:
+def _tally(
+    calls: DataFrame, first_beat: Column, last_beat: Callable[[timedelta], Column], settings: RunSettings
+) -> DataFrame:
     """Tallies overall and per subject of the calls that share a first beat and each window's last beat."""
     last_beats = {f"last_beat_{i}": last_beat(window) for i, window in enumerate(settings.windows.values())}
     beats = ["first_beat", *last_beats]
-    scope = F.coalesce(*[F.when(F.grouping(subject) == 0, subject) for subject in _SUBJECTS], F.lit("overall"))
+    scope = F.coalesce(
+        *[F.when(F.grouping(subject) == 0, subject) for subject in _SUBJECTS], F.lit("overall")
+    )
     return (
         calls.withColumns({"first_beat": first_beat, **last_beats})
         .groupingSets([beats, *([*beats, subject] for subject in _SUBJECTS)], *beats, *_SUBJECTS)
@@ -77,8 +87,12 @@ def _with_empty_runs(counted: DataFrame, first: datetime, last: datetime) -> Dat
 def _spread(counted: DataFrame, settings: RunSettings) -> DataFrame:
     """Sum the tallies per beat and window. Overall rows stay where they do not count, to yield zeros."""
     labels = F.posexplode(F.lit(list(settings.windows))).alias("window_index", "time_window")
-    per_beat = counted.withColumn("calculated_at", F.explode(ticks("first_beat", "final_beat", settings.beat)))
-    per_window = per_beat.select("*", labels).withColumn("counts", F.expr("calculated_at <= last_beats[window_index]"))
+    per_beat = counted.withColumn(
+        "calculated_at", F.explode(ticks("first_beat", "final_beat", settings.beat))
+    )
+    per_window = per_beat.select("*", labels).withColumn(
+        "counts", F.expr("calculated_at <= last_beats[window_index]")
+    )
     wanted = F.expr("scope = 'queue_id'") | (F.col("time_window") == settings.detail_window)
     return (
         per_window.where(F.expr("scope = 'overall'") | (F.col("counts") & wanted))
@@ -96,7 +110,9 @@ def _metric_rows(spread: DataFrame) -> DataFrame:
     metrics = (
         F.when(scope == "overall", F.array(*by_name.values()))
         .when(scope == "queue_id", F.array(*[by_name[name] for name in QUEUE_KPIS]))
-        .when(scope == "status", F.array(metric(F.concat(F.lit(STATUS_PREFIX), "status"), F.col("calls_count"))))
+        .when(
+            scope == "status", F.array(metric(F.concat(F.lit(STATUS_PREFIX), "status"), F.col("calls_count")))
+        )
         .otherwise(F.array(metric(F.concat(F.lit(AGENT_PREFIX), "agent_id"), F.col("handled"))))
     )
     return spread.select("calculated_at", "time_window", "queue_id", F.inline(metrics))

@@ -49,7 +49,10 @@ def upserted_agents(agents: DataFrame, accepted: DataFrame) -> DataFrame:
     merged = (
         _stored_then_fed(agents, fed)
         .groupBy("agent_id")
-        .agg(F.max_by(F.struct(*OVERWRITTEN), order).alias("new"), F.min_by(F.struct(*KEPT), order).alias("old"))
+        .agg(
+            F.max_by(F.struct(*OVERWRITTEN), order).alias("new"),
+            F.min_by(F.struct(*KEPT), order).alias("old"),
+        )
     )
     return merged.select("agent_id", "new.*", "old.*").select(*schemas.AGENTS.names)
 
@@ -59,11 +62,15 @@ def roster_versions(agents: DataFrame, accepted: DataFrame) -> DataFrame:
 
     The stored record is version 1, valid from an unknown time. Of one load only an agent's last row counts.
     """
-    records = _stored_then_fed(agents, accepted).select("agent_id", *FEED_ORDER, F.struct(*TRACKED).alias("state"))
+    records = _stored_then_fed(agents, accepted).select(
+        "agent_id", *FEED_ORDER, F.struct(*TRACKED).alias("state")
+    )
     loads = checkpointed(last_per_key(records, ["agent_id", "submitted_at"], ["feed_id"]))
     per_agent = (["agent_id"], ["submitted_at"], minutes_of_hot_keys(loads, "agent_id", "submitted_at"))
 
-    compared = with_running(loads, *per_agent, {"prior": Running("max", "struct(submitted_at, state)", "before")})
+    compared = with_running(
+        loads, *per_agent, {"prior": Running("max", "struct(submitted_at, state)", "before")}
+    )
     changes = checkpointed(compared.where("NOT state <=> prior.state").drop("prior"))
     columns = {"version": Running("sum", "1", "through"), "valid_to": Running("min", "submitted_at", "after")}
     return with_running(changes, *per_agent, columns).selectExpr(
@@ -116,4 +123,8 @@ def feed_findings(agent_feed: DataFrame, queue_feed: DataFrame, agents: DataFram
     queue_rows = _with_copies(queue_feed, "queue_id").select(
         F.lit("queue_feed"), "feed_id", "queue_id", names_that_apply(queue_findings)
     )
-    return agent_rows.union(queue_rows).toDF("feed", "feed_id", "record_id", "findings").where("size(findings) > 0")
+    return (
+        agent_rows.union(queue_rows)
+        .toDF("feed", "feed_id", "record_id", "findings")
+        .where("size(findings) > 0")
+    )

@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringmeter.functions.clock import ceil_to, floor_to, micros, quotient, seconds_between, shifted, ticks, utc_day
+from ringmeter.functions.clock import (
+    ceil_to,
+    floor_to,
+    micros,
+    quotient,
+    seconds_between,
+    shifted,
+    ticks,
+    utc_day,
+)
 from ringmeter.functions.measures import OVERALL_KPIS
 from ringmeter.plans.serving import MARKS_RUN, zero_metrics
 from ringmeter.settings import DEFAULT_RUNS, WINDOWS
@@ -20,7 +29,10 @@ def _runs(metrics: DataFrame) -> DataFrame:
         .select(*_RUN)
         .distinct()
         .withColumns(
-            {"previous_run_at": F.lag("calculated_at").over(in_order), "next_run_at": F.lead("calculated_at").over(in_order)}
+            {
+                "previous_run_at": F.lag("calculated_at").over(in_order),
+                "next_run_at": F.lead("calculated_at").over(in_order),
+            }
         )
     )
 
@@ -34,7 +46,9 @@ def run_changes(metrics: DataFrame) -> DataFrame:
     in_runs = _values(metrics).join(_runs(metrics), _RUN)
     one_metric = Window.partitionBy("time_window", "queue_id", "name").orderBy("calculated_at")
     was_in_previous_run = F.lag("calculated_at").over(one_metric) == F.col("previous_run_at")
-    compared = in_runs.withColumn("previous_value", F.when(was_in_previous_run, F.lag("value").over(one_metric)))
+    compared = in_runs.withColumn(
+        "previous_value", F.when(was_in_previous_run, F.lag("value").over(one_metric))
+    )
 
     gap = F.unix_micros("calculated_at") - F.unix_micros("previous_run_at")
     beats = quotient(gap + micros(_BEAT / 2), micros(_BEAT))
@@ -53,11 +67,15 @@ def run_changes(metrics: DataFrame) -> DataFrame:
 
 def replayed_reads(metrics: DataFrame) -> DataFrame:
     """The overall KPIs that a reader got at each beat, and their age, from the zeros before the first run."""
-    shown = metrics.where(F.isnull("queue_id") & F.col("time_window").isin(*WINDOWS) & F.col("name").isin(*OVERALL_KPIS))
+    shown = metrics.where(
+        F.isnull("queue_id") & F.col("time_window").isin(*WINDOWS) & F.col("name").isin(*OVERALL_KPIS)
+    )
     marks = shown.where(MARKS_RUN)
     final_read = marks.agg(ceil_to(F.max("calculated_at"), _BEAT)).scalar()
     served = _runs(shown).withColumn("last_read", F.coalesce(_read_before("next_run_at"), final_read))
-    reads = served.select(*_RUN, F.explode(ticks(ceil_to("calculated_at", _BEAT), "last_read", _BEAT)).alias("read_at"))
+    reads = served.select(
+        *_RUN, F.explode(ticks(ceil_to("calculated_at", _BEAT), "last_read", _BEAT)).alias("read_at")
+    )
     from_runs = _values(shown).join(reads, _RUN).withColumn("is_default", F.lit(False))
 
     first_read = marks.agg(_read_before(F.min("calculated_at")).alias("read_at")).dropna()

@@ -36,7 +36,12 @@ def interval_report(calls: DataFrame, queues: DataFrame) -> DataFrame:
     return (
         grid.join(counted, ["queue_id", "interval_start"], "left")
         .fillna(0)
-        .withColumns({"day_calls": F.sum("calls_count").over(so_far), "day_within_sla": F.sum("within_sla").over(so_far)})
+        .withColumns(
+            {
+                "day_calls": F.sum("calls_count").over(so_far),
+                "day_within_sla": F.sum("within_sla").over(so_far),
+            }
+        )
         .select(
             "queue_id",
             "interval_start",
@@ -120,9 +125,14 @@ def peak_concurrency(calls: DataFrame) -> DataFrame:
         .withColumn("minute", floor_to("instant", MINUTE))
     )
     minutes = (
-        steps.withColumn("rise", F.sum("step").over(Window.partitionBy("queue_id", "minute").orderBy("instant")))
+        steps.withColumn(
+            "rise", F.sum("step").over(Window.partitionBy("queue_id", "minute").orderBy("instant"))
+        )
         .groupBy("queue_id", "minute")
-        .agg(*summed("step", "starts"), F.expr("min(if(starts > 0, struct(-rise AS fall, instant), NULL)) AS best"))
+        .agg(
+            *summed("step", "starts"),
+            F.expr("min(if(starts > 0, struct(-rise AS fall, instant), NULL)) AS best"),
+        )
     )
     open_before = F.sum("step").over(Window.partitionBy("queue_id").orderBy("minute")) - F.col("step")
     return (
@@ -142,7 +152,9 @@ def volume_anomalies(calls: DataFrame, threshold: float = 5) -> DataFrame:
 
     The deviation is the median absolute one, and at least 1. Days without calls in that hour count as 0.
     """
-    hours = calls.groupBy("queue_id", floor_to("started_at", HOUR).alias("hour_start")).agg(*tallies("calls_count", "abandoned"))
+    hours = calls.groupBy("queue_id", floor_to("started_at", HOUR).alias("hour_start")).agg(
+        *tallies("calls_count", "abandoned")
+    )
     busy = hours.withColumns({"hour": utc_hour_of_day("hour_start"), "days": F.lit(1)})
     all_days = calls.agg(F.count_distinct(utc_day("started_at"))).scalar()
     quiet = (
@@ -157,5 +169,13 @@ def volume_anomalies(calls: DataFrame, threshold: float = 5) -> DataFrame:
         .withColumn("spread", F.expr(f"percentile(abs(calls_count - usual_calls), 0.5, days) {same_hour}"))
         .withColumn("score", F.expr("(calls_count - usual_calls) / greatest(spread, 1)"))
         .where(F.isnotnull("hour_start") & (F.col("score") > threshold))
-        .select("queue_id", "hour_start", "calls_count", "usual_calls", "spread", "score", *kpis("abandonment_rate"))
+        .select(
+            "queue_id",
+            "hour_start",
+            "calls_count",
+            "usual_calls",
+            "spread",
+            "score",
+            *kpis("abandonment_rate"),
+        )
     )

@@ -87,7 +87,9 @@ def status_distribution(runs: LatestRuns, window: str = DEFAULT_RUNS.detail_wind
     )
 
 
-def top_agents(runs: LatestRuns, agents: DataFrame, count: int = 10, window: str = DEFAULT_RUNS.detail_window) -> DataFrame:
+def top_agents(
+    runs: LatestRuns, agents: DataFrame, count: int = 10, window: str = DEFAULT_RUNS.detail_window
+) -> DataFrame:
     """The known agents who handled most calls in the latest run.
 
     Runs store only a count per agent, so the three other figures that readers expect are 0.
@@ -107,14 +109,16 @@ def top_agents(runs: LatestRuns, agents: DataFrame, count: int = 10, window: str
 
 def active_agents(agents: DataFrame) -> DataFrame:
     """The directory of active agents, numbered by name."""
-    active = agents.where("is_active").select(*AGENT_FIELDS).withColumn("hire_date", F.expr("string(hire_date)"))
+    active = (
+        agents.where("is_active").select(*AGENT_FIELDS).withColumn("hire_date", F.expr("string(hire_date)"))
+    )
     return numbered(active, ["full_name", "agent_id"])
 
 
 def active_queues(queues: DataFrame) -> DataFrame:
     """The active queues, numbered by priority and name. Queues are configured by hand and stay few."""
-    position = "row_number() OVER (PARTITION BY is_active ORDER BY priority, queue_name, queue_id) AS position"
-    return queues.where("is_active").selectExpr(position, *QUEUE_FIELDS)
+    position = "row_number() OVER (PARTITION BY is_active ORDER BY priority, queue_name, queue_id)"
+    return queues.where("is_active").selectExpr(f"{position} AS position", *QUEUE_FIELDS)
 
 
 def agents_by_skill(agents: DataFrame) -> DataFrame:

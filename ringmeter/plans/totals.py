@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringmeter.functions.clock import utc_day
-from ringmeter.functions.measures import HAS_NUMBER, OVERALL_KPIS, TALLIES, kpis, summed, tallies, tallies_behind
+from ringmeter.functions.measures import (
+    HAS_NUMBER,
+    OVERALL_KPIS,
+    TALLIES,
+    kpis,
+    summed,
+    tallies,
+    tallies_behind,
+)
 
 CUBE_DIMENSIONS = ("queue_id", "call_type", "status", "disconnect_reason")
 
@@ -25,13 +33,16 @@ def kpi_rollup(calls: DataFrame) -> DataFrame:
     needed = tallies_behind(OVERALL_KPIS)
     daily = calls.groupBy(utc_day("ended_at").alias("day"), "queue_id").agg(*tallies(*needed))
     levels = daily.groupingSets([["day", "queue_id"], ["day"], ["queue_id"]], "day", "queue_id")
-    rolled_up = levels.agg(*summed(*needed)).unionByName(daily.agg(*summed(*needed)), allowMissingColumns=True)
+    rolled_up = levels.agg(*summed(*needed)).unionByName(
+        daily.agg(*summed(*needed)), allowMissingColumns=True
+    )
     return rolled_up.select("day", "queue_id", *kpis(*OVERALL_KPIS))
 
 
 def daily_increments(calls: DataFrame) -> DataFrame:
     """What the calls ``stored_on`` each day add to the totals per day of ending and queue."""
-    return calls.groupBy(utc_day("created_at").alias("stored_on"), utc_day("ended_at").alias("day"), "queue_id").agg(
+    days = utc_day("created_at").alias("stored_on"), utc_day("ended_at").alias("day")
+    return calls.groupBy(*days, "queue_id").agg(
         *[F.expr(f"coalesce({TALLIES[tally]}, 0) AS {name}") for name, tally in DAILY_SUMS.items()],
         F.lit(1).alias("increments"),
         F.max("created_at").alias("last_created_at"),

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringmeter.functions.clock import floor_to, shifted, ticks, utc_day
@@ -27,15 +27,21 @@ def scorecard(calls: DataFrame, agents: DataFrame) -> DataFrame:
         "fcr_rate": "fcr_rate",
     }
     counted = handled_by_agents(calls).groupBy("agent_id").agg(*tallies(*tallies_behind(figures.values())))
-    scored = agents.select("agent_id", "full_name", "primary_queue").join(counted, "agent_id", "left").fillna(0)
+    scored = (
+        agents.select("agent_id", "full_name", "primary_queue").join(counted, "agent_id", "left").fillna(0)
+    )
 
     # Ranking a team's distinct counts keeps its agents out of a single task.
-    levels = scored.groupBy("primary_queue", "calls_count").agg(F.count("*").alias("agents"), *summed("talk_sum"))
+    levels = scored.groupBy("primary_queue", "calls_count").agg(
+        F.count("*").alias("agents"), *summed("talk_sum")
+    )
     team = "PARTITION BY primary_queue"
     standings = levels.select(
         "primary_queue",
         "calls_count",
-        ratio(f"sum(talk_sum) OVER ({team})", f"sum(agents * calls_count) OVER ({team})").alias("team_avg_talk_time"),
+        ratio(
+            f"sum(talk_sum) OVER ({team})", f"sum(agents * calls_count) OVER ({team})"
+        ).alias("team_avg_talk_time"),
         F.expr(f"int(1 + sum(agents) OVER ({team} ORDER BY calls_count DESC) - agents) AS team_rank"),
     )
     return attach(scored, standings, ["primary_queue", "calls_count"]).select(
@@ -104,7 +110,9 @@ def routing_fit(calls: DataFrame, agents: DataFrame) -> DataFrame:
         )
     )
     share = percent("calls_count", "sum(calls_count) OVER (PARTITION BY queue_id)").alias("share_percent")
-    return per_fit.select("queue_id", "fit", "calls_count", "agents", share, "skill_not_held", *kpis(*figures))
+    return per_fit.select(
+        "queue_id", "fit", "calls_count", "agents", share, "skill_not_held", *kpis(*figures)
+    )
 
 
 def calls_by_team(calls: DataFrame, agents: DataFrame, accepted_feed: DataFrame) -> DataFrame:

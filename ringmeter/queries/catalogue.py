@@ -27,7 +27,9 @@ def plain_sql(name: str) -> str | None:
     folder = resources.files(__package__) / "sql"
     if not (folder / f"{name}.sql").is_file():
         return None
-    shared = {part.name.removesuffix(".sql"): part.read_text("utf-8") for part in (folder / "shared").iterdir()}
+    shared = {
+        part.name.removesuffix(".sql"): part.read_text("utf-8") for part in (folder / "shared").iterdir()
+    }
     text = (folder / f"{name}.sql").read_text("utf-8")
     while (expanded := Template(text).safe_substitute(shared)) != text:
         text = expanded

@@ -31,14 +31,26 @@ def services_continuous_run(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_before = store.table("calls")
     requests, runs = work.inputs.stream("intake_requests"), RunSettings(beat=timedelta(seconds=5))
     deployment = Deployment(requests, work.topic, store, work.checkpoint, runs)
-    behind = clock.now() - (clock.latest_time(work.inputs.read("intake_requests"), "received_at") or clock.now())
-    restarts = keep_running(deployment.services(now=lambda: clock.now() - behind), until=Drained(), max_restarts=3)
+    behind = clock.now() - (
+        clock.latest_time(work.inputs.read("intake_requests"), "received_at") or clock.now()
+    )
+    restarts = keep_running(
+        deployment.services(now=lambda: clock.now() - behind), until=Drained(), max_restarts=3
+    )
 
     outputs = {
         "intake": ("messages published", work.topic.read(), F.count("*")),
         "history": ("calls stored", store.table("calls").read_added_since(stored_before), F.count("*")),
-        "live": ("events processed", snapshot_table(spark, deployment.snapshot_location).read(), F.max("events_processed")),
-        "analyser": ("runs retained", store.table("global_metrics").read(), F.count_distinct("calculated_at")),
+        "live": (
+            "events processed",
+            snapshot_table(spark, deployment.snapshot_location).read(),
+            F.max("events_processed"),
+        ),
+        "analyser": (
+            "runs retained",
+            store.table("global_metrics").read(),
+            F.count_distinct("calculated_at"),
+        ),
         "dashboard": ("documents served", spark.read.text(deployment.dashboard_folder), F.count("*")),
     }
     summaries = [

@@ -16,7 +16,9 @@ from ringmeter.sources.scratch import cached
 from ringmeter.sources.table import Layout, Step, Table
 from ringmeter.streaming import runner
 
-BAND_ALERTS = schema(queue=TEXT, slot_start=TIME, previous_band=TEXT, band=TEXT, calls_count=LONG, service_level=REAL)
+BAND_ALERTS = schema(
+    queue=TEXT, slot_start=TIME, previous_band=TEXT, band=TEXT, calls_count=LONG, service_level=REAL
+)
 OVERDUE_CALLBACKS = schema(event_id=LONG, call_id=TEXT, customer_phone=TEXT, queue=TEXT, due_at=TIME)
 
 _BANDS = schema(queue=TEXT, slot_start=TIME, band=TEXT)
@@ -46,7 +48,12 @@ def start_band_alerts(
         .withWatermark("arrived_at", "0 seconds")
         .groupBy(F.window("arrived_at", f"{slot.total_seconds():f} seconds"), "queue")
         .agg(*tallies("calls_count", "within_sla"))
-        .select("queue", F.col("window.start").alias("slot_start"), "calls_count", kpi("sla_percent").alias("service_level"))
+        .select(
+            "queue",
+            F.col("window.start").alias("slot_start"),
+            "calls_count",
+            kpi("sla_percent").alias("service_level"),
+        )
         .withColumn("band", sla_band("service_level"))
     )
 
@@ -80,7 +87,9 @@ def start_overdue_callbacks(
     Only the watches that are neither settled nor due are carried from one micro-batch to the next.
     """
     alerts = overdue_callbacks_table(events.sparkSession, location)
-    waiting = Table(events.sparkSession, f"{checkpoint}/watches", extended(OVERDUE_CALLBACKS, arrived_at=TIME))
+    waiting = Table(
+        events.sparkSession, f"{checkpoint}/watches", extended(OVERDUE_CALLBACKS, arrived_at=TIME)
+    )
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
         now = latest_time(batch, "arrived_at")

@@ -53,14 +53,21 @@ def start_publishing(
 ) -> StreamingQuery:
     """Publish a stream of requests to the topic."""
     refused_requests = store.table("refused_requests")
-    return runner.start(requests, lambda batch, step: publish(batch, topic, refused_requests.refresh(), step), checkpoint, every)
+    return runner.start(
+        requests,
+        lambda batch, step: publish(batch, topic, refused_requests.refresh(), step),
+        checkpoint,
+        every,
+    )
 
 
 def _counters_table(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, COUNTERS, Layout("minute_start", DAY))
 
 
-def start_counters(requests: DataFrame, location: str, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
+def start_counters(
+    requests: DataFrame, location: str, checkpoint: str, every: timedelta | None = None
+) -> StreamingQuery:
     """Keep requests, refusals and events per minute. A late request corrects its own minute."""
     counters = _counters_table(requests.sparkSession, location)
 

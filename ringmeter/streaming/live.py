@@ -35,7 +35,9 @@ SNAPSHOT = schema(
 AGENT_STATES = schema(agent_id=TEXT, last_event_id=LONG, last_arrived_at=TIME, last_status=TEXT, state=TEXT)
 
 _STORED_SNAPSHOT = extended(SNAPSHOT, buffer_size=LONG, events_processed=LONG, written_at=TIME)
-_BUFFER = schema(arrived_at=TIME, buffer_size=LONG, wait_sum=LONG, longest_wait=INT, within_sla=LONG, abandoned=LONG)
+_BUFFER = schema(
+    arrived_at=TIME, buffer_size=LONG, wait_sum=LONG, longest_wait=INT, within_sla=LONG, abandoned=LONG
+)
 _LAST_EVENTS = schema(
     agent_id=TEXT, arrived_at=TIME, event_id=LONG, position=INT, status=TEXT, talk_seconds=INT, wrap_up_seconds=INT
 )
@@ -85,7 +87,9 @@ def start_snapshot(
                 known = agents.read().unionByName(events.select(*_LAST_EVENTS.names))
                 agents.replace_all(live.last_per_agent(known), step)
         if moment := now() if now else last_arrival:
-            _store_snapshot(snapshots, live.snapshot(buffer.read(), agents.read(), moment, settings), received, step)
+            _store_snapshot(
+                snapshots, live.snapshot(buffer.read(), agents.read(), moment, settings), received, step
+            )
 
     if now:
         # Rows of a rate source make a micro-batch of every trigger. They have no payload and are skipped.
@@ -130,7 +134,9 @@ def start_agent_states(
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            judged = live.with_agent_state(live.agent_events(batch), clock.latest_time(batch, "arrived_at"), settings)
+            judged = live.with_agent_state(
+                live.agent_events(batch), clock.latest_time(batch, "arrived_at"), settings
+            )
             renamed = {name: f"last_{name}" for name in ("event_id", "arrived_at", "status")}
             states.replace_all(judged.withColumnsRenamed(renamed), step)
 

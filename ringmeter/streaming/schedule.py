@@ -14,7 +14,16 @@ from ringmeter.sources.store import Store
 from ringmeter.sources.table import Step, Table
 from ringmeter.streaming import runner
 
-_UNUSED = ("call_id", "customer_phone", "call_type", "started_at", "answered_at", "disconnect_reason", "ivr_path", "skill_used")
+_UNUSED = (
+    "call_id",
+    "customer_phone",
+    "call_type",
+    "started_at",
+    "answered_at",
+    "disconnect_reason",
+    "ivr_path",
+    "skill_used",
+)
 
 
 def start_schedule(

@@ -64,12 +64,16 @@ class Deployment:
             "live": lambda: live.start_snapshot(
                 self.topic.stream(), self.snapshot_location, f"{self.checkpoints}/live", self.live, every, now
             ),
-            "analyser": lambda: self._on_each_beat("analyser", lambda: analyser.run_once(self.store, now(), self.runs)),
+            "analyser": lambda: self._on_each_beat(
+                "analyser", lambda: analyser.run_once(self.store, now(), self.runs)
+            ),
             "dashboard": lambda: self._on_each_beat("dashboard", self._refresh_dashboard),
         }
 
     def _start_intake(self, every: timedelta | None) -> StreamingQuery:
-        return intake.start_publishing(self.requests, self.topic, self.store, f"{self.checkpoints}/intake", every)
+        return intake.start_publishing(
+            self.requests, self.topic, self.store, f"{self.checkpoints}/intake", every
+        )
 
     def _start_history(self, every: timedelta | None) -> StreamingQuery:
         return history.start_ingest(self.topic.stream(), self.store, f"{self.checkpoints}/history", every)
@@ -84,7 +88,7 @@ class Deployment:
 
 
 class Drained:
-    """A condition for ``keep_running``: the requests present at the start have passed through every service."""
+    """A condition for ``keep_running``: the waiting requests have passed through every service."""
 
     def __init__(self) -> None:
         self._stored_at: datetime | None = None

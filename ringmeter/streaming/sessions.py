@@ -52,8 +52,13 @@ def start_caller_sessions(
             if not ended_between:
                 return
             stored = table.read_since(ended_between[0] - gap).join(pieces, "customer_phone", "left_semi")
-            parts = stored.withColumn("stored_end", F.col("last_ended_at")).unionByName(pieces, allowMissingColumns=True)
-            origins = [F.expr("collect_list(stored_end) AS absorbed"), F.expr("any(stored_end IS NULL) AS has_grown")]
+            parts = stored.withColumn("stored_end", F.col("last_ended_at")).unionByName(
+                pieces, allowMissingColumns=True
+            )
+            origins = [
+                F.expr("collect_list(stored_end) AS absorbed"),
+                F.expr("any(stored_end IS NULL) AS has_grown"),
+            ]
             with cached(journeys.joined_sessions(parts, gap, *origins).where("has_grown")) as grown:
                 _replace_absorbed(table, grown, step)
 

@@ -113,14 +113,20 @@ def start_leaderboards(
         added = workforce.calls_per_slot(batch, beat)
         counts.append(added, step)
         slots = added.select("slot_start").distinct()
-        with cached(workforce.with_window_ends(slots, length, beat).select("window_end").distinct()) as changed:
+        with cached(
+            workforce.with_window_ends(slots, length, beat).select("window_end").distinct()
+        ) as changed:
             their_slots = ticks(shifted("window_end", -length), shifted("window_end", -beat), beat)
             needed = changed.select(F.explode(their_slots).alias("slot_start"))
             nearby = counts.read(counts.periods_of(needed)).join(needed, "slot_start", "left_semi")
-            in_changed = workforce.with_window_ends(nearby, length, beat).join(changed, "window_end", "left_semi")
+            in_changed = workforce.with_window_ends(nearby, length, beat).join(
+                changed, "window_end", "left_semi"
+            )
             days = boards.periods_of(changed)
             unchanged = boards.read(days).join(changed, "window_end", "left_anti")
-            boards.replace_periods(days, unchanged.unionByName(workforce.leaderboards(in_changed, agents)), step)
+            boards.replace_periods(
+                days, unchanged.unionByName(workforce.leaderboards(in_changed, agents)), step
+            )
 
     used = workforce.handled_by_agents(calls).select("ended_at", "agent_id", "status")
     return runner.start(used, apply_batch, checkpoint, every)
@@ -166,8 +172,12 @@ def start_closed_intervals(
         late.append(placed.where(is_late), step)
 
         in_time = still_open.read().unionByName(placed.where(~is_late).select(*_OPEN_EVENTS.names))
-        with cached(first_per_key(in_time, ["interval_start", "call_id"], ["arrived_at", "event_id"])) as counting:
-            final = counting.where(closes_at <= now).groupBy("interval_start", F.col("queue").alias("queue_id"))
+        with cached(
+            first_per_key(in_time, ["interval_start", "call_id"], ["arrived_at", "event_id"])
+        ) as counting:
+            final = counting.where(closes_at <= now).groupBy(
+                "interval_start", F.col("queue").alias("queue_id")
+            )
             closed.append(_with_figures(final.agg(*tallies(*_TALLIES))), step)
             still_open.replace_all(counting.where(closes_at > now), step)
 

@@ -20,7 +20,18 @@ MINUTES = [0, 1, 2, 4, 5, 10, 12, 20, 30, 32, 60, 62, 718, 720, 722, 730, 1050,
 LARGEST_INT = 2**31 - 1
 
 # Deliberately broken texts, and odd ones that do decode.
-ODD_TEXTS = [None, "", "null", "[]", "{}", "17", "[null]", "[{},3]", '{"call_id":"x"} ok', '{"wait_seconds":"12"}']
+ODD_TEXTS = [
+    None,
+    "",
+    "null",
+    "[]",
+    "{}",
+    "17",
+    "[null]",
+    "[{},3]",
+    '{"call_id":"x"} ok',
+    '{"wait_seconds":"12"}',
+]
 
 EVENT_FAULTS = [
     *({name: None} for name in EVENT_FIELDS),
@@ -162,7 +173,9 @@ def tables(seed=0):
         "global_metrics": _metrics(draw),
         "agents": [_agent(draw, name) for name in sorted({*AGENT_IDS, "idle"})],
         "agent_feed": [
-            _feed_row(draw, number, _agent(draw, draw.choice([*AGENT_IDS[:9], "new", "newer", ""])), agent_faults)
+            _feed_row(
+                draw, number, _agent(draw, draw.choice([*AGENT_IDS[:9], "new", "newer", ""])), agent_faults
+            )
             for number in range(120)
         ],
         "queues": [

@@ -34,14 +34,19 @@ def run_sql(sql, data_dir):
 def _ordered(rows):
     def place(row):
         exact = [(value is not None, repr(value) if isinstance(value, list) else value) for value in row]
-        return [(True, float(f"{value:.7g}")) if isinstance(value, float) else key for key, value in zip(exact, row)]
+        return [
+            (True, float(f"{value:.7g}")) if isinstance(value, float) else key
+            for key, value in zip(exact, row)
+        ]
 
     return sorted((tuple(row.values()) for row in rows), key=place)
 
 
 def _alike(left, right):
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
+        return (
+            math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
+        )
     return type(left) is type(right) and left == right
 
 

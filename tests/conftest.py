@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # A zone half an hour off the hour, whose clocks change within the sample week, shows any reliance on it.
+        # No result may depend on the zone. This one is off the hour and changes within the sample week.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     session = build_session("local[4]", settings)

@@ -69,7 +69,10 @@ def queue(queue_id, **changes):
 
 def metric(row_id, name, value, **changes):
     """An overall row of the ten-minute run at noon."""
-    return {"id": row_id, "name": name, "value": float(value), "time_window": "10m", "calculated_at": at()} | changes
+    return (
+        {"id": row_id, "name": name, "value": float(value), "time_window": "10m", "calculated_at": at()}
+        | changes
+    )
 
 
 def arrow(table, rows):

@@ -22,7 +22,11 @@ def run(spark, tmp_path):
         calls=[call("stored")],
         agent_feed=[fed(1, agent("bea"))],
         queue_feed=[fed(1, queue("vip"))],
-        call_events=[event(1, agent_id="bea"), event(2, status="abandoned", sla_met=False), event(3, arrived_at=at(60))],
+        call_events=[
+            event(1, agent_id="bea"),
+            event(2, status="abandoned", sla_met=False),
+            event(3, arrived_at=at(60)),
+        ],
         intake_requests=[request(1, payload("sent"))],
     )
     return lambda line: main(line.replace("@", str(tmp_path)).split())
@@ -47,7 +51,9 @@ def test_from_an_empty_store_to_the_dashboard(spark, run, tmp_path, capsys):
 
     run("schedule --input @/feed --store @/store --table global_metrics=@/runs --checkpoint @/c3 --beat 60")
     elsewhere = Store(spark, str(tmp_path), {"global_metrics": str(tmp_path / "runs")})
-    assert tuples(elsewhere.table("global_metrics").read().where("name = 'agent_calls_ann'"), "value") == [(1,)]
+    assert tuples(
+        elsewhere.table("global_metrics").read().where("name = 'agent_calls_ann'"), "value"
+    ) == [(1,)]
 
     run("republish --store @/store --topic @/copy")
     run("live --topic @/copy --output @/snapshot --checkpoint @/c4 --total-agents 5")

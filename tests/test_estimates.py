@@ -48,10 +48,14 @@ def test_distinct_callers_are_within_five_percent(spark):
 
 
 def test_frequent_callers_are_all_found_and_closely_counted(spark, sample_dir):
-    counts = Counter(filter(None, run_sql("SELECT customer_phone FROM call_events", sample_dir)[0].to_pylist()))
+    counts = Counter(
+        filter(None, run_sql("SELECT customer_phone FROM call_events", sample_dir)[0].to_pylist())
+    )
     total = counts.total()
     found = tuples(QUERIES["approx_frequent_callers"](spark, sample_dir))
-    assert {number for number, _, _ in found} >= {number for number in counts if counts[number] >= total / 1000}
+    assert {number for number, _, _ in found} >= {
+        number for number in counts if counts[number] >= total / 1000
+    }
     for number, estimate, reported_total in found:
         assert reported_total == total
         assert abs(estimate - counts[number]) <= total / 2000 <= counts[number]
@@ -70,7 +74,11 @@ def test_the_review_sample_is_fair_weighted_and_repeatable(spark, sample_dir):
     sizes = {(row["agent_id"], row["day"]): min(row["population"], 2) for row in eligible.values()}
     assert Counter((row["agent_id"], row["day"]) for row in drawn) == sizes
     assert len({row["call_id"] for row in drawn}) == len(drawn)
-    assert all(row[name] == eligible[row["call_id"]][name] for row in drawn for name in ("agent_id", "day", "population"))
+    assert all(
+        row[name] == eligible[row["call_id"]][name]
+        for row in drawn
+        for name in ("agent_id", "day", "population")
+    )
     assert sum(row["weight"] for row in drawn) == pytest.approx(len(eligible))
     mean_place = np.mean([(eligible[row["call_id"]]["place"] - 0.5) / row["population"] for row in drawn])
     assert abs(mean_place - 0.5) <= 1.5 / math.sqrt(len(drawn))
@@ -79,7 +87,9 @@ def test_the_review_sample_is_fair_weighted_and_repeatable(spark, sample_dir):
 
 @pytest.mark.parametrize("patience", [0.0, 0.1, 5.0])
 def test_erlang_staffing_equals_the_full_recursion_for_any_load(spark, patience):
-    loads = spark.range(1).select(F.explode(F.lit([0.001, 0.9, 1.0, 7.0, 150.5, 5000.0, 400_000.25])).alias("load"))
+    loads = spark.range(1).select(
+        F.explode(F.lit([0.001, 0.9, 1.0, 7.0, 150.5, 5000.0, 400_000.25])).alias("load")
+    )
     staffed = loads.withColumn("staff", required_agents("load", str(patience), 0.8))
     for load, agents, level in tuples(staffed, "load", "staff.agents", "staff.level"):
         count, blocking, reached = 0, 1.0, 0.0
@@ -107,7 +117,9 @@ def test_a_calls_own_outcome_does_not_move_its_risk(spark, awkward_tables):
     model = abandonment.fit(history)
 
     def risk(status):
-        odd = frame(spark, "calls", [call("new", queue_id="unseen", started_at=at(10), ended_at=at(5), status=status)])
+        odd = frame(
+            spark, "calls", [call("new", queue_id="unseen", started_at=at(10), ended_at=at(5), status=status)]
+        )
         return tuples(abandonment.score(model, odd, history.union(odd)), "risk")[0][0]
 
     assert 0 < risk("completed") == risk("abandoned") < 1
@@ -118,7 +130,9 @@ def test_predicted_ratings_beat_the_mean(result, fact):
     assert len(scored) == fact(f"SELECT count(*) FROM calls WHERE status = 'completed' AND NOT {EARLIER}")
     assert scored.predicted_rating.between(1, 5).all()
     mean = fact(f"SELECT avg(customer_rating) FROM calls WHERE status = 'completed' AND {EARLIER}")
-    errors = [math.sqrt(((scored.customer_rating - guess) ** 2).mean()) for guess in (scored.predicted_rating, mean)]
+    errors = [
+        math.sqrt(((scored.customer_rating - guess) ** 2).mean()) for guess in (scored.predicted_rating, mean)
+    ]
     assert errors[0] <= 0.85 * errors[1]
 
 
@@ -152,7 +166,10 @@ def test_the_forecast_beats_a_flat_rate(result, sample_dir):
     queues = run_sql(per_queue, sample_dir).to_pandas().set_index("queue_id")
     assert len(hours) == 24 * len(queues) and (hours.forecast_calls >= 0).all()
     assert hours.groupby("queue_id").actual_calls.sum().to_dict() == queues.came.to_dict()
-    errors = [(hours.actual_calls - guess).abs().sum() for guess in (hours.forecast_calls, hours.queue_id.map(queues.flat))]
+    errors = [
+        (hours.actual_calls - guess).abs().sum()
+        for guess in (hours.forecast_calls, hours.queue_id.map(queues.flat))
+    ]
     assert errors[0] <= 0.92 * errors[1]
 
 

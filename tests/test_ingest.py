@@ -1,4 +1,4 @@
-"""The intake, the topic and the call history: what is kept, what is refused, and that repeats change nothing."""
+"""The intake, the topic and the call history: what is kept, what is refused, and what a repeat does."""
 
 import json
 import logging
@@ -23,7 +23,9 @@ from tests.test_wire import expected_batch, expected_event
 
 def payload(call_id, **changes):
     fields = event(0, call_id, **changes)
-    return json.dumps({name: fields.get(name) for name in EVENT_FIELDS}, default=lambda time: time.isoformat())
+    return json.dumps(
+        {name: fields.get(name) for name in EVENT_FIELDS}, default=lambda time: time.isoformat()
+    )
 
 
 def request(request_id, body, **changes):
@@ -41,13 +43,18 @@ def test_setting_up_warns_first_and_never_touches_existing_tables(spark, tmp_pat
     assert [record.levelno for record in caplog.records] == [logging.WARNING] * 4
     bootstrap.set_up(store, {"calls": frame(spark, "calls", [call("a")])})
     bootstrap.set_up(store, {"calls": frame(spark, "calls", [call("b"), call("c")])})
-    assert tuples(bootstrap.inspect(store)) == [(name, True, int(name == "calls")) for name in sorted(REQUIRED_TABLES)]
+    assert tuples(bootstrap.inspect(store)) == [
+        (name, True, int(name == "calls")) for name in sorted(REQUIRED_TABLES)
+    ]
 
 
 def test_every_accepted_event_is_published_under_its_key(spark, awkward_tables, awkward_dir):
     expected = {}
     for sent in awkward_tables["intake_requests"]:
-        by_endpoint = {"/api/events": [expected_event(sent["body"])], "/api/events/batch": expected_batch(sent["body"])}
+        by_endpoint = {
+            "/api/events": [expected_event(sent["body"])],
+            "/api/events/batch": expected_batch(sent["body"]),
+        }
         events = by_endpoint.get(sent["endpoint"]) if sent["http_method"] == "POST" else None
         expected |= {(sent["request_id"], place): each for place, each in enumerate(events or []) if each}
 
@@ -56,7 +63,9 @@ def test_every_accepted_event_is_published_under_its_key(spark, awkward_tables,
     for row in published:
         fields = expected[row["request_id"], row["position"]]
         assert expected_event(row["payload"]) == fields
-        assert all(row[name] == fields[name] for name in ("call_id", "queue", "status", "wait_seconds", "ended_at"))
+        assert all(
+            row[name] == fields[name] for name in ("call_id", "queue", "status", "wait_seconds", "ended_at")
+        )
         assert row["message_key"] == (row["call_id"] or str(uuid.UUID(row["message_key"])))
     generated = [row["message_key"] for row in published if not row["call_id"]]
     assert len(set(generated)) == len(generated) > 1
@@ -71,7 +80,9 @@ def test_publishing_keeps_refusals_and_happens_once_per_step(spark, store, tmp_p
     ]
     folder = topic.FolderTopic(spark, str(tmp_path / "topic"))
     for _ in range(2):
-        counts = publish(frame(spark, "intake_requests", requests), folder, store.table("refused_requests"), Step("w", 0))
+        counts = publish(
+            frame(spark, "intake_requests", requests), folder, store.table("refused_requests"), Step("w", 0)
+        )
         assert counts == (4, 3, 2, 2)
     assert tuples(folder.read(), "message_key") == [("a",), ("b",)]
     refused = tuples(store.table("refused_requests").read(), "request_id", "reason", "body")
@@ -84,8 +95,12 @@ def test_republished_calls_decode_to_what_was_stored(spark, awkward_tables, awkw
     for stored in awkward_tables["calls"]:
         message = messages[stored["call_id"]]
         given = stored | {"queue": stored["queue_id"]}
-        fields = {name: ABSENT_VALUES.get(name) if given[name] is None else given[name] for name in EVENT_FIELDS}
-        omitted = {name for name in fields if fields[name] is None or (name in OPTIONAL_TEXT and not fields[name])}
+        fields = {
+            name: ABSENT_VALUES.get(name) if given[name] is None else given[name] for name in EVENT_FIELDS
+        }
+        omitted = {
+            name for name in fields if fields[name] is None or (name in OPTIONAL_TEXT and not fields[name])
+        }
         assert expected_event(message["payload"]) == fields
         assert message["field_names"] == sorted(fields.keys() - omitted)
         assert message["message_key"] == stored["call_id"]
@@ -108,7 +123,9 @@ def test_the_consumer_stores_keeps_and_forwards(spark, store, tmp_path):
 
 def test_messages_survive_the_trip_through_kafka_columns(spark):
     sent = topic.to_kafka_records(intake.call_messages(frame(spark, "calls", [call("é")])))
-    received = topic.from_kafka_records(sent.selectExpr("*", "7L AS offset", "2 AS partition", "now() AS timestamp"))
+    received = topic.from_kafka_records(
+        sent.selectExpr("*", "7L AS offset", "2 AS partition", "now() AS timestamp")
+    )
     decoded = intake.decode_messages(received)
     assert tuples(decoded, "message_id", "position", "message_key", "call_id") == [(7, 2, "é", "é")]
     assert topic.open_topic(spark, "kafka://a:1,b:2/calls") == topic.KafkaTopic(spark, "a:1,b:2", "calls")
@@ -118,7 +135,11 @@ def test_messages_survive_the_trip_through_kafka_columns(spark):
 
 def test_a_bulk_load_counts_its_rows_and_can_be_repeated(spark, store):
     invalid = event(1, "a", customer_rating=9)
-    events = frame(spark, "call_events", [invalid, invalid, event(2, "a"), event(3, ""), event(4, "") | {"call_id": None}])
+    events = frame(
+        spark,
+        "call_events",
+        [invalid, invalid, event(2, "a"), event(3, ""), event(4, "") | {"call_id": None}],
+    )
     assert history.bulk_load(store, events) == history.LoadCounts(inserted=2, rejected=2, ignored=1)
     assert history.bulk_load(store, events) == history.LoadCounts(inserted=0, rejected=2, ignored=3)
     assert tuples(store.table("calls").read(), "call_id") == [("",), ("a",)]
@@ -128,7 +149,9 @@ def test_a_bulk_load_counts_its_rows_and_can_be_repeated(spark, store):
 @pytest.mark.parametrize("at_most", [None, 3, admission.MAX_BROADCAST_IDS + 1])
 def test_stored_ids_are_ignored_whatever_the_size_of_the_batch(spark, at_most):
     events = frame(spark, "call_events", [event(1, "old"), event(3, "new"), event(2, "new")])
-    assert tuples(admission.unstored(events, frame(spark, "calls", [call("old")]), at_most), "event_id") == [(2,)]
+    assert tuples(
+        admission.unstored(events, frame(spark, "calls", [call("old")]), at_most), "event_id"
+    ) == [(2,)]
 
 
 def test_a_replay_recovers_what_became_valid_and_leaves_the_rest(spark, store):
@@ -138,7 +161,10 @@ def test_a_replay_recovers_what_became_valid_and_leaves_the_rest(spark, store):
     assert tuples(history.replay_quarantine(store), "call_id", "agent_was_unknown") == [("c1", True)]
     assert tuples(history.replay_quarantine(store)) == []
     assert tuples(store.table("calls").read(), "call_id") == [("c1",)]
-    assert tuples(store.table("quarantine").read(), "event_id", "reasons") == [(2, ["bad_status"]), (3, ["unknown_queue"])]
+    assert tuples(store.table("quarantine").read(), "event_id", "reasons") == [
+        (2, ["bad_status"]),
+        (3, ["unknown_queue"]),
+    ]
 
 
 def test_feeds_keep_their_refused_rows_and_can_be_repeated(spark, store):
@@ -147,7 +173,11 @@ def test_feeds_keep_their_refused_rows_and_can_be_repeated(spark, store):
         fed(2, agent("bea", email="ann@example.test")),
         fed(3, agent("x" * 51, hire_date=None)),
     ]
-    queues = [fed(1, queue("sales", priority=9)), fed(2, queue("vip", queue_name=None)), fed(3, queue("vip", priority=None))]
+    queues = [
+        fed(1, queue("sales", priority=9)),
+        fed(2, queue("vip", queue_name=None)),
+        fed(3, queue("vip", priority=None)),
+    ]
     for _ in range(2):
         roster.upsert_agents(store, frame(spark, "agent_feed", agents))
         roster.insert_queues(store, frame(spark, "queue_feed", queues))

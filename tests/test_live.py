@@ -24,7 +24,9 @@ from tests.test_ingest import payload, request
 def topic(spark, tmp_path):
     """A topic with two events at noon, one of them invalid, and a later message that does not decode."""
     payloads = {at(): payload("a"), at(micros=-1): json.dumps({"wait_seconds": 5}), at(9): "{"}
-    messages = [{"message_id": n, "arrived_at": time, "payload": payloads[time]} for n, time in enumerate(payloads)]
+    messages = [
+        {"message_id": n, "arrived_at": time, "payload": payloads[time]} for n, time in enumerate(payloads)
+    ]
     folder = FolderTopic(spark, str(tmp_path / "topic"))
     folder.publish(frame(spark, "topic_messages", messages), "first")
     return folder
@@ -32,32 +34,54 @@ def topic(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("divisor", "micros", "state"),
-    [(10, 9_999_999, "in_call"), (10, 10**7, "wrap_up"), (10, 15 * 10**6, "available"), (3, 33_333_333, "in_call"), (3, 33_333_334, "wrap_up")],
+    [
+        (10, 9_999_999, "in_call"),
+        (10, 10**7, "wrap_up"),
+        (10, 15 * 10**6, "available"),
+        (3, 33_333_333, "in_call"),
+        (3, 33_333_334, "wrap_up"),
+    ],
 )
 def test_an_agents_state_lapses_to_the_microsecond(spark, divisor, micros, state):
     events = frame(spark, "call_events", [event(1, talk_seconds=100, wrap_up_seconds=50)])
-    judged = live.with_agent_state(live.last_per_agent(events), at(micros=micros), LiveSettings(time_divisor=divisor))
+    judged = live.with_agent_state(
+        live.last_per_agent(events), at(micros=micros), LiveSettings(time_divisor=divisor)
+    )
     assert tuples(judged, "state") == [(state,)]
 
 
 def test_the_buffer_stands_still_in_silence_while_agents_become_available(spark):
     late = event(2, arrived_at=at(60), agent_id=None, wait_seconds=-7)
     events = frame(spark, "call_events", [event(1), late])
-    series = tuples(live_replay.snapshot_series(events), "updated_at", "agents_in_call", "agents_wrap_up", "avg_wait_sec")
-    assert series == [(at(), 1, 0, 10), (at(seconds=8), 0, 1, 10), (at(seconds=9), 0, 0, 10), (at(60), 0, 0, -7)]
+    series = tuples(
+        live_replay.snapshot_series(events), "updated_at", "agents_in_call", "agents_wrap_up", "avg_wait_sec"
+    )
+    assert series == [
+        (at(), 1, 0, 10),
+        (at(seconds=8), 0, 1, 10),
+        (at(seconds=9), 0, 0, 10),
+        (at(60), 0, 0, -7),
+    ]
     trend = tuples(live_replay.recent_trend(events), "position", "avg_wait_sec")
     assert trend == [(position, 10) for position in range(59)] + [(59, -7)]
 
 
 def test_the_trend_starts_at_the_first_arrival(spark):
-    events = frame(spark, "call_events", [event(1, arrived_at=at(micros=1)), event(2, arrived_at=at(seconds=2))])
-    assert tuples(live_replay.recent_trend(events), "position", "updated_at") == [(0, at(seconds=1)), (1, at(seconds=2))]
+    events = frame(
+        spark, "call_events", [event(1, arrived_at=at(micros=1)), event(2, arrived_at=at(seconds=2))]
+    )
+    assert tuples(live_replay.recent_trend(events), "position", "updated_at") == [
+        (0, at(seconds=1)),
+        (1, at(seconds=2)),
+    ]
 
 
 def test_a_snapshot_is_served_for_thirty_seconds(spark, topic, tmp_path):
     location = str(tmp_path / "snapshot")
     assert read_snapshot(spark, location).isEmpty()
-    start_snapshot(topic.stream(), location, str(tmp_path / "checkpoint"), LiveSettings(total_agents=3)).awaitTermination()
+    start_snapshot(
+        topic.stream(), location, str(tmp_path / "checkpoint"), LiveSettings(total_agents=3)
+    ).awaitTermination()
 
     (stored,) = records(snapshot_table(spark, location).read())
     assert (stored["events_processed"], stored["buffer_size"], stored["updated_at"]) == (2, 2, at())
@@ -75,7 +99,9 @@ def test_on_a_clock_the_snapshot_moves_on_without_messages(spark, topic, tmp_pat
         return times[-1]
 
     def start():
-        return start_snapshot(topic.stream(), location, str(tmp_path / "checkpoint"), every=clock.SECOND, now=now)
+        return start_snapshot(
+            topic.stream(), location, str(tmp_path / "checkpoint"), every=clock.SECOND, now=now
+        )
 
     services.keep_running({"live": start}, until=lambda running: len(times) > 2, max_restarts=0)
     (stored,) = records(snapshot_table(spark, location).read())
@@ -85,22 +111,33 @@ def test_on_a_clock_the_snapshot_moves_on_without_messages(spark, topic, tmp_pat
 
 def test_events_after_their_interval_has_closed_are_set_aside(spark, store, tmp_path):
     arrivals = [at(12, micros=-1), at(12)]
-    write_file(tmp_path / "in" / "1.parquet", "call_events", [event(n, arrived_at=time) for n, time in enumerate(arrivals)])
+    write_file(
+        tmp_path / "in" / "1.parquet",
+        "call_events",
+        [event(n, arrived_at=time) for n, time in enumerate(arrivals)],
+    )
     events, location = stream_files(spark, str(tmp_path / "in"), CALL_EVENTS), str(tmp_path / "out")
     known = store.table("agents").read(), store.table("queues").read()
     windows.start_closed_intervals(events, *known, location, str(tmp_path / "checkpoint")).awaitTermination()
-    assert tuples(windows.closed_intervals_table(spark, location).read(), "interval_start", "calls_count") == [(at(), 1)]
+    assert tuples(
+        windows.closed_intervals_table(spark, location).read(), "interval_start", "calls_count"
+    ) == [(at(), 1)]
     assert tuples(windows.late_events_table(spark, location).read(), "event_id") == [(1,)]
 
 
 def test_catching_up_again_takes_only_what_is_new(spark, store, tmp_path):
     write_file(tmp_path / "in" / "1.parquet", "intake_requests", [request(1, payload("a"))])
     requests = stream_files(spark, str(tmp_path / "in"), INTAKE_REQUESTS)
-    deployment = services.Deployment(requests, FolderTopic(spark, str(tmp_path / "t")), store, str(tmp_path / "c"))
+    deployment = services.Deployment(
+        requests, FolderTopic(spark, str(tmp_path / "t")), store, str(tmp_path / "c")
+    )
     first = tuples(deployment.catch_up())
     write_file(tmp_path / "in" / "2.parquet", "intake_requests", [request(2, payload("a"))])
     assert tuples(deployment.catch_up()) == first
-    assert (store.table("calls").read().count(), store.table("global_metrics").read().count()) == (1, len(first))
+    assert (
+        store.table("calls").read().count(),
+        store.table("global_metrics").read().count(),
+    ) == (1, len(first))
 
 
 def test_a_failing_service_is_restarted_while_the_others_carry_on(spark, tmp_path):
@@ -116,7 +153,9 @@ def test_a_failing_service_is_restarted_while_the_others_carry_on(spark, tmp_pat
         return lambda: runner.start(pulse, work, str(Path(tmp_path, name)), clock.SECOND)
 
     starts = {name: service(name) for name in batches}
-    restarts = services.keep_running(starts, lambda running: len(batches["flaky"]) > 3, timedelta(0), max_restarts=5)
+    restarts = services.keep_running(
+        starts, lambda running: len(batches["flaky"]) > 3, timedelta(0), max_restarts=5
+    )
     assert restarts == {"flaky": 2}
     assert batches["flaky"][:4] == [0, 0, 0, 1]
     assert batches["steady"] == list(range(len(batches["steady"])))

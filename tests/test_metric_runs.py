@@ -57,7 +57,10 @@ def test_windows_can_be_chosen_and_handle_times_do_not_overflow(spark):
 
 
 def test_a_stored_run_replaces_its_earlier_attempt_and_old_runs_go(spark, store):
-    earlier = [metric(1, "calls_count", 1, calculated_at=at(-60, micros=-1)), metric(2, "calls_count", 2, calculated_at=at(-60))]
+    earlier = [
+        metric(1, "calls_count", 1, calculated_at=at(-60, micros=-1)),
+        metric(2, "calls_count", 2, calculated_at=at(-60)),
+    ]
     store.table("global_metrics").append(frame(spark, "global_metrics", earlier))
     analyser.run_once(store, at())
     store.table("calls").append(frame(spark, "calls", [call("a")]))
@@ -99,15 +102,27 @@ def test_documents_hold_exactly_the_rows_of_the_reads(spark, awkward_dir):
     overall, per_queue = rows_of("latest_overall_metrics"), rows_of("latest_queue_metrics")
     latest, queues = {}, {}
     for row in overall:
-        latest.setdefault(row["time_window"], {"calculated_at": row["calculated_at"]})[row["name"]] = row["value"]
+        latest.setdefault(
+            row["time_window"], {"calculated_at": row["calculated_at"]}
+        )[row["name"]] = row["value"]
     for row in per_queue:
         queues.setdefault(row["time_window"], {}).setdefault(row["queue_id"], {})[row["name"]] = row["value"]
     for window in bodies["latest"].values():
         window["calculated_at"] = datetime.fromisoformat(window["calculated_at"])
 
     statuses = [{"status": row["status"], "count": row["count"]} for row in rows_of("status_distribution")]
-    assert bodies == {"latest": latest, "queues": queues, "status_distribution": statuses, "top_agents": rows_of("top_agents")}
-    assert [documents[name]["entries"] for name in dashboard.DOCUMENTS] == [len(overall), len(per_queue), len(statuses), 10]
+    assert bodies == {
+        "latest": latest,
+        "queues": queues,
+        "status_distribution": statuses,
+        "top_agents": rows_of("top_agents"),
+    }
+    assert [documents[name]["entries"] for name in dashboard.DOCUMENTS] == [
+        len(overall),
+        len(per_queue),
+        len(statuses),
+        10,
+    ]
     assert {row["run_at"] for row in documents.values()} == {latest["10m"]["calculated_at"]}
 
 
@@ -143,7 +158,9 @@ def test_archiving_a_day_again_replaces_only_that_day(spark, tmp_path):
     first, second, location = date(2025, 3, 8), date(2025, 3, 9), str(tmp_path)
     original = frame(spark, "calls", [call("a"), call("b", ended_at=at(720))])
     daily.archive_calls(original, location)
-    daily.archive_calls(frame(spark, "calls", [call("x"), call("y", ended_at=at(720))]), location, days=[second])
+    daily.archive_calls(
+        frame(spark, "calls", [call("x"), call("y", ended_at=at(720))]), location, days=[second]
+    )
     assert tuples(daily.read_archived_day(spark, location, first)) == tuples(original.where("call_id = 'a'"))
     assert tuples(daily.read_archived_day(spark, location, second), "call_id") == [("y",)]
     assert len(daily.read_archived_day(spark, location, second).inputFiles()) == 1

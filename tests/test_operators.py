@@ -58,7 +58,9 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark, blocks):
     result = records(with_running(given, ["key"], ["time", "id"], block, columns))
     assert sorted(row["id"] for row in result) == list(range(len(rows)))
     for row in result:
-        before = [other["value"] for other in rows if other["key"] == row["key"] and place(other) < place(row)]
+        before = [
+            other["value"] for other in rows if other["key"] == row["key"] and place(other) < place(row)
+        ]
         after = [other["value"] for other in rows if other["key"] == row["key"] and place(other) > place(row)]
         assert row["total"] == sum(before) + row["value"]
         assert (row["highest"], row["lowest"]) == (max(before, default=None), min(after, default=None))
@@ -115,7 +117,9 @@ def test_attach_treats_null_as_a_key(spark):
 def test_frequent_values_keep_their_bounds_when_the_sketches_overflow(spark):
     value = F.expr("CASE WHEN id % 3 = 0 THEN -1 WHEN id > 295500 THEN -2 WHEN id < 3000 THEN -3 ELSE id END")
     rows = spark.range(300_000, numPartitions=7).select(value.alias("key"))
-    found = {value: estimate for value, estimate, _ in tuples(frequent_values(rows, F.col("key"), one_in=100))}
+    found = {
+        value: estimate for value, estimate, _ in tuples(frequent_values(rows, F.col("key"), one_in=100))
+    }
     assert found.keys() == {-1, -2}
     assert 100_000 <= found[-1] <= 100_750 and 3000 <= found[-2] <= 3750
     assert tuples(rows.where(is_hot(rows, "key")).distinct()) == [(-1,)]

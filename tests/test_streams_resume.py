@@ -41,7 +41,9 @@ JOBS = {
     "history_ingest_stream": Job(
         "topic_messages",
         ("arrived_at", "message_id"),
-        lambda rows, work: history.start_ingest(rows, work.store("calls", "agents", "queues"), work.checkpoint),
+        lambda rows, work: history.start_ingest(
+            rows, work.store("calls", "agents", "queues"), work.checkpoint
+        ),
         lambda spark, work: work.store().table("calls").read().exceptAll(work.inputs.read("calls")),
     ),
     "analyser_schedule": Job(
@@ -53,7 +55,9 @@ JOBS = {
     "live_snapshot_stream": Job(
         "topic_messages", (), plain(live.start_snapshot), stored(live.snapshot_table, live.SNAPSHOT)
     ),
-    "stream_agent_state": Job("call_events", (), plain(live.start_agent_states), stored(live.agent_states_table)),
+    "stream_agent_state": Job(
+        "call_events", (), plain(live.start_agent_states), stored(live.agent_states_table)
+    ),
     "stream_intake_counters": Job(
         "intake_requests",
         (),
@@ -98,7 +102,7 @@ JOBS = {
 
 
 def in_three_parts(rows, order):
-    """The rows shuffled, then put in ``order``. The cuts fall between rows of equal time where there are any."""
+    """The rows shuffled, then put in ``order``. The cuts fall between rows of equal time."""
     rows = random.Random(0).sample(rows, len(rows))
     rows.sort(key=lambda row: [(row[name] is not None, row[name]) for name in order])
     ties = [i for i in range(1, len(rows)) if not order or rows[i - 1][order[0]] == rows[i][order[0]]]

@@ -39,7 +39,10 @@ NOT_DECODING = [
     *("{}]", "{}]}", '{}],[{"end":true}]]}', '{}],"x":[{}', "{'call_id':'a'}", '{"call_id":"a",}'),
     *('{"call_id":"a" "queue":"b"}', '{"call_id":"a\nb"}', '{"call_id":"\\x"}', '{"x":"\\,"y":1}'),
     *('{"call_id":417}', '{"call_id":true}', '{"queue":["a"]}', '{"queue":{}}', '{"x":NaN}', '{"x":[1,]}'),
-    *(f'{{"wait_seconds":{bad}}}' for bad in ("3.5", "3.0", "1e2", '"12"', '""', "true", "007", "2147483648")),
+    *(
+        f'{{"wait_seconds":{bad}}}'
+        for bad in ("3.5", "3.0", "1e2", '"12"', '""', "true", "007", "2147483648")
+    ),
     *(f'{{"sentiment_score":{bad}}}' for bad in ('"0.4"', '"NaN"', "NaN", "1e999", ".5", "true")),
     *(f'{{"sla_met":{bad}}}' for bad in ("1", '"true"', "True")),
     *(f'{{"ended_at":{bad}}}' for bad in ("1741252500", '""', '"2025-03-08"', '"2025-02-30T12:00:00Z"')),
