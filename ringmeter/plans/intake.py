@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ringmeter.functions import wire
 from ringmeter.functions.clock import MINUTE, floor_to
 from ringmeter.functions.display import labelled
+from ringmeter.operators.spread import spread_out
 from ringmeter.schemas import EVENT_FIELDS, INTAKE_REQUESTS, TOPIC_MESSAGES
 
 # The two intake endpoints, and the answers that a request can get.
@@ -27,7 +28,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
         .when(F.expr("events IS NULL"), BAD_BODY)
         .otherwise(ACCEPTED)
     )
-    decoded = wire.decode_events(requests, "body", endpoint == BATCH_ENDPOINT)
+    decoded = wire.decode_events(spread_out(requests), "body", endpoint == BATCH_ENDPOINT)
     accepted_events = F.expr(f"if(http_status = {ACCEPTED}, events, NULL)")
     return decoded.withColumn("http_status", status).withColumn("events", accepted_events)
 
@@ -84,7 +85,7 @@ def counters_per_minute(judged: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``decoded`` and the 21 event columns: absent values filled in, or all null if not decoded."""
-    parsed = wire.decode_events(messages, "payload", F.lit(False))
+    parsed = wire.decode_events(spread_out(messages), "payload", F.lit(False))
     with_event = parsed.selectExpr("*", "events IS NOT NULL AS decoded", "get(events, 0) AS event")
     decoded = F.col("decoded")
     fields = [F.when(decoded, wire.filled_field(name, "event.")).alias(name) for name in EVENT_FIELDS]

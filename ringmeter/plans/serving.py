@@ -123,9 +123,8 @@ def active_queues(queues: DataFrame) -> DataFrame:
 
 def agents_by_skill(agents: DataFrame) -> DataFrame:
     """One row per active agent and skill, with how many share the skill overall and in the agent's team."""
-    listed = agents.where("is_active").selectExpr(
-        "explode_outer(array_distinct(array_compact(skills))) AS skill", "agent_id", "full_name", "primary_queue"
-    )
+    skill = "explode_outer(array_distinct(array_compact(skills))) AS skill"
+    listed = agents.where("is_active").selectExpr(skill, "agent_id", "full_name", "primary_queue")
     per_team = listed.groupBy("skill", "primary_queue").agg(F.count("*").alias("team_agents_with_skill"))
     overall = per_team.groupBy("skill").agg(F.sum("team_agents_with_skill").alias("agents_with_skill"))
     counted = attach(listed, attach(per_team, overall, ["skill"]), ["skill", "primary_queue"])

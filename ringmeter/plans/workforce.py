@@ -146,6 +146,7 @@ def review_sample(calls: DataFrame, size: int = 2, seed: int = 0) -> DataFrame:
     eligible = handled_by_agents(calls).select("agent_id", utc_day("ended_at").alias("day"), "call_id")
     drawn = top_per_key(eligible, keys, [F.xxhash64(F.lit(seed), "call_id"), "call_id"], size)
     populations = eligible.groupBy(*keys).agg(F.count("*").alias("population"))
+    weight = f"population / least(population, {size}) AS weight"
     return drawn.join(populations, keys).selectExpr(
-        *keys, "position AS draw", "call_id", "population", f"population / least(population, {size}) AS weight"
+        *keys, "position AS draw", "call_id", "population", weight
     )

@@ -12,6 +12,10 @@ DEFAULTS = {
     # Split a skewed join even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Jobs that repeat use more than the default 100 generated classes, and streams can share them only
+    # if their sessions share a class loader. Otherwise every micro-batch starts on uncompiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # The default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every Column takes longer than a small micro-batch.

@@ -39,7 +39,13 @@ _BUFFER = schema(
     arrived_at=TIME, buffer_size=LONG, wait_sum=LONG, longest_wait=INT, within_sla=LONG, abandoned=LONG
 )
 _LAST_EVENTS = schema(
-    agent_id=TEXT, arrived_at=TIME, event_id=LONG, position=INT, status=TEXT, talk_seconds=INT, wrap_up_seconds=INT
+    agent_id=TEXT,
+    arrived_at=TIME,
+    event_id=LONG,
+    position=INT,
+    status=TEXT,
+    talk_seconds=INT,
+    wrap_up_seconds=INT,
 )
 
 
