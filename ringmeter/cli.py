@@ -6,9 +6,11 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ringmeter.functions import clock
-from ringmeter.jobs import analyser, bootstrap, daily, dashboard, history, roster
+from ringmeter.jobs import analyser, bootstrap, daily, dashboard, history, models, roster
+from ringmeter.plans import integrity
 from ringmeter.plans.intake import call_messages
 from ringmeter.queries.catalogue import QUERIES
 from ringmeter.schemas import INPUT_TABLES
@@ -21,7 +23,8 @@ from ringmeter.sources.topic import open_topic
 from ringmeter.streaming import alerts, intake, live, schedule, services, sessions, windows
 from ringmeter.streaming.history import start_ingest
 
-Action = Callable[[SparkSession, Namespace], None]
+# A command does its work, or starts a stream for ``main`` to wait on.
+Action = Callable[[SparkSession, Namespace], StreamingQuery | None]
 
 
 def _seconds(text: str) -> timedelta:
@@ -40,6 +43,8 @@ def _placement(text: str) -> tuple[str, str]:
 
 _OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "see the command 'queries'"},
+    "model": {"choices": models.MODELS, "help": "what to predict"},
+    "--model-folder": {"required": True, "help": "folder of the saved model; a new one for training"},
     "--store": {"required": True, "help": "root folder of the store"},
     "--table": {
         "type": _placement,
@@ -50,10 +55,10 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of <table>.parquet, or a store"},
     "--load": {"help": "folder of <table>.parquet with the rows to start from"},
     "--input": {"required": True, "help": "file or folder to read"},
-    "--format": {"default": "parquet", "choices": ["parquet", "orc", "json"], "help": "format of the input"},
+    "--format": {"default": "parquet", "choices": ["parquet", "orc", "json"], "help": "file format"},
     "--topic": {"required": True, "help": "folder, or kafka://host:port/name"},
     "--output": {"required": True, "help": "folder to write to"},
-    "--save": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
+    "--save": {"help": "new folder for the result; without it the first rows are shown"},
     "--feed": {"help": "folder to which newly stored calls are also published, for other streams"},
     "--checkpoint": {"required": True, "help": "folder for the restart state"},
     "--every": {"type": _seconds, "help": "seconds between micro-batches; without it, catch up and stop"},
@@ -61,11 +66,7 @@ _OPTIONS = {
     "--day": {"type": date.fromisoformat, "action": "append", "help": "a day to write; by default all"},
     "--through": {"type": date.fromisoformat, "help": "last complete day; by default yesterday"},
     "--beat": {"type": _seconds, "default": DEFAULT_RUNS.beat, "help": "seconds between metric runs"},
-    "--retention": {
-        "type": _seconds,
-        "default": DEFAULT_RUNS.retention,
-        "help": "seconds that runs are kept",
-    },
+    "--retention": {"type": _seconds, "default": DEFAULT_RUNS.retention, "help": "seconds to keep runs"},
     "--total-agents": {"type": int, "default": DEFAULT_LIVE.total_agents, "help": "agents on duty"},
     "--time-divisor": {"type": int, "default": DEFAULT_LIVE.time_divisor, "help": "shortens busy times"},
 }
@@ -112,9 +113,15 @@ def _live(args: Namespace) -> LiveSettings:
 
 def _deployment(spark: SparkSession, args: Namespace) -> services.Deployment:
     requests, topic = _stream(spark, args, "intake_requests"), open_topic(spark, args.topic)
-    return services.Deployment(
-        requests, topic, _store(spark, args), args.checkpoint, _runs(args), _live(args)
-    )
+    store = _store(spark, args)
+    return services.Deployment(requests, topic, store, args.checkpoint, _runs(args), _live(args))
+
+
+def _save_or_show(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.save(args.save, args.format)
+    else:
+        result.show(100, truncate=60)
 
 
 @_command("bootstrap", *_STORE, "--load")
@@ -130,6 +137,15 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     bootstrap.inspect(_store(spark, args)).show()
 
 
+@_command("verify", *_STORE)
+def _verify(spark: SparkSession, args: Namespace) -> None:
+    """Check the keys, references and values of the required tables, and fail if any row breaks a rule."""
+    report = integrity.violations(*[_stored(spark, args, name) for name in REQUIRED_TABLES])
+    if broken := report.where("violations > 0").collect():
+        lines = [f"{row.table_name}: {row.rule} in {row.violations} rows" for row in broken]
+        raise SystemExit("\n".join(sorted(lines)))
+
+
 @_command("upsert-agents", *_INPUT, *_STORE)
 def _upsert_agents(spark: SparkSession, args: Namespace) -> None:
     """Apply a roster feed to the agents."""
@@ -149,19 +165,17 @@ def _roster_history(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("intake", *_INPUT, "--topic", *_STORE, *_STREAM)
-def _intake(spark: SparkSession, args: Namespace) -> None:
+def _intake(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish the events of a request log to the topic."""
     requests, topic = _stream(spark, args, "intake_requests"), open_topic(spark, args.topic)
-    intake.start_publishing(
-        requests, topic, _store(spark, args), args.checkpoint, args.every
-    ).awaitTermination()
+    return intake.start_publishing(requests, topic, _store(spark, args), args.checkpoint, args.every)
 
 
 @_command("ingest", "--topic", *_STORE, *_STREAM, "--feed")
-def _ingest(spark: SparkSession, args: Namespace) -> None:
+def _ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Store each call of the topic once in the call history."""
     messages = open_topic(spark, args.topic).stream()
-    start_ingest(messages, _store(spark, args), args.checkpoint, args.every, args.feed).awaitTermination()
+    return start_ingest(messages, _store(spark, args), args.checkpoint, args.every, args.feed)
 
 
 @_command("bulk-load", *_INPUT, *_STORE)
@@ -190,16 +204,16 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("schedule", *_INPUT, *_STORE, *_STREAM, *_RUNS)
-def _schedule(spark: SparkSession, args: Namespace) -> None:
+def _schedule(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Make a metric run at every beat of a stream of stored calls."""
     calls, store = _stream(spark, args, "calls"), _store(spark, args)
-    schedule.start_schedule(calls, store, args.checkpoint, _runs(args), args.every).awaitTermination()
+    return schedule.start_schedule(calls, store, args.checkpoint, _runs(args), args.every)
 
 
-@_command("backfill", *_STORE, "--output", *_RUNS)
+@_command("backfill", *_STORE, "--output", "--day", *_RUNS)
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Recompute the metric runs of the whole call history."""
-    analyser.backfill(_stored(spark, args, "calls"), args.output, _runs(args))
+    """Recompute the metric runs of the call history, or of some of its days."""
+    analyser.backfill(_stored(spark, args, "calls"), args.output, _runs(args), args.day)
 
 
 @_command("clean-up", *_STORE, "--at", *_RUNS)
@@ -215,12 +229,10 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("live", "--topic", "--output", *_STREAM, *_LIVE)
-def _live_snapshot(spark: SparkSession, args: Namespace) -> None:
+def _live_snapshot(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the live snapshot of the topic; with --every, on the wall clock."""
     messages, now = open_topic(spark, args.topic).stream(), clock.now if args.every else None
-    live.start_snapshot(
-        messages, args.output, args.checkpoint, _live(args), args.every, now
-    ).awaitTermination()
+    return live.start_snapshot(messages, args.output, args.checkpoint, _live(args), args.every, now)
 
 
 @_command("snapshot", "--input")
@@ -231,63 +243,60 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("agent-states", *_INPUT, "--output", *_STREAM, *_LIVE)
-def _agent_states(spark: SparkSession, args: Namespace) -> None:
+def _agent_states(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each agent's state from a stream of events."""
     events = _stream(spark, args, "call_events")
-    live.start_agent_states(events, args.output, args.checkpoint, _live(args), args.every).awaitTermination()
+    return live.start_agent_states(events, args.output, args.checkpoint, _live(args), args.every)
 
 
 @_command("intake-counters", *_INPUT, "--output", *_STREAM)
-def _intake_counters(spark: SparkSession, args: Namespace) -> None:
+def _intake_counters(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the counters per minute of a stream of requests."""
     requests = _stream(spark, args, "intake_requests")
-    intake.start_counters(requests, args.output, args.checkpoint, args.every).awaitTermination()
+    return intake.start_counters(requests, args.output, args.checkpoint, args.every)
 
 
 @_command("queue-windows", *_INPUT, "--output", *_STREAM)
-def _queue_windows(spark: SparkSession, args: Namespace) -> None:
+def _queue_windows(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the queues' sliding-window figures from a stream of calls."""
     calls = _stream(spark, args, "calls")
-    windows.start_queue_windows(calls, args.output, args.checkpoint, every=args.every).awaitTermination()
+    return windows.start_queue_windows(calls, args.output, args.checkpoint, every=args.every)
 
 
 @_command("leaderboards", *_INPUT, *_STORE, "--output", *_STREAM)
-def _leaderboards(spark: SparkSession, args: Namespace) -> None:
+def _leaderboards(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the busiest agents of every window from a stream of calls."""
     calls, agents = _stream(spark, args, "calls"), _stored(spark, args, "agents")
-    windows.start_leaderboards(
-        calls, agents, args.output, args.checkpoint, every=args.every
-    ).awaitTermination()
+    return windows.start_leaderboards(calls, agents, args.output, args.checkpoint, every=args.every)
 
 
 @_command("closed-intervals", *_INPUT, *_STORE, "--output", *_STREAM)
-def _closed_intervals(spark: SparkSession, args: Namespace) -> None:
+def _closed_intervals(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish final two-minute figures from a stream of events."""
-    tables = _stream(
-        spark, args, "call_events"
-    ), _stored(spark, args, "agents"), _stored(spark, args, "queues")
-    windows.start_closed_intervals(*tables, args.output, args.checkpoint, every=args.every).awaitTermination()
+    events = _stream(spark, args, "call_events")
+    known = _stored(spark, args, "agents"), _stored(spark, args, "queues")
+    return windows.start_closed_intervals(events, *known, args.output, args.checkpoint, every=args.every)
 
 
 @_command("caller-sessions", *_INPUT, "--output", *_STREAM)
-def _caller_sessions(spark: SparkSession, args: Namespace) -> None:
+def _caller_sessions(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the customers' contact sessions from a stream of calls."""
     calls = _stream(spark, args, "calls")
-    sessions.start_caller_sessions(calls, args.output, args.checkpoint, every=args.every).awaitTermination()
+    return sessions.start_caller_sessions(calls, args.output, args.checkpoint, every=args.every)
 
 
 @_command("band-alerts", *_INPUT, "--output", *_STREAM)
-def _band_alerts(spark: SparkSession, args: Namespace) -> None:
+def _band_alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Alert on changes of a queue's service band in a stream of events."""
     events = _stream(spark, args, "call_events")
-    alerts.start_band_alerts(events, args.output, args.checkpoint, every=args.every).awaitTermination()
+    return alerts.start_band_alerts(events, args.output, args.checkpoint, every=args.every)
 
 
 @_command("overdue-callbacks", *_INPUT, "--output", *_STREAM)
-def _overdue_callbacks(spark: SparkSession, args: Namespace) -> None:
+def _overdue_callbacks(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Alert on abandoned callers in a stream of events whom nobody has spoken to in time."""
     events = _stream(spark, args, "call_events")
-    alerts.start_overdue_callbacks(events, args.output, args.checkpoint, every=args.every).awaitTermination()
+    return alerts.start_overdue_callbacks(events, args.output, args.checkpoint, every=args.every)
 
 
 @_command("catch-up", *_INPUT, "--topic", *_STORE, "--checkpoint", *_RUNS, *_LIVE)
@@ -325,14 +334,23 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
             print(folder)
 
 
-@_command("query", "name", "--data", "--save")
+@_command("train", "model", *_STORE, "--model-folder")
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Fit a model on the call history and save it."""
+    models.train(args.model, _stored(spark, args, "calls"), args.model_folder)
+
+
+@_command("score", "model", "--model-folder", *_INPUT, *_STORE, "--save")
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Apply a saved model to calls."""
+    calls, stored = _read(spark, args, "calls"), _stored(spark, args, "calls")
+    _save_or_show(models.score(args.model, args.model_folder, calls, stored), args)
+
+
+@_command("query", "name", "--data", "--save", "--format")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one named query or report."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(100, truncate=60)
+    _save_or_show(QUERIES[args.name](spark, args.data), args)
 
 
 def _parser() -> ArgumentParser:
@@ -355,4 +373,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ringmeter").setLevel(logging.INFO)
     action, _ = _COMMANDS[args.command]
-    action(SparkSession.getActiveSession() or build_session(), args)
+    if stream := action(SparkSession.getActiveSession() or build_session(), args):
+        stream.awaitTermination()

@@ -1 +1 @@
-"""Column expressions: clock arithmetic, call measures, display rules and the JSON wire form."""
+"""Column expressions: clock arithmetic, call measures, row rules, display rules and the JSON wire form."""

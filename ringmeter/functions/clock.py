@@ -1,12 +1,13 @@
 """UTC clock arithmetic on whole microseconds, independent of the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
+MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HALF_HOUR = timedelta(minutes=30)
@@ -31,10 +32,20 @@ def round_up(moment: datetime, length: timedelta) -> datetime:
     return moment + (EPOCH - moment) % length
 
 
+def midnight(day: date) -> datetime:
+    """The start of a UTC day."""
+    return datetime(day.year, day.month, day.day, tzinfo=UTC)
+
+
+def from_micros(instant: int | None) -> datetime | None:
+    """The time of a collected ``unix_micros``. A collected timestamp would be in the machine's own zone."""
+    return None if instant is None else EPOCH + instant * MICROSECOND
+
+
 def time_range(rows: DataFrame, column: str) -> tuple[datetime, datetime] | None:
     """The earliest and latest value of a timestamp column, or None without any. Runs a job."""
-    bounds = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    return None if bounds[0] is None else (EPOCH + bounds[0] * MICROSECOND, EPOCH + bounds[1] * MICROSECOND)
+    earliest, latest = rows.selectExpr(f"unix_micros(min({column}))", f"unix_micros(max({column}))").first()
+    return None if earliest is None else (from_micros(earliest), from_micros(latest))
 
 
 def latest_time(rows: DataFrame, column: str) -> datetime | None:

@@ -3,7 +3,7 @@
 Tallies of any two sets of calls add up, so every job can aggregate before it shuffles, spreads or merges.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -85,20 +85,3 @@ def kpi(name: str) -> Column:
 def kpis(*names: str) -> list[Column]:
     """Several KPIs, each under its own name."""
     return [kpi(name).alias(name) for name in names]
-
-
-def names_that_apply(conditions: Mapping[str, Column]) -> Column:
-    """The sorted array of the names whose condition is true for the row."""
-    # array_compact would do as well, but it keeps the whole stage from being compiled.
-    names = [F.when(conditions[name], name).otherwise("") for name in sorted(conditions)]
-    return F.array_remove(F.array(*names), "")
-
-
-def exceeds(limits: Mapping[str, int]) -> Column:
-    """Whether any of the text columns has more code points than its limit."""
-    return F.expr(" OR ".join(f"length({name}) > {limit}" for name, limit in limits.items()))
-
-
-def lacks(*names: str) -> Column:
-    """Whether any of the columns is null."""
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in names))

@@ -2,42 +2,46 @@
 
 The wire form is stricter than ``from_json``: "12" is no integer, 417 is no text, a time needs its zone and
 nothing may follow the value. It is also more lenient: names match in any ASCII case and the last of a
-repeated name counts.
+repeated name counts. ``from_json`` still does all the parsing, in one of two ways:
 
-Nearly all texts are plain: they have only known, lower-case names with values of the right kind. A pattern
-recognises these, and ``from_json`` reads them as they are. All others are parsed as maps of raw tokens and
-typed afterwards, which takes three times as long. To tell strings from other tokens there, a mark is put
-at the start of every JSON string. An unmarked closing element, which no input can imitate, shows that the
-parser has read the input to its end.
+* Nearly all texts are *plain*: their names are in lower case and their values look like the right type.
+  A pattern recognises these, and they are read straight into the event schema.
+* All others are read as maps of raw tokens, which are then matched to the fields and typed one by one.
+  That is several times slower, and decides every case.
 """
 
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ringmeter.functions.clock import RFC_3339_OPTIONS
-from ringmeter.schemas import ABSENT_VALUES, EVENT_FIELDS, FLAG, INT, OPTIONAL_TEXT, REAL, TEXT, TIME, schema
+from ringmeter.schemas import ABSENT_VALUES, EVENT_FIELDS, FLAG, INT, OPTIONAL_TEXT, REAL, TEXT, TIME
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
-_MARK = "~"
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'malformed')"""
+
+_STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_STRING = f'"{_STRING_CONTENT}"'
 _HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _RFC_3339 = rf"\d\d\d\d-\d\d-\d\dT{_HOURS_MINUTES}:[0-5]\d(?:\.\d++)?(?:Z|[+-]{_HOURS_MINUTES})"
+_ONLY_NULL = r"^[ \t\r\n]*+null[ \t\r\n]*+\z"
 
 # What a value of each type looks like in a plain text. The parser checks the finer points.
 _PLAIN_VALUES = {
-    TEXT: f'"{_STRING_CONTENT}"',
+    TEXT: _STRING,
     INT: r"-?\d++",
     TIME: f'"{_RFC_3339}"',
     FLAG: "true|false",
-    REAL: r"-?\d(?:\.\d++)?",
+    REAL: r"-?\d(?:\.\d++)?(?:[eE]-\d++)?",
 }
+# How deeply the value of an unknown field may nest in a plain text.
+_PLAIN_DEPTH = 3
+
+# Raw tokens lose their quotes, so this mark is put at the start of every JSON string beforehand.
+_MARK = "~"
 
 # SQL that turns the token {0} into a value of each type, or into null if it is of another type.
 # Offsets are subtracted by hand because a cast refuses those beyond 18 hours.
@@ -54,73 +58,86 @@ _TYPED = {
 }
 
 
-def _parsed_if_plain(array_text: Column) -> Column:
-    members = "|".join(
-        rf"""(?:{"|".join(n for n in EVENT_FIELDS if EVENT_FIELDS[n] == kind)})"\s*+:\s*+(?:{value}|null)"""
-        for kind, value in _PLAIN_VALUES.items()
-    )
-    plain = rf'^\s*+\[(?:\s*+\{{(?:\s*+"(?:{members})\s*+,?)*+\}}\s*+,?)*+\]\s*+\z'
-    typed = schema(events=T.ArrayType(schema(**EVENT_FIELDS)), malformed=TEXT)
-    wrapped = F.concat(F.lit('{"events":'), array_text, F.lit("}"))
-    return F.when(array_text.rlike(plain), F.from_json(wrapped, typed, _STRICT_JSON))
+def _only_if(value: str, condition: str) -> str:
+    """SQL for ``value``, computed once, or for null unless it meets a ``condition`` that calls it ``it``."""
+    return f"get(filter(array({value}), it -> {condition}), 0)"
+
+
+def _plain_pattern() -> str:
+    """The pattern of an array of plain events."""
+    members = []
+    for kind, value in _PLAIN_VALUES.items():
+        names = "|".join(name for name in EVENT_FIELDS if EVENT_FIELDS[name] == kind)
+        members.append(rf'(?:{names})"\s*+:\s*+(?:{value}|null)')
 
+    nested = _STRING
+    for _ in range(_PLAIN_DEPTH):
+        nested = rf'{_STRING}|[\[{{](?:[^"\[\]{{}}]++|{nested})*+[\]}}]'
+    known = "|".join(EVENT_FIELDS)
+    members.append(rf'(?!(?:{known})")[a-z0-9_]*+"\s*+:\s*+(?:[-+.\w]++|{nested})')
 
-def _parsed_as_tokens(array_text: Column) -> Column:
-    marked = F.regexp_replace(array_text, f'(?s)"({_STRING_CONTENT}"?)', f'"{_MARK}$1')
-    wrapped = F.concat(F.lit('{"parts":['), marked, F.lit(',[{"end":true}]]}'))
-    return F.from_json(wrapped, "parts array<array<map<string, string>>>, malformed string", _STRICT_JSON)
+    event = rf'\{{(?:\s*+"(?:{"|".join(members)})\s*+,?)*+\}}'
+    return rf"^\s*+\[(?:\s*+{event}\s*+,?)*+\]\s*+\z"
 
 
-def _typed_objects(objects: str) -> str:
-    """SQL for an array that holds, per JSON object, its 21 raw ``tokens`` and the typed ``event``."""
+def _plain_events(array_text: str) -> str:
+    """SQL for the events of a JSON array, or null if it is not plain or does not parse."""
+    fields = ", ".join(
+        f"{name} {'timestamp_ltz' if kind == TIME else kind.simpleString()}"
+        for name, kind in EVENT_FIELDS.items()
+    )
+    # Only inside an object does from_json report a value that it could not read.
+    wrapped = f"""'{{"events":' || {array_text} || '}}'"""
+    parsed = f"from_json({wrapped}, 'events array<struct<{fields}>>, malformed string', {_STRICT_JSON})"
+    events = _only_if(parsed, "it.malformed IS NULL") + ".events"
+    return f"if({array_text} RLIKE r'{_plain_pattern()}', {events}, NULL)"
+
+
+def _token_maps(array_text: str) -> str:
+    """SQL for the objects of a JSON array as maps from marked name to token, or null if it does not parse."""
+    marked = f"""regexp_replace({array_text}, r'(?s)"({_STRING_CONTENT}"?)', '"{_MARK}$1')"""
+    # An unmarked closing element, which no input can imitate, shows that the text was read to its end.
+    wrapped = f"""'{{"parts":[' || {marked} || ',[{{"end":true}}]]}}'"""
+    parts = "parts array<array<map<string, string>>>, malformed string"
+    read_to_end = """it.malformed IS NULL AND size(it.parts) = 2
+        AND map_contains_key(get(get(it.parts, 1), 0), 'end')"""
+    parsed = _only_if(f"from_json({wrapped}, '{parts}', {_STRICT_JSON})", read_to_end)
+    return f"get({parsed}.parts, 0)"
+
+
+def _typed_events(token_maps: str) -> str:
+    """SQL for the events that token maps stand for, or null if any token has the wrong type."""
     known = ", ".join(f"'{_MARK}{name}'" for name in EVENT_FIELDS)
     folded = f"if(k IN ({known}), k, translate(k, '{string.ascii_uppercase}', '{string.ascii_lowercase}'))"
     last_first = f"reverse(transform(map_keys(o), k -> {folded})) AS names, reverse(map_values(o)) AS tokens"
-    tokens = ", ".join(
+    token_per_field = ", ".join(
         f"get(o.tokens, int(array_position(o.names, '{_MARK}{name}')) - 1) AS {name}" for name in EVENT_FIELDS
     )
     values = ", ".join(f"{_TYPED[kind].format('o.' + name)} AS {name}" for name, kind in EVENT_FIELDS.items())
-    for fields in (last_first, tokens, f"o AS tokens, struct({values}) AS event"):
-        objects = f"transform({objects}, o -> struct({fields}))"
-    return objects
 
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    # Unlike a projection, a generator is not copied into every filter and column that uses it.
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+    objects = token_maps
+    for fields in (last_first, token_per_field, f"o AS tokens, struct({values}) AS event"):
+        objects = f"transform({objects}, o -> struct({fields}))"
+    types_fit = " AND ".join(f"(o.tokens.{f} IS NULL OR o.event.{f} IS NOT NULL)" for f in EVENT_FIELDS)
+    return _only_if(objects, f"forall(it, o -> {types_fit})") + ".event"
 
 
-def decode_events(rows: DataFrame, text: str, is_batch: Column) -> DataFrame:
+def decode_events(rows: DataFrame, text: str, is_batch: str = "false") -> DataFrame:
     """Add ``events``: the array of events in column ``text``, or null if any part does not decode.
 
-    Where ``is_batch`` holds, the text must be a JSON array of events or null; elsewhere exactly one event.
-    Absent fields are null.
+    Where the SQL condition ``is_batch`` holds, the text must be a JSON array of events or null; elsewhere
+    exactly one event. Absent fields are null.
     """
-    array_text = F.when(is_batch, F.col(text)).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    is_plain = "_plain.malformed IS NULL AND _plain.events IS NOT NULL"
-    read_to_end = """_raw.malformed IS NULL AND size(_raw.parts) = 2
-        AND map_contains_key(get(get(_raw.parts, 1), 0), 'end')"""
-    objects = _typed_objects("coalesce(get(_raw.parts, 0), array())")
-    types_fit = " AND ".join(f"(o.tokens.{f} IS NULL OR o.event.{f} IS NOT NULL)" for f in EVENT_FIELDS)
-    steps = {
-        "_plain": _parsed_if_plain(array_text),
-        "_raw": F.when(~F.expr(is_plain), _parsed_as_tokens(array_text)),
-        "_objects": F.expr(f"if({read_to_end}, {objects}, NULL)"),
-        "_events": F.expr(
-            f"""CASE WHEN {is_plain} THEN _plain.events
-                     WHEN forall(_objects, o -> {types_fit}) THEN _objects.event END"""
-        ),
-    }
-    for name, value in steps.items():
-        rows = _computed_once(rows, name, value)
-    events = F.when(is_batch | (F.size("_events") == 1), F.col("_events"))
-    return rows.withColumn("events", events).drop(*steps)
-
-
-def filled_field(name: str, prefix: str = "") -> Column:
-    """An event field with its absent value in place of null."""
-    value = f"coalesce({prefix}{name}, {ABSENT_VALUES[name]!r})" if name in ABSENT_VALUES else prefix + name
-    return F.expr(value)
+    array_text = f"if({is_batch}, if({text} RLIKE r'{_ONLY_NULL}', '[]', {text}), '[' || {text} || ']')"
+    events = f"coalesce({_plain_events(array_text)}, {_typed_events(_token_maps(array_text))})"
+    as_expected = _only_if(events, f"({is_batch}) OR size(it) = 1")
+    # Unlike a projection, a generator is not copied into every filter and column that uses it.
+    return rows.withColumn("events", F.expr(f"explode_outer(array({as_expected}))"))
+
+
+def filled_field(name: str, prefix: str = "") -> str:
+    """SQL for an event field with its absent value in place of null."""
+    return f"coalesce({prefix}{name}, {ABSENT_VALUES[name]!r})" if name in ABSENT_VALUES else prefix + name
 
 
 def encoded_event() -> Column:
@@ -128,11 +145,11 @@ def encoded_event() -> Column:
 
     Absent text, counters and flags are written out; empty optional text and other nulls are left out.
     """
-    members = [
-        (F.expr(f"nullif({name}, '')") if name in OPTIONAL_TEXT else filled_field(name)).alias(name)
+    members = ", ".join(
+        f"nullif({name}, '') AS {name}" if name in OPTIONAL_TEXT else f"{filled_field(name)} AS {name}"
         for name in EVENT_FIELDS
-    ]
-    return F.to_json(F.struct(*members), {"ignoreNullFields": "true", **RFC_3339_OPTIONS})
+    )
+    return F.to_json(F.expr(f"struct({members})"), {"ignoreNullFields": "true", **RFC_3339_OPTIONS})
 
 
 def message_key() -> Column:

@@ -1,9 +1,10 @@
 """Writing metric runs: one run with its clean-up, or all runs of the history."""
 
 import logging
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringmeter.functions import clock
@@ -19,29 +20,32 @@ log = logging.getLogger(__name__)
 def store_runs(
     table: Table, runs: DataFrame, first: datetime, last: datetime, step: Step | None = None
 ) -> None:
-    """Add the runs from ``first`` to ``last`` in one step, in place of earlier attempts at these times.
+    """Append the runs from ``first`` to ``last`` in one step, in place of any earlier attempt at them.
 
     A row's id is a hash of its run, window, queue and name. So ids need no counter, and a repeated task
     or run arrives at the same ones.
     """
-    periods = range(table.layout.period_at(first), table.layout.period_at(last) + 1)
-    others = table.read(periods).where(~F.col("calculated_at").between(first, last))
-    row_id = F.expr("shiftrightunsigned(xxhash64(calculated_at, time_window, queue_id, name), 1)")
-    table.replace_periods(periods, others.unionByName(runs.withColumn("id", row_id)), step)
+    row_id = F.shiftrightunsigned(F.xxhash64("calculated_at", "time_window", "queue_id", "name"), 1)
+    rows = runs.withColumn("id", row_id)
+    is_earlier_attempt = F.col("calculated_at").between(first, last)
+    if table.read_since(first).where(is_earlier_attempt).isEmpty():
+        table.append(rows, step)
+    else:
+        periods = range(table.layout.period_at(first), table.layout.period_at(last) + 1)
+        table.replace_periods(periods, table.read(periods).where(~is_earlier_attempt).unionByName(rows), step)
 
 
 def run_once(store: Store, moment: datetime | None = None, settings: RunSettings = DEFAULT_RUNS) -> DataFrame:
     """Make the run at ``moment``, store it, clean up, and return the run as stored.
 
     Without ``moment`` the run is at the time the last call was stored, or now if that is unknown.
-    Only the days within reach of the longest window are read.
+    All figures come from one version of the calls, of which only the days within reach are read.
     """
     store.warn_about_missing_tables()
-    calls, table = store.table("calls"), store.table("global_metrics")
+    calls, table = store.table("calls"), store.writer("global_metrics")
     moment = moment or clock.latest_time(calls.read(), "created_at") or clock.now()
-    store_runs(
-        table, metrics.run_at(calls.read_since(moment - settings.reach), moment, settings), moment, moment
-    )
+    run = metrics.run_at(calls.read_since(moment - settings.reach), moment, settings)
+    store_runs(table, run, moment, moment)
     table.delete_before(moment - settings.retention)
     log.info("metric run at %s stored", moment.isoformat())
     return table.read_since(moment).where(F.col("calculated_at") == moment).select(*METRIC_RUNS.names)
@@ -49,14 +53,31 @@ def run_once(store: Store, moment: datetime | None = None, settings: RunSettings
 
 def clean_up(store: Store, moment: datetime | None = None, settings: RunSettings = DEFAULT_RUNS) -> None:
     """Delete the metric rows past their retention at ``moment``, by default the newest run's time."""
-    table = store.table("global_metrics")
+    table = store.writer("global_metrics")
     moment = moment or clock.latest_time(table.read(), "calculated_at")
     if moment:
         table.delete_before(moment - settings.retention)
 
 
-def backfill(calls: DataFrame, location: str, settings: RunSettings = DEFAULT_RUNS) -> Table:
-    """Recompute the runs of all ``calls`` into a history table, in place of what it held."""
-    history = Table(calls.sparkSession, location, METRIC_RUNS, Layout("calculated_at", clock.DAY))
-    history.replace_all(metrics.backfilled_runs(calls, settings))
+def history_table(spark: SparkSession, location: str) -> Table:
+    """The backfilled runs, in one period per UTC day."""
+    return Table(spark, location, METRIC_RUNS, Layout("calculated_at", clock.DAY))
+
+
+def backfill(
+    calls: DataFrame,
+    location: str,
+    settings: RunSettings = DEFAULT_RUNS,
+    days: Collection[date] | None = None,
+) -> Table:
+    """Recompute the runs of some UTC ``days``, by default of all, in place of those stored for them."""
+    history = history_table(calls.sparkSession, location)
+    if days:
+        midnights = sorted(map(clock.midnight, days))
+        periods = {history.layout.period_at(moment) for moment in midnights}
+        in_reach = F.col("ended_at").between(midnights[0] - settings.reach, midnights[-1] + clock.DAY)
+        runs = metrics.backfilled_runs(calls.where(in_reach), settings)
+        history.replace_periods(periods, runs.where(history.layout.period().isin(*periods)))
+    else:
+        history.replace_all(metrics.backfilled_runs(calls, settings))
     return history

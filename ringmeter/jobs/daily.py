@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringmeter.functions.clock import DAY, EPOCH
+from ringmeter.functions.clock import DAY, EPOCH, midnight
 from ringmeter.plans import totals
 from ringmeter.schemas import CALLS, DATE, INT, LONG, TEXT, TIME, schema
 from ringmeter.sources.scratch import cached
@@ -38,7 +38,7 @@ def merge_daily_totals(calls: DataFrame, location: str, through: date | None = N
     if (applied := table.last_step(_INCREMENTS)) is not None:
         calls = calls.where(stored_at >= EPOCH + (applied + 1) * DAY)
     if through:
-        calls = calls.where(stored_at.isNull() | (stored_at < EPOCH + (_day_number(through) + 1) * DAY))
+        calls = calls.where(stored_at.isNull() | (stored_at < midnight(through) + DAY))
 
     with cached(totals.daily_increments(calls)) as increments:
         days = [row.stored_on for row in increments.select("stored_on").distinct().collect()]
@@ -63,10 +63,10 @@ def archive_calls(calls: DataFrame, location: str, days: Collection[date] | None
     archive = archive_table(calls.sparkSession, location)
     if days:
         periods = {_day_number(day) for day in days}
-        in_range = F.col("ended_at").between(EPOCH + min(periods) * DAY, EPOCH + (max(periods) + 1) * DAY)
+        in_range = F.col("ended_at").between(midnight(min(days)), midnight(max(days)) + DAY)
         calls = calls.where(in_range & archive.layout.period().isin(*periods))
     else:
-        periods = archive.periods_of(calls)
+        periods = archive.layout.periods_of(calls)
     archive.replace_periods(periods, calls)
     return totals.archive_manifest(archive.read(periods))
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringmeter.functions import rules
 from ringmeter.plans import admission
 from ringmeter.sources.scratch import cached, checkpointed
 from ringmeter.sources.store import Store
@@ -24,16 +25,16 @@ class LoadCounts(NamedTuple):
 
 
 def judge(store: Store, events: DataFrame) -> DataFrame:
-    """The events with their ``reasons`` for rejection, by the store's present agents and queues."""
+    """The events with ``is_valid`` and their ``reasons``, by the store's present agents and queues."""
     position = F.expr("coalesce(position, 0)" if "position" in events.columns else "0")
     placed = events.withColumn("position", position)
-    return admission.with_reasons(placed, store.table("agents").read(), store.table("queues").read())
+    return admission.judge(placed, store.table("agents").read(), store.table("queues").read())
 
 
 def quarantine_rejected(store: Store, judged: DataFrame) -> int:
     """Keep each rejected event, whole and with its reasons, once; returns the number of rejected rows."""
-    quarantine = store.table("quarantine")
-    with cached(admission.rejected(judged)) as rejected:
+    quarantine = store.writer("quarantine")
+    with cached(rules.rejected(judged)) as rejected:
         quarantine.append(rejected.distinct().join(quarantine.read(), _EVENT, "left_anti"))
         return rejected.count()
 
@@ -41,7 +42,7 @@ def quarantine_rejected(store: Store, judged: DataFrame) -> int:
 def bulk_load(store: Store, events: DataFrame) -> LoadCounts:
     """Store the first valid event of each new call id. Loading the same events again changes nothing."""
     store.warn_about_missing_tables()
-    calls = store.table("calls")
+    calls = store.writer("calls")
     judged = judge(store, events)
     rejected = quarantine_rejected(store, judged)
     new_events = admission.unstored(admission.valid(judged), calls.read())
@@ -57,11 +58,11 @@ def replay_quarantine(store: Store) -> DataFrame:
 
     The calls are stored before the quarantine lets go of them, so a stop between the two loses nothing.
     """
-    calls, quarantine = store.table("calls"), store.table("quarantine")
+    calls, quarantine = store.writer("calls"), store.writer("quarantine")
     judged = judge(store, quarantine.read().withColumnRenamed("reasons", "former_reasons"))
     recovered = checkpointed(admission.unstored(admission.valid(judged), calls.read()))
     calls.append(admission.as_calls(recovered))
-    quarantine.replace_all(admission.rejected(judged))
+    quarantine.replace_all(rules.rejected(judged))
     return recovered.selectExpr(
         "call_id",
         "event_id",

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from ringmeter.functions.rules import rejected
 from ringmeter.plans import roster
-from ringmeter.plans.admission import rejected
 from ringmeter.sources.scratch import cached
 from ringmeter.sources.store import Store
 from ringmeter.sources.table import Table
@@ -16,17 +16,17 @@ def _keep_refused(table: Table, judged: DataFrame) -> None:
 
 def upsert_agents(store: Store, feed: DataFrame) -> None:
     """Apply a roster feed to the agents table in one step, and keep the refused rows with their reasons."""
-    agents = store.table("agents")
+    agents = store.writer("agents")
     with cached(roster.judge_agent_feed(feed, agents.read())) as judged:
-        _keep_refused(store.table("refused_agents"), judged)
+        _keep_refused(store.writer("refused_agents"), judged)
         agents.replace_all(roster.upserted_agents(agents.read(), roster.accepted_agent_rows(judged)))
 
 
 def insert_queues(store: Store, feed: DataFrame) -> None:
     """Add the feed's new queues, leave stored ones as they are, and keep the refused rows."""
-    queues = store.table("queues")
+    queues = store.writer("queues")
     judged = roster.judge_queue_feed(feed)
-    _keep_refused(store.table("refused_queues"), judged)
+    _keep_refused(store.writer("refused_queues"), judged)
     queues.append(roster.new_queues(queues.read(), judged))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ringmeter.functions.clock import floor_to, shifted, utc_hour_of_day
 from ringmeter.functions.measures import INBOUND, summed, tallies
 from ringmeter.operators.keyed import attach
-from ringmeter.sources.scratch import cached
+from ringmeter.sources.scratch import checkpointed
 
 SLOT = timedelta(minutes=10)
 
@@ -49,14 +49,13 @@ def fit(calls: DataFrame) -> PipelineModel:
     outcomes = _entering(calls).groupBy(*_CELL, F.expr("double(abandoned) AS label")).count()
     # Add-one smoothing: with one featureless call of each outcome, even an empty history gives a model.
     prior = calls.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
-    examples = _with_features(outcomes, calls).unionByName(prior, allowMissingColumns=True)
-    with cached(examples):
-        weight = examples.agg(F.sum("count")).first()[0]
-        hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=4096)
-        regression = LogisticRegression(
-            weightCol="count", regParam=2 / weight, standardization=False, maxIter=30, tol=1e-4
-        )
-        return Pipeline(stages=[hasher, regression]).fit(examples)
+    examples = checkpointed(_with_features(outcomes, calls).unionByName(prior, allowMissingColumns=True))
+    weight = examples.agg(F.sum("count")).first()[0]
+    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=4096)
+    regression = LogisticRegression(
+        weightCol="count", regParam=2 / weight, standardization=False, maxIter=30, tol=1e-4
+    )
+    return Pipeline(stages=[hasher, regression]).fit(examples)
 
 
 def score(model: PipelineModel, calls: DataFrame, history: DataFrame) -> DataFrame:

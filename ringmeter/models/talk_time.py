@@ -7,13 +7,12 @@ be many, so the model is a table of effects that is joined to calls, not a vecto
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringmeter.operators.keyed import attach
 from ringmeter.schemas import REAL, TEXT, schema
 from ringmeter.sources.scratch import checkpointed
-from ringmeter.sources.table import Table
 
 CONVERSATION = "status = 'completed' AND talk_seconds > 0"
 UNTRAINED_SECONDS = 180
@@ -25,20 +24,14 @@ _FACTORS = {
     "call_type": ("call_type", 3),
     "agent": ("agent_id", 3),
 }
-_EFFECTS = schema(factor=TEXT, level=TEXT, effect=REAL)
-
-
-def model_table(spark: SparkSession, location: str) -> Table:
-    """Where a fitted model is kept."""
-    return Table(spark, location, _EFFECTS)
+EFFECTS = schema(factor=TEXT, level=TEXT, effect=REAL)
 
 
 def _add_effect(rows: DataFrame, model: DataFrame, factor: str) -> DataFrame:
     effects = model.where(F.col("factor") == factor).select("level", "effect")
     joined = attach(rows.withColumn("level", F.expr(_FACTORS[factor][0])), effects, ["level"])
-    return joined.withColumn("fitted", F.expr("coalesce(fitted + effect, fitted, effect)")).drop(
-        "level", "effect"
-    )
+    fitted = F.expr("coalesce(fitted + effect, fitted, effect)")
+    return joined.withColumn("fitted", fitted).drop("level", "effect")
 
 
 def fit(calls: DataFrame) -> DataFrame:
@@ -60,8 +53,8 @@ def fit(calls: DataFrame) -> DataFrame:
 
 
 def score(model: DataFrame, calls: DataFrame) -> DataFrame:
-    """Add ``predicted_talk_seconds``. A queue or agent that the model has not seen has no effect."""
+    """Each call's talk time beside the predicted one. An unseen queue or agent has no effect."""
     unfitted = calls.withColumn("fitted", F.lit(None).cast("double"))
     fitted = reduce(lambda rows, factor: _add_effect(rows, model, factor), _FACTORS, unfitted)
-    predicted = F.expr(f"coalesce(exp(fitted), {UNTRAINED_SECONDS})")
-    return fitted.withColumn("predicted_talk_seconds", predicted).drop("fitted")
+    predicted = f"coalesce(exp(fitted), {UNTRAINED_SECONDS}) AS predicted_talk_seconds"
+    return fitted.selectExpr("call_id", "talk_seconds", predicted)

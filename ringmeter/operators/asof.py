@@ -1,14 +1,15 @@
-"""As-of joins: each row meets the one nearest record of its key, and no other pair is ever formed.
-
-Rows and records are put on one timeline per key, along which a blockwise scan carries the nearest record.
-"""
+"""Looking along each key's timeline: a row meets its one nearest record, and no other pair is ever formed."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringmeter.operators.scan import Running, minutes_of_hot_keys, with_running
+from ringmeter.functions.clock import shifted, slot_number
+from ringmeter.operators.hot_keys import blocks_of_hot_keys
+from ringmeter.operators.keyed import attach
+from ringmeter.operators.scan import Running, with_running
 
 
 def _nearest(
@@ -20,6 +21,7 @@ def _nearest(
     name: str,
     looking_ahead: bool,
 ) -> DataFrame:
+    """Put rows and records on one timeline per key, and carry the nearest record along it."""
     content = [*record_place, *(column for column in records.columns if column not in (key, *record_place))]
     placed = [F.col(column).alias(alias) for column, alias in zip(record_place, row_place)]
     timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
@@ -29,7 +31,7 @@ def _nearest(
     # At the same place a record, whose flag is null, comes before a row.
     order = [*row_place, "_is_row"]
     nearest = Running("min", "_record", "after") if looking_ahead else Running("max", "_record", "before")
-    block = minutes_of_hot_keys(timeline, key, row_place[0])
+    block = blocks_of_hot_keys(timeline, key, row_place[0])
     scanned = with_running(timeline, [key], order, block, {name: nearest})
     return scanned.where("_is_row").select(*rows.columns, name)
 
@@ -49,3 +51,22 @@ def with_latest(
 ) -> DataFrame:
     """Add, as the struct ``name``, the key's last record in ``order`` whose time is at or before ``at``."""
     return _nearest(rows, records, key, [at], order, name, looking_ahead=False)
+
+
+def not_followed(rows: DataFrame, records: DataFrame, key: str, time: str, within: timedelta) -> DataFrame:
+    """The rows whose key has no record with a ``time`` after theirs and at most ``within`` later.
+
+    With the clock cut into slots of that length, only two records can decide: the last of the row's own
+    slot and the first of the next. So the records are aggregated per slot, and nothing is sorted by time.
+    """
+    slot = slot_number(time, within)
+    bounds = (
+        records.where(f"{key} IS NOT NULL")
+        .withColumn("_slot", slot)
+        .selectExpr(key, f"stack(2, _slot, {time}, NULL, _slot - 1, NULL, {time}) AS (_slot, own, next)")
+        .groupBy(key, "_slot")
+        .agg(F.max("own").alias("_last_in_slot"), F.min("next").alias("_first_in_next"))
+    )
+    followed = (F.col("_last_in_slot") > F.col(time)) | (F.col("_first_in_next") <= shifted(time, within))
+    compared = attach(rows.withColumn("_slot", slot), bounds, [key, "_slot"])
+    return compared.where(~followed.eqNullSafe(True)).select(*rows.columns)

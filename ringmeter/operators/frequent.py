@@ -26,15 +26,3 @@ def frequent_values(rows: DataFrame, value: Column, one_in: int) -> DataFrame:
     )
     leading = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "total")
     return leading.toDF("value", "estimate", "total").where(f"estimate * {one_in} >= total")
-
-
-def is_hot(rows: DataFrame, key: str) -> Column:
-    """A condition for the values of ``key`` that would each fill over half a shuffle partition.
-
-    Runs a job over that one column. The condition holds at most four hashes per shuffle partition.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashed = F.xxhash64(key)
-    # The sketch tracks at most a million values, which sets the smallest share it can be asked for.
-    hot = [row.value for row in frequent_values(rows, hashed, min(2 * partitions, 80_000)).collect()]
-    return hashed.isin(hot) if hot else F.lit(False)

@@ -11,11 +11,6 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringmeter.functions.clock import MINUTE, slot_number
-from ringmeter.operators.frequent import is_hot
-
-_BEFORE_ALL_TIME = -(2**63)
-
 
 class Running(NamedTuple):
     """An aggregate of the SQL expression ``value`` over the rows before, through or after each row.
@@ -28,11 +23,6 @@ class Running(NamedTuple):
     rows: Literal["before", "through", "after"]
 
 
-def minutes_of_hot_keys(rows: DataFrame, key: str, time: str) -> Column:
-    """Blocks that cut the keys that are hot in ``rows`` into minutes, and leave all others whole."""
-    return F.when(is_hot(rows, key), F.coalesce(slot_number(time, MINUTE), F.lit(_BEFORE_ALL_TIME)))
-
-
 def _over(keys: Sequence[str], order: Sequence[str], rows: str, leading: Sequence[str] = ()) -> str:
     # Looking ahead is done as looking back in reverse: Spark recomputes a following frame for every row.
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
@@ -41,38 +31,42 @@ def _over(keys: Sequence[str], order: Sequence[str], rows: str, leading: Sequenc
     return f"OVER ({partition} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
 
 
+def _carry_rows(blocked: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    """One row per block, with the aggregates of the key's blocks that are scanned before it."""
+    totals, carried = [], []
+    for name, (function, _, side) in columns.items():
+        other_blocks = _over(keys, ["_block"], "after" if side == "after" else "before")
+        totals.append(F.expr(f"{function}(_{name}) AS _{name}"))
+        carried.append(f"{function}(_{name}) {other_blocks} AS _{name}")
+    per_block = blocked.where("_block IS NOT NULL").groupBy(*keys, "_block").agg(*totals)
+    return per_block.selectExpr(*keys, "_block", *carried, "false AS _is_given")
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     columns: Mapping[str, Running],
 ) -> DataFrame:
     """Add running aggregates per key, in the ascending order of the ``order`` columns.
 
-    ``block`` must never decrease along that order. Where it is null for a key, that key is scanned whole.
-    The rows are shuffled once. Those of split keys are read twice, so checkpoint a costly input.
+    ``block`` must never decrease along that order. A key for which it is null is scanned whole, and
+    without it all are. The rows are shuffled once, but with blocks they are read twice.
     """
-    values = {f"_{name}": F.expr(running.value) for name, running in columns.items()}
-    blocked = rows.withColumns({"_block": block, **values})
-    block_keys = [*keys, "_block"]
-
-    totals, carried, results = [], [], []
-    for name, (function, _, side) in columns.items():
-        aggregate = f"{function}(_{name})"
-        other_blocks = _over(keys, ["_block"], "after" if side == "after" else "before")
-        own_block = _over(["_hash", *block_keys], order, side, leading=["_is_given"])
-        totals.append(F.expr(f"{aggregate} AS _{name}"))
-        carried.append(f"{aggregate} {other_blocks} AS _{name}")
-        results.append(f"{aggregate} {own_block} AS {name}")
-
-    per_block = blocked.where("_block IS NOT NULL").groupBy(*block_keys).agg(*totals)
-    carries = per_block.selectExpr(*block_keys, *carried, "false AS _is_given")
+    values = [f"{running.value} AS _{name}" for name, running in columns.items()]
+    scanned, partition = rows.selectExpr("*", *values, "true AS _is_given"), keys
+    if block is not None:
+        blocked, partition = scanned.withColumn("_block", block), [*keys, "_block"]
+        scanned = blocked.unionByName(_carry_rows(blocked, keys, columns), allowMissingColumns=True)
+
+    results = [
+        f"{function}(_{name}) {_over(['_hash', *partition], order, side, leading=['_is_given'])} AS {name}"
+        for name, (function, _, side) in columns.items()
+    ]
     return (
-        blocked.withColumn("_is_given", F.lit(True))
-        .unionByName(carries, allowMissingColumns=True)
         # Sorting looks at the first eight bytes first, and those of phone numbers are all alike.
-        .withColumn("_hash", F.xxhash64(*block_keys))
+        scanned.withColumn("_hash", F.xxhash64(*partition))
         .selectExpr(*rows.columns, *results, "_is_given")
         .where("_is_given")
         .drop("_is_given")

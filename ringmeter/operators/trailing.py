@@ -6,40 +6,37 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringmeter.functions.clock import SECOND, micros, slot_number
+from ringmeter.functions.clock import shifted, slot_number
 from ringmeter.operators.scan import Running, with_running
 
-_COMBINED = {"sum": "come_{0} + coalesce(staying_{0}, 0)", "max": "greatest(come_{0}, staying_{0})"}
+_COMBINED = {"sum": "entered_{0} + coalesce(staying_{0}, 0)", "max": "greatest(entered_{0}, staying_{0})"}
 
 
-def trailing(rows: DataFrame, time: str, span: timedelta, aggregates: Mapping[str, str]) -> DataFrame:
-    """One row per distinct ``time`` t, aggregating the rows after t - ``span`` and up to t.
+def trailing(
+    instants: DataFrame,
+    time: str,
+    span: timedelta,
+    aggregates: Mapping[str, str],
+    block: timedelta | None = None,
+) -> DataFrame:
+    """For rows with distinct ``time`` t, replace columns by their aggregate after t - ``span`` and up to t.
 
-    ``aggregates`` maps a column to 'sum' or 'max'. With the clock cut into laps of length ``span``, the
-    span ending at t is the start of t's lap plus the rest of the lap before. So each row is entered twice,
-    when it comes and one lap later when it leaves: what counts at t has come in this lap or has yet to
-    leave in it.
+    ``aggregates`` maps a column to 'sum' or 'max'. With the clock cut into slots of length ``span``, the
+    span ending at t is the start of t's slot plus the rest of the slot before. So each row is listed twice,
+    when it enters and one slot later when it leaves: what counts at t has entered in this slot or has yet
+    to leave in it. Where a slot has too many rows for one task, ``block`` cuts it into shorter pieces.
     """
-    comes = ", ".join(f"{name} AS in_{name}, NULL AS out_{name}" for name in aggregates)
-    leaves = ", ".join(f"NULL AS in_{name}, {name} AS out_{name}" for name in aggregates)
-    leaving_time = f"timestamp_micros(unix_micros({time}) + {micros(span)}) AS {time}"
-    entries = f"struct({time}, true AS comes, {comes}), struct({leaving_time}, false AS comes, {leaves})"
-    moves = rows.selectExpr(f"inline(array({entries}))")
-    instants = moves.groupBy(time).agg(
-        F.max("comes").alias("comes"),
-        *[
-            F.expr(f"{function}({side}_{name}) AS {side}_{name}")
-            for name, function in aggregates.items()
-            for side in ("in", "out")
-        ],
+    moves = (
+        instants.withColumn("_enters", F.explode(F.lit([True, False])))
+        .withColumn("_at", F.when(F.col("_enters"), F.col(time)).otherwise(shifted(time, span)))
+        .withColumn("_slot", slot_number("_at", span))
     )
-
-    parts, results = {}, []
+    parts, results = {}, {}
     for name, function in aggregates.items():
-        parts[f"come_{name}"] = Running(function, f"in_{name}", "through")
-        parts[f"staying_{name}"] = Running(function, f"out_{name}", "after")
-        results.append(f"{_COMBINED[function].format(name)} AS {name}")
+        parts[f"entered_{name}"] = Running(function, f"if(_enters, {name}, NULL)", "through")
+        parts[f"staying_{name}"] = Running(function, f"if(_enters, NULL, {name})", "after")
+        results[name] = F.expr(_COMBINED[function].format(name))
 
-    in_laps = instants.withColumn("lap", slot_number(time, span))
-    scanned = with_running(in_laps, ["lap"], [time], slot_number(time, SECOND), parts)
-    return scanned.where("comes").selectExpr(time, *results)
+    blocks = slot_number("_at", block) if block else None
+    scanned = with_running(moves, ["_slot"], ["_at", "_enters"], blocks, parts)
+    return scanned.where("_enters").withColumns({time: F.col("_at"), **results}).select(*instants.columns)

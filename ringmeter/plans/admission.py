@@ -7,13 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringmeter import schemas
-from ringmeter.functions.measures import exceeds, lacks, names_that_apply
+from ringmeter.functions import rules
 from ringmeter.functions.wire import filled_field
 from ringmeter.operators.keyed import first_per_key
 
 # The most call ids that are ever broadcast. A valid id has at most 200 bytes, which makes 100 MB.
 MAX_BROADCAST_IDS = 500_000
 
+EVENT_RULES = {
+    "bad_call_type": rules.none_of("call_type", schemas.CALL_TYPES),
+    "bad_rating": rules.outside("customer_rating", schemas.RATING_RANGE),
+    "bad_sentiment": rules.outside("sentiment_score", schemas.SENTIMENT_RANGE),
+    "bad_status": rules.none_of("status", schemas.STATUSES),
+    "missing_time": rules.lacks("started_at", "ended_at"),
+    "too_long": rules.exceeds(schemas.EVENT_TEXT_LIMITS),
+    "unknown_agent": "agent_id != '' AND known_agent IS NULL",
+    "unknown_queue": rules.lacks("known_queue"),
+}
+
 
 def arrival_order(events: DataFrame) -> list[str]:
     """The columns that put events in the order in which they arrived."""
@@ -22,41 +33,26 @@ def arrival_order(events: DataFrame) -> list[str]:
 
 def filled(events: DataFrame) -> DataFrame:
     """Events with '' for absent text, 0 for absent counters and false for absent flags."""
-    return events.withColumns(
-        {name: filled_field(name) for name in schemas.ABSENT_VALUES if name in events.columns}
-    )
+    return events.selectExpr(*[f"{filled_field(name)} AS {name}" for name in events.columns])
 
 
-def with_reasons(events: DataFrame, agents: DataFrame, queues: DataFrame) -> DataFrame:
-    """The events as given, with the sorted ``reasons`` for rejecting each; none for a valid event."""
-    known_agents = agents.selectExpr("agent_id AS known_agent")
+def with_references(events: DataFrame, agents: DataFrame, queues: DataFrame) -> DataFrame:
+    """Add ``known_queue`` and ``known_agent``, null where they are not stored. Inactive ones are known."""
     known_queues = queues.selectExpr("queue_id AS known_queue")
-    looked_up = events.join(known_queues, filled_field("queue") == F.col("known_queue"), "left").join(
-        known_agents, F.expr("agent_id = known_agent"), "left"
-    )
-    reasons = names_that_apply(
-        {
-            "bad_call_type": ~filled_field("call_type").isin(*schemas.CALL_TYPES),
-            "bad_rating": ~F.col("customer_rating").between(*schemas.RATING_RANGE),
-            "bad_sentiment": ~F.col("sentiment_score").between(*schemas.SENTIMENT_RANGE),
-            "bad_status": ~filled_field("status").isin(*schemas.STATUSES),
-            "missing_time": lacks("started_at", "ended_at"),
-            "too_long": exceeds(schemas.EVENT_TEXT_LIMITS),
-            "unknown_agent": F.expr("agent_id != '' AND known_agent IS NULL"),
-            "unknown_queue": lacks("known_queue"),
-        }
-    )
-    return looked_up.select(*events.columns, reasons.alias("reasons"))
-
-
-def rejected(judged: DataFrame) -> DataFrame:
-    """The rows that have a reason against them, unchanged."""
-    return judged.where("size(reasons) > 0")
+    known_agents = agents.selectExpr("agent_id AS known_agent")
+    with_queue = events.join(known_queues, F.expr(f"{filled_field('queue')} = known_queue"), "left")
+    return with_queue.join(known_agents, F.expr("agent_id = known_agent"), "left")
+
+
+def judge(events: DataFrame, agents: DataFrame, queues: DataFrame) -> DataFrame:
+    """The events as given, with ``is_valid`` and the ``reasons`` against them."""
+    looked_up = with_references(events, agents, queues)
+    return rules.judged(looked_up, EVENT_RULES).drop("known_queue", "known_agent")
 
 
 def valid(judged: DataFrame) -> DataFrame:
     """The events that break no rule, with their absent values filled in."""
-    return filled(judged.where("size(reasons) = 0").drop("reasons"))
+    return filled(rules.accepted(judged))
 
 
 def first_per_call(events: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from ringmeter.functions.clock import (
     ticks,
 )
 from ringmeter.functions.measures import percent, summed, tallies
-from ringmeter.operators.scan import Running, minutes_of_hot_keys, with_running
+from ringmeter.operators.hot_keys import blocks_of_hot_keys
+from ringmeter.operators.scan import Running, with_running
 from ringmeter.plans.workforce import handled_by_agents
 
 
@@ -33,7 +34,7 @@ def _conversations(calls: DataFrame, *keep: str) -> DataFrame:
 def _with_busy_until(conversations: DataFrame) -> DataFrame:
     """Add the latest end of the agent's earlier conversations; null for their first."""
     busy_until = {"busy_until": Running("max", "ended_at", "before")}
-    block = minutes_of_hot_keys(conversations, "agent_id", "answered_at")
+    block = blocks_of_hot_keys(conversations, "agent_id", "answered_at")
     return with_running(conversations, ["agent_id"], ["answered_at"], block, busy_until)
 
 
@@ -68,10 +69,9 @@ def work_sessions(calls: DataFrame, longest_break: timedelta = HALF_HOUR) -> Dat
         F.expr("max(if(continues, idle, 0)) AS idle"),
         *tallies("calls_count", "talk_sum"),
     )
+    last_opening = F.max("opened_at").over(Window.partitionBy("agent_id").orderBy("slot"))
     return (
-        pieces.withColumn(
-            "session_start", F.max("opened_at").over(Window.partitionBy("agent_id").orderBy("slot"))
-        )
+        pieces.withColumn("session_start", last_opening)
         .groupBy("agent_id", "session_start")
         .agg(
             F.max("ended_at").alias("session_end"),
@@ -98,7 +98,7 @@ def overlapping_calls(calls: DataFrame) -> DataFrame:
         steps,
         ["agent_id"],
         ["instant", "step", "call_id"],
-        minutes_of_hot_keys(steps, "agent_id", "instant"),
+        blocks_of_hot_keys(steps, "agent_id", "instant"),
         {"open_calls": Running("sum", "step", "before"), "other": Running("min", last_end_first, "before")},
     )
     both_open_until = F.least("ended_at", F.expr("timestamp_micros(-other.minus_end)"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringmeter.functions.clock import SECOND, floor_to, micros, quotient, utc_day
-from ringmeter.functions.measures import HANDLED, kpi, names_that_apply, tallies
+from ringmeter.functions.measures import HANDLED, kpi, tallies
+from ringmeter.functions.rules import broken_rules
 from ringmeter.operators.quantiles import nearest_rank_quantiles
 from ringmeter.plans import admission
 from ringmeter.schemas import EVENT_FIELDS
@@ -57,11 +58,10 @@ def _with_already_stored(rows: DataFrame, calls: DataFrame) -> DataFrame:
 
 def reconciliation(events: DataFrame, calls: DataFrame, agents: DataFrame, queues: DataFrame) -> DataFrame:
     """Per day of arrival and queue, what became of each delivered row. The five fates sum to ``received``."""
-    judged = admission.filled(admission.with_reasons(events, agents, queues))
+    judged = admission.filled(admission.judge(events, agents, queues))
     place = [utc_day("arrived_at").alias("day"), "queue"]
-    distinct = judged.groupBy(
-        "event_id", "arrived_at", "call_id", "queue", F.expr("size(reasons) = 0 AS is_valid")
-    ).count()
+    event = ["event_id", "arrived_at", "call_id", "queue"]
+    distinct = judged.groupBy(*event, "is_valid").count()
     distinct = checkpointed(_with_already_stored(distinct, calls))
 
     counts = distinct.groupBy(*place).agg(
@@ -70,9 +70,7 @@ def reconciliation(events: DataFrame, calls: DataFrame, agents: DataFrame, queue
         F.expr("count_if(NOT is_valid) AS rejected"),
         F.expr("count_if(is_valid AND already_stored) AS already_stored"),
     )
-    candidates = distinct.where("is_valid AND NOT already_stored").select(
-        "call_id", "arrived_at", "event_id", "queue"
-    )
+    candidates = distinct.where("is_valid AND NOT already_stored").select(*event)
     inserted = admission.first_per_call(candidates).groupBy(*place).agg(F.count("*").alias("inserted"))
     return (
         counts.join(inserted, ["day", "queue"], "left")
@@ -96,7 +94,7 @@ def inconsistent_calls(calls: DataFrame) -> DataFrame:
     def after_start(seconds: str) -> str:
         return f"timestamp_micros(unix_micros(started_at) + ({seconds}) * {micros(SECOND)}L)"
 
-    broken = {
+    rules = {
         "sla_flag": f"sla_met != ({HANDLED} AND wait_seconds <= {REPORTED_SLA_SECONDS})",
         "duration": f"ended_at != {after_start('bigint(wait_seconds) + talk_seconds + wrap_up_seconds')}",
         "answer_time": f"NOT answered_at <=> if({HANDLED}, {after_start('wait_seconds')}, NULL)",
@@ -109,8 +107,7 @@ def inconsistent_calls(calls: DataFrame) -> DataFrame:
             OR (call_type != 'inbound' AND ivr_path IS NOT NULL)""",
         "disconnect_reason": f"NOT ({fitting})",
     }
-    rules = names_that_apply({rule: F.expr(condition) for rule, condition in broken.items()})
-    return calls.select("call_id", F.explode(rules).alias("rule"), "queue_id")
+    return calls.select("call_id", F.explode(broken_rules(rules)).alias("rule"), "queue_id")
 
 
 def live_versus_history(
@@ -125,20 +122,20 @@ def live_versus_history(
         rates = [kpi(name).alias(f"{label}_{name}") for name in ("sla_percent", "abandonment_rate")]
         return counted.select("slot_start", F.col("calls_count").alias(f"{label}_calls"), *rates)
 
-    valid = admission.valid(admission.with_reasons(events, agents, queues))
+    valid = admission.valid(admission.judge(events, agents, queues))
     storable = admission.first_per_call(
         valid.select("call_id", "arrived_at", "event_id", "ended_at", "sla_met", "status")
     )
-    both = side(events, "arrived_at", "live").join(
-        side(storable, "ended_at", "history"), "slot_start", "full"
-    )
-    return both.fillna(0).selectExpr(
+    live, history = side(events, "arrived_at", "live"), side(storable, "ended_at", "history")
+    both = live.join(history, "slot_start", "full").fillna(0)
+    return both.selectExpr(
         "slot_start",
-        *(
-            f"{label}_{name}"
-            for name in ("calls", "sla_percent", "abandonment_rate")
-            for label in ("live", "history")
-        ),
+        "live_calls",
+        "history_calls",
+        "live_sla_percent",
+        "history_sla_percent",
+        "live_abandonment_rate",
+        "history_abandonment_rate",
         "live_sla_percent - history_sla_percent AS sla_gap",
     )
 

@@ -19,15 +19,10 @@ DOCUMENTS = ("latest", "queues", "status_distribution", "top_agents")
 def kpi_grid(runs: serving.LatestRuns) -> DataFrame:
     """The ten overall KPIs against the windows, as values and as display text."""
     latest = serving.latest_overall(runs).where(F.col("name").isin(*OVERALL_KPIS))
-    values = latest.groupBy("name").agg(
-        *[
-            F.max(F.when(F.col("time_window") == label, F.col("value"))).alias(f"value_{label}")
-            for label in WINDOWS
-        ]
-    )
-    lines = runs.metrics.sparkSession.tvf.posexplode(F.lit(list(OVERALL_KPIS))).selectExpr(
-        "pos + 1 AS position", "col AS name"
-    )
+    pivoted = latest.groupBy("name").pivot("time_window", list(WINDOWS)).max("value")
+    values = pivoted.withColumnsRenamed({label: f"value_{label}" for label in WINDOWS})
+    names = runs.metrics.sparkSession.tvf.posexplode(F.lit(list(OVERALL_KPIS)))
+    lines = names.selectExpr("pos + 1 AS position", "col AS name")
     texts = [display.metric_text("name", f"value_{label}").alias(f"text_{label}") for label in WINDOWS]
     return lines.join(values, "name", "left").select("position", *values.columns, *texts)
 

@@ -46,14 +46,12 @@ def patience_curve(calls: DataFrame) -> DataFrame:
     """
     waits = calls.where(f"{INBOUND} AND wait_seconds >= 0").groupBy("queue_id", "wait_seconds")
     per_queue = Window.partitionBy("queue_id")
+    staying = F.expr("1 - abandoned / at_risk")
     return (
         waits.agg(*tallies("calls_count", "abandoned"))
         .withColumn("at_risk", F.sum("calls_count").over(per_queue.orderBy(F.desc("wait_seconds"))))
         .where("abandoned > 0")
-        .withColumn(
-            "still_waiting",
-            F.product(F.expr("1 - abandoned / at_risk")).over(per_queue.orderBy("wait_seconds")),
-        )
+        .withColumn("still_waiting", F.product(staying).over(per_queue.orderBy("wait_seconds")))
         .select("queue_id", "wait_seconds", "at_risk", "abandoned", "still_waiting")
     )
 
@@ -98,9 +96,8 @@ def time_percentiles(calls: DataFrame) -> DataFrame:
         F.expr(f"stack(2, 'wait', bigint(wait_seconds), 'handle', {HANDLE_SECONDS}) AS (measure, value)"),
     )
     levels = [[*level, "measure", "value"] for level in (["day", "queue_id"], ["queue_id"], [])]
-    histogram = (
-        times.groupBy(*keys, "value").count().groupingSets(levels, *keys, "value").agg(*summed("count"))
-    )
+    finest = times.groupBy(*keys, "value").count()
+    histogram = finest.groupingSets(levels, *keys, "value").agg(*summed("count"))
     percents = {"p50": 50, "p90": 90, "p99": 99, "max_seconds": 100}
     calls_count = F.sum("count").alias("calls_count")
     return nearest_rank_quantiles(histogram, keys, quotient("value", 100_000), percents, [calls_count])

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ringmeter.functions import wire
 from ringmeter.functions.clock import MINUTE, floor_to
-from ringmeter.functions.display import labelled
 from ringmeter.operators.spread import spread_out
 from ringmeter.schemas import EVENT_FIELDS, INTAKE_REQUESTS, TOPIC_MESSAGES
 
@@ -17,20 +16,21 @@ REFUSAL_REASONS = {BAD_BODY: "bad_body", UNKNOWN_ENDPOINT: "unknown_endpoint", W
 
 
 def judge_requests(requests: DataFrame) -> DataFrame:
-    """Add each request's ``http_status`` and its ``events``, which are null if it is refused.
+    """Add each request's ``http_status``. An accepted one gets its ``events`` in place of its ``body``.
 
     Only the form is checked, not the values. One element that does not decode refuses a whole batch.
     """
-    endpoint = F.col("endpoint")
     status = (
-        F.when(~endpoint.isin(SINGLE_ENDPOINT, BATCH_ENDPOINT), UNKNOWN_ENDPOINT)
-        .when(F.expr("http_method != 'POST'"), WRONG_METHOD)
-        .when(F.expr("events IS NULL"), BAD_BODY)
+        F.when(~F.col("endpoint").isin(SINGLE_ENDPOINT, BATCH_ENDPOINT), UNKNOWN_ENDPOINT)
+        .when(F.col("http_method") != "POST", WRONG_METHOD)
+        .when(F.isnull("events"), BAD_BODY)
         .otherwise(ACCEPTED)
     )
-    decoded = wire.decode_events(spread_out(requests), "body", endpoint == BATCH_ENDPOINT)
-    accepted_events = F.expr(f"if(http_status = {ACCEPTED}, events, NULL)")
-    return decoded.withColumn("http_status", status).withColumn("events", accepted_events)
+    decoded = wire.decode_events(spread_out(requests), "body", f"endpoint = '{BATCH_ENDPOINT}'")
+    is_accepted = F.col("http_status") == ACCEPTED
+    return decoded.withColumn("http_status", status).withColumns(
+        {"events": F.when(is_accepted, F.col("events")), "body": F.when(~is_accepted, F.col("body"))}
+    )
 
 
 def responses(judged: DataFrame) -> DataFrame:
@@ -46,9 +46,9 @@ def responses(judged: DataFrame) -> DataFrame:
 
 def refusals(judged: DataFrame) -> DataFrame:
     """The refused requests, whole, with the reason."""
-    refused = judged.where(f"http_status != {ACCEPTED}").withColumn("reason", F.expr("string(http_status)"))
-    reason = labelled("reason", {str(status): text for status, text in REFUSAL_REASONS.items()})
-    return refused.select(*INTAKE_REQUESTS.names, "http_status", reason.alias("reason"))
+    status = F.col("http_status")
+    reason = F.coalesce(*[F.when(status == code, text) for code, text in REFUSAL_REASONS.items()])
+    return judged.where(status != ACCEPTED).select(*INTAKE_REQUESTS.names, status, reason.alias("reason"))
 
 
 def request_messages(judged: DataFrame) -> DataFrame:
@@ -84,18 +84,22 @@ def counters_per_minute(judged: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``decoded`` and the 21 event columns: absent values filled in, or all null if not decoded."""
-    parsed = wire.decode_events(spread_out(messages), "payload", F.lit(False))
+    """Add the flag ``decoded`` and the 21 event columns.
+
+    A message that decodes gets its fields, with absent values filled in, in place of its ``payload``.
+    Any other keeps its payload and has only nulls for fields.
+    """
+    parsed = wire.decode_events(spread_out(messages), "payload")
     with_event = parsed.selectExpr("*", "events IS NOT NULL AS decoded", "get(events, 0) AS event")
-    decoded = F.col("decoded")
-    fields = [F.when(decoded, wire.filled_field(name, "event.")).alias(name) for name in EVENT_FIELDS]
-    return with_event.select(*messages.columns, decoded, *fields)
+    fields = [f"if(decoded, {wire.filled_field(name, 'event.')}, NULL) AS {name}" for name in EVENT_FIELDS]
+    flat = with_event.selectExpr(*messages.columns, "decoded", *fields)
+    return flat.withColumn("payload", F.expr("if(decoded, NULL, payload)"))
 
 
 def decoded_events(decoded: DataFrame) -> DataFrame:
     """The messages that decoded, as call events."""
-    events = decoded.where("decoded")
-    return events.selectExpr("message_id AS event_id", "position", "arrived_at", *EVENT_FIELDS)
+    events = decoded.where("decoded").drop("decoded", "message_key", "payload")
+    return events.withColumnRenamed("message_id", "event_id")
 
 
 def undecodable_messages(decoded: DataFrame) -> DataFrame:

@@ -20,16 +20,18 @@ from ringmeter.functions.clock import (
     utc_day,
 )
 from ringmeter.functions.measures import HANDLED, HAS_NUMBER, INBOUND, UNANSWERED, percent, summed
-from ringmeter.operators.asof import with_next
+from ringmeter.operators.asof import not_followed, with_next
 from ringmeter.operators.graphs import follow_chains
 
 HANDOVER_TIME = timedelta(minutes=10)
 
 
 def _with_later_call(
-    rows: DataFrame, candidates: DataFrame, after: Sequence[
-        str
-    ], within: timedelta, tie_break: str = "call_id"
+    rows: DataFrame,
+    candidates: DataFrame,
+    after: Sequence[str],
+    within: timedelta,
+    tie_break: str = "call_id",
 ) -> DataFrame:
     """Add ``later``: the number's first candidate past ``after``, if ``within`` of the row's end."""
     matched = with_next(
@@ -202,8 +204,7 @@ def callback_watches(events: DataFrame, within: timedelta = HALF_HOUR) -> DataFr
     return watched.select("event_id", "call_id", "customer_phone", "queue", due_at, "arrived_at")
 
 
-def unsettled(watches: DataFrame, events: DataFrame) -> DataFrame:
+def unsettled(watches: DataFrame, events: DataFrame, within: timedelta = HALF_HOUR) -> DataFrame:
     """The watches for which no conversation with the caller arrives after them and by their due time."""
-    conversations = events.where(f"{HANDLED} AND {HAS_NUMBER}").select("customer_phone", "arrived_at")
-    matched = with_next(watches, conversations, "customer_phone", ["arrived_at"], ["arrived_at"], "contact")
-    return matched.where("contact IS NULL OR contact.arrived_at > due_at").drop("contact")
+    conversations = events.where(f"{HANDLED} AND {HAS_NUMBER}")
+    return not_followed(watches, conversations, "customer_phone", "arrived_at", within)

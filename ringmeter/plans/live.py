@@ -57,11 +57,17 @@ def with_buffer_figures(tallied: DataFrame, settings: LiveSettings = DEFAULT_LIV
     )
 
 
-def in_buffer(
-    rows: DataFrame, last_arrival: datetime | None, settings: LiveSettings = DEFAULT_LIVE
+def in_buffer(last_arrival: datetime | None, settings: LiveSettings = DEFAULT_LIVE) -> Column:
+    """Whether a row is in the buffer after ``last_arrival``; one exactly as old as the buffer is out."""
+    return F.col("arrived_at") > last_arrival - settings.buffer if last_arrival else F.lit(True)
+
+
+def updated_buffer(
+    buffer: DataFrame, events: DataFrame, last_arrival: datetime, settings: LiveSettings = DEFAULT_LIVE
 ) -> DataFrame:
-    """The rows that are in the buffer after ``last_arrival``; one exactly as old as the buffer is out."""
-    return rows.where(F.col("arrived_at") > last_arrival - settings.buffer) if last_arrival else rows
+    """The buffer's tallies per arrival time after ``events``. What has left is summed under a null time."""
+    kept_time = F.when(in_buffer(last_arrival, settings), F.col("arrived_at")).alias("arrived_at")
+    return buffer.unionByName(arrivals(events)).groupBy(kept_time).agg(*combined_tallies())
 
 
 def agent_events(events: DataFrame) -> DataFrame:
@@ -116,12 +122,25 @@ def agent_figures(settings: LiveSettings = DEFAULT_LIVE) -> list[str]:
 def snapshot(
     buffer: DataFrame, last_events: DataFrame, now: datetime, settings: LiveSettings = DEFAULT_LIVE
 ) -> DataFrame:
-    """The one-row snapshot at ``now``, from the buffer's tallies and the agents' last events."""
+    """The one-row snapshot at ``now``, from an ``updated_buffer`` and the agents' last events.
+
+    It ends with the number of events in the buffer and the number ever processed.
+    """
     states = with_agent_state(last_events, now, settings).select("state")
-    totals = buffer.unionByName(states, allowMissingColumns=True).agg(*combined_tallies(), *busy_counts())
+    totals = (
+        buffer.where("arrived_at IS NOT NULL")
+        .unionByName(buffer.selectExpr("buffer_size AS events"), allowMissingColumns=True)
+        .unionByName(states, allowMissingColumns=True)
+        .agg(*combined_tallies(), *busy_counts(), F.expr("coalesce(sum(events), 0) AS events_processed"))
+    )
     figures = with_buffer_figures(totals, settings).withColumn("updated_at", F.lit(now))
     return figures.selectExpr(
-        "updated_at", *agent_figures(settings), "0 AS agents_offline", *BUFFER_FIGURES, "buffer_size"
+        "updated_at",
+        *agent_figures(settings),
+        "0 AS agents_offline",
+        *BUFFER_FIGURES,
+        "buffer_size",
+        "events_processed",
     )
 
 
@@ -138,7 +157,7 @@ def queue_staffing(
         .agg(F.count("*").alias("agents_total"), *busy_counts())
     )
     recent = (
-        arrivals(in_buffer(events, now, settings), "queue AS queue_id")
+        arrivals(events.where(in_buffer(now, settings)), "queue AS queue_id")
         .groupBy("queue_id")
         .agg(*combined_tallies())
     )

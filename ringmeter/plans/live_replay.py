@@ -3,38 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringmeter.functions import display
-from ringmeter.functions.clock import (
-    EPOCH,
-    HOUR,
-    MINUTE,
-    SECOND,
-    ceil_to,
-    latest_time,
-    round_up,
-    seconds_between,
-    shifted,
-    slot_number,
-    ticks,
-    time_range,
-)
+from ringmeter.functions import clock, display
+from ringmeter.functions.clock import HOUR, MINUTE, SECOND, ceil_to, seconds_between, shifted, slot_number
+from ringmeter.operators.hot_keys import blocks_of_hot_keys
 from ringmeter.operators.keyed import attach, last_per_key
-from ringmeter.operators.scan import Running, minutes_of_hot_keys, with_running
+from ringmeter.operators.scan import Running, with_running
 from ringmeter.operators.trailing import trailing
 from ringmeter.plans import live
 from ringmeter.plans.admission import arrival_order
 from ringmeter.settings import DEFAULT_LIVE, LiveSettings
-from ringmeter.sources.scratch import checkpointed
 
-
-def _buffers(arrivals: DataFrame, settings: LiveSettings) -> DataFrame:
-    tallied = trailing(arrivals, "arrived_at", settings.buffer, live.BUFFER_TALLIES)
-    return live.with_buffer_figures(tallied, settings)
+# Arrivals are sorted in pieces of this length, each of which has at most ten million distinct times.
+_ARRIVAL_BLOCK = 10 * SECOND
 
 
 def per_arrival(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
     """The buffer's figures after each distinct arrival time."""
-    return _buffers(live.arrivals(events), settings).select(
+    instants = live.arrivals(events).groupBy("arrived_at").agg(*live.combined_tallies())
+    buffers = trailing(instants, "arrived_at", settings.buffer, live.BUFFER_TALLIES, _ARRIVAL_BLOCK)
+    return live.with_buffer_figures(buffers, settings).select(
         "arrived_at",
         "buffer_size",
         "avg_wait_sec",
@@ -46,40 +33,44 @@ def per_arrival(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> Dat
 
 
 def _per_tick(events: DataFrame, settings: LiveSettings) -> DataFrame:
-    """For each ``tick`` that is the first to see some arrivals, the figures after the last of them.
+    """For each ``tick`` that is the first to see some arrivals: the last of them and the figures after it.
 
-    The start of at most one of these buffers falls into any second. So a second's arrivals are summed
-    into two pieces, before and after that cut, and the rest of the work grows only with the clock.
+    Such a buffer holds a run of whole seconds, and the end of the second into which its start falls.
+    Both parts are summed per second first, so all later work grows with the clock and not with the traffic.
     """
     arrivals = live.arrivals(events).withColumn("tick", ceil_to("arrived_at", SECOND))
-    cuts = arrivals.groupBy(shifted("tick", -settings.buffer).alias("tick")).agg(
-        shifted(F.max("arrived_at"), -settings.buffer).alias("cut")
-    )
-    pieces = (
-        attach(arrivals, cuts, ["tick"])
-        .groupBy("tick", F.expr("arrived_at > cut"))
-        .agg(F.max("arrived_at").alias("arrived_at"), *live.combined_tallies())
-    )
-    seen = _buffers(pieces, settings).withColumn("tick", ceil_to("arrived_at", SECOND))
-    return last_per_key(
-        seen.select("tick", "arrived_at", "buffer_size", *live.BUFFER_FIGURES), ["tick"], ["arrived_at"]
-    )
+    per_tick = [F.max("arrived_at").alias("arrived_at"), *live.combined_tallies()]
+    seconds = arrivals.groupBy("tick").agg(*per_tick)
+    whole_seconds = trailing(seconds, "tick", settings.buffer, live.BUFFER_TALLIES)
+
+    starts = seconds.select("tick", shifted("arrived_at", -settings.buffer).alias("buffer_start"))
+    one_buffer_later = arrivals.withColumn("tick", shifted("tick", settings.buffer))
+    oldest = attach(one_buffer_later, starts, ["tick"]).where("arrived_at > buffer_start")
+
+    buffers = whole_seconds.unionByName(oldest.drop("buffer_start")).groupBy("tick").agg(*per_tick)
+    return live.with_buffer_figures(buffers, settings)
+
 
+def _agent_changes(events: DataFrame, settings: LiveSettings) -> DataFrame:
+    """Per tick, by how much the numbers of ``talking`` and of ``wrapping_up`` agents change.
 
-def _agent_moves(events: DataFrame, settings: LiveSettings) -> DataFrame:
-    """Steps of +1 and -1, by tick, in the numbers of talking and of busy agents."""
+    An event decides its agent's state from the tick that first sees it to the one that sees their next.
+    """
     seen = live.agent_events(events).withColumn("tick", ceil_to("arrived_at", SECOND))
     deciding = live.with_busy_times(last_per_key(seen, ["tick", "agent_id"], arrival_order(events)), settings)
-    reigns = with_running(
+    with_successor = with_running(
         deciding.select("agent_id", "tick", "talking_until", "busy_until"),
         ["agent_id"],
         ["tick"],
-        minutes_of_hot_keys(seen, "agent_id", "tick"),
+        blocks_of_hot_keys(seen, "agent_id", "tick"),
         {"next_tick": Running("min", "tick", "after")},
     )
     ends = {name: F.least(ceil_to(name, SECOND), "next_tick") for name in ("talking_until", "busy_until")}
-    return reigns.withColumns(ends).selectExpr(
-        "stack(3, tick, 1, 1, talking_until, -1, 0, busy_until, 0, -1) AS (tick, talking, busy)"
+    return (
+        with_successor.withColumns(ends)
+        .selectExpr("stack(3, tick, 1, 1, talking_until, -1, 0, busy_until, 0, -1) AS (tick, talking, busy)")
+        .groupBy("tick")
+        .agg(F.expr("sum(talking) AS talking"), F.expr("sum(busy - talking) AS wrapping_up"))
     )
 
 
@@ -88,43 +79,38 @@ def snapshot_series(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) ->
 
     Only ticks at which an event arrives or an agent's state lapses are ever formed.
     """
-    final_tick = events.agg(ceil_to(F.max("arrived_at"), SECOND)).scalar()
-    buffers = _per_tick(events, settings).select(
-        "tick", F.struct("tick", *live.BUFFER_FIGURES).alias("new_buffer")
-    )
-    moves = (
-        _agent_moves(events, settings)
-        .where(F.col("tick") <= final_tick)
-        .groupBy("tick")
-        .agg(F.expr("sum(talking) AS talking"), F.expr("sum(busy - talking) AS wrapping_up"))
-    )
-    along_ticks = ([], ["tick"], slot_number("tick", HOUR))
+    final_tick = clock.round_up(clock.latest_time(events, "arrived_at") or clock.EPOCH, SECOND)
+    new_buffer = F.struct("tick", F.struct(*live.BUFFER_FIGURES).alias("figures")).alias("new_buffer")
+    buffers = _per_tick(events, settings).select("tick", new_buffer)
+    agents = _agent_changes(events, settings).where(F.col("tick") <= final_tick)
+    changes = agents.join(buffers, "tick", "full").fillna(0)
+
     running = {
         "agents_in_call": Running("sum", "talking", "through"),
         "agents_wrap_up": Running("sum", "wrapping_up", "through"),
-        "buffer": Running("max", "new_buffer", "through"),
+        "old_buffer": Running("max", "new_buffer", "before"),
     }
-    states = with_running(checkpointed(moves.join(buffers, "tick", "full")), *along_ticks, running)
-
-    figures = ", ".join([*live.agent_figures(settings), *(f"buffer.{name}" for name in live.BUFFER_FIGURES)])
-    snapshots = checkpointed(states.selectExpr("tick", f"struct({figures}) AS figures"))
-    compared = with_running(
-        snapshots, *along_ticks, {"prior": Running("max", "struct(tick, figures)", "before")}
+    differs = """talking != 0 OR wrapping_up != 0
+        OR old_buffer IS NULL OR new_buffer.figures != old_buffer.figures"""
+    return (
+        with_running(changes, [], ["tick"], slot_number("tick", HOUR), running)
+        .where(differs)
+        .withColumn("figures", F.coalesce("new_buffer.figures", "old_buffer.figures"))
+        .selectExpr("tick AS updated_at", *live.agent_figures(settings), "figures.*")
     )
-    return compared.where("NOT figures <=> prior.figures").selectExpr("tick AS updated_at", "figures.*")
 
 
 def recent_trend(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
     """The snapshots of the last minute with their bands. Reads only the arrivals that these can see."""
-    earliest, latest = time_range(events, "arrived_at") or (EPOCH, EPOCH)
-    last_tick = round_up(latest, SECOND)
-    first_tick = max(last_tick - MINUTE + SECOND, round_up(earliest, SECOND))
-    seen_by_first_tick = latest_time(events.where(F.col("arrived_at") <= first_tick), "arrived_at")
-    buffers = _per_tick(live.in_buffer(events, seen_by_first_tick, settings), settings)
+    earliest, latest = clock.time_range(events, "arrived_at") or (clock.EPOCH, clock.EPOCH)
+    last_tick = clock.round_up(latest, SECOND)
+    first_tick = max(last_tick - MINUTE + SECOND, clock.round_up(earliest, SECOND))
+    seen_by_first_tick = clock.latest_time(events.where(F.col("arrived_at") <= first_tick), "arrived_at")
+    buffers = _per_tick(events.where(live.in_buffer(seen_by_first_tick, settings)), settings)
 
     # At most one row per second of the buffer and of the minute is left for this window.
     shown_until = F.coalesce(shifted(F.lead("tick").over(Window.orderBy("tick")), -SECOND), F.lit(last_tick))
-    shown_at = ticks(F.greatest("tick", F.lit(first_tick)), "shown_until", SECOND)
+    shown_at = clock.ticks(F.greatest("tick", F.lit(first_tick)), "shown_until", SECOND)
     return (
         buffers.withColumn("shown_until", shown_until)
         .withColumn("updated_at", F.explode(shown_at))
@@ -143,18 +129,24 @@ def recent_trend(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> Da
 
 def snapshot_reads(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
     """If each arrival wrote a snapshot: the polls, one a second, that get it until it is replaced or old."""
-    polled = checkpointed(
-        _per_tick(events, settings).select("tick", "arrived_at", "buffer_size", "service_level")
-    )
-    followed = with_running(
-        polled, [], ["tick"], slot_number("tick", HOUR), {"next_tick": Running("min", "tick", "after")}
-    )
-    first_miss = F.least("next_tick", ceil_to(shifted("arrived_at", settings.expiry), SECOND))
-    return followed.where(first_miss > F.col("tick")).select(
-        F.col("arrived_at").alias("updated_at"),
-        "buffer_size",
-        "service_level",
-        F.col("tick").alias("first_read_at"),
-        shifted(first_miss, -SECOND).alias("last_read_at"),
-        seconds_between("tick", first_miss).cast("int").alias("reads"),
+    # A successor matters only before the expiry. So stretches of the clock are sorted apart, each together
+    # with the first snapshots of the next.
+    stretch = 100 * (settings.expiry + SECOND)
+    own_stretch = slot_number("tick", stretch)
+    stretches = F.sequence(slot_number(shifted("tick", -settings.expiry - SECOND), stretch), own_stretch)
+    next_tick = F.lead("tick").over(Window.partitionBy("stretch").orderBy("tick"))
+    first_miss = F.least(next_tick, ceil_to(shifted("arrived_at", settings.expiry), SECOND))
+    return (
+        _per_tick(events, settings)
+        .withColumn("stretch", F.explode(stretches))
+        .withColumn("first_miss", first_miss)
+        .where((F.col("stretch") == own_stretch) & (F.col("first_miss") > F.col("tick")))
+        .select(
+            F.col("arrived_at").alias("updated_at"),
+            "buffer_size",
+            "service_level",
+            F.col("tick").alias("first_read_at"),
+            shifted("first_miss", -SECOND).alias("last_read_at"),
+            seconds_between("tick", "first_miss").cast("int").alias("reads"),
+        )
     )

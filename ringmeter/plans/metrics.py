@@ -20,16 +20,35 @@ from ringmeter.settings import DEFAULT_RUNS, RunSettings
 STATUS_PREFIX = "status_"
 AGENT_PREFIX = "agent_calls_"
 
+# The columns of the calls that a run depends on.
+CALL_COLUMNS = (
+    "agent_id",
+    "queue_id",
+    "ended_at",
+    "status",
+    "wait_seconds",
+    "talk_seconds",
+    "hold_seconds",
+    "wrap_up_seconds",
+    "is_first_call_resolution",
+    "customer_rating",
+    "sentiment_score",
+    "sla_met",
+    "created_at",
+)
+
 _SUBJECTS = ("queue_id", "status", "agent_id")
 _TALLIES = (*tallies_behind(OVERALL_KPIS), "handled")
 
 
 def run_at(calls: DataFrame, moment: datetime, settings: RunSettings = DEFAULT_RUNS) -> DataFrame:
     """The run at ``moment``. Windows have no upper bound, so calls from a clock that is ahead count."""
+
+    def last_beat(window: timedelta) -> Column:
+        return F.when(F.col("ended_at") >= moment - window, moment)
+
     recent = calls.where(F.col("ended_at") >= moment - settings.reach)
-    counted = _tally(
-        recent, F.lit(moment), lambda window: F.when(F.col("ended_at") >= moment - window, moment), settings
-    )
+    counted = _tally(recent, F.lit(moment), last_beat, settings)
     return _metric_rows(_spread(_with_empty_runs(counted, moment, moment), settings))
 
 
@@ -41,10 +60,9 @@ def scheduled_runs(
     def last_beat(window: timedelta) -> Column:
         return F.least(floor_to(shifted("ended_at", window), settings.beat), F.lit(last))
 
+    first_beat = F.greatest(ceil_to("created_at", settings.beat), F.lit(first))
     recent = calls.where((F.col("ended_at") >= first - settings.reach) & (F.col("created_at") <= last))
-    counted = _tally(
-        recent, F.greatest(ceil_to("created_at", settings.beat), F.lit(first)), last_beat, settings
-    )
+    counted = _tally(recent, first_beat, last_beat, settings)
     return _metric_rows(_spread(_with_empty_runs(counted, first, last), settings))
 
 
@@ -64,13 +82,11 @@ def _tally(
     """Tallies overall and per subject of the calls that share a first beat and each window's last beat."""
     last_beats = {f"last_beat_{i}": last_beat(window) for i, window in enumerate(settings.windows.values())}
     beats = ["first_beat", *last_beats]
-    scope = F.coalesce(
-        *[F.when(F.grouping(subject) == 0, subject) for subject in _SUBJECTS], F.lit("overall")
-    )
+    grouped_by = [F.when(F.grouping(subject) == 0, subject) for subject in _SUBJECTS]
     return (
         calls.withColumns({"first_beat": first_beat, **last_beats})
         .groupingSets([beats, *([*beats, subject] for subject in _SUBJECTS)], *beats, *_SUBJECTS)
-        .agg(scope.alias("scope"), *tallies(*_TALLIES))
+        .agg(F.coalesce(*grouped_by, F.lit("overall")).alias("scope"), *tallies(*_TALLIES))
         .where("scope != 'agent_id' OR (agent_id IS NOT NULL AND handled > 0)")
         .withColumns({"last_beats": F.array(*last_beats), "final_beat": F.array_max(F.array(*last_beats))})
     )
@@ -85,17 +101,18 @@ def _with_empty_runs(counted: DataFrame, first: datetime, last: datetime) -> Dat
 
 
 def _spread(counted: DataFrame, settings: RunSettings) -> DataFrame:
-    """Sum the tallies per beat and window. Overall rows stay where they do not count, to yield zeros."""
-    labels = F.posexplode(F.lit(list(settings.windows))).alias("window_index", "time_window")
-    per_beat = counted.withColumn(
-        "calculated_at", F.explode(ticks("first_beat", "final_beat", settings.beat))
-    )
-    per_window = per_beat.select("*", labels).withColumn(
-        "counts", F.expr("calculated_at <= last_beats[window_index]")
-    )
-    wanted = F.expr("scope = 'queue_id'") | (F.col("time_window") == settings.detail_window)
+    """Sum the tallies per beat and window. Overall rows stay where they do not count, to yield zeros.
+
+    A subject has a few tallies per beat, however busy it is. So they are shuffled by subject before they
+    are multiplied, and the copies are summed where they are made.
+    """
+    is_wanted = (F.col("scope") == "queue_id") | (F.col("time_window") == settings.detail_window)
     return (
-        per_window.where(F.expr("scope = 'overall'") | (F.col("counts") & wanted))
+        counted.repartition(*_SUBJECTS)
+        .withColumn("calculated_at", F.explode(ticks("first_beat", "final_beat", settings.beat)))
+        .select("*", F.posexplode(F.lit(list(settings.windows))).alias("window_index", "time_window"))
+        .withColumn("counts", F.expr("calculated_at <= last_beats[window_index]"))
+        .where((F.col("scope") == "overall") | (F.col("counts") & is_wanted))
         .groupBy("calculated_at", "time_window", "scope", *_SUBJECTS)
         .agg(*[F.expr(f"sum({name}) FILTER (WHERE counts) AS {name}") for name in _TALLIES])
     )
@@ -105,14 +122,12 @@ def _metric_rows(spread: DataFrame) -> DataFrame:
     def metric(name: Column, value: Column) -> Column:
         return F.struct(name.alias("name"), value.cast("double").alias("value"))
 
-    by_name = {name: metric(F.lit(name), kpi(name)) for name in OVERALL_KPIS}
-    scope = F.col("scope")
-    metrics = (
-        F.when(scope == "overall", F.array(*by_name.values()))
-        .when(scope == "queue_id", F.array(*[by_name[name] for name in QUEUE_KPIS]))
-        .when(
-            scope == "status", F.array(metric(F.concat(F.lit(STATUS_PREFIX), "status"), F.col("calls_count")))
-        )
-        .otherwise(F.array(metric(F.concat(F.lit(AGENT_PREFIX), "agent_id"), F.col("handled"))))
-    )
-    return spread.select("calculated_at", "time_window", "queue_id", F.inline(metrics))
+    kpis = {name: metric(F.lit(name), kpi(name)) for name in OVERALL_KPIS}
+    per_scope = {
+        "overall": kpis.values(),
+        "queue_id": [kpis[name] for name in QUEUE_KPIS],
+        "status": [metric(F.concat(F.lit(STATUS_PREFIX), "status"), F.col("calls_count"))],
+        "agent_id": [metric(F.concat(F.lit(AGENT_PREFIX), "agent_id"), F.col("handled"))],
+    }
+    own = F.coalesce(*[F.when(F.col("scope") == scope, F.array(*each)) for scope, each in per_scope.items()])
+    return spread.select("calculated_at", "time_window", "queue_id", F.inline(own))

@@ -1,17 +1,27 @@
 """The agents and the queues: checking their feeds, applying them, and keeping the agents' history."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringmeter import schemas
-from ringmeter.functions.measures import exceeds, lacks, names_that_apply
+from ringmeter.functions import rules
+from ringmeter.operators.hot_keys import blocks_of_hot_keys
 from ringmeter.operators.keyed import attach, first_per_key, last_per_key
-from ringmeter.operators.scan import Running, minutes_of_hot_keys, with_running
+from ringmeter.operators.scan import Running, with_running
 from ringmeter.sources.scratch import checkpointed
 
 FEED_ORDER = ("submitted_at", "feed_id")
-AGENT_REQUIRED = ("agent_id", "full_name", "email", "primary_queue", "hire_date")
-QUEUE_REQUIRED = ("queue_id", "queue_name")
+
+AGENT_RULES = {
+    "missing_value": rules.lacks("agent_id", "full_name", "email", "primary_queue", "hire_date"),
+    "too_long": rules.exceeds(schemas.AGENT_TEXT_LIMITS),
+}
+QUEUE_RULES = {
+    "missing_value": rules.lacks("queue_id", "queue_name"),
+    "too_long": rules.exceeds(schemas.QUEUE_TEXT_LIMITS),
+}
 
 # What an upsert overwrites, what it keeps from an agent's first record, and what the history tracks.
 OVERWRITTEN = ("full_name", "email", "primary_queue", "skills", "is_active", "updated_at")
@@ -25,20 +35,19 @@ def _stored_then_fed(agents: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def judge_agent_feed(feed: DataFrame, agents: DataFrame) -> DataFrame:
-    """The feed with the ``reasons`` for refusing each row; none for an accepted one.
+    """The feed with ``is_valid`` and the ``reasons`` for refusing each row.
 
     An email belongs to its stored holder, or else to the agent of the first sound row that uses it.
     """
-    faults = {"missing_value": lacks(*AGENT_REQUIRED), "too_long": exceeds(schemas.AGENT_TEXT_LIMITS)}
-    claims = _stored_then_fed(agents, feed.where(F.size(names_that_apply(faults)) == 0))
+    claims = _stored_then_fed(agents, feed.where(rules.keeps_all(AGENT_RULES)))
     holders = claims.groupBy("email").agg(F.min_by("agent_id", F.struct(*FEED_ORDER)).alias("holder"))
-    reasons = names_that_apply({**faults, "email_taken": F.expr("agent_id != holder")})
-    return attach(feed, holders, ["email"]).select(*feed.columns, reasons.alias("reasons"))
+    with_holder = attach(feed, holders, ["email"])
+    return rules.judged(with_holder, {**AGENT_RULES, "email_taken": "agent_id != holder"}).drop("holder")
 
 
 def accepted_agent_rows(judged: DataFrame) -> DataFrame:
     """The accepted rows of a judged feed. Null skills mean none, a null flag means active."""
-    accepted = judged.where("size(reasons) = 0").drop("reasons")
+    accepted = rules.accepted(judged)
     return accepted.withColumn("skills", F.expr("coalesce(skills, array())")).fillna({"is_active": True})
 
 
@@ -66,11 +75,10 @@ def roster_versions(agents: DataFrame, accepted: DataFrame) -> DataFrame:
         "agent_id", *FEED_ORDER, F.struct(*TRACKED).alias("state")
     )
     loads = checkpointed(last_per_key(records, ["agent_id", "submitted_at"], ["feed_id"]))
-    per_agent = (["agent_id"], ["submitted_at"], minutes_of_hot_keys(loads, "agent_id", "submitted_at"))
+    per_agent = (["agent_id"], ["submitted_at"], blocks_of_hot_keys(loads, "agent_id", "submitted_at"))
 
-    compared = with_running(
-        loads, *per_agent, {"prior": Running("max", "struct(submitted_at, state)", "before")}
-    )
+    prior = Running("max", "struct(submitted_at, state)", "before")
+    compared = with_running(loads, *per_agent, {"prior": prior})
     changes = checkpointed(compared.where("NOT state <=> prior.state").drop("prior"))
     columns = {"version": Running("sum", "1", "through"), "valid_to": Running("min", "submitted_at", "after")}
     return with_running(changes, *per_agent, columns).selectExpr(
@@ -79,22 +87,25 @@ def roster_versions(agents: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def judge_queue_feed(feed: DataFrame) -> DataFrame:
-    """The feed with the ``reasons`` for refusing each row; none for an accepted one."""
-    faults = {"missing_value": lacks(*QUEUE_REQUIRED), "too_long": exceeds(schemas.QUEUE_TEXT_LIMITS)}
-    return feed.withColumn("reasons", names_that_apply(faults))
+    """The feed with ``is_valid`` and the ``reasons`` for refusing each row."""
+    return rules.judged(feed, QUEUE_RULES)
 
 
 def new_queues(queues: DataFrame, judged: DataFrame) -> DataFrame:
     """The first accepted row of each queue id that is not stored yet, with the defaults filled in."""
-    firsts = first_per_key(judged.where("size(reasons) = 0"), ["queue_id"], FEED_ORDER)
+    firsts = first_per_key(rules.accepted(judged), ["queue_id"], FEED_ORDER)
     unknown = firsts.join(queues.select("queue_id"), "queue_id", "left_anti").fillna(schemas.QUEUE_DEFAULTS)
     return unknown.selectExpr(*schemas.QUEUE_FIELDS, "submitted_at AS created_at")
 
 
-def _with_copies(feed: DataFrame, key: str) -> DataFrame:
+def _findings(feed: DataFrame, name: str, key: str, own_rules: Mapping[str, str]) -> DataFrame:
+    """The rows of one feed that break its own rules or repeat a key within one load."""
     in_load = [key, "submitted_at"]
     repeats = feed.dropna(subset=key).groupBy(*in_load).agg(F.count("*").alias("copies")).where("copies > 1")
-    return attach(feed, repeats, in_load)
+    judged = rules.judged(attach(feed, repeats, in_load), {**own_rules, "repeated_key": "copies > 1"})
+    return rules.rejected(judged).selectExpr(
+        f"'{name}' AS feed", "feed_id", f"{key} AS record_id", "reasons AS findings"
+    )
 
 
 def feed_findings(agent_feed: DataFrame, queue_feed: DataFrame, agents: DataFrame) -> DataFrame:
@@ -106,25 +117,6 @@ def feed_findings(agent_feed: DataFrame, queue_feed: DataFrame, agents: DataFram
         .agg(F.expr("min(agent_id) != max(agent_id) AS is_shared"))
         .where("is_shared")
     )
-    agent_findings = {
-        "missing_value": lacks(*AGENT_REQUIRED),
-        "repeated_key": F.expr("copies > 1"),
-        "shared_email": F.expr("is_shared AND agent_id IS NOT NULL"),
-        "too_long": exceeds(schemas.AGENT_TEXT_LIMITS),
-    }
-    queue_findings = {
-        "missing_value": lacks(*QUEUE_REQUIRED),
-        "repeated_key": F.expr("copies > 1"),
-        "too_long": exceeds(schemas.QUEUE_TEXT_LIMITS),
-    }
-    agent_rows = attach(_with_copies(agent_feed, "agent_id"), shared_emails, ["email"]).select(
-        F.lit("agent_feed"), "feed_id", "agent_id", names_that_apply(agent_findings)
-    )
-    queue_rows = _with_copies(queue_feed, "queue_id").select(
-        F.lit("queue_feed"), "feed_id", "queue_id", names_that_apply(queue_findings)
-    )
-    return (
-        agent_rows.union(queue_rows)
-        .toDF("feed", "feed_id", "record_id", "findings")
-        .where("size(findings) > 0")
-    )
+    agent_rules = {**AGENT_RULES, "shared_email": "is_shared AND agent_id IS NOT NULL"}
+    of_agents = _findings(attach(agent_feed, shared_emails, ["email"]), "agent_feed", "agent_id", agent_rules)
+    return of_agents.union(_findings(queue_feed, "queue_feed", "queue_id", QUEUE_RULES))

@@ -1,4 +1,4 @@
-"""Looking back on metric runs: how figures moved, what readers were shown and which calls runs missed."""
+"""Looking back on metric runs: whether they add up, how they moved, what readers saw and what runs missed."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from ringmeter.functions.clock import (
     utc_day,
 )
 from ringmeter.functions.measures import OVERALL_KPIS
+from ringmeter.functions.rules import broken_rules
+from ringmeter.plans.metrics import AGENT_PREFIX, STATUS_PREFIX
 from ringmeter.plans.serving import MARKS_RUN, zero_metrics
 from ringmeter.settings import DEFAULT_RUNS, WINDOWS
 
@@ -38,7 +40,38 @@ def _runs(metrics: DataFrame) -> DataFrame:
 
 
 def _values(metrics: DataFrame) -> DataFrame:
-    return metrics.groupBy(*_RUN, "queue_id", "name").agg(F.max_by("value", "id").alias("value"))
+    """Each metric of each run once, with the value written last and the number of its ``copies``."""
+    per_metric = metrics.groupBy(*_RUN, "queue_id", "name")
+    return per_metric.agg(F.max_by("value", "id").alias("value"), F.count("*").alias("copies"))
+
+
+def run_findings(metrics: DataFrame) -> DataFrame:
+    """Per run and window, its call counts as its parts state them, and the ways in which it is unsound.
+
+    A run that was computed from one state of the calls and stored whole has no findings.
+    """
+    overall, name, value = F.isnull("queue_id"), F.col("name"), F.col("value")
+    parts = {
+        "queue_calls": ~overall & (name == "calls_count"),
+        "status_calls": overall & name.startswith(STATUS_PREFIX),
+        "agent_calls": overall & name.startswith(AGENT_PREFIX),
+        "handled_calls": overall & name.isin(f"{STATUS_PREFIX}completed", f"{STATUS_PREFIX}transferred"),
+    }
+    per_run = _values(metrics).groupBy("calculated_at", "time_window")
+    totals = per_run.agg(
+        F.max(F.when(F.expr(MARKS_RUN), value)).alias("calls_count"),
+        *[F.sum(F.when(is_part, value).otherwise(0)).alias(total) for total, is_part in parts.items()],
+        F.count_if(overall & name.isin(*OVERALL_KPIS)).alias("kpis"),
+        F.max("copies").alias("copies"),
+    )
+    rules = {
+        "missing_kpi": f"kpis < {len(OVERALL_KPIS)}",
+        "repeated_name": "copies > 1",
+        "queues_differ": "queue_calls != calls_count",
+        "statuses_differ": f"time_window = '{DEFAULT_RUNS.detail_window}' AND status_calls != calls_count",
+        "agents_exceed_handled": "agent_calls > handled_calls",
+    }
+    return totals.withColumn("findings", broken_rules(rules)).drop("handled_calls", "kpis", "copies")
 
 
 def run_changes(metrics: DataFrame) -> DataFrame:
@@ -46,9 +79,8 @@ def run_changes(metrics: DataFrame) -> DataFrame:
     in_runs = _values(metrics).join(_runs(metrics), _RUN)
     one_metric = Window.partitionBy("time_window", "queue_id", "name").orderBy("calculated_at")
     was_in_previous_run = F.lag("calculated_at").over(one_metric) == F.col("previous_run_at")
-    compared = in_runs.withColumn(
-        "previous_value", F.when(was_in_previous_run, F.lag("value").over(one_metric))
-    )
+    previous_value = F.when(was_in_previous_run, F.lag("value").over(one_metric))
+    compared = in_runs.withColumn("previous_value", previous_value)
 
     gap = F.unix_micros("calculated_at") - F.unix_micros("previous_run_at")
     beats = quotient(gap + micros(_BEAT / 2), micros(_BEAT))
@@ -67,20 +99,19 @@ def run_changes(metrics: DataFrame) -> DataFrame:
 
 def replayed_reads(metrics: DataFrame) -> DataFrame:
     """The overall KPIs that a reader got at each beat, and their age, from the zeros before the first run."""
-    shown = metrics.where(
-        F.isnull("queue_id") & F.col("time_window").isin(*WINDOWS) & F.col("name").isin(*OVERALL_KPIS)
-    )
+    overall = metrics.where(F.isnull("queue_id") & F.col("name").isin(*OVERALL_KPIS))
+    shown = overall.where(F.col("time_window").isin(*WINDOWS))
     marks = shown.where(MARKS_RUN)
     final_read = marks.agg(ceil_to(F.max("calculated_at"), _BEAT)).scalar()
     served = _runs(shown).withColumn("last_read", F.coalesce(_read_before("next_run_at"), final_read))
-    reads = served.select(
-        *_RUN, F.explode(ticks(ceil_to("calculated_at", _BEAT), "last_read", _BEAT)).alias("read_at")
-    )
-    from_runs = _values(shown).join(reads, _RUN).withColumn("is_default", F.lit(False))
+    read_times = ticks(ceil_to("calculated_at", _BEAT), "last_read", _BEAT)
+    reads = served.select(*_RUN, F.explode(read_times).alias("read_at"))
+    values = _values(shown).drop("queue_id", "copies")
+    from_runs = values.join(reads, _RUN).withColumn("is_default", F.lit(False))
 
     first_read = marks.agg(_read_before(F.min("calculated_at")).alias("read_at")).dropna()
     defaults = zero_metrics(first_read).selectExpr("*", "read_at AS calculated_at", "true AS is_default")
-    return from_runs.drop("queue_id").unionByName(defaults).select(
+    return from_runs.unionByName(defaults).select(
         "read_at",
         "time_window",
         "name",

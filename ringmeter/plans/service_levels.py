@@ -36,12 +36,8 @@ def interval_report(calls: DataFrame, queues: DataFrame) -> DataFrame:
     return (
         grid.join(counted, ["queue_id", "interval_start"], "left")
         .fillna(0)
-        .withColumns(
-            {
-                "day_calls": F.sum("calls_count").over(so_far),
-                "day_within_sla": F.sum("within_sla").over(so_far),
-            }
-        )
+        .withColumn("day_calls", F.sum("calls_count").over(so_far))
+        .withColumn("day_within_sla", F.sum("within_sla").over(so_far))
         .select(
             "queue_id",
             "interval_start",
@@ -124,11 +120,10 @@ def peak_concurrency(calls: DataFrame) -> DataFrame:
         .agg(F.expr("sum(step) AS step"), F.expr("count_if(step > 0) AS starts"))
         .withColumn("minute", floor_to("instant", MINUTE))
     )
+    rise = F.sum("step").over(Window.partitionBy("minute", "queue_id").orderBy("instant"))
     minutes = (
-        steps.withColumn(
-            "rise", F.sum("step").over(Window.partitionBy("queue_id", "minute").orderBy("instant"))
-        )
-        .groupBy("queue_id", "minute")
+        steps.withColumn("rise", rise)
+        .groupBy("minute", "queue_id")
         .agg(
             *summed("step", "starts"),
             F.expr("min(if(starts > 0, struct(-rise AS fall, instant), NULL)) AS best"),

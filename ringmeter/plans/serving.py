@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringmeter.functions.clock import EPOCH, MICROSECOND
+from ringmeter.functions.clock import from_micros
 from ringmeter.functions.measures import OVERALL_KPIS, percent
 from ringmeter.operators.keyed import attach, last_per_key, numbered, top
 from ringmeter.plans.metrics import AGENT_PREFIX, STATUS_PREFIX
@@ -30,7 +30,7 @@ class LatestRuns:
 
     def __init__(self, metrics: DataFrame) -> None:
         newest = metrics.where(MARKS_RUN).groupBy("time_window").agg(F.unix_micros(F.max("calculated_at")))
-        self.times = {window: EPOCH + instant * MICROSECOND for window, instant in newest.collect()}
+        self.times = {window: from_micros(instant) for window, instant in newest.collect()}
         self.metrics = metrics
 
     def rows(self, windows: Collection[str]) -> DataFrame:
@@ -109,10 +109,8 @@ def top_agents(
 
 def active_agents(agents: DataFrame) -> DataFrame:
     """The directory of active agents, numbered by name."""
-    active = (
-        agents.where("is_active").select(*AGENT_FIELDS).withColumn("hire_date", F.expr("string(hire_date)"))
-    )
-    return numbered(active, ["full_name", "agent_id"])
+    active = numbered(agents.where("is_active").select(*AGENT_FIELDS), ["full_name", "agent_id"])
+    return active.withColumn("hire_date", F.col("hire_date").cast("string"))
 
 
 def active_queues(queues: DataFrame) -> DataFrame:

@@ -33,9 +33,9 @@ def kpi_rollup(calls: DataFrame) -> DataFrame:
     needed = tallies_behind(OVERALL_KPIS)
     daily = calls.groupBy(utc_day("ended_at").alias("day"), "queue_id").agg(*tallies(*needed))
     levels = daily.groupingSets([["day", "queue_id"], ["day"], ["queue_id"]], "day", "queue_id")
-    rolled_up = levels.agg(*summed(*needed)).unionByName(
-        daily.agg(*summed(*needed)), allowMissingColumns=True
-    )
+    # Unlike an empty grouping set, this yields its row even when there are no calls.
+    overall = daily.agg(*summed(*needed))
+    rolled_up = levels.agg(*summed(*needed)).unionByName(overall, allowMissingColumns=True)
     return rolled_up.select("day", "queue_id", *kpis(*OVERALL_KPIS))
 
 

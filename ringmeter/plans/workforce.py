@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ringmeter.functions.clock import floor_to, shifted, ticks, utc_day
 from ringmeter.functions.measures import HANDLED, kpi, kpis, percent, ratio, summed, tallies, tallies_behind
 from ringmeter.operators.asof import with_latest
-from ringmeter.operators.keyed import attach, top_per_key
+from ringmeter.operators.keyed import attach, last_per_key, top_per_key
 from ringmeter.plans.roster import FEED_ORDER
+from ringmeter.sources.scratch import checkpointed
 
 
 def handled_by_agents(calls: DataFrame) -> DataFrame:
@@ -27,21 +28,19 @@ def scorecard(calls: DataFrame, agents: DataFrame) -> DataFrame:
         "fcr_rate": "fcr_rate",
     }
     counted = handled_by_agents(calls).groupBy("agent_id").agg(*tallies(*tallies_behind(figures.values())))
-    scored = (
-        agents.select("agent_id", "full_name", "primary_queue").join(counted, "agent_id", "left").fillna(0)
-    )
+    roster = agents.select("agent_id", "full_name", "primary_queue")
+    scored = roster.join(counted, "agent_id", "left").fillna(0)
 
     # Ranking a team's distinct counts keeps its agents out of a single task.
     levels = scored.groupBy("primary_queue", "calls_count").agg(
         F.count("*").alias("agents"), *summed("talk_sum")
     )
     team = "PARTITION BY primary_queue"
+    team_talk_time = ratio(f"sum(talk_sum) OVER ({team})", f"sum(agents * calls_count) OVER ({team})")
     standings = levels.select(
         "primary_queue",
         "calls_count",
-        ratio(
-            f"sum(talk_sum) OVER ({team})", f"sum(agents * calls_count) OVER ({team})"
-        ).alias("team_avg_talk_time"),
+        team_talk_time.alias("team_avg_talk_time"),
         F.expr(f"int(1 + sum(agents) OVER ({team} ORDER BY calls_count DESC) - agents) AS team_rank"),
     )
     return attach(scored, standings, ["primary_queue", "calls_count"]).select(
@@ -121,7 +120,8 @@ def calls_by_team(calls: DataFrame, agents: DataFrame, accepted_feed: DataFrame)
     record = ["agent_id", "primary_queue", "is_active"]
     fed = accepted_feed.select(*record, *FEED_ORDER).join(agents.select("agent_id"), "agent_id", "left_semi")
     # A stored record has no time, which puts it before every call and every feed row.
-    records = fed.unionByName(agents.select(*record), allowMissingColumns=True)
+    every_record = fed.unionByName(agents.select(*record), allowMissingColumns=True)
+    records = checkpointed(last_per_key(every_record, ["agent_id", "submitted_at"], ["feed_id"]))
 
     credited = with_latest(handled, records, "agent_id", "ended_at", FEED_ORDER, "in_force")
     per_team = (

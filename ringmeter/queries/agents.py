@@ -9,17 +9,27 @@ from ringmeter.streaming import windows
 
 
 def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every agent's figures over the whole history, and their rank in their team."""
+    """Every agent's figures over the whole history, and their rank in their team.
+
+    One row per agent on the roster, over their completed and transferred calls. Equal call counts share a
+    rank.
+    """
     return workforce.scorecard(*read_tables(spark, data_dir, "calls", "agents"))
 
 
 def daily_top_agents_per_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten agents who handled most calls in each queue on each day."""
+    """The ten agents who handled most calls in each queue on each day.
+
+    Each has their share of all the calls that the queue's agents handled that day. Ties go by id.
+    """
     return workforce.daily_top_agents(*read_tables(spark, data_dir, "calls", "agents"))
 
 
 def stream_agent_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten busiest agents of every trailing ten-minute window, kept by a stream."""
+    """The ten busiest agents of every trailing ten-minute window, kept by a stream.
+
+    One row per window and place. A late call changes the rankings of the five windows that it ended in.
+    """
     work = Workspace(spark, data_dir)
     calls, agents = work.inputs.stream("calls"), work.inputs.read("agents")
     windows.start_leaderboards(calls, agents, work.output, work.checkpoint).awaitTermination()
@@ -27,32 +37,51 @@ def stream_agent_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skill_routing_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per queue, calls taken by its own team, by cross-skilled agents and by agents without the skill."""
+    """Per queue, calls taken by its own team, by cross-skilled agents and by agents without the skill.
+
+    One row per queue and kind of fit. Talk time, transfers and ratings show what routing outside the team
+    costs.
+    """
     return workforce.routing_fit(*read_tables(spark, data_dir, "calls", "agents"))
 
 
 def calls_by_team_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Handled calls per day, credited to the team that their agent was in at the time."""
+    """Handled calls per day, credited to the team that their agent was in at the time.
+
+    One row per day and team. Going by today's roster would move an agent's past calls along with them.
+    """
     calls, agents, feed = read_tables(spark, data_dir, "calls", "agents", "agent_feed")
     accepted = roster.accepted_agent_rows(roster.judge_agent_feed(feed, agents))
     return workforce.calls_by_team(calls, agents, accepted)
 
 
 def quality_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fair, repeatable sample of two calls per agent and day for supervisors to listen to."""
+    """A fair, repeatable sample of two calls per agent and day for supervisors to listen to.
+
+    Each drawn call has a weight, the number of calls that it stands for.
+    """
     return workforce.review_sample(*read_tables(spark, data_dir, "calls"))
 
 
 def agent_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each hour every agent spent on calls, with overlaps counted once."""
+    """How much of each hour every agent spent on calls, with overlaps counted once.
+
+    One row per agent and hour with any time between answering and ending a call.
+    """
     return agent_time.hourly_occupancy(*read_tables(spark, data_dir, "calls"))
 
 
 def agent_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent's working sessions, inferred from their calls."""
+    """Each agent's working sessions, inferred from their calls.
+
+    Events carry no log-on or log-off, so a pause of over 30 minutes is taken to end a session.
+    """
     return agent_time.work_sessions(*read_tables(spark, data_dir, "calls"))
 
 
 def agent_overlapping_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calls that an agent answered while still recorded on another."""
+    """Calls that an agent answered while still recorded on another.
+
+    One row per such call. They point to shared logins, lines left open or wrong clocks.
+    """
     return agent_time.overlapping_calls(*read_tables(spark, data_dir, "calls"))

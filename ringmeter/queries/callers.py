@@ -9,58 +9,94 @@ from ringmeter.streaming import sessions
 
 
 def observed_first_call_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reported first-call resolution against whether the customer called again within a day."""
+    """The reported first-call resolution against whether the customer called again within a day.
+
+    One row per day and queue, over the completed calls that have a number.
+    """
     return journeys.observed_resolution(*read_tables(spark, data_dir, "calls"))
 
 
 def abandoned_call_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each abandoned or voicemail call with the next conversation with that customer."""
+    """Each abandoned or voicemail call with the next conversation with that customer.
+
+    The outcome says whether the customer redialled or was called back within a day, was lost, or had no
+    number.
+    """
     return journeys.recoveries(*read_tables(spark, data_dir, "calls"))
 
 
 def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where transferred calls go, and how their next leg fares."""
+    """Where transferred calls go, and how their next leg fares.
+
+    One row per pair of queues. The next leg is the same number's first call within ten minutes of the
+    transfer.
+    """
     return journeys.transfer_flows(*read_tables(spark, data_dir, "calls"))
 
 
 def transfer_final_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transferred call followed to its last leg, with the customer's total wait."""
+    """Each transferred call followed to its last leg, with the customer's total wait.
+
+    Chains may be of any length. ``bounced_back`` marks those that return to the queue they started in.
+    """
     return journeys.transfer_outcomes(*read_tables(spark, data_dir, "calls"))
 
 
 def stream_caller_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's calls grouped into contact sessions, kept by a stream."""
+    """Each customer's calls grouped into contact sessions, kept by a stream.
+
+    One row per number and session, which ends with 30 minutes of silence. It shows how many attempts one
+    matter takes.
+    """
     work = Workspace(spark, data_dir)
     calls = work.inputs.stream("calls")
     sessions.start_caller_sessions(calls, work.output, work.checkpoint).awaitTermination()
-    return sessions.sessions_table(spark, work.output).read().select(*sessions.SESSIONS.names)
+    return sessions.read_sessions(spark, work.output)
 
 
 def ivr_path_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The voice-menu tree: the calls that reach each step, leave there, and are later lost or transferred."""
+    """The voice-menu tree: the calls that reach each step, leave there, and are later lost or transferred.
+
+    One row per sequence of keys that begins any call's path, with its share of the step before.
+    """
     return experience.menu_funnel(*read_tables(spark, data_dir, "calls"))
 
 
 def caller_patience_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per queue, the share of callers still willing to wait after each length of time."""
+    """Per queue, the share of callers still willing to wait after each length of time.
+
+    One row per wait at which someone gave up. Answered calls count as waits that were cut short.
+    """
     return experience.patience_curve(*read_tables(spark, data_dir, "calls"))
 
 
 def satisfaction_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How waiting, holding, talk time and sentiment go together with ratings."""
+    """How waiting, holding, talk time and sentiment go together with ratings.
+
+    One row per queue and factor, and under a null queue for all calls, with the correlation and the slope.
+    """
     return experience.rating_factors(*read_tables(spark, data_dir, "calls"))
 
 
 def approx_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail waiting and handling times per day and queue, which means hide."""
+    """Median and tail waiting and handling times per day and queue, which means hide.
+
+    A null day or queue marks a total. Each percentile is a time that really occurred.
+    """
     return experience.time_percentiles(*read_tables(spark, data_dir, "calls"))
 
 
 def approx_distinct_callers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct callers for each day and its trailing week, per queue and overall."""
+    """Estimated distinct callers for each day and its trailing week, per queue and overall.
+
+    The estimates come from sketches with a standard error below one percent.
+    """
     return experience.distinct_callers(*read_tables(spark, data_dir, "calls"))
 
 
 def approx_frequent_callers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers that flood the event log, such as switchboards, with estimated counts."""
+    """The numbers that flood the event log, such as switchboards, with estimated counts.
+
+    Every number behind at least one event in a thousand is listed.
+    """
     return experience.frequent_callers(*read_tables(spark, data_dir, "call_events"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringmeter.jobs import bootstrap, history, roster
-from ringmeter.plans import audits, intake
+from ringmeter.plans import audits, intake, integrity
 from ringmeter.queries.workspace import Workspace
 from ringmeter.schemas import EVENT_FIELDS
 from ringmeter.sources.inputs import read_tables
@@ -15,7 +15,10 @@ from ringmeter.streaming.intake import read_counters, start_counters, start_publ
 
 
 def store_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The start-up check of an empty store, before and after its four tables are created and loaded."""
+    """The start-up check of an empty store, before and after its four tables are created and loaded.
+
+    One row per phase and table, saying whether it is present and how many rows it holds.
+    """
     work = Workspace(spark, data_dir)
     store = Store(spark, work.output)
     before = bootstrap.inspect(store).selectExpr("'before' AS phase", "*")
@@ -23,13 +26,29 @@ def store_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.union(bootstrap.inspect(store).selectExpr("'after' AS phase", "*"))
 
 
+def store_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the four stored tables break each key, reference and value rule.
+
+    One row per table and rule. Files enforce no constraints, so run it after a load or a restore.
+    """
+    return integrity.violations(*read_tables(spark, data_dir, *REQUIRED_TABLES))
+
+
 def intake_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each intake request is accepted or refused, and how many events it brings."""
+    """Whether each intake request is accepted or refused, and how many events it brings.
+
+    One row per request with its HTTP status: 404 for another endpoint, 405 for another method than POST,
+    400 for a body that does not decode, and otherwise 202.
+    """
     return intake.responses(intake.judge_requests(*read_tables(spark, data_dir, "intake_requests")))
 
 
 def intake_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed messages on the topic after the events of all accepted requests are published."""
+    """The keyed messages on the topic after the events of all accepted requests are published.
+
+    One row per event, named by its request and its position in it, with five of its fields for inspection.
+    Refused requests go to a table of their own.
+    """
     work = Workspace(spark, data_dir)
     requests = work.inputs.stream("intake_requests")
     start_publishing(requests, work.topic, work.store(), work.checkpoint).awaitTermination()
@@ -49,23 +68,32 @@ def intake_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_intake_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intake's requests, refusals and events per minute with a running total, kept by a stream."""
+    """The intake's requests, refusals and events per minute with a running total, kept by a stream.
+
+    One row per minute with requests. It shows an operator when a sender went quiet or began to fail.
+    """
     work = Workspace(spark, data_dir)
     start_counters(work.inputs.stream("intake_requests"), work.output, work.checkpoint).awaitTermination()
     return read_counters(spark, work.output)
 
 
 def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic message as a typed event; those that do not decode are also kept with their payload."""
+    """Each topic message as a typed event; those that do not decode are also kept with their payload.
+
+    One row per message. Only the form is checked here; whether the values make sense is decided on storing.
+    """
     work = Workspace(spark, data_dir)
-    decoded = intake.decode_messages(work.inputs.read("topic_messages"))
-    decoded = checkpointed(decoded.withColumn("payload", F.expr("if(decoded, NULL, payload)")))
+    decoded = checkpointed(intake.decode_messages(work.inputs.read("topic_messages")))
     work.store().table("undecodable_messages").append(intake.undecodable_messages(decoded))
     return decoded.select("message_id", "decoded", *EVENT_FIELDS)
 
 
 def calls_republish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages on a new topic after the whole call history is published to it again."""
+    """The messages on a new topic after the whole call history is published to it again.
+
+    One row per call, with the names of the fields in its payload. Use it to feed a new consumer or to
+    rebuild a store.
+    """
     work = Workspace(spark, data_dir)
     work.topic.publish(intake.call_messages(work.inputs.read("calls")), "history")
     return work.topic.read().selectExpr(
@@ -78,16 +106,22 @@ def calls_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls that consuming the whole topic adds to the call history."""
+    """The calls that consuming the whole topic adds to the call history.
+
+    One row per call id that was not stored yet, from its first valid message. Messages that do not decode
+    or that break a rule are kept with the reason.
+    """
     work = Workspace(spark, data_dir)
     store = work.store("calls", "agents", "queues")
-    before = store.table("calls")
     start_ingest(work.inputs.stream("topic_messages"), store, work.checkpoint).awaitTermination()
-    return store.table("calls").read_added_since(before)
+    return store.table("calls").read_written()
 
 
 def history_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The call history after a backlog of events is loaded, the first valid event per call id winning."""
+    """The call history after a backlog of events is loaded, the first valid event per call id winning.
+
+    Stored calls stay as they are, and new ones count as stored when their event arrived.
+    """
     work = Workspace(spark, data_dir)
     store = work.store("calls", "agents", "queues")
     history.bulk_load(store, work.inputs.read("call_events"))
@@ -95,7 +129,10 @@ def history_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events in the quarantine after validation, each with every rule it breaks."""
+    """The events in the quarantine after validation, each with every rule it breaks.
+
+    One row per rejected event, however often it was read. The rules are ``admission.EVENT_RULES``.
+    """
     work = Workspace(spark, data_dir)
     store = work.store("agents", "queues")
     history.quarantine_rejected(store, history.judge(store, work.inputs.read("call_events")))
@@ -103,7 +140,11 @@ def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls recovered from the quarantine once the feeds have brought their agent or queue."""
+    """The calls recovered from the quarantine once the feeds have brought their agent or queue.
+
+    Events often come before the roster knows a new agent. One row per call that the first load rejected and
+    the replay stored, saying which of the two was unknown.
+    """
     work = Workspace(spark, data_dir)
     store = work.store("calls", "agents", "queues")
     history.bulk_load(store, work.inputs.read("call_events"))
@@ -113,20 +154,36 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_call_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call ids delivered more than once, and whether the deliveries disagree."""
+    """Call ids delivered more than once, and whether the deliveries disagree.
+
+    One row per such id. The history keeps only the first version of a call, so a correction that a sender
+    makes later shows up nowhere else.
+    """
     return audits.duplicate_calls(*read_tables(spark, data_dir, "call_events", "calls"))
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and queue, how many delivered events were re-read, rejected, known, duplicate or new."""
+    """Per day and queue, how many delivered events were re-read, rejected, known, duplicate or new.
+
+    Every delivered row has exactly one of these fates, which explains any gap between the senders' counts
+    and the history.
+    """
     return audits.reconciliation(*read_tables(spark, data_dir, "call_events", "calls", "agents", "queues"))
 
 
 def call_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored calls whose flags, times and fields contradict each other."""
+    """Stored calls whose flags, times and fields contradict each other.
+
+    One row per call and broken rule. Such calls are valid and count in the KPIs, but point to a faulty
+    sender.
+    """
     return audits.inconsistent_calls(*read_tables(spark, data_dir, "calls"))
 
 
 def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and queue, how late events arrive after their calls end."""
+    """Per day and queue, how late events arrive after their calls end.
+
+    Gives the exact median, 99th percentile and maximum, and counts the events that a fast clock sent early
+    or that came too late for a window.
+    """
     return audits.arrival_lags(*read_tables(spark, data_dir, "call_events"))

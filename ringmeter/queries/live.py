@@ -10,7 +10,11 @@ from ringmeter.streaming import live as live_streams
 
 
 def live_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored live snapshot after the whole topic has been consumed."""
+    """The stored live snapshot after the whole topic has been consumed.
+
+    One row: the agents who are free, talking and wrapping up, and the waits, service level and abandonment
+    of the five minutes up to the last arrival.
+    """
     work = Workspace(spark, data_dir)
     messages = work.inputs.stream("topic_messages")
     live_streams.start_snapshot(messages, work.output, work.checkpoint).awaitTermination()
@@ -18,7 +22,10 @@ def live_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_agent_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent's last event and whether they are in a call, wrapping up or available, kept by a stream."""
+    """Each agent's last event and whether they are in a call, wrapping up or available, kept by a stream.
+
+    One row per agent named by any event, judged at the last arrival of all, so states lapse by themselves.
+    """
     work = Workspace(spark, data_dir)
     events = work.inputs.stream("call_events")
     live_streams.start_agent_states(events, work.output, work.checkpoint).awaitTermination()
@@ -26,7 +33,10 @@ def stream_agent_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that a stream raises when a queue's service level changes its band."""
+    """The alerts that a stream raises when a queue's service level changes its band.
+
+    One row per queue and finished five-minute slot whose band differs from that of the queue's slot before.
+    """
     work = Workspace(spark, data_dir)
     events = work.inputs.stream("call_events")
     alerts.start_band_alerts(events, work.output, work.checkpoint).awaitTermination()
@@ -34,7 +44,10 @@ def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_overdue_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that a stream raises for abandoned callers not spoken to within 30 minutes."""
+    """The alerts that a stream raises for abandoned callers not spoken to within 30 minutes.
+
+    One row per abandoned event with a number, once its time has run out without a conversation.
+    """
     work = Workspace(spark, data_dir)
     events = work.inputs.stream("call_events")
     alerts.start_overdue_callbacks(events, work.output, work.checkpoint).awaitTermination()
@@ -42,30 +55,50 @@ def stream_overdue_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_queue_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per active queue, its free, talking and wrapping-up agents beside its last five minutes."""
+    """Per active queue, its free, talking and wrapping-up agents beside its last five minutes.
+
+    Unlike the snapshot, which assumes a fixed headcount, this counts each queue's own team.
+    """
     return live.queue_staffing(*read_tables(spark, data_dir, "call_events", "agents", "queues"))
 
 
 def live_rolling_per_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-minute figures as they stood after every arrival."""
+    """The five-minute figures as they stood after every arrival.
+
+    One row per distinct arrival time. Repeated and invalid events count, as they do in the live view.
+    """
     return live_replay.per_arrival(*read_tables(spark, data_dir, "call_events"))
 
 
 def live_snapshot_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of the once-a-second snapshot over the whole event log."""
+    """Every change of the once-a-second snapshot over the whole event log.
+
+    One row for the first second, and for each second at which an arrival or the lapse of a call changes a
+    figure.
+    """
     return live_replay.snapshot_series(*read_tables(spark, data_dir, "call_events"))
 
 
 def live_trend_last_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's rolling chart: the last 60 snapshots with their bands."""
+    """The dashboard's rolling chart: the last 60 snapshots with their bands.
+
+    One row per second up to the last arrival, numbered from the oldest.
+    """
     return live_replay.recent_trend(*read_tables(spark, data_dir, "call_events"))
 
 
 def live_snapshot_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which polls get each snapshot, given that it expires after 30 seconds."""
+    """Which polls get each snapshot, given that it expires after 30 seconds.
+
+    One row per snapshot that a reader who polls every second gets at least once. Between them the dashboard
+    is blank.
+    """
     return live_replay.snapshot_reads(*read_tables(spark, data_dir, "call_events"))
 
 
 def live_versus_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per five minutes, how far the live figures drift from the historical ones."""
+    """Per five minutes, how far the live figures drift from the historical ones.
+
+    The live side counts every row when it arrives; the history counts each valid call once, when it ended.
+    """
     return audits.live_versus_history(*read_tables(spark, data_dir, "call_events", "agents", "queues"))

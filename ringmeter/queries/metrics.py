@@ -16,12 +16,19 @@ def _latest_runs(spark: SparkSession, data_dir: str) -> serving.LatestRuns:
 
 
 def analyser_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One metric run at the time the last call was stored, as appended to the metric table."""
+    """One metric run at the time the last call was stored, as appended to the metric table.
+
+    One row per window, queue and name: ten overall KPIs and four per queue for the last 2 and 10 minutes,
+    and the calls per status and agent for the longer window. Runs older than an hour are then deleted.
+    """
     return analyser.run_once(Workspace(spark, data_dir).store("calls", "global_metrics"))
 
 
 def analyser_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last hour of two-minute runs, kept by a stream of the calls as they were stored."""
+    """The last hour of two-minute runs, kept by a stream of the calls as they were stored.
+
+    Each run sees only the calls stored by its time, so a late call never changes an earlier run.
+    """
     work = Workspace(spark, data_dir)
     store = work.store()
     start_schedule(work.inputs.stream("calls"), store, work.checkpoint).awaitTermination()
@@ -29,35 +36,54 @@ def analyser_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyser_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two-minute runs of the whole history, with late calls counted where they ended."""
+    """The two-minute runs of the whole history, with late calls counted where they ended.
+
+    A beat has a run if a call ended in the ten minutes up to it. These are the figures that the scheduled
+    runs would have shown had nothing been late.
+    """
     work = Workspace(spark, data_dir)
     return analyser.backfill(work.inputs.read("calls"), work.output).read()
 
 
 def metrics_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metric table after rows more than an hour older than the newest are deleted."""
+    """The metric table after rows more than an hour older than the newest are deleted.
+
+    A row that is exactly an hour old stays, and a run always goes as a whole.
+    """
     store = Workspace(spark, data_dir).store("global_metrics")
     analyser.clean_up(store)
     return store.table("global_metrics").read()
 
 
 def recent_overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 newest metric rows that belong to no queue."""
+    """The 100 newest metric rows that belong to no queue.
+
+    Status and agent counts are among them. Within a run, rows go by window, name and id.
+    """
     return serving.recent_overall(*read_tables(spark, data_dir, "global_metrics"))
 
 
 def latest_overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overall figures of each window's latest run, or zeros before the first run."""
+    """The overall figures of each window's latest run, or zeros before the first run.
+
+    One row per window and name, including the counts per status and agent.
+    """
     return serving.latest_overall(_latest_runs(spark, data_dir))
 
 
 def latest_queue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-queue figures of each window's latest run."""
+    """The per-queue figures of each window's latest run.
+
+    One row per window, queue and name. A queue without calls in that run has none.
+    """
     return serving.latest_per_queue(_latest_runs(spark, data_dir))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls per status of the latest ten-minute run, with their shares."""
+    """The calls per status of the latest ten-minute run, with their shares.
+
+    One row per status, the most frequent first.
+    """
     return serving.status_distribution(_latest_runs(spark, data_dir))
 
 
@@ -67,36 +93,67 @@ def status_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten agents who handled most calls in the latest ten-minute run."""
+    """The ten agents who handled most calls in the latest ten-minute run.
+
+    Agents who are not on the roster drop out before the cut, and ties go by id.
+    """
     return serving.top_agents(_latest_runs(spark, data_dir), *read_tables(spark, data_dir, "agents"))
 
 
 def metric_display_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten overall KPIs against the two windows, with their display text."""
+    """The ten overall KPIs against the two windows, with their display text.
+
+    Always ten rows. A value that the latest run lacks is shown as a dash.
+    """
     return dashboard.kpi_grid(_latest_runs(spark, data_dir))
 
 
 def queue_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's queue cards: latest figures, share of calls and quality bands."""
+    """The dashboard's queue cards: latest figures, share of calls and quality bands.
+
+    One row per window and queue. Figures are rounded for display, but banded before that.
+    """
     return dashboard.queue_cards(_latest_runs(spark, data_dir))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four JSON documents of one dashboard refresh, as written to their files."""
+    """The four JSON documents of one dashboard refresh, as written to their files.
+
+    They hold the latest overall figures, the queues, the statuses and the top agents, all from one state of
+    the metric table.
+    """
     metrics, agents = read_tables(spark, data_dir, "global_metrics", "agents")
     return refresh(metrics, agents, Workspace(spark, data_dir).output)
 
 
+def metric_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored run is complete, and whether its queues and statuses add up to its calls.
+
+    One row per run time and window, with a list of findings that is empty for a sound run.
+    """
+    return run_history.run_findings(*read_tables(spark, data_dir, "global_metrics"))
+
+
 def metric_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each stored metric moved from one run to the next, and where runs were missed."""
+    """How each stored metric moved from one run to the next, and where runs were missed.
+
+    One row per run, window, queue and name. A metric is compared only with the run directly before.
+    """
     return run_history.run_changes(*read_tables(spark, data_dir, "global_metrics"))
 
 
 def dashboard_read_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overall figures that the dashboard showed at each refresh, and how stale they were."""
+    """The overall figures that the dashboard showed at each refresh, and how stale they were.
+
+    One row per two-minute read, window and KPI. It answers what a supervisor could have known at the time.
+    """
     return run_history.replayed_reads(*read_tables(spark, data_dir, "global_metrics"))
 
 
 def late_calls_missed_by_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and queue, the calls that scheduled runs never saw or saw repeatedly."""
+    """Per day and queue, the calls that scheduled runs never saw or saw repeatedly.
+
+    A call is missed if it is stored after its windows have passed, and seen repeatedly if its sender's
+    clock is ahead.
+    """
     return run_history.calls_missed_by_runs(*read_tables(spark, data_dir, "calls"))

@@ -1,46 +1,62 @@
-"""Models fitted on the earlier calls and applied to the latest, beside what really happened."""
+"""Models fitted on the earlier calls and applied to the latest, beside what really happened.
+
+The latest calls are those that start within 48 hours before the last one was stored, or after it.
+"""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from ringmeter.functions.clock import DAY, EPOCH, latest_time
-from ringmeter.models import abandonment, agent_styles, forecast, holdout, rating, talk_time
+from ringmeter.functions.clock import DAY, EPOCH, latest_time, midnight
+from ringmeter.jobs import models
+from ringmeter.models import agent_styles, forecast, holdout, rating, talk_time
 from ringmeter.queries.workspace import Workspace
 from ringmeter.sources.inputs import read_tables
 
 
 def abandonment_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk of abandonment of the last two days' inbound calls, from a saved model of earlier ones."""
+    """The risk of abandonment of the latest inbound calls, from a saved model of earlier ones.
+
+    The risk rests only on what is known when a call enters its queue, so it could steer a callback offer.
+    """
     work = Workspace(spark, data_dir)
     calls = work.inputs.read("calls")
     earlier, later = holdout.split(calls)
-    abandonment.fit(earlier).save(work.output)
-    return abandonment.score(PipelineModel.load(work.output), later, history=calls)
+    models.train("abandonment", earlier, work.output)
+    return models.score("abandonment", work.output, later, history=calls)
 
 
 def customer_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted rating of the last two days' completed calls, rated or not."""
+    """The predicted rating of the latest completed calls, rated or not.
+
+    Most customers leave no rating; this puts a value from 1 to 5 beside every call.
+    """
     earlier, later = holdout.split(*read_tables(spark, data_dir, "calls"))
     return rating.score(rating.fit(earlier), later)
 
 
 def talk_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted length of the last two days' conversations, from a saved model of earlier ones."""
+    """The predicted length of the latest conversations, from a saved model of earlier ones.
+
+    It uses only what is known when the agent answers, so it could feed wait announcements.
+    """
     work = Workspace(spark, data_dir)
     earlier, later = holdout.split(work.inputs.read("calls"))
-    saved = talk_time.model_table(spark, work.output)
-    saved.replace_all(talk_time.fit(earlier))
-    scored = talk_time.score(saved.read(), later.where(talk_time.CONVERSATION))
-    return scored.select("call_id", "talk_seconds", "predicted_talk_seconds")
+    models.train("talk-time", earlier, work.output)
+    return models.score("talk-time", work.output, later.where(talk_time.CONVERSATION), history=earlier)
 
 
 def call_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last complete day's inbound calls per queue and hour, forecast from the days before."""
+    """The last complete day's inbound calls per queue and hour, forecast from the days before.
+
+    Every queue with earlier calls has 24 rows, each with the forecast and the calls that really came.
+    """
     (calls,) = read_tables(spark, data_dir, "calls")
     last_stored = latest_time(calls, "created_at") or EPOCH
-    return forecast.day_ahead(calls, last_stored.replace(hour=0, minute=0, second=0, microsecond=0) - DAY)
+    return forecast.day_ahead(calls, midnight(last_stored.date()) - DAY)
 
 
 def agent_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Agents grouped into four working styles by talk time, hold time and sentiment."""
+    """Agents grouped into four working styles by talk time, hold time and sentiment.
+
+    One row per agent with at least ten handled calls. The cluster numbers themselves mean nothing.
+    """
     return agent_styles.clusters(*read_tables(spark, data_dir, "calls"))

@@ -10,71 +10,114 @@ from ringmeter.streaming import windows
 
 
 def daily_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten KPIs per day and queue, with totals per day, per queue and overall."""
+    """The ten KPIs per day and queue, with totals per day, per queue and overall.
+
+    A null day or queue marks a total. Totals come from the calls themselves and are no means of means.
+    """
     return totals.kpi_rollup(*read_tables(spark, data_dir, "calls"))
 
 
 def daily_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals per day and queue after each day's newly stored calls are merged in turn."""
+    """The totals per day and queue after each day's newly stored calls are merged in turn.
+
+    Calls belong to the day they ended on, so one that is stored late corrects an earlier row.
+    """
     work = Workspace(spark, data_dir)
     return daily.merge_daily_totals(work.inputs.read("calls"), work.output).read()
 
 
 def calls_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of a day-by-day archive of all calls, derived from its files."""
+    """The manifest of a day-by-day archive of all calls, derived from its files.
+
+    One row per day with control totals. A day of the archive can be read or rewritten without the others.
+    """
     work = Workspace(spark, data_dir)
     return daily.archive_calls(work.inputs.read("calls"), work.output)
 
 
 def call_outcome_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calls and callers for every combination of queue, call type, status and disconnect reason."""
+    """Calls and callers for every combination of queue, call type, status and disconnect reason.
+
+    A drill-down reads its answer here, with exact distinct callers, which could not be added up from finer
+    rows.
+    """
     return totals.outcome_cube(*read_tables(spark, data_dir, "calls"))
 
 
 def queue_interval_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each queue's half hours, quiet ones included, with the service level so far that day."""
+    """Each queue's half hours, quiet ones included, with the service level so far that day.
+
+    48 rows per queue and day on which any call ended.
+    """
     return service_levels.interval_report(*read_tables(spark, data_dir, "calls", "queues"))
 
 
 def sla_by_queue_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The service level by each queue's own answer target beside the one that senders report."""
+    """The service level by each queue's own answer target beside the one that senders report.
+
+    One row per day and queue. Senders judge every queue by one fixed wait, which over- or understates most.
+    """
     return service_levels.against_queue_targets(*read_tables(spark, data_dir, "calls", "queues"))
 
 
 def sla_breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken stretches in which a queue's service level was poor."""
+    """The unbroken stretches in which a queue's service level was poor.
+
+    One row per run of adjacent ten-minute slots below 60 percent. A slot without calls ends it.
+    """
     return service_levels.breach_episodes(*read_tables(spark, data_dir, "calls"))
 
 
 def queue_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly peak of calls open at once, per queue and for the whole centre."""
+    """The hourly peak of calls open at once, per queue and for the whole centre.
+
+    One row per queue and hour in which a call starts, with the first moment of the peak. It sizes the
+    lines.
+    """
     return service_levels.peak_concurrency(*read_tables(spark, data_dir, "calls"))
 
 
 def queue_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours in which a queue got far more calls than is usual for that time of day."""
+    """Hours in which a queue got far more calls than is usual for that time of day.
+
+    One row per queue and hour that lies over five median deviations above the median.
+    """
     return service_levels.volume_anomalies(*read_tables(spark, data_dir, "calls"))
 
 
 def staffing_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The agents that each queue needed in each half hour for a service level of 80 percent."""
+    """The agents that each queue needed in each half hour for a service level of 80 percent.
+
+    One row per queue and half hour with inbound calls, by Erlang C with the queue's own target and handling
+    time.
+    """
     return staffing.requirement(*read_tables(spark, data_dir, "calls", "queues"))
 
 
 def shared_agent_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the groups of queues and agents that shared work ties together."""
+    """Per day, the groups of queues and agents that shared work ties together.
+
+    One row per day and member of a pool. The queues of one pool cannot be staffed apart from each other.
+    """
     return staffing.shared_pools(*read_tables(spark, data_dir, "calls"))
 
 
 def stream_queue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each queue's two- and ten-minute figures by end time, kept and corrected by a stream."""
+    """Each queue's two- and ten-minute figures by end time, kept and corrected by a stream.
+
+    One row per window and queue with calls. Windows start at every even minute, and no call is too late for
+    its own.
+    """
     work = Workspace(spark, data_dir)
     windows.start_queue_windows(work.inputs.stream("calls"), work.output, work.checkpoint).awaitTermination()
     return windows.queue_windows_table(spark, work.output).read().select(*windows.QUEUE_WINDOWS.names)
 
 
 def stream_closed_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final two-minute figures that a stream of raw events publishes after ten minutes of grace."""
+    """The final two-minute figures that a stream of raw events publishes after ten minutes of grace.
+
+    One row per closed interval and queue, never revised. Events that come later are set aside.
+    """
     work = Workspace(spark, data_dir)
     events = work.inputs.stream("call_events")
     agents, queues = read_tables(spark, data_dir, "agents", "queues")

@@ -9,7 +9,11 @@ from ringmeter.sources.inputs import read_tables
 
 
 def agents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The agents table after the roster feed, with hire dates kept and emails unique."""
+    """The agents table after the roster feed, with hire dates kept and emails unique.
+
+    An agent's last accepted feed row wins. Rows that are incomplete, too long or use another agent's email
+    are kept apart with the reason.
+    """
     work = Workspace(spark, data_dir)
     store = work.store("agents")
     upsert_agents(store, work.inputs.read("agent_feed"))
@@ -17,7 +21,10 @@ def agents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def queues_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The queues table after the queue feed, which adds new queues and changes no stored one."""
+    """The queues table after the queue feed, which adds new queues and changes no stored one.
+
+    The first sound row of a new id wins, with defaults for its target, priority and active flag.
+    """
     work = Workspace(spark, data_dir)
     store = work.store("queues")
     insert_queues(store, work.inputs.read("queue_feed"))
@@ -25,26 +32,44 @@ def queues_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roster_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed rows with missing values, over-long text, repeated keys or shared emails."""
+    """Feed rows with missing values, over-long text, repeated keys or shared emails.
+
+    One row per agent or queue feed row with a finding, for whoever maintains the feeds to fix before a
+    load.
+    """
     return roster.feed_findings(*read_tables(spark, data_dir, "agent_feed", "queue_feed", "agents"))
 
 
 def agent_roster_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each agent's team, skills and active flag, as written to a history table."""
+    """The versions of each agent's team, skills and active flag, as written to a history table.
+
+    The upsert overwrites these values. Here each version keeps the time from which, and until which, it
+    held.
+    """
     agents, feed = read_tables(spark, data_dir, "agents", "agent_feed")
     return write_roster_history(agents, feed, Workspace(spark, data_dir).output).read()
 
 
 def active_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The directory of active agents in name order."""
+    """The directory of active agents in name order.
+
+    Names sort by code point, with the id as the tie-break. The hire date is given as text.
+    """
     return serving.active_agents(*read_tables(spark, data_dir, "agents"))
 
 
 def active_queues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active queues in priority order."""
+    """The active queues in priority order.
+
+    The lowest priority number comes first; ties go by name and then by id.
+    """
     return serving.active_queues(*read_tables(spark, data_dir, "queues"))
 
 
 def agents_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active agents by skill, with how many colleagues share each skill."""
+    """Active agents by skill, with how many colleagues share each skill.
+
+    One row per agent and distinct skill, or with a null skill for an agent who has none. A count of one
+    marks a skill that depends on a single person.
+    """
     return serving.agents_by_skill(*read_tables(spark, data_dir, "agents"))

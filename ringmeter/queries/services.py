@@ -15,7 +15,10 @@ from ringmeter.streaming.services import Deployment, Drained, keep_running
 
 
 def intake_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metric run at the end of the main path: requests, topic, validated history, metrics."""
+    """The metric run at the end of the main path: requests, topic, validated history, metrics.
+
+    The run covers the stored calls and the new ones alike, at the time the last of them was stored.
+    """
     work = Workspace(spark, data_dir)
     store = work.store("calls", "agents", "queues")
     return Deployment(work.inputs.stream("intake_requests"), work.topic, store, work.checkpoint).catch_up()
@@ -28,33 +31,24 @@ def services_continuous_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir)
     store = work.store(*REQUIRED_TABLES)
-    stored_before = store.table("calls")
-    requests, runs = work.inputs.stream("intake_requests"), RunSettings(beat=timedelta(seconds=5))
-    deployment = Deployment(requests, work.topic, store, work.checkpoint, runs)
-    behind = clock.now() - (
-        clock.latest_time(work.inputs.read("intake_requests"), "received_at") or clock.now()
-    )
-    restarts = keep_running(
-        deployment.services(now=lambda: clock.now() - behind), until=Drained(), max_restarts=3
-    )
+    last_request = clock.latest_time(work.inputs.read("intake_requests"), "received_at")
+    behind = clock.now() - (last_request or clock.now())
+
+    runs = RunSettings(beat=timedelta(seconds=5))
+    deployment = Deployment(work.inputs.stream("intake_requests"), work.topic, store, work.checkpoint, runs)
+    services = deployment.services(now=lambda: clock.now() - behind)
+    restarts = keep_running(services, until=Drained(), max_restarts=3)
 
+    snapshot = snapshot_table(spark, deployment.snapshot_location).read()
     outputs = {
-        "intake": ("messages published", work.topic.read(), F.count("*")),
-        "history": ("calls stored", store.table("calls").read_added_since(stored_before), F.count("*")),
-        "live": (
-            "events processed",
-            snapshot_table(spark, deployment.snapshot_location).read(),
-            F.max("events_processed"),
-        ),
-        "analyser": (
-            "runs retained",
-            store.table("global_metrics").read(),
-            F.count_distinct("calculated_at"),
-        ),
-        "dashboard": ("documents served", spark.read.text(deployment.dashboard_folder), F.count("*")),
+        "intake": ("messages published", work.topic.read(), "count(1)"),
+        "history": ("calls stored", store.table("calls").read_written(), "count(1)"),
+        "live": ("events processed", snapshot, "max(events_processed)"),
+        "analyser": ("runs retained", store.table("global_metrics").read(), "count(DISTINCT calculated_at)"),
+        "dashboard": ("documents served", spark.read.text(deployment.dashboard_folder), "count(1)"),
     }
     summaries = [
-        rows.agg(F.lit(service), F.lit(restarts[service]), F.lit(output), amount)
+        rows.agg(F.lit(service), F.lit(restarts[service]), F.lit(output), F.expr(amount))
         for service, (output, rows, amount) in outputs.items()
     ]
     return reduce(DataFrame.union, summaries).toDF("service", "restarts", "output", "amount")

@@ -33,6 +33,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder), matching)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents unless they exist."""
         self._system.mkdirs(self._path(path))

@@ -40,11 +40,21 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._locations = {name: f"{self.root}/{name}" for name in TABLES} | dict(locations or {})
+        self._writers: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
         """Open a table at its newest version. One that does not exist yet reads as empty."""
         return Table(self.spark, self._locations[name], *TABLES[name])
 
+    def writer(self, name: str) -> Table:
+        """A table at its newest version, for changing it.
+
+        It is always the same object, so that a job that repeats can tidy up after its earlier turns.
+        """
+        if name in self._writers:
+            return self._writers[name].refresh()
+        return self._writers.setdefault(name, self.table(name))
+
     def warn_about_missing_tables(self) -> list[str]:
         """The start-up check: log each required table that is missing, and carry on."""
         missing = [name for name in REQUIRED_TABLES if not self.table(name).exists()]

@@ -1,8 +1,9 @@
-"""A Parquet table whose changes become visible wholly or not at all.
+"""Writing to a Parquet table so that each change is seen wholly or not at all, and only once.
 
-Spark writes every change to a new folder. A small numbered manifest, renamed into place afterwards, lists
-the folders that make up the table and the steps that have been applied. A job that stops midway therefore
-leaves the table as it was, and a job may read the rows that it is replacing.
+Spark's own append and overwrite modes can stop halfway, and a restarted stream repeats its last
+micro-batch. So Spark writes every change to a new folder here. A small numbered manifest, renamed into place
+afterwards, lists the folders that make up the table and the steps that have been applied. A job that stops
+midway leaves the table as it was, and a job may read the rows that it is replacing.
 """
 
 import json
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringmeter.functions.clock import EPOCH, HOUR, slot_number
+from ringmeter.functions.clock import EPOCH, HOUR, MINUTE, slot_number
 from ringmeter.sources.files import Files
 from ringmeter.sources.readers import no_rows
 from ringmeter.sources.scratch import cached
@@ -25,6 +26,10 @@ from ringmeter.sources.scratch import cached
 # Folder to the period it holds; None for a folder that may hold rows of any time.
 Folders = dict[str, int | None]
 
+# A stream adds a folder per micro-batch. After this many appends, those below this size are merged.
+APPENDS_PER_MERGE = 32
+SMALL_FOLDER_BYTES = 128 * 2**20
+
 
 class Layout(NamedTuple):
     """Divides a table into periods of ``length`` by a timestamp column."""
@@ -40,6 +45,10 @@ class Layout(NamedTuple):
         """The number of the period holding ``moment``."""
         return (moment - EPOCH) // self.length
 
+    def periods_of(self, rows: DataFrame) -> set[int]:
+        """The periods that ``rows`` fall into; as many as the clock allows, however many the rows."""
+        return {row[0] for row in rows.select(self.period()).distinct().collect()}
+
 
 class Step(NamedTuple):
     """Names a change, such as a micro-batch, so that a table takes it only once. Numbers must rise."""
@@ -75,14 +84,15 @@ class Table:
         self.layout = layout
         self._files = Files(spark, self.path)
         self._reader_grace = reader_grace
+        # What this object has written, and since when it is no longer in use.
         self._own_files: dict[str, float | None] = {}
+        self._appends = 0
         self.refresh()
 
     def refresh(self) -> "Table":
         """Move on to the newest version."""
-        manifests = self._files.names(f"{self.path}/_versions", "*.json")
-        self.version = int(manifests[-1].removesuffix(".json")) if manifests else 0
-        manifest = json.loads(self._files.read_text(self._locate(self._manifest()))) if manifests else {}
+        self.version = self._newest_version()
+        manifest = json.loads(self._files.read_text(self._locate(self._manifest()))) if self.version else {}
         self._folders: Folders = manifest.get("folders", {})
         self._steps: dict[str, int] = manifest.get("steps", {})
         return self
@@ -113,13 +123,9 @@ class Table:
         folders = [name for name, period in self._folders.items() if period is None or period >= first]
         return self._scan(folders).where(F.col(self.layout.column) >= moment)
 
-    def read_added_since(self, earlier: "Table") -> DataFrame:
-        """The rows written since an earlier version: the new ones, if the table was only appended to."""
-        return self._scan([name for name in self._folders if name not in earlier._folders])
-
-    def periods_of(self, rows: DataFrame) -> set[int]:
-        """The periods that ``rows`` fall into; as many as the clock allows, however many the rows."""
-        return {row[0] for row in rows.select(self.layout.period()).distinct().collect()}
+    def read_written(self) -> DataFrame:
+        """The rows that jobs have written, without those of adopted files."""
+        return self._scan(self._written_folders())
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or with ``rows``, unless it exists."""
@@ -135,14 +141,17 @@ class Table:
         """Add rows, and return them as written: none if ``step`` was applied before."""
         if self.has_applied(step):
             return no_rows(self.spark, self.schema)
+        self._appends += 1
+        if self._appends % APPENDS_PER_MERGE == 0:
+            self._merge_small_folders()
         written = self._write(rows)
-        self._commit(self._folders | written, step)
+        self._commit(written, step=step)
         return self._scan(written)
 
     def replace_all(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make ``rows`` the whole table."""
         if not self.has_applied(step):
-            self._commit(self._write(rows), step)
+            self._commit(self._write(rows), removed=self._folders, step=step)
 
     def replace_periods(self, periods: Collection[int], rows: DataFrame, step: Step | None = None) -> None:
         """Put ``rows`` in place of what these periods hold."""
@@ -153,8 +162,7 @@ class Table:
         if undivided:
             others = self._scan(undivided).where(~self.layout.period().isin(*periods))
             rows = others.unionByName(rows.select(*self.schema.names))
-        kept = {name: period for name, period in self._folders.items() if name not in replaced}
-        self._commit(kept | self._write(rows), step)
+        self._commit(self._write(rows), removed=replaced, step=step)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], step: Step | None = None
@@ -163,28 +171,34 @@ class Table:
         if self.has_applied(step):
             return
         with cached(changes):
-            periods = self.periods_of(changes)
+            periods = self.layout.periods_of(changes)
             stored = self.read(periods).select(*changes.columns)
             self.replace_periods(periods, combine(stored.unionByName(changes)), step)
 
     def delete_before(self, moment: datetime) -> None:
-        """Delete the rows before ``moment``. Only the period that it falls into is rewritten."""
-        last = self.layout.period_at(moment)
-        aged = [name for name, period in self._folders.items() if period is None or period <= last]
-        if aged:
-            partly = [name for name in aged if self._folders[name] in (None, last)]
-            survivors = self._scan(partly).where(F.col(self.layout.column) >= moment)
-            kept = {name: period for name, period in self._folders.items() if name not in aged}
-            self._commit(kept | (self._write(survivors) if partly else {}))
+        """Delete the rows before ``moment``. At most the period that it falls into is rewritten."""
+        last, is_old = self.layout.period_at(moment), F.col(self.layout.column) < moment
+        expired = [name for name, period in self._folders.items() if period is not None and period < last]
+        bordering = self._holding({last})
+        rows = self._scan(bordering)
+        if not rows.where(is_old).isEmpty():
+            self._commit(self._write(rows.where(~is_old)), removed={*expired, *bordering})
+        elif expired:
+            self._commit({}, removed=expired)
 
     def compact(self, before: datetime) -> int:
-        """Rewrite each period that ended by ``before`` and lies in several folders; returns how many."""
-        counts = Counter(period for period in self._folders.values() if period is not None)
+        """Rewrite each period that ended by ``before`` and lies in several folders; returns how many.
+
+        Rows that another job appends in the meantime are kept.
+        """
         limit = self.layout.period_at(before)
-        scattered = {period for period, count in counts.items() if count > 1 and period < limit}
-        if scattered or None in self._folders.values():
-            self.replace_periods(scattered, self.read(scattered))
-        return len(scattered)
+        folders = _scattered({name: p for name, p in self._written_folders().items() if p < limit})
+        if folders:
+            merged = self._write(self._scan(folders))
+            if not folders.keys() <= self.refresh()._folders.keys():
+                raise ConcurrentChange(f"rows of {self.path} were replaced while they were compacted")
+            self._commit(merged, removed=folders)
+        return len(set(folders.values()))
 
     def unused_folders(self) -> list[str]:
         """Folders that this version does not need: replaced data and unfinished writes."""
@@ -192,15 +206,22 @@ class Table:
         in_use = self._in_use()
         return [self._locate(name) for name in written if name not in in_use]
 
+    def _newest_version(self) -> int:
+        manifests = self._files.names(f"{self.path}/_versions", "*.json")
+        return int(manifests[-1].removesuffix(".json")) if manifests else 0
+
     def _manifest(self, versions_ahead: int = 0) -> str:
         return f"_versions/{self.version + versions_ahead:012d}.json"
 
     def _locate(self, name: str) -> str:
-        return name if ":" in name else f"{self.path}/{name}"
+        return name if _is_adopted(name) else f"{self.path}/{name}"
 
     def _in_use(self) -> set[str]:
         return {self._manifest(), *(name.partition("/period=")[0] for name in self._folders)}
 
+    def _written_folders(self) -> Folders:
+        return {name: period for name, period in self._folders.items() if not _is_adopted(name)}
+
     def _holding(self, periods: Collection[int]) -> Folders:
         return {name: period for name, period in self._folders.items() if period is None or period in periods}
 
@@ -212,11 +233,11 @@ class Table:
     def _write(self, rows: DataFrame) -> Folders:
         name = f"data/{uuid.uuid4().hex}"
         rows = rows.to(self.schema)
-        # Rebalancing merges small partitions and splits large ones, so a busy period gets many writers.
         if self.layout is None:
-            rows.hint("rebalance").write.parquet(self._locate(name))
+            rows.write.parquet(self._locate(name))
             written = {name: None}
         else:
+            # Rebalancing merges small partitions and splits large ones, so a busy period gets many writers.
             divided = rows.withColumn("period", self.layout.period()).hint("rebalance", "period")
             in_time_order = divided.sortWithinPartitions("period", self.layout.column)
             in_time_order.write.partitionBy("period").parquet(self._locate(name))
@@ -225,12 +246,21 @@ class Table:
         self._own_files[name] = None
         return written
 
-    def _commit(self, folders: Folders, step: Step | None = None) -> None:
+    def _merge_small_folders(self) -> None:
+        small = {
+            name: period
+            for name, period in _scattered(self._written_folders()).items()
+            if self._files.size(self._locate(name)) < SMALL_FOLDER_BYTES
+        }
+        if folders := _scattered(small):
+            self._commit(self._write(self._scan(folders)), removed=folders)
+
+    def _commit(self, added: Folders, removed: Collection[str] = (), step: Step | None = None) -> None:
+        folders = {name: period for name, period in self._folders.items() if name not in removed} | added
         steps = self._steps | ({step.writer: step.number} if step else {})
         draft = f"{self.path}/_versions/{uuid.uuid4().hex}.draft"
         self._files.write_text(draft, json.dumps({"folders": folders, "steps": steps}, indent=1))
-        manifests = self._files.names(f"{self.path}/_versions", "*.json")
-        overtaken = bool(manifests) and f"_versions/{manifests[-1]}" != self._manifest()
+        overtaken = self._newest_version() != self.version
         if overtaken or not self._files.publish(draft, self._locate(self._manifest(1))):
             raise ConcurrentChange(f"{self.path} has changed since version {self.version}")
         self.version, self._folders, self._steps = self.version + 1, folders, steps
@@ -242,6 +272,19 @@ class Table:
         now = time.monotonic()
         for name in self._own_files.keys() - self._in_use():
             replaced_at = self._own_files[name] = self._own_files[name] or now
-            if now - replaced_at >= self._reader_grace.total_seconds():
+            # A manifest is read at once when a table is opened, and every opening lists them all.
+            grace = min(self._reader_grace, MINUTE) if name.endswith(".json") else self._reader_grace
+            if now - replaced_at >= grace.total_seconds():
                 self._files.discard_own(self._locate(name))
                 del self._own_files[name]
+
+
+def _is_adopted(name: str) -> bool:
+    """Adopted files are listed by their URI, all others by their place under the table."""
+    return ":" in name
+
+
+def _scattered(folders: Folders) -> Folders:
+    """The folders that share their period with another."""
+    counts = Counter(folders.values())
+    return {name: period for name, period in folders.items() if counts[period] > 1}

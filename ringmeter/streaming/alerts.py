@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ringmeter.functions.clock import DAY, HALF_HOUR, latest_time
+from ringmeter.functions.clock import DAY, HALF_HOUR, MINUTE, latest_time
 from ringmeter.functions.display import sla_band
 from ringmeter.functions.measures import kpi, tallies
 from ringmeter.operators.keyed import last_per_key
@@ -22,6 +22,7 @@ BAND_ALERTS = schema(
 OVERDUE_CALLBACKS = schema(event_id=LONG, call_id=TEXT, customer_phone=TEXT, queue=TEXT, due_at=TIME)
 
 _BANDS = schema(queue=TEXT, slot_start=TIME, band=TEXT)
+_WATCHES = extended(OVERDUE_CALLBACKS, arrived_at=TIME)
 
 
 def band_alerts_table(spark: SparkSession, location: str) -> Table:
@@ -41,7 +42,7 @@ def start_band_alerts(
     A watermark on the arrival time releases each slot, and its state, once an arrival has passed its end.
     """
     alerts = band_alerts_table(events.sparkSession, location)
-    bands = Table(events.sparkSession, f"{checkpoint}/bands", _BANDS)
+    bands = Table(events.sparkSession, f"{checkpoint}/bands", _BANDS, reader_grace=MINUTE)
     finished_slots = (
         events.fillna({"queue": ""})
         .select("arrived_at", "queue", "sla_met")
@@ -87,16 +88,13 @@ def start_overdue_callbacks(
     Only the watches that are neither settled nor due are carried from one micro-batch to the next.
     """
     alerts = overdue_callbacks_table(events.sparkSession, location)
-    waiting = Table(
-        events.sparkSession, f"{checkpoint}/watches", extended(OVERDUE_CALLBACKS, arrived_at=TIME)
-    )
+    waiting = Table(events.sparkSession, f"{checkpoint}/watches", _WATCHES, reader_grace=MINUTE)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
-        now = latest_time(batch, "arrived_at")
-        if now is None:
+        if not (now := latest_time(batch, "arrived_at")):
             return
         watches = waiting.read().unionByName(journeys.callback_watches(batch, within)).distinct()
-        with cached(journeys.unsettled(watches, batch)) as unsettled:
+        with cached(journeys.unsettled(watches, batch, within)) as unsettled:
             alerts.append(unsettled.where(F.col("due_at") < now), step)
             waiting.replace_all(unsettled.where(F.col("due_at") >= now), step)
 

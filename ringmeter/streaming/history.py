@@ -2,22 +2,59 @@
 
 import logging
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ringmeter.functions import rules
 from ringmeter.jobs.history import judge
 from ringmeter.plans import admission, intake
 from ringmeter.schemas import CALLS
 from ringmeter.sources.scratch import cached
 from ringmeter.sources.store import Store
 from ringmeter.sources.table import Step
-from ringmeter.sources.topic import FolderTopic
+from ringmeter.sources.topic import FolderTopic, Topic
 from ringmeter.streaming import runner
 
 log = logging.getLogger(__name__)
 
 
+class IngestCounts(NamedTuple):
+    """What became of one set of messages. Those not counted here repeat a call that is stored."""
+
+    messages: int
+    undecodable: int
+    rejected: int
+    stored: int
+
+
+def ingest_messages(messages: DataFrame, store: Store, step: Step, feed: Topic | None = None) -> IngestCounts:
+    """Decode and validate messages, store the new calls and keep the rest with the reason, once per ``step``.
+
+    A call id is checked against the table itself and not against stream state, so a repeat is ignored
+    however late it comes and whoever stored the call. The new calls are also published to ``feed``.
+    """
+    calls = store.writer("calls")
+    with cached(judge(store, intake.decode_messages(messages))) as judged:
+        received, undecodable, rejected = judged.selectExpr(
+            "count(1)", "count_if(NOT decoded)", "count_if(decoded AND NOT is_valid)"
+        ).first()
+        events = intake.decoded_events(judged)
+        if undecodable:
+            store.writer("undecodable_messages").append(intake.undecodable_messages(judged), step)
+        if rejected:
+            store.writer("quarantine").append(rules.rejected(events), step)
+
+        new_calls = admission.as_calls(admission.unstored(admission.valid(events), calls.read(), received))
+        if feed:
+            feed.publish(new_calls, str(step))
+        counts = IngestCounts(received, undecodable, rejected, stored=calls.append(new_calls, step).count())
+
+    log.info("history: %d messages, %d undecodable, %d rejected, %d calls stored", *counts)
+    return counts
+
+
 def start_ingest(
     messages: DataFrame,
     store: Store,
@@ -25,28 +62,14 @@ def start_ingest(
     every: timedelta | None = None,
     feed_location: str | None = None,
 ) -> StreamingQuery:
-    """Decode and validate topic messages, store new calls, and keep the rest with the reason.
+    """Ingest a stream of topic messages. Each micro-batch sees the newest agents and queues.
 
-    A call id is checked against the table itself and not against stream state, so a repeat is ignored
-    however late it comes and whoever stored the call. Each micro-batch sees the newest agents and queues.
     With ``feed_location`` the new calls are also published to that folder, for streams of calls to follow.
     """
     store.warn_about_missing_tables()
-    calls, quarantine, undecodable = map(store.table, ("calls", "quarantine", "undecodable_messages"))
+    feed = FolderTopic(store.spark, feed_location, CALLS) if feed_location else None
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
-        with cached(intake.decode_messages(batch)) as decoded:
-            received, garbled = decoded.selectExpr("count(1)", "count_if(NOT decoded)").first()
-            if garbled:
-                undecodable.refresh().append(intake.undecodable_messages(decoded), step)
-            judged = judge(store, intake.decoded_events(decoded))
-            rejected = quarantine.refresh().append(admission.rejected(judged), step).count()
-            new_events = admission.unstored(admission.valid(judged), calls.refresh().read(), at_most=received)
-            new_calls = admission.as_calls(new_events)
-            if feed_location:
-                FolderTopic(store.spark, feed_location, CALLS).publish(new_calls, str(step))
-            stored = calls.append(new_calls, step).count()
-        report = "history: %d messages, %d undecodable, %d rejected, %d calls stored"
-        log.info(report, received, garbled, rejected, stored)
+        ingest_messages(batch, store, step, feed)
 
     return runner.start(messages, apply_batch, checkpoint, every)

@@ -52,13 +52,11 @@ def start_publishing(
     requests: DataFrame, topic: Topic, store: Store, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Publish a stream of requests to the topic."""
-    refused_requests = store.table("refused_requests")
-    return runner.start(
-        requests,
-        lambda batch, step: publish(batch, topic, refused_requests.refresh(), step),
-        checkpoint,
-        every,
-    )
+
+    def apply_batch(batch: DataFrame, step: Step) -> None:
+        publish(batch, topic, store.writer("refused_requests"), step)
+
+    return runner.start(requests, apply_batch, checkpoint, every)
 
 
 def _counters_table(spark: SparkSession, location: str) -> Table:

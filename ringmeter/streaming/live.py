@@ -81,39 +81,40 @@ def start_snapshot(
     buffer = Table(spark, f"{checkpoint}/buffer", _BUFFER, reader_grace=clock.MINUTE)
     agents = Table(spark, f"{checkpoint}/agents", _LAST_EVENTS, reader_grace=clock.MINUTE)
 
-    def apply_batch(batch: DataFrame, step: Step) -> None:
+    def update_state(batch: DataFrame, step: Step) -> datetime | None:
         decoded = intake.decoded_events(intake.decode_messages(batch))
         with cached(decoded.select(*_LAST_EVENTS.names, "wait_seconds", "sla_met")) as events:
-            received = events.count()
-            arrivals = buffer.read().unionByName(live.arrivals(events))
-            last_arrival = clock.latest_time(arrivals, "arrived_at")
+            received, last_arrival = _progress(buffer.read(), events)
             if received:
-                recent = live.in_buffer(arrivals, last_arrival, settings)
-                buffer.replace_all(recent.groupBy("arrived_at").agg(*live.combined_tallies()), step)
+                buffer.replace_all(live.updated_buffer(buffer.read(), events, last_arrival, settings), step)
                 known = agents.read().unionByName(events.select(*_LAST_EVENTS.names))
                 agents.replace_all(live.last_per_agent(known), step)
-        if moment := now() if now else last_arrival:
-            _store_snapshot(
-                snapshots, live.snapshot(buffer.read(), agents.read(), moment, settings), received, step
-            )
+        return last_arrival
+
+    def apply_batch(batch: DataFrame, step: Step) -> None:
+        last_arrival = update_state(batch, step)
+        moment = now() if now else last_arrival
+        if moment and not snapshots.has_applied(step):
+            _store_snapshot(snapshots, live.snapshot(buffer.read(), agents.read(), moment, settings), step)
 
     if now:
-        # Rows of a rate source make a micro-batch of every trigger. They have no payload and are skipped.
-        pulse = spark.readStream.format("rate").option("numPartitions", 1).load().select()
-        messages = messages.unionByName(pulse, allowMissingColumns=True)
+        # The pulse makes a micro-batch of every trigger. Its rows have no payload and are skipped.
+        messages = messages.unionByName(runner.pulse(spark), allowMissingColumns=True)
     return runner.start(messages, apply_batch, checkpoint, every)
 
 
-def _store_snapshot(snapshots: Table, snapshot: DataFrame, received: int, step: Step) -> None:
-    if snapshots.has_applied(step):
-        return
-    previous = snapshots.read().select("events_processed").first()
-    processed = received + (previous.events_processed if previous else 0)
-    with cached(snapshot):
-        # The snapshot is computed before it is stamped, so a slow micro-batch does not shorten its life.
-        buffered = snapshot.select("buffer_size").first().buffer_size
-        stamps = {"events_processed": F.lit(processed), "written_at": F.lit(clock.now())}
-        snapshots.replace_all(snapshot.withColumns(stamps), step)
+def _progress(buffer: DataFrame, events: DataFrame) -> tuple[int, datetime | None]:
+    """The number of new events, and the last arrival among them and all earlier ones."""
+    new = events.selectExpr("arrived_at", "true AS is_new")
+    times = new.unionByName(buffer.select("arrived_at"), allowMissingColumns=True)
+    received, last_arrival = times.selectExpr("count(is_new)", "unix_micros(max(arrived_at))").first()
+    return received, clock.from_micros(last_arrival)
+
+
+def _store_snapshot(snapshots: Table, snapshot: DataFrame, step: Step) -> None:
+    snapshots.replace_all(snapshot.withColumn("written_at", F.lit(clock.now())), step)
+    # Read back, not observed: an Observation leaves a Spark 4.1 session unable to apply fresh MLlib models.
+    processed, buffered = snapshots.read().select("events_processed", "buffer_size").first()
     log.info("live: %d events processed, %d in the buffer", processed, buffered)
 
 
@@ -140,9 +141,8 @@ def start_agent_states(
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            judged = live.with_agent_state(
-                live.agent_events(batch), clock.latest_time(batch, "arrived_at"), settings
-            )
+            last_arrival = clock.latest_time(batch, "arrived_at")
+            judged = live.with_agent_state(live.agent_events(batch), last_arrival, settings)
             renamed = {name: f"last_{name}" for name in ("event_id", "arrived_at", "status")}
             states.replace_all(judged.withColumnsRenamed(renamed), step)
 

@@ -3,15 +3,20 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ringmeter.sources.table import Step
 
 
+def pulse(spark: SparkSession) -> DataFrame:
+    """A stream with one row of no columns at every trigger, for work that follows the wall clock."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).select()
+
+
 def start(
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame, Step], None],
+    apply_batch: Callable[[DataFrame, Step], object],
     checkpoint: str,
     every: timedelta | None = None,
     output_mode: str = "append",

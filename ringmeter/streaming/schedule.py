@@ -1,30 +1,20 @@
 """Metric runs driven by the calls as they are stored, and not by the wall clock."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ringmeter.functions.clock import latest_time, round_up, time_range
+from ringmeter.functions.clock import MINUTE, latest_time, round_up, time_range
 from ringmeter.jobs.analyser import store_runs
 from ringmeter.plans import metrics
 from ringmeter.settings import DEFAULT_RUNS, RunSettings
+from ringmeter.sources.scratch import cached
 from ringmeter.sources.store import Store
 from ringmeter.sources.table import Step, Table
 from ringmeter.streaming import runner
 
-_UNUSED = (
-    "call_id",
-    "customer_phone",
-    "call_type",
-    "started_at",
-    "answered_at",
-    "disconnect_reason",
-    "ivr_path",
-    "skill_used",
-)
-
 
 def start_schedule(
     calls: DataFrame,
@@ -39,25 +29,26 @@ def start_schedule(
     long as calls stored before it keep coming; earlier ones are final. Beats that are past their retention
     by the time they are reached are not computed. Only the calls that a coming run can count are carried.
     """
-    calls = calls.where("created_at IS NOT NULL").drop(*_UNUSED)
-    table = store.table("global_metrics")
-    carried = Table(store.spark, f"{checkpoint}/recent_calls", calls.schema)
+    calls = calls.where("created_at IS NOT NULL").select(*metrics.CALL_COLUMNS)
+    carried = Table(store.spark, f"{checkpoint}/recent_calls", calls.schema, reader_grace=MINUTE)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
-        stored_between = time_range(batch, "created_at")
-        if not stored_between or carried.has_applied(step):
+        if carried.has_applied(step) or not (stored_between := time_range(batch, "created_at")):
             return
         earliest, latest = stored_between
-        reached = latest_time(carried.read(), "created_at") or earliest
+        reached = latest_time(carried.read(), "created_at") if carried.exists() else earliest
         latest = max(latest, reached)
         last = round_up(latest, settings.beat)
         first = round_up(max(reached, last - settings.retention), settings.beat)
 
-        known = carried.read().unionByName(batch)
-        store_runs(table.refresh(), metrics.scheduled_runs(known, first, last, settings), first, last, step)
-        table.delete_before(last - settings.retention)
-        # The newest call is carried in any case, as the record of how far the stream has come.
-        still_needed = (F.col("ended_at") >= last - settings.reach) | (F.col("created_at") == latest)
-        carried.replace_all(known.where(still_needed), step)
+        def needed_from(beat: datetime) -> Column:
+            # The newest call is kept in any case, as the record of how far the stream has come.
+            return (F.col("ended_at") >= beat - settings.reach) | (F.col("created_at") == latest)
+
+        table = store.writer("global_metrics")
+        with cached(carried.read().unionByName(batch).where(needed_from(first))) as recent:
+            store_runs(table, metrics.scheduled_runs(recent, first, last, settings), first, last, step)
+            table.delete_before(last - settings.retention)
+            carried.replace_all(recent.where(needed_from(last)), step)
 
     return runner.start(calls, apply_batch, checkpoint, every)

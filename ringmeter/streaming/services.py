@@ -52,7 +52,7 @@ class Deployment:
         """
         self._start_intake(None).awaitTermination()
         self._start_history(None).awaitTermination()
-        return analyser.run_once(self.store, settings=self.runs)
+        return self._analyse(None)
 
     def services(
         self, every: timedelta = clock.SECOND, now: Callable[[], datetime] = clock.now
@@ -61,29 +61,31 @@ class Deployment:
         return {
             "intake": lambda: self._start_intake(every),
             "history": lambda: self._start_history(every),
-            "live": lambda: live.start_snapshot(
-                self.topic.stream(), self.snapshot_location, f"{self.checkpoints}/live", self.live, every, now
-            ),
-            "analyser": lambda: self._on_each_beat(
-                "analyser", lambda: analyser.run_once(self.store, now(), self.runs)
-            ),
+            "live": lambda: self._start_live(every, now),
+            "analyser": lambda: self._on_each_beat("analyser", lambda: self._analyse(now())),
             "dashboard": lambda: self._on_each_beat("dashboard", self._refresh_dashboard),
         }
 
     def _start_intake(self, every: timedelta | None) -> StreamingQuery:
-        return intake.start_publishing(
-            self.requests, self.topic, self.store, f"{self.checkpoints}/intake", every
-        )
+        checkpoint = f"{self.checkpoints}/intake"
+        return intake.start_publishing(self.requests, self.topic, self.store, checkpoint, every)
 
     def _start_history(self, every: timedelta | None) -> StreamingQuery:
         return history.start_ingest(self.topic.stream(), self.store, f"{self.checkpoints}/history", every)
 
+    def _start_live(self, every: timedelta, now: Callable[[], datetime]) -> StreamingQuery:
+        messages, checkpoint = self.topic.stream(), f"{self.checkpoints}/live"
+        return live.start_snapshot(messages, self.snapshot_location, checkpoint, self.live, every, now)
+
+    def _analyse(self, moment: datetime | None) -> DataFrame:
+        return analyser.run_once(self.store, moment, self.runs)
+
     def _refresh_dashboard(self) -> None:
         metrics, agents = self.store.table("global_metrics").read(), self.store.table("agents").read()
         dashboard.refresh(metrics, agents, self.dashboard_folder)
 
     def _on_each_beat(self, name: str, job: Callable[[], object]) -> StreamingQuery:
-        pulse = self.store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        pulse = runner.pulse(self.store.spark)
         return runner.start(pulse, lambda batch, step: job(), f"{self.checkpoints}/{name}", self.runs.beat)
 
 

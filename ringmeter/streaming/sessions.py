@@ -1,16 +1,21 @@
-"""Each customer's calls grouped into contact sessions, as the calls come in and in any order."""
+"""Each customer's calls grouped into contact sessions, as the calls come in and in any order.
+
+Spark's session window would have to drop late calls or hold every session in its state for ever. Here the
+sessions are a table that is only appended to: a session that takes in a call is written anew, and names the
+rows that it replaces. So a micro-batch writes as many rows as it has calls at most, however late they are.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from ringmeter.functions.clock import DAY, HALF_HOUR, time_range
 from ringmeter.functions.measures import HAS_NUMBER
 from ringmeter.plans import journeys
 from ringmeter.schemas import LONG, TEXT, TIME, extended, schema
-from ringmeter.sources.scratch import cached
 from ringmeter.sources.table import Layout, Step, Table
 from ringmeter.streaming import runner
 
@@ -24,10 +29,35 @@ SESSIONS = schema(
     last_status=TEXT,
 )
 
+# What tells a number's rows apart: its sessions differ in their end, and a session only ever grows.
+_IDENTITY = schema(last_ended_at=TIME, calls_count=LONG)
+_STORED = extended(SESSIONS, last_call_id=TEXT, replaces=ArrayType(_IDENTITY))
+
+
+def _table(spark: SparkSession, location: str) -> Table:
+    return Table(spark, location, _STORED, Layout("last_ended_at", DAY))
+
+
+def _current(stored: DataFrame) -> DataFrame:
+    """The rows that no other replaces."""
+    replaced = stored.where("replaces IS NOT NULL").select("customer_phone", F.inline("replaces"))
+    return stored.drop("replaces").join(replaced, replaced.columns, "left_anti")
+
 
-def sessions_table(spark: SparkSession, location: str) -> Table:
-    """The sessions, each with the id of its last call to settle ties with calls yet to come."""
-    return Table(spark, location, extended(SESSIONS, last_call_id=TEXT), Layout("last_ended_at", DAY))
+def read_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """One row per session, as it stands after all calls so far."""
+    return _current(_table(spark, location).read()).select(*SESSIONS.names)
+
+
+def _grown_sessions(stored: DataFrame, calls: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that ``calls`` open, extend or join, each with the stored ones that it ``replaces``."""
+    of_callers = _current(stored).join(calls, "customer_phone", "left_semi")
+    parts = of_callers.withColumn("identity", F.struct(*_IDENTITY.names)).unionByName(
+        journeys.session_pieces(calls, gap), allowMissingColumns=True
+    )
+    origins = [F.expr("collect_list(identity) AS absorbed"), F.expr("any(identity IS NULL) AS has_grown")]
+    grown = journeys.joined_sessions(parts, gap, *origins).where("has_grown")
+    return grown.withColumn("replaces", F.expr("if(size(absorbed) > 0, absorbed, NULL)"))
 
 
 def start_caller_sessions(
@@ -37,39 +67,13 @@ def start_caller_sessions(
     gap: timedelta = HALF_HOUR,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep the sessions of calls that end less than ``gap`` apart. A late call may join two of them.
-
-    Spark's session window would have to drop late calls or hold every session in its state for ever.
-    Here new calls are merged with their callers' stored sessions, and only days that change are rewritten.
-    """
-    table = sessions_table(calls.sparkSession, location)
+    """Keep the sessions of calls that end less than ``gap`` apart. A late call may join two of them."""
+    table = _table(calls.sparkSession, location)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
-        if table.has_applied(step):
-            return
-        with cached(journeys.session_pieces(batch, gap)) as pieces:
-            ended_between = time_range(pieces, "first_ended_at")
-            if not ended_between:
-                return
-            stored = table.read_since(ended_between[0] - gap).join(pieces, "customer_phone", "left_semi")
-            parts = stored.withColumn("stored_end", F.col("last_ended_at")).unionByName(
-                pieces, allowMissingColumns=True
-            )
-            origins = [
-                F.expr("collect_list(stored_end) AS absorbed"),
-                F.expr("any(stored_end IS NULL) AS has_grown"),
-            ]
-            with cached(journeys.joined_sessions(parts, gap, *origins).where("has_grown")) as grown:
-                _replace_absorbed(table, grown, step)
+        if ended_between := time_range(batch, "ended_at"):
+            within_reach = table.read_since(ended_between[0] - gap)
+            table.append(_grown_sessions(within_reach, batch, gap), step)
 
     used = calls.where(HAS_NUMBER).select("call_id", "customer_phone", "ended_at", "status", "wait_seconds")
     return runner.start(used, apply_batch, checkpoint, every)
-
-
-def _replace_absorbed(table: Table, grown: DataFrame, step: Step) -> None:
-    """Store the sessions that took in new calls, in place of the stored ones that they have absorbed."""
-    key = ["customer_phone", "last_ended_at"]
-    absorbed = grown.select("customer_phone", F.explode("absorbed").alias("last_ended_at"))
-    days = table.periods_of(absorbed.union(grown.select(*key)))
-    untouched = table.read(days).join(absorbed, key, "left_anti")
-    table.replace_periods(days, untouched.unionByName(grown.select(*untouched.columns)), step)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ringmeter.functions.clock import DAY, floor_to, latest_time, shifted, ticks
+from ringmeter.functions.clock import DAY, MINUTE, floor_to, latest_time, shifted, ticks
 from ringmeter.functions.measures import QUEUE_KPIS, kpi, summed, tallies, tallies_behind
 from ringmeter.operators.keyed import first_per_key
 from ringmeter.plans import admission, workforce
@@ -112,21 +112,16 @@ def start_leaderboards(
     def apply_batch(batch: DataFrame, step: Step) -> None:
         added = workforce.calls_per_slot(batch, beat)
         counts.append(added, step)
-        slots = added.select("slot_start").distinct()
-        with cached(
-            workforce.with_window_ends(slots, length, beat).select("window_end").distinct()
-        ) as changed:
-            their_slots = ticks(shifted("window_end", -length), shifted("window_end", -beat), beat)
-            needed = changed.select(F.explode(their_slots).alias("slot_start"))
-            nearby = counts.read(counts.periods_of(needed)).join(needed, "slot_start", "left_semi")
-            in_changed = workforce.with_window_ends(nearby, length, beat).join(
-                changed, "window_end", "left_semi"
-            )
-            days = boards.periods_of(changed)
+        touched = workforce.with_window_ends(added.select("slot_start").distinct(), length, beat)
+        with cached(touched.select("window_end").distinct()) as changed:
+            slots = F.explode(ticks(shifted("window_end", -length), "window_end", beat)).alias("slot_start")
+            needed = changed.select(slots).distinct()
+            days = counts.layout.periods_of(needed)
+            nearby = counts.read(days).join(needed, "slot_start", "left_semi")
+            in_windows = workforce.with_window_ends(nearby, length, beat)
+            ranked = workforce.leaderboards(in_windows.join(changed, "window_end", "left_semi"), agents)
             unchanged = boards.read(days).join(changed, "window_end", "left_anti")
-            boards.replace_periods(
-                days, unchanged.unionByName(workforce.leaderboards(in_changed, agents)), step
-            )
+            boards.replace_periods(days, unchanged.unionByName(ranked), step)
 
     used = workforce.handled_by_agents(calls).select("ended_at", "agent_id", "status")
     return runner.start(used, apply_batch, checkpoint, every)
@@ -159,26 +154,24 @@ def start_closed_intervals(
     """
     spark = events.sparkSession
     closed, late = closed_intervals_table(spark, location), late_events_table(spark, location)
-    still_open = Table(spark, f"{checkpoint}/open_events", _OPEN_EVENTS)
+    still_open = Table(spark, f"{checkpoint}/open_events", _OPEN_EVENTS, reader_grace=MINUTE)
     closes_at = shifted("interval_start", length + lateness)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
-        now = latest_time(batch, "arrived_at")
-        if now is None:
-            return
-        valid = admission.valid(admission.with_reasons(batch, agents, queues))
-        placed = valid.withColumn("interval_start", floor_to("ended_at", length))
-        is_late = F.col("arrived_at") >= closes_at
-        late.append(placed.where(is_late), step)
-
-        in_time = still_open.read().unionByName(placed.where(~is_late).select(*_OPEN_EVENTS.names))
-        with cached(
-            first_per_key(in_time, ["interval_start", "call_id"], ["arrived_at", "event_id"])
-        ) as counting:
-            final = counting.where(closes_at <= now).groupBy(
-                "interval_start", F.col("queue").alias("queue_id")
-            )
-            closed.append(_with_figures(final.agg(*tallies(*_TALLIES))), step)
+        judged = admission.filled(admission.judge(batch, agents, queues))
+        placed = judged.withColumn("interval_start", floor_to("ended_at", length))
+        # Only late events are needed whole.
+        late_event = F.when(F.col("arrived_at") >= closes_at, F.struct(*CALL_EVENTS.names))
+        with cached(placed.select(*_OPEN_EVENTS.names, "is_valid", late_event.alias("late"))) as arrived:
+            if not (now := latest_time(arrived, "arrived_at")):
+                return
+            late.append(arrived.where("is_valid AND late IS NOT NULL").select("late.*"), step)
+            in_time = arrived.where("is_valid AND late IS NULL").select(*_OPEN_EVENTS.names)
+            known = still_open.read().unionByName(in_time)
+            counting = first_per_key(known, ["call_id", "interval_start"], ["arrived_at", "event_id"])
+            final = counting.where(closes_at <= now).withColumnRenamed("queue", "queue_id")
+            tallied = final.groupBy("interval_start", "queue_id").agg(*tallies(*_TALLIES))
+            closed.append(_with_figures(tallied), step)
             still_open.replace_all(counting.where(closes_at > now), step)
 
     return runner.start(events, apply_batch, checkpoint, every)

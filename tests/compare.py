@@ -44,9 +44,8 @@ def _ordered(rows):
 
 def _alike(left, right):
     if isinstance(left, float) and isinstance(right, float):
-        return (
-            math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
-        )
+        both_undefined = math.isnan(left) and math.isnan(right)
+        return both_undefined or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return type(left) is type(right) and left == right
 
 

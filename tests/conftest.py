@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from ringmeter.operators.hot_keys import HOT_ROWS_SETTING
 from ringmeter.queries.workspace import Workspace
 from ringmeter.session import build_session
 from tests import awkward
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # The tables are small, and their frequent keys must be split all the same.
+        HOT_ROWS_SETTING: "1",
         # No result may depend on the zone. This one is off the hour and changes within the sample week.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

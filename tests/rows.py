@@ -1,5 +1,6 @@
 """Building small tables by hand. All numbers, names and addresses in the tests are made up."""
 
+import json
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ringmeter.schemas import INPUT_TABLES
+from ringmeter.schemas import EVENT_FIELDS, INPUT_TABLES
 
 NOON = datetime(2025, 3, 8, 12, tzinfo=UTC)
 
@@ -69,10 +70,25 @@ def queue(queue_id, **changes):
 
 def metric(row_id, name, value, **changes):
     """An overall row of the ten-minute run at noon."""
-    return (
-        {"id": row_id, "name": name, "value": float(value), "time_window": "10m", "calculated_at": at()}
-        | changes
-    )
+    run = {"time_window": "10m", "calculated_at": at()}
+    return {"id": row_id, "name": name, "value": float(value)} | run | changes
+
+
+def payload(call_id, **changes):
+    """The wire form of a valid event."""
+    fields = event(0, call_id, **changes)
+    return json.dumps({name: fields.get(name) for name in EVENT_FIELDS}, default=datetime.isoformat)
+
+
+def request(request_id, body, **changes):
+    """A request that posts one event at noon."""
+    posted = {"request_id": request_id, "received_at": at(), "http_method": "POST", "endpoint": "/api/events"}
+    return posted | {"body": body} | changes
+
+
+def fed(feed_id, record):
+    """An agent or a queue as a feed row, in a load of its own."""
+    return record | {"feed_id": feed_id, "submitted_at": at(feed_id)}
 
 
 def arrow(table, rows):

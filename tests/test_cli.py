@@ -5,11 +5,11 @@ import json
 import pytest
 
 from ringmeter.cli import main
+from ringmeter.jobs.models import MODELS
 from ringmeter.queries.catalogue import QUERIES
 from ringmeter.sources.store import Store
 from tests.compare import tuples
-from tests.rows import agent, at, call, event, queue, write_tables
-from tests.test_ingest import fed, payload, request
+from tests.rows import agent, at, call, event, fed, frame, payload, queue, request, write_tables
 
 
 @pytest.fixture
@@ -42,18 +42,18 @@ def test_from_an_empty_store_to_the_dashboard(spark, run, tmp_path, capsys):
     run("replay-quarantine --store @/store")
     run("compact --store @/store")
     run("analyse --store @/store --at 2025-03-08T12:01")
+    run("verify --store @/store")
     run("dashboard --store @/store --output @/site")
     top_agents = json.loads((tmp_path / "site" / "top_agents.json").read_text())
     assert [(each["agent_id"], each["calls_count"]) for each in top_agents] == [("ann", 3), ("bea", 1)]
 
-    run("query active_queues --data @/store --save @/report")
-    assert tuples(spark.read.parquet(str(tmp_path / "report")), "queue_id") == [("sales",), ("vip",)]
+    run("query active_queues --data @/store --save @/report --format json")
+    assert tuples(spark.read.json(str(tmp_path / "report")), "queue_id") == [("sales",), ("vip",)]
 
     run("schedule --input @/feed --store @/store --table global_metrics=@/runs --checkpoint @/c3 --beat 60")
     elsewhere = Store(spark, str(tmp_path), {"global_metrics": str(tmp_path / "runs")})
-    assert tuples(
-        elsewhere.table("global_metrics").read().where("name = 'agent_calls_ann'"), "value"
-    ) == [(1,)]
+    runs = elsewhere.table("global_metrics").read()
+    assert tuples(runs.where("name = 'agent_calls_ann'"), "value") == [(1,)]
 
     run("republish --store @/store --topic @/copy")
     run("live --topic @/copy --output @/snapshot --checkpoint @/c4 --total-agents 5")
@@ -87,6 +87,22 @@ def test_command_writes_its_table(spark, run, tmp_path, line):
     assert spark.read.parquet(str(tmp_path / "out"), recursiveFileLookup=True).count() > 0
 
 
+def test_verifying_a_broken_store_fails_with_the_rules(spark, run, store):
+    store.table("calls").append(frame(spark, "calls", [call("a", agent_id="gone")]))
+    with pytest.raises(SystemExit, match="^calls: unknown_agent in 1 rows$"):
+        run(f"verify --store {store.root}")
+
+
+@pytest.mark.parametrize("model", MODELS)
+def test_a_saved_model_scores_later_calls(spark, run, store, tmp_path, model):
+    store.table("calls").append(frame(spark, "calls", [call("a", customer_rating=4)]))
+    places = f"--store {store.root} --model-folder @/model"
+    run(f"train {model} {places}")
+    run(f"score {model} {places} --input @/in/calls.parquet --save @/scored")
+    ((call_id, _, prediction),) = tuples(spark.read.parquet(str(tmp_path / "scored")))
+    assert call_id == "stored" and prediction > 0
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert [line.split(maxsplit=1)[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -1,6 +1,5 @@
 """The intake, the topic and the call history: what is kept, what is refused, and what a repeat does."""
 
-import json
 import logging
 import uuid
 from datetime import date
@@ -14,29 +13,13 @@ from ringmeter.schemas import ABSENT_VALUES, CALLS, EVENT_FIELDS, OPTIONAL_TEXT
 from ringmeter.sources import topic
 from ringmeter.sources.store import REQUIRED_TABLES, Store
 from ringmeter.sources.table import Step
-from ringmeter.streaming.history import start_ingest
+from ringmeter.streaming.history import IngestCounts, ingest_messages, start_ingest
 from ringmeter.streaming.intake import publish
-from tests.compare import records, tuples
-from tests.rows import agent, at, call, event, frame, queue
+from tests.compare import assert_matches_sql, records, tuples
+from tests.rows import agent, at, call, event, fed, frame, metric, payload, queue, request, write_tables
 from tests.test_wire import expected_batch, expected_event
 
 
-def payload(call_id, **changes):
-    fields = event(0, call_id, **changes)
-    return json.dumps(
-        {name: fields.get(name) for name in EVENT_FIELDS}, default=lambda time: time.isoformat()
-    )
-
-
-def request(request_id, body, **changes):
-    posted = {"request_id": request_id, "received_at": at(), "http_method": "POST", "endpoint": "/api/events"}
-    return posted | {"body": body} | changes
-
-
-def fed(feed_id, record):
-    return record | {"feed_id": feed_id, "submitted_at": at(feed_id)}
-
-
 def test_setting_up_warns_first_and_never_touches_existing_tables(spark, tmp_path, caplog):
     store = Store(spark, str(tmp_path))
     assert store.warn_about_missing_tables() == list(REQUIRED_TABLES)
@@ -79,11 +62,9 @@ def test_publishing_keeps_refusals_and_happens_once_per_step(spark, store, tmp_p
         request(4, "{}", endpoint="/elsewhere"),
     ]
     folder = topic.FolderTopic(spark, str(tmp_path / "topic"))
+    sent = frame(spark, "intake_requests", requests)
     for _ in range(2):
-        counts = publish(
-            frame(spark, "intake_requests", requests), folder, store.table("refused_requests"), Step("w", 0)
-        )
-        assert counts == (4, 3, 2, 2)
+        assert publish(sent, folder, store.table("refused_requests"), Step("w", 0)) == (4, 3, 2, 2)
     assert tuples(folder.read(), "message_key") == [("a",), ("b",)]
     refused = tuples(store.table("refused_requests").read(), "request_id", "reason", "body")
     assert refused == [(2, "bad_body", "{"), (3, "wrong_method", "{}"), (4, "unknown_endpoint", "{}")]
@@ -121,6 +102,40 @@ def test_the_consumer_stores_keeps_and_forwards(spark, store, tmp_path):
     assert kept == [(3, "<call/>", "not_wire_form"), (4, None, "empty_payload")]
 
 
+def test_the_consumer_reports_what_became_of_its_messages(spark, store):
+    payloads = [payload("a"), payload("a"), payload("b"), payload("c", queue="vip"), "{"]
+    rows = [{"message_id": n, "arrived_at": at(), "payload": text} for n, text in enumerate(payloads)]
+    messages = frame(spark, "topic_messages", rows)
+    assert ingest_messages(messages, store, Step("w", 0)) == IngestCounts(5, 1, rejected=1, stored=2)
+    assert ingest_messages(messages, store, Step("w", 0)) == IngestCounts(5, 1, rejected=1, stored=0)
+    assert store.table("quarantine").read().count() == store.table("undecodable_messages").read().count() == 1
+
+
+def test_the_integrity_report_finds_what_a_load_let_through(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        calls=[call("a"), call("a", agent_id="gone"), call("b", queue_id=None, sla_met=None, status="lost")],
+        agents=[agent("ann"), agent("ann", email="x" * 101), agent("bea", email="ann@example.test")],
+        queues=[queue("sales"), queue("sales", queue_name=None)],
+        global_metrics=[metric(1, "calls_count", 1)] * 3,
+    )
+    report = ingest.store_integrity_report(spark, folder)
+    assert tuples(report.where("violations > 0")) == [
+        ("agents", "repeated_email", 3, 1),
+        ("agents", "repeated_key", 3, 1),
+        ("agents", "too_long", 3, 1),
+        ("calls", "bad_status", 3, 1),
+        ("calls", "missing_value", 3, 1),
+        ("calls", "repeated_key", 3, 1),
+        ("calls", "unknown_agent", 3, 1),
+        ("calls", "unknown_queue", 3, 1),
+        ("global_metrics", "repeated_key", 3, 2),
+        ("queues", "missing_value", 2, 1),
+        ("queues", "repeated_key", 2, 1),
+    ]
+    assert_matches_sql(report, "store_integrity_report", folder)
+
+
 def test_messages_survive_the_trip_through_kafka_columns(spark):
     sent = topic.to_kafka_records(intake.call_messages(frame(spark, "calls", [call("é")])))
     received = topic.from_kafka_records(
@@ -149,9 +164,8 @@ def test_a_bulk_load_counts_its_rows_and_can_be_repeated(spark, store):
 @pytest.mark.parametrize("at_most", [None, 3, admission.MAX_BROADCAST_IDS + 1])
 def test_stored_ids_are_ignored_whatever_the_size_of_the_batch(spark, at_most):
     events = frame(spark, "call_events", [event(1, "old"), event(3, "new"), event(2, "new")])
-    assert tuples(
-        admission.unstored(events, frame(spark, "calls", [call("old")]), at_most), "event_id"
-    ) == [(2,)]
+    new = admission.unstored(events, frame(spark, "calls", [call("old")]), at_most)
+    assert tuples(new, "event_id") == [(2,)]
 
 
 def test_a_replay_recovers_what_became_valid_and_leaves_the_rest(spark, store):

@@ -16,8 +16,7 @@ from ringmeter.sources.topic import FolderTopic
 from ringmeter.streaming import runner, services, windows
 from ringmeter.streaming.live import read_snapshot, snapshot_table, start_snapshot
 from tests.compare import records, run_sql, tuples
-from tests.rows import at, event, frame, write_file
-from tests.test_ingest import payload, request
+from tests.rows import at, event, frame, payload, request, write_file
 
 
 @pytest.fixture
@@ -44,9 +43,8 @@ def topic(spark, tmp_path):
 )
 def test_an_agents_state_lapses_to_the_microsecond(spark, divisor, micros, state):
     events = frame(spark, "call_events", [event(1, talk_seconds=100, wrap_up_seconds=50)])
-    judged = live.with_agent_state(
-        live.last_per_agent(events), at(micros=micros), LiveSettings(time_divisor=divisor)
-    )
+    settings = LiveSettings(time_divisor=divisor)
+    judged = live.with_agent_state(live.last_per_agent(events), at(micros=micros), settings)
     assert tuples(judged, "state") == [(state,)]
 
 
@@ -79,9 +77,8 @@ def test_the_trend_starts_at_the_first_arrival(spark):
 def test_a_snapshot_is_served_for_thirty_seconds(spark, topic, tmp_path):
     location = str(tmp_path / "snapshot")
     assert read_snapshot(spark, location).isEmpty()
-    start_snapshot(
-        topic.stream(), location, str(tmp_path / "checkpoint"), LiveSettings(total_agents=3)
-    ).awaitTermination()
+    settings = LiveSettings(total_agents=3)
+    start_snapshot(topic.stream(), location, str(tmp_path / "checkpoint"), settings).awaitTermination()
 
     (stored,) = records(snapshot_table(spark, location).read())
     assert (stored["events_processed"], stored["buffer_size"], stored["updated_at"]) == (2, 2, at())
@@ -119,9 +116,8 @@ def test_events_after_their_interval_has_closed_are_set_aside(spark, store, tmp_
     events, location = stream_files(spark, str(tmp_path / "in"), CALL_EVENTS), str(tmp_path / "out")
     known = store.table("agents").read(), store.table("queues").read()
     windows.start_closed_intervals(events, *known, location, str(tmp_path / "checkpoint")).awaitTermination()
-    assert tuples(
-        windows.closed_intervals_table(spark, location).read(), "interval_start", "calls_count"
-    ) == [(at(), 1)]
+    closed = windows.closed_intervals_table(spark, location).read()
+    assert tuples(closed, "interval_start", "calls_count") == [(at(), 1)]
     assert tuples(windows.late_events_table(spark, location).read(), "event_id") == [(1,)]
 
 
@@ -134,10 +130,8 @@ def test_catching_up_again_takes_only_what_is_new(spark, store, tmp_path):
     first = tuples(deployment.catch_up())
     write_file(tmp_path / "in" / "2.parquet", "intake_requests", [request(2, payload("a"))])
     assert tuples(deployment.catch_up()) == first
-    assert (
-        store.table("calls").read().count(),
-        store.table("global_metrics").read().count(),
-    ) == (1, len(first))
+    assert store.table("calls").read().count() == 1
+    assert store.table("global_metrics").read().count() == len(first)
 
 
 def test_a_failing_service_is_restarted_while_the_others_carry_on(spark, tmp_path):

@@ -8,19 +8,13 @@ import pytest
 from ringmeter.functions.measures import OVERALL_KPIS
 from ringmeter.jobs import analyser, daily
 from ringmeter.jobs.dashboard import refresh
-from ringmeter.plans import dashboard, metrics, serving
+from ringmeter.plans import dashboard, metrics, run_history, serving
 from ringmeter.queries.catalogue import QUERIES, plain_sql
 from ringmeter.settings import RunSettings
 from ringmeter.sources.inputs import Inputs
-from tests.compare import assert_matches_sql, assert_same_rows, records, run_sql, tuples
+from tests.compare import assert_matches_sql, records, run_sql, tuples
 from tests.rows import agent, at, call, frame, metric
 
-ARCHIVE_MANIFEST_SQL = """
-    SELECT ended_at::DATE AS day, count(*) AS calls_count, count(DISTINCT queue_id) AS queues,
-        count(DISTINCT agent_id) AS agents, min(ended_at) AS first_ended_at, max(ended_at) AS last_ended_at,
-        sum(talk_seconds)::BIGINT AS talk_seconds, count(*) FILTER (created_at::DATE > day) AS late_calls
-    FROM calls GROUP BY day"""
-
 
 def run(spark, calls, **settings):
     rows = metrics.run_at(frame(spark, "calls", calls), at(), RunSettings(**settings))
@@ -79,6 +73,23 @@ def test_a_repeated_backfill_doubles_nothing(spark, tmp_path):
     assert tuples(analyser.backfill(calls, str(tmp_path)).read()) == first
 
 
+def test_backfilling_a_day_counts_calls_before_midnight_and_keeps_other_days(spark, tmp_path):
+    def marks(table):
+        runs = table.read().where(serving.MARKS_RUN).where("time_window = '10m'")
+        return tuples(runs, "calculated_at", "value")
+
+    late_evening = [call(name, ended_at=at(714)) for name in "ab"]
+    analyser.backfill(frame(spark, "calls", late_evening[:1]), str(tmp_path))
+    redone = analyser.backfill(frame(spark, "calls", late_evening), str(tmp_path), days=[date(2025, 3, 9)])
+    assert marks(redone) == [(at(minute), 1 if minute < 720 else 2) for minute in range(714, 725, 2)]
+
+
+def test_computed_runs_pass_their_own_audit(spark, awkward_tables):
+    runs = metrics.backfilled_runs(frame(spark, "calls", awkward_tables["calls"])).selectExpr("*", "0 AS id")
+    findings = tuples(run_history.run_findings(runs), "findings")
+    assert findings == [([],)] * len(findings) and len(findings) > 50
+
+
 def test_display_text_rounds_halves_up_and_marks_missing_values(spark):
     shown = {
         "calls_count": (1234567.5, "1234568"),
@@ -102,9 +113,8 @@ def test_documents_hold_exactly_the_rows_of_the_reads(spark, awkward_dir):
     overall, per_queue = rows_of("latest_overall_metrics"), rows_of("latest_queue_metrics")
     latest, queues = {}, {}
     for row in overall:
-        latest.setdefault(
-            row["time_window"], {"calculated_at": row["calculated_at"]}
-        )[row["name"]] = row["value"]
+        window = latest.setdefault(row["time_window"], {"calculated_at": row["calculated_at"]})
+        window[row["name"]] = row["value"]
     for row in per_queue:
         queues.setdefault(row["time_window"], {}).setdefault(row["queue_id"], {})[row["name"]] = row["value"]
     for window in bodies["latest"].values():
@@ -151,7 +161,7 @@ def test_daily_totals_resume_and_take_each_day_once(spark, awkward_dir, tmp_path
 def test_the_archive_manifest_accounts_for_every_call(spark, awkward_dir):
     manifest = QUERIES["calls_archive_by_day"](spark, awkward_dir).toArrow()
     assert min(manifest["file_count"].to_pylist()) >= 1
-    assert_same_rows(manifest.drop_columns("file_count"), run_sql(ARCHIVE_MANIFEST_SQL, awkward_dir))
+    assert_matches_sql(manifest.drop_columns("file_count"), "archive_control_totals", awkward_dir)
 
 
 def test_archiving_a_day_again_replaces_only_that_day(spark, tmp_path):

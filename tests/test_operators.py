@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ringmeter.operators.asof import with_latest, with_next
-from ringmeter.operators.frequent import frequent_values, is_hot
+from ringmeter.operators.asof import not_followed, with_latest, with_next
+from ringmeter.operators.frequent import frequent_values
 from ringmeter.operators.graphs import component_roots, follow_chains
+from ringmeter.operators.hot_keys import HOT_ROWS_SETTING, blocks_of_hot_keys
 from ringmeter.operators.keyed import attach, numbered
 from ringmeter.operators.quantiles import nearest_rank_quantiles
-from ringmeter.operators.scan import Running, minutes_of_hot_keys, with_running
+from ringmeter.operators.scan import Running, with_running
 from ringmeter.operators.trailing import trailing
 from tests.compare import records, tuples
 from tests.rows import at
@@ -41,14 +42,15 @@ def place(row):
     return row["time"], row["id"]
 
 
-@pytest.mark.parametrize("blocks", ["hot keys", "every instant", "none"])
+@pytest.mark.parametrize("blocks", ["hot keys", "every instant", "null", "none"])
 def test_running_aggregates_do_not_depend_on_the_blocks(spark, blocks):
     rows = skewed_rows(1)
     given = table(spark, rows)
     block = {
-        "hot keys": minutes_of_hot_keys(given, "key", "time"),
+        "hot keys": blocks_of_hot_keys(given, "key", "time"),
         "every instant": F.unix_micros("time"),
-        "none": F.lit(None).cast("long"),
+        "null": F.lit(None).cast("long"),
+        "none": None,
     }[blocks]
     columns = {
         "total": Running("sum", "value", "through"),
@@ -78,15 +80,29 @@ def test_as_of_joins_find_the_nearest_record(spark):
         assert (row["latest"] and place(row["latest"])) == max(set(same_key) - set(later), default=None)
 
 
+@pytest.mark.parametrize("within", [timedelta(minutes=1), timedelta(seconds=30), timedelta(seconds=97.5)])
+def test_a_row_is_followed_by_a_record_after_it_and_up_to_the_bound(spark, within):
+    rows, others = skewed_rows(2), skewed_rows(3, count=30)
+
+    def is_followed(row):
+        gaps = [other["time"] - row["time"] for other in others if row["key"] and other["key"] == row["key"]]
+        return any(timedelta(0) < gap <= within for gap in gaps)
+
+    alone = not_followed(table(spark, rows), table(spark, others), "key", "time", within)
+    assert tuples(alone, "id") == [(row["id"],) for row in rows if not is_followed(row)]
+
+
+@pytest.mark.parametrize("block", [None, timedelta(seconds=10)])
 @pytest.mark.parametrize("span", [timedelta(minutes=5), timedelta(seconds=30), timedelta(seconds=97.5)])
-def test_trailing_spans_exclude_their_start_and_include_their_end(spark, span):
+def test_trailing_spans_exclude_their_start_and_include_their_end(spark, span, block):
     rows = skewed_rows(4)
-    given = table(spark, rows).selectExpr("time", "value AS total", "value AS highest")
+    given = table(spark, rows).groupBy("time").agg(F.sum("value"), F.max("value"))
     expected = []
     for time in sorted({row["time"] for row in rows}):
         values = [row["value"] for row in rows if time - span < row["time"] <= time]
         expected.append((time, sum(values), max(values)))
-    assert tuples(trailing(given, "time", span, {"total": "sum", "highest": "max"})) == expected
+    instants = given.toDF("time", "total", "highest")
+    assert tuples(trailing(instants, "time", span, {"total": "sum", "highest": "max"}, block)) == expected
 
 
 def test_quantiles_are_values_at_exact_places(spark):
@@ -122,7 +138,20 @@ def test_frequent_values_keep_their_bounds_when_the_sketches_overflow(spark):
     }
     assert found.keys() == {-1, -2}
     assert 100_000 <= found[-1] <= 100_750 and 3000 <= found[-2] <= 3750
-    assert tuples(rows.where(is_hot(rows, "key")).distinct()) == [(-1,)]
+
+
+def test_only_hot_keys_are_cut_and_a_burst_is_cut_finer(spark, configured):
+    # Key -1 is spread over days, key -2 falls into ten seconds, and all others occur once.
+    rows = spark.range(300_000, numPartitions=7).selectExpr(
+        "if(id % 3 = 0, id, -(id % 3)) AS key",
+        "timestamp_millis(if(id % 3 = 2, id div 30, id * 1000)) AS time",
+    )
+    with configured({HOT_ROWS_SETTING: "10000"}):
+        blocked = rows.withColumn("block", blocks_of_hot_keys(rows, "key", "time"))
+    assert tuples(blocked.where("block IS NOT NULL").select("key").distinct()) == [(-2,), (-1,)]
+    assert tuples(blocked.groupBy("key", "block").count().agg(F.max("count"))) == [(20,)]
+    with configured({HOT_ROWS_SETTING: "200000"}):
+        assert blocks_of_hot_keys(rows, "key", "time") is None
 
 
 def test_components_of_a_long_path_a_star_and_a_ring(spark):

@@ -96,7 +96,10 @@ JOBS = {
         stored(alerts.overdue_callbacks_table),
     ),
     "stream_caller_sessions": Job(
-        "calls", (), plain(sessions.start_caller_sessions), stored(sessions.sessions_table, sessions.SESSIONS)
+        "calls",
+        (),
+        plain(sessions.start_caller_sessions),
+        lambda spark, work: sessions.read_sessions(spark, work.output),
     ),
 }
 
@@ -113,8 +116,8 @@ def in_three_parts(rows, order):
 def fail_after_each_commit(patch):
     commit = Table._commit
 
-    def commit_then_fail(table, folders, step=None):
-        commit(table, folders, step)
+    def commit_then_fail(table, added, removed=(), step=None):
+        commit(table, added, removed, step)
         if step:
             raise RuntimeError("stopped on purpose")
 

@@ -63,7 +63,7 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(open_table, ro
     stale = open_table()
     open_table().append(rows(2))
     assert ids(stale.read()) == [1]
-    assert ids(open_table().read_added_since(stale)) == [2]
+    assert ids(open_table().read()) == [1, 2]
     with pytest.raises(ConcurrentChange):
         stale.append(rows(3))
     assert ids(stale.refresh().read()) == [1, 2]
@@ -96,8 +96,10 @@ def test_adopted_files_are_used_in_place_and_never_changed(open_table, rows, tmp
     table = open_table(reader_grace=timedelta(0))
     table.adopt(str(source))
     assert ids(table.read({BY_HOUR.period_at(at(60))})) == [60]
+    table.append(rows(1))
+    assert ids(table.read_written()) == [1]
     table.replace_periods({BY_HOUR.period_at(at(60))}, rows(61))
-    assert ids(table.read()) == [0, 61]
+    assert ids(table.read()) == [0, 1, 61]
     assert source.read_bytes() == content
 
 
@@ -110,6 +112,39 @@ def test_compacting_merges_the_files_of_closed_periods(open_table, rows):
     assert len(table.read().inputFiles()) == 1 + 3
 
 
+@pytest.fixture
+def scattered(open_table, rows):
+    """A table whose first hour lies in two folders."""
+    table = open_table()
+    table.append(rows(0))
+    table.append(rows(1))
+    return table
+
+
+def test_compacting_keeps_rows_that_are_appended_meanwhile(scattered, open_table, rows):
+    open_table().append(rows(2), Step("stream", 7))
+    assert scattered.compact(before=at(60)) == 1
+    assert ids(open_table().read()) == [0, 1, 2]
+    assert open_table().has_applied(Step("stream", 7))
+
+
+def test_compacting_does_not_bring_back_rows_that_are_deleted_meanwhile(scattered, open_table):
+    open_table().delete_before(at(1))
+    with pytest.raises(ConcurrentChange):
+        scattered.compact(before=at(60))
+    assert ids(open_table().read()) == [1]
+
+
+@pytest.mark.parametrize(("small_below", "files"), [(2**20, 2), (1, 4)])
+def test_an_appending_writer_merges_its_small_folders(open_table, rows, monkeypatch, small_below, files):
+    monkeypatch.setattr("ringmeter.sources.table.APPENDS_PER_MERGE", 4)
+    monkeypatch.setattr("ringmeter.sources.table.SMALL_FOLDER_BYTES", small_below)
+    table = open_table()
+    assert [ids(table.append(rows(minute))) for minute in range(4)] == [[0], [1], [2], [3]]
+    assert ids(open_table().read()) == [0, 1, 2, 3]
+    assert len(open_table().read().inputFiles()) == files
+
+
 def test_a_writer_discards_only_what_it_wrote_itself(open_table, rows):
     open_table().append(rows(1))
     table = open_table(reader_grace=timedelta(0))

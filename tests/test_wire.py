@@ -25,6 +25,9 @@ DECODING = {
     '{"\\u0071ueue":"\\"\\\\\\n\\ud834\\udd1e~"}': {"queue": '"\\\n𝄞~'},
     '{"tal\N{KELVIN SIGN}_seconds":"x"}': {},
     '{"extra":{"status":1,"status":[{}]},"malformed":1,"end":true}': {},
+    '{"a":[[[[{"b":"]}"}]]]],"queue":"q"}': {"queue": "q"},
+    '{"":-1.5e+3,"events":{"queue":7},"queue":"q","queue_2":false}': {"queue": "q"},
+    '{"sentiment_score":-2.5e-05}': {"sentiment_score": -2.5e-05},
     '{"wait_seconds":-2147483648,"talk_seconds":-0}': {"wait_seconds": -(2**31)},
     '{"sentiment_score":25e-2}': {"sentiment_score": 0.25},
     '{"sentiment_score":7,"status":"unheard of"}': {"sentiment_score": 7.0, "status": "unheard of"},
@@ -39,6 +42,7 @@ NOT_DECODING = [
     *("{}]", "{}]}", '{}],[{"end":true}]]}', '{}],"x":[{}', "{'call_id':'a'}", '{"call_id":"a",}'),
     *('{"call_id":"a" "queue":"b"}', '{"call_id":"a\nb"}', '{"call_id":"\\x"}', '{"x":"\\,"y":1}'),
     *('{"call_id":417}', '{"call_id":true}', '{"queue":["a"]}', '{"queue":{}}', '{"x":NaN}', '{"x":[1,]}'),
+    *('{"x":{"y":1]}', '{"x":{"y":"\\q"}}', '{"x":{"y"}}', '{"x":tru}', '{"x":01}', '{"x":[]]}', '{"x":{}}}'),
     *(
         f'{{"wait_seconds":{bad}}}'
         for bad in ("3.5", "3.0", "1e2", '"12"', '""', "true", "007", "2147483648")
@@ -146,7 +150,8 @@ def test_randomly_damaged_messages_decode_as_in_plain_python(spark, sound_payloa
 def test_a_batch_is_taken_or_refused_as_a_whole(spark, sound_payloads):
     draw = random.Random(2)
     bodies = [damaged(draw, f"[{' , '.join(draw.sample(sound_payloads, 3))}]") for _ in range(1000)]
-    bodies += ["[]", "null", "[null,{}]", "[[]]", "[{}],[]", "[]]", "[{}]}", "[{},]", *NOT_DECODING]
+    bodies += ["[]", " null\n", "[null,{}]", "[[]]", "[{}],[]", "[]]", "[{}]}", "[{},]", *NOT_DECODING]
+    bodies += ["null", "\fnull", "null null", "NULL"]
     answers = records(intake.responses(judge_batches(spark, bodies)).orderBy("request_id"))
     for body, answer in zip(bodies, answers, strict=True):
         events = expected_batch(body)
