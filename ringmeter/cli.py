@@ -19,7 +19,7 @@ from ringmeter.settings import DEFAULT_LIVE, DEFAULT_RUNS, LiveSettings, RunSett
 from ringmeter.sources.inputs import Inputs
 from ringmeter.sources.readers import read_files, stream_files
 from ringmeter.sources.store import REQUIRED_TABLES, TABLES, Store
-from ringmeter.sources.topic import open_topic
+from ringmeter.sources.topic import Topic, open_topic
 from ringmeter.streaming import alerts, intake, live, schedule, services, sessions, windows
 from ringmeter.streaming.history import start_ingest
 
@@ -62,6 +62,7 @@ _OPTIONS = {
     "--feed": {"help": "folder to which newly stored calls are also published, for other streams"},
     "--checkpoint": {"required": True, "help": "folder for the restart state"},
     "--every": {"type": _seconds, "help": "seconds between micro-batches; without it, catch up and stop"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog in steps; files must be in arrival order"},
     "--at": {"type": _moment, "help": "ISO time, in UTC unless it has a zone"},
     "--day": {"type": date.fromisoformat, "action": "append", "help": "a day to write; by default all"},
     "--through": {"type": date.fromisoformat, "help": "last complete day; by default yesterday"},
@@ -72,7 +73,8 @@ _OPTIONS = {
 }
 _STORE = ("--store", "--table")
 _INPUT = ("--input", "--format")
-_STREAM = ("--checkpoint", "--every")
+_BACKLOG = ("--checkpoint", "--files-per-batch")
+_STREAM = (*_BACKLOG, "--every")
 _RUNS = ("--beat", "--retention")
 _LIVE = ("--total-agents", "--time-divisor")
 
@@ -100,7 +102,11 @@ def _read(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
-    return stream_files(spark, args.input, INPUT_TABLES[table], args.format)
+    return stream_files(spark, args.input, INPUT_TABLES[table], args.format, args.files_per_batch)
+
+
+def _topic(spark: SparkSession, args: Namespace) -> Topic:
+    return open_topic(spark, args.topic, args.files_per_batch)
 
 
 def _runs(args: Namespace) -> RunSettings:
@@ -112,7 +118,7 @@ def _live(args: Namespace) -> LiveSettings:
 
 
 def _deployment(spark: SparkSession, args: Namespace) -> services.Deployment:
-    requests, topic = _stream(spark, args, "intake_requests"), open_topic(spark, args.topic)
+    requests, topic = _stream(spark, args, "intake_requests"), _topic(spark, args)
     store = _store(spark, args)
     return services.Deployment(requests, topic, store, args.checkpoint, _runs(args), _live(args))
 
@@ -167,14 +173,14 @@ def _roster_history(spark: SparkSession, args: Namespace) -> None:
 @_command("intake", *_INPUT, "--topic", *_STORE, *_STREAM)
 def _intake(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish the events of a request log to the topic."""
-    requests, topic = _stream(spark, args, "intake_requests"), open_topic(spark, args.topic)
+    requests, topic = _stream(spark, args, "intake_requests"), _topic(spark, args)
     return intake.start_publishing(requests, topic, _store(spark, args), args.checkpoint, args.every)
 
 
 @_command("ingest", "--topic", *_STORE, *_STREAM, "--feed")
 def _ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Store each call of the topic once in the call history."""
-    messages = open_topic(spark, args.topic).stream()
+    messages = _topic(spark, args).stream()
     return start_ingest(messages, _store(spark, args), args.checkpoint, args.every, args.feed)
 
 
@@ -231,7 +237,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 @_command("live", "--topic", "--output", *_STREAM, *_LIVE)
 def _live_snapshot(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the live snapshot of the topic; with --every, on the wall clock."""
-    messages, now = open_topic(spark, args.topic).stream(), clock.now if args.every else None
+    messages, now = _topic(spark, args).stream(), clock.now if args.every else None
     return live.start_snapshot(messages, args.output, args.checkpoint, _live(args), args.every, now)
 
 
@@ -299,13 +305,13 @@ def _overdue_callbacks(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return alerts.start_overdue_callbacks(events, args.output, args.checkpoint, every=args.every)
 
 
-@_command("catch-up", *_INPUT, "--topic", *_STORE, "--checkpoint", *_RUNS, *_LIVE)
+@_command("catch-up", *_INPUT, "--topic", *_STORE, *_BACKLOG, *_RUNS, *_LIVE)
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Take the waiting requests through the topic and the history to one metric run."""
     _deployment(spark, args).catch_up()
 
 
-@_command("services", *_INPUT, "--topic", *_STORE, "--checkpoint", *_RUNS, *_LIVE)
+@_command("services", *_INPUT, "--topic", *_STORE, *_BACKLOG, *_RUNS, *_LIVE)
 def _services(spark: SparkSession, args: Namespace) -> None:
     """Run intake, history, live snapshot, metric runs and dashboard until interrupted."""
     services.keep_running(_deployment(spark, args).services())

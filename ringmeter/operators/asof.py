@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringmeter.functions.clock import shifted, slot_number
-from ringmeter.operators.hot_keys import blocks_of_hot_keys
+from ringmeter.operators.hot_keys import with_running_per_key
 from ringmeter.operators.keyed import attach
-from ringmeter.operators.scan import Running, with_running
+from ringmeter.operators.scan import Running
 
 
 def _nearest(
@@ -28,11 +28,9 @@ def _nearest(
         records.where(f"{key} IS NOT NULL").select(key, *placed, F.struct(*content).alias("_record")),
         allowMissingColumns=True,
     )
-    # At the same place a record, whose flag is null, comes before a row.
-    order = [*row_place, "_is_row"]
     nearest = Running("min", "_record", "after") if looking_ahead else Running("max", "_record", "before")
-    block = blocks_of_hot_keys(timeline, key, row_place[0])
-    scanned = with_running(timeline, [key], order, block, {name: nearest})
+    # At the same place a record, whose flag is null, comes before a row.
+    scanned = with_running_per_key(timeline, key, [*row_place, "_is_row"], {name: nearest})
     return scanned.where("_is_row").select(*rows.columns, name)
 
 

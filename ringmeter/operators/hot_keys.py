@@ -1,47 +1,81 @@
-"""Finding the keys whose rows are too many to be sorted in one task, and cutting them along the clock."""
+"""Running aggregates for keys of unknown size: those too large for one task are found and cut into blocks."""
+
+import json
+import random
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from ringmeter.functions.clock import MILLISECOND, MINUTE, floor_to
+from ringmeter.functions.clock import RFC_3339_OPTIONS
+from ringmeter.operators.scan import Running, with_running
 
-# A key with fewer rows than this session setting is never split, whatever its share.
+# A key with fewer rows than this session setting is not worth splitting, whatever its share.
 HOT_ROWS_SETTING = "spark.ringmeter.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
-
-# The sample is as large as it takes to see this many rows of a key that is just hot.
-_SAMPLED_ROWS = 200
-_BEFORE_ALL_TIME = -(2**63)
+DEFAULT_HOT_ROWS = 200_000
 
+# The sample grows with the number of shuffle partitions up to a fixed size, and never with the data.
+_SAMPLED_PER_PARTITION = 100
+_LARGEST_SAMPLE = 200_000
+# What is drawn this often would fill a good part of a shuffle partition by itself.
+_HOT_DRAWS = 32
 
-def _hot_groups(rows: DataFrame, groups: list[Column]) -> list[int]:
-    """The hashes, among ``groups``, of those that would fill over half a shuffle partition.
 
-    So there are at most two per shuffle partition and kind of group, however large the input.
-    """
+def _draw_hot_rows(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[set[int], list[dict]]:
+    """The hashes of the hot keys, and the ``order`` columns of their sampled rows as JSON values."""
     conf = rows.sparkSession.conf
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
     hot_rows = int(conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS / hot_rows)
+    total = rows.count()
+    if total < hot_rows:
+        return set(), []
 
-    # Every row is also counted under a null group, which yields the total and comes out on top.
-    sampled = rows.sample(fraction, seed=0).select(F.explode(F.array(F.lit(None), *groups)).alias("group"))
-    large = sampled.groupBy("group").count().where(F.col("count") >= hot_rows * fraction)
-    sizes = dict(large.orderBy(F.desc("count"), "group").take(1 + 2 * partitions * len(groups)))
-    total = sizes.pop(None, 0)
-    return [group for group, size in sizes.items() if 2 * partitions * size >= total]
+    size = min(_SAMPLED_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _LARGEST_SAMPLE)
+    drawn = rows.sample(min(size / total, _HOT_DRAWS / hot_rows, 1.0), seed=0)
+    sample = drawn.select(F.xxhash64(key), F.to_json(F.struct(*order), RFC_3339_OPTIONS)).collect()
+    hot = {hashed for hashed, draws in Counter(hashed for hashed, _ in sample).items() if draws >= _HOT_DRAWS}
+    return hot, [json.loads(place) for hashed, place in sample if hashed in hot]
 
 
-def blocks_of_hot_keys(rows: DataFrame, key: str, time: str) -> Column | None:
-    """Blocks for ``with_running`` that cut hot keys into minutes, and hot minutes into milliseconds.
+def _with_cuts_passed(rows: DataFrame, place: Column, cuts: Sequence) -> DataFrame:
+    """Raise ``_passed`` from 0 to the number of ``cuts`` at or before each row's place; null stays null.
 
-    Other keys stay whole, and the result is None if no key is hot. This runs a job that counts a sample of
-    the two columns. The sample decides only how work is divided; no result depends on it.
+    This is a binary search with one projection per step, since a loop function would not be compiled.
     """
-    minute = floor_to(time, MINUTE)
-    whole_key, key_and_minute = F.xxhash64(key), F.xxhash64(key, minute)
-    hot = _hot_groups(rows.select(key, time), [whole_key, key_and_minute])
-    if not hot:
-        return None
-    start = F.when(key_and_minute.isin(hot), floor_to(time, MILLISECOND)).otherwise(minute)
-    return F.when(whole_key.isin(hot), F.coalesce(F.unix_micros(start), F.lit(_BEFORE_ALL_TIME)))
+    rows = rows.withColumn("_place", place)
+    parsed = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.schema["_place"].dataType))
+    rows = rows.withColumn("_cuts", F.sort_array(parsed))
+    for bit in reversed(range(len(cuts).bit_length())):
+        ahead = f"_passed + {2**bit}"
+        rows = rows.withColumn("_passed", F.expr(f"if(get(_cuts, {ahead} - 1) <= _place, {ahead}, _passed)"))
+    return rows.drop("_place", "_cuts")
+
+
+def with_running_per_key(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    columns: Mapping[str, Running],
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Add running aggregates per key, by a time and its tie-breaks in ``order``. Full ties go either way.
+
+    Hot keys are cut at their sampled rows, so blocks are about even however the rows bunch up. The sample
+    takes two small jobs, on ``sample_from`` if that is cheaper to compute than ``rows``. It decides only
+    how the work is divided: any sample gives a right result.
+    """
+    hashes, drawn = _draw_hot_rows(rows if sample_from is None else sample_from, key, order)
+    if not hashes:
+        return with_running(rows, [key], order, columns)
+
+    place, cuts = F.col(order[0]), [row.get(order[0]) for row in drawn]
+    if max(Counter(cuts).values()) >= _HOT_DRAWS:
+        # A single instant is hot as well. Its rows are divided by their tie-breaks, and then by a salt.
+        place = F.struct(*order, F.pmod(F.hash(*rows.columns), len(drawn)).alias("_salt"))
+        salts = random.Random(0).sample(range(len(drawn)), len(drawn))
+        cuts = [row | {"_salt": salt} for row, salt in zip(drawn, salts)]
+
+    is_hot = F.xxhash64(key).isin(*hashes)
+    blocked = _with_cuts_passed(rows.withColumn("_passed", F.when(is_hot, 0)), place, cuts)
+    return with_running(blocked, [key], order, columns, F.col("_passed"), is_hot).drop("_passed")

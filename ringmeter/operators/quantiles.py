@@ -21,7 +21,7 @@ def nearest_rank_quantiles(
     rising ranges. ``percents`` names the result columns.
     """
     counts = {"through": Running("sum", "count", "through"), "above": Running("sum", "count", "after")}
-    ranked = with_running(histogram, keys, ["value"], block, counts)
+    ranked = with_running(histogram, keys, ["value"], counts, block)
     quantiles = [
         F.expr(f"min(value) FILTER (WHERE through * 100 >= total * {percent}) AS {name}")
         for name, percent in percents.items()

@@ -1,6 +1,6 @@
 """Running sums, minima and maxima per key, for keys too large for one task.
 
-A plain window sorts all rows of a key in one task. Here a key's order is cut into blocks, such as minutes.
+A plain window sorts all rows of a key in one task. Here a key's order is cut into blocks, such as hours.
 Each block is scanned by itself, behind one extra row that carries what the key's other blocks contribute.
 The only window over a whole key runs on one row per block.
 """
@@ -38,7 +38,7 @@ def _carry_rows(blocked: DataFrame, keys: Sequence[str], columns: Mapping[str, R
         other_blocks = _over(keys, ["_block"], "after" if side == "after" else "before")
         totals.append(F.expr(f"{function}(_{name}) AS _{name}"))
         carried.append(f"{function}(_{name}) {other_blocks} AS _{name}")
-    per_block = blocked.where("_block IS NOT NULL").groupBy(*keys, "_block").agg(*totals)
+    per_block = blocked.groupBy("_block", *keys).agg(*totals)
     return per_block.selectExpr(*keys, "_block", *carried, "false AS _is_given")
 
 
@@ -46,19 +46,21 @@ def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column | None,
     columns: Mapping[str, Running],
+    block: Column | None = None,
+    is_cut: Column | str = "true",
 ) -> DataFrame:
     """Add running aggregates per key, in the ascending order of the ``order`` columns.
 
-    ``block`` must never decrease along that order. A key for which it is null is scanned whole, and
-    without it all are. The rows are shuffled once, but with blocks they are read twice.
+    ``block`` must never decrease along that order; without it each key is scanned whole. The rows are
+    shuffled once, and those for which ``is_cut`` holds are read twice. Any other key must be a single block.
     """
     values = [f"{running.value} AS _{name}" for name, running in columns.items()]
     scanned, partition = rows.selectExpr("*", *values, "true AS _is_given"), keys
     if block is not None:
         blocked, partition = scanned.withColumn("_block", block), [*keys, "_block"]
-        scanned = blocked.unionByName(_carry_rows(blocked, keys, columns), allowMissingColumns=True)
+        carries = _carry_rows(blocked.where(is_cut), keys, columns)
+        scanned = blocked.unionByName(carries, allowMissingColumns=True)
 
     results = [
         f"{function}(_{name}) {_over(['_hash', *partition], order, side, leading=['_is_given'])} AS {name}"

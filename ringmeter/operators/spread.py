@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 
 def spread_out(rows: DataFrame) -> DataFrame:
-    """``rows``, shuffled by size over the idle cores if they come in fewer partitions than there are cores.
+    """``rows``, shuffled evenly over the cores unless they come in more partitions than there are cores.
 
-    That is the case for one file or a few topic partitions. Large inputs and streams are left as they are.
+    A few topic partitions, or a file with few row groups, would leave most cores idle. Such an input has
+    at most one split per core, so the shuffle is small. Large inputs and streams are left as they are.
     """
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= rows.sparkSession.sparkContext.defaultParallelism:
+    if rows.isStreaming or rows.rdd.getNumPartitions() > rows.sparkSession.sparkContext.defaultParallelism:
         return rows
     return rows.hint("rebalance")

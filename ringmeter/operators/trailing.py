@@ -38,5 +38,5 @@ def trailing(
         results[name] = F.expr(_COMBINED[function].format(name))
 
     blocks = slot_number("_at", block) if block else None
-    scanned = with_running(moves, ["_slot"], ["_at", "_enters"], blocks, parts)
+    scanned = with_running(moves, ["_slot"], ["_at", "_enters"], parts, blocks)
     return scanned.where("_enters").withColumns({time: F.col("_at"), **results}).select(*instants.columns)

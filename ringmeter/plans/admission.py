@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ringmeter import schemas
 from ringmeter.functions import rules
 from ringmeter.functions.wire import filled_field
-from ringmeter.operators.keyed import first_per_key
+from ringmeter.operators.keyed import attach, first_per_key
 
 # The most call ids that are ever broadcast. A valid id has at most 200 bytes, which makes 100 MB.
 MAX_BROADCAST_IDS = 500_000
@@ -38,10 +38,10 @@ def filled(events: DataFrame) -> DataFrame:
 
 def with_references(events: DataFrame, agents: DataFrame, queues: DataFrame) -> DataFrame:
     """Add ``known_queue`` and ``known_agent``, null where they are not stored. Inactive ones are known."""
-    known_queues = queues.selectExpr("queue_id AS known_queue")
-    known_agents = agents.selectExpr("agent_id AS known_agent")
-    with_queue = events.join(known_queues, F.expr(f"{filled_field('queue')} = known_queue"), "left")
-    return with_queue.join(known_agents, F.expr("agent_id = known_agent"), "left")
+    known_queues = queues.selectExpr("queue_id", "true AS known_queue")
+    known_agents = agents.selectExpr("agent_id", "true AS known_agent")
+    keyed = events.withColumn("queue_id", F.expr(filled_field("queue")))
+    return attach(attach(keyed, known_queues, ["queue_id"]), known_agents, ["agent_id"]).drop("queue_id")
 
 
 def judge(events: DataFrame, agents: DataFrame, queues: DataFrame) -> DataFrame:

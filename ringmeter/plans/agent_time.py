@@ -21,21 +21,20 @@ from ringmeter.functions.clock import (
     ticks,
 )
 from ringmeter.functions.measures import percent, summed, tallies
-from ringmeter.operators.hot_keys import blocks_of_hot_keys
-from ringmeter.operators.scan import Running, with_running
+from ringmeter.operators.hot_keys import with_running_per_key
+from ringmeter.operators.scan import Running
 from ringmeter.plans.workforce import handled_by_agents
 
 
 def _conversations(calls: DataFrame, *keep: str) -> DataFrame:
     timed = handled_by_agents(calls).where("answered_at < ended_at")
-    return timed.select("agent_id", "answered_at", "ended_at", *keep)
+    return timed.select("agent_id", "answered_at", "call_id", "ended_at", *keep)
 
 
-def _with_busy_until(conversations: DataFrame) -> DataFrame:
+def _with_busy_until(conversations: DataFrame, *tie_breaks: str) -> DataFrame:
     """Add the latest end of the agent's earlier conversations; null for their first."""
     busy_until = {"busy_until": Running("max", "ended_at", "before")}
-    block = blocks_of_hot_keys(conversations, "agent_id", "answered_at")
-    return with_running(conversations, ["agent_id"], ["answered_at"], block, busy_until)
+    return with_running_per_key(conversations, "agent_id", ["answered_at", *tie_breaks], busy_until)
 
 
 def hourly_occupancy(calls: DataFrame) -> DataFrame:
@@ -55,7 +54,8 @@ def hourly_occupancy(calls: DataFrame) -> DataFrame:
 
 def work_sessions(calls: DataFrame, longest_break: timedelta = HALF_HOUR) -> DataFrame:
     """Each agent's sessions: runs of calls with no pause above ``longest_break`` between them."""
-    gaps = _with_busy_until(_conversations(calls, "queue_id", "talk_seconds")).withColumns(
+    # With the queue as a tie-break, a task that is run again marks the same piece as opening its session.
+    gaps = _with_busy_until(_conversations(calls, "queue_id", "talk_seconds"), "queue_id").withColumns(
         {
             "continues": F.col("answered_at") <= shifted("busy_until", longest_break),
             "idle": seconds_between("busy_until", "answered_at"),
@@ -88,19 +88,14 @@ def overlapping_calls(calls: DataFrame) -> DataFrame:
 
     Answers and ends are swept as steps of +1 and -1, ends first, so pairs of calls are never formed.
     """
-    steps = _conversations(calls, "call_id").selectExpr(
+    steps = _conversations(calls).selectExpr(
         "agent_id",
         """stack(2, answered_at, 1, call_id, ended_at,
                     ended_at, -1, NULL, NULL) AS (instant, step, call_id, ended_at)""",
     )
-    last_end_first = "if(step > 0, struct(-unix_micros(ended_at) AS minus_end, call_id), NULL)"
-    swept = with_running(
-        steps,
-        ["agent_id"],
-        ["instant", "step", "call_id"],
-        blocks_of_hot_keys(steps, "agent_id", "instant"),
-        {"open_calls": Running("sum", "step", "before"), "other": Running("min", last_end_first, "before")},
-    )
+    ends_last = "if(step > 0, struct(-unix_micros(ended_at) AS minus_end, call_id), NULL)"
+    so_far = {"open_calls": Running("sum", "step", "before"), "other": Running("min", ends_last, "before")}
+    swept = with_running_per_key(steps, "agent_id", ["instant", "step", "call_id"], so_far)
     both_open_until = F.least("ended_at", F.expr("timestamp_micros(-other.minus_end)"))
     return swept.where("step > 0 AND open_calls > 0").select(
         "call_id",

@@ -8,6 +8,7 @@ from ringmeter.functions.measures import HANDLE_SECONDS, HAS_NUMBER, INBOUND, pe
 from ringmeter.operators.frequent import frequent_values
 from ringmeter.operators.keyed import attach
 from ringmeter.operators.quantiles import nearest_rank_quantiles
+from ringmeter.sources.scratch import checkpointed
 
 RATING_FACTORS = ("wait_seconds", "hold_seconds", "talk_seconds", "sentiment_score")
 NEGLIGIBLE = 1e-12
@@ -22,7 +23,7 @@ def menu_funnel(calls: DataFrame) -> DataFrame:
     Calls are counted per path before paths are expanded. Depth 0, all calls, is the first steps' parent.
     """
     paths = calls.where("ivr_path != ''").groupBy("ivr_path")
-    steps = (
+    steps = checkpointed(
         paths.agg(*tallies("calls_count", "abandoned", "transferred"))
         .withColumn("steps", F.expr("size(split(ivr_path, '>'))"))
         .withColumn("depth", F.expr("explode(sequence(0, steps))"))

@@ -65,7 +65,7 @@ def request_messages(judged: DataFrame) -> DataFrame:
 
 def call_messages(calls: DataFrame) -> DataFrame:
     """One keyed message per stored call, timed by when the call was stored."""
-    return calls.withColumnRenamed("queue_id", "queue").select(
+    return spread_out(calls).withColumnRenamed("queue_id", "queue").select(
         F.xxhash64("call_id").alias("message_id"),
         F.hash("call_id").alias("position"),
         F.coalesce("created_at", "ended_at").alias("arrived_at"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringmeter.functions import clock, display
 from ringmeter.functions.clock import HOUR, MINUTE, SECOND, ceil_to, seconds_between, shifted, slot_number
-from ringmeter.operators.hot_keys import blocks_of_hot_keys
+from ringmeter.operators.hot_keys import with_running_per_key
 from ringmeter.operators.keyed import attach, last_per_key
 from ringmeter.operators.scan import Running, with_running
 from ringmeter.operators.trailing import trailing
@@ -58,12 +58,12 @@ def _agent_changes(events: DataFrame, settings: LiveSettings) -> DataFrame:
     """
     seen = live.agent_events(events).withColumn("tick", ceil_to("arrived_at", SECOND))
     deciding = live.with_busy_times(last_per_key(seen, ["tick", "agent_id"], arrival_order(events)), settings)
-    with_successor = with_running(
+    with_successor = with_running_per_key(
         deciding.select("agent_id", "tick", "talking_until", "busy_until"),
-        ["agent_id"],
+        "agent_id",
         ["tick"],
-        blocks_of_hot_keys(seen, "agent_id", "tick"),
         {"next_tick": Running("min", "tick", "after")},
+        sample_from=seen,
     )
     ends = {name: F.least(ceil_to(name, SECOND), "next_tick") for name in ("talking_until", "busy_until")}
     return (
@@ -93,7 +93,7 @@ def snapshot_series(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) ->
     differs = """talking != 0 OR wrapping_up != 0
         OR old_buffer IS NULL OR new_buffer.figures != old_buffer.figures"""
     return (
-        with_running(changes, [], ["tick"], slot_number("tick", HOUR), running)
+        with_running(changes, [], ["tick"], running, slot_number("tick", HOUR))
         .where(differs)
         .withColumn("figures", F.coalesce("new_buffer.figures", "old_buffer.figures"))
         .selectExpr("tick AS updated_at", *live.agent_figures(settings), "figures.*")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ringmeter import schemas
 from ringmeter.functions import rules
-from ringmeter.operators.hot_keys import blocks_of_hot_keys
+from ringmeter.operators.hot_keys import with_running_per_key
 from ringmeter.operators.keyed import attach, first_per_key, last_per_key
-from ringmeter.operators.scan import Running, with_running
+from ringmeter.operators.scan import Running
 from ringmeter.sources.scratch import checkpointed
 
 FEED_ORDER = ("submitted_at", "feed_id")
@@ -75,13 +75,12 @@ def roster_versions(agents: DataFrame, accepted: DataFrame) -> DataFrame:
         "agent_id", *FEED_ORDER, F.struct(*TRACKED).alias("state")
     )
     loads = checkpointed(last_per_key(records, ["agent_id", "submitted_at"], ["feed_id"]))
-    per_agent = (["agent_id"], ["submitted_at"], blocks_of_hot_keys(loads, "agent_id", "submitted_at"))
 
     prior = Running("max", "struct(submitted_at, state)", "before")
-    compared = with_running(loads, *per_agent, {"prior": prior})
+    compared = with_running_per_key(loads, "agent_id", ["submitted_at"], {"prior": prior})
     changes = checkpointed(compared.where("NOT state <=> prior.state").drop("prior"))
     columns = {"version": Running("sum", "1", "through"), "valid_to": Running("min", "submitted_at", "after")}
-    return with_running(changes, *per_agent, columns).selectExpr(
+    return with_running_per_key(changes, "agent_id", ["submitted_at"], columns).selectExpr(
         "agent_id", "int(version) AS version", "state.*", "submitted_at AS valid_from", "valid_to"
     )
 

@@ -19,14 +19,15 @@ from ringmeter.functions.clock import (
 )
 from ringmeter.functions.display import sla_band
 from ringmeter.functions.measures import HANDLED, kpi, kpis, percent, summed, tallies
+from ringmeter.sources.scratch import checkpointed
 
 
 def interval_report(calls: DataFrame, queues: DataFrame) -> DataFrame:
     """Every queue's figures for every half hour of each day with calls, and for that day so far."""
-    counted = calls.groupBy("queue_id", floor_to("ended_at", HALF_HOUR).alias("interval_start")).agg(
-        *tallies("calls_count", "handled", "abandoned", "within_sla", "wait_sum")
-    )
-    calendar = calls.agg(F.collect_set(floor_to("ended_at", DAY))).scalar()
+    intervals = calls.groupBy("queue_id", floor_to("ended_at", HALF_HOUR).alias("interval_start"))
+    needed = tallies("calls_count", "handled", "abandoned", "within_sla", "wait_sum")
+    counted = checkpointed(intervals.agg(*needed))
+    calendar = counted.agg(F.collect_set(floor_to("interval_start", DAY))).scalar()
     grid = (
         queues.select("queue_id", calendar.alias("days"))
         .select("queue_id", F.explode("days").alias("day"))
@@ -147,11 +148,10 @@ def volume_anomalies(calls: DataFrame, threshold: float = 5) -> DataFrame:
 
     The deviation is the median absolute one, and at least 1. Days without calls in that hour count as 0.
     """
-    hours = calls.groupBy("queue_id", floor_to("started_at", HOUR).alias("hour_start")).agg(
-        *tallies("calls_count", "abandoned")
-    )
+    per_hour = calls.groupBy("queue_id", floor_to("started_at", HOUR).alias("hour_start"))
+    hours = checkpointed(per_hour.agg(*tallies("calls_count", "abandoned")))
     busy = hours.withColumns({"hour": utc_hour_of_day("hour_start"), "days": F.lit(1)})
-    all_days = calls.agg(F.count_distinct(utc_day("started_at"))).scalar()
+    all_days = hours.agg(F.count_distinct(utc_day("hour_start"))).scalar()
     quiet = (
         busy.groupBy("queue_id", "hour")
         .count()

@@ -29,7 +29,7 @@ def scorecard(calls: DataFrame, agents: DataFrame) -> DataFrame:
     }
     counted = handled_by_agents(calls).groupBy("agent_id").agg(*tallies(*tallies_behind(figures.values())))
     roster = agents.select("agent_id", "full_name", "primary_queue")
-    scored = roster.join(counted, "agent_id", "left").fillna(0)
+    scored = checkpointed(roster.join(counted, "agent_id", "left").fillna(0))
 
     # Ranking a team's distinct counts keeps its agents out of a single task.
     levels = scored.groupBy("primary_queue", "calls_count").agg(

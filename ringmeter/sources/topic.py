@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -93,11 +94,15 @@ class KafkaTopic:
         return from_kafka_records(reader.load())
 
 
-def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``location``."""
+def open_topic(spark: SparkSession, location: str, files_per_batch: int | None = None) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or else in the folder ``location``.
+
+    The options are those of Spark's Kafka connector, such as ``maxOffsetsPerTrigger``.
+    """
     if not location.startswith("kafka://"):
-        return FolderTopic(spark, location.rstrip("/"))
-    brokers, _, name = location.removeprefix("kafka://").partition("/")
-    if not brokers or not name:
+        return FolderTopic(spark, location.rstrip("/"), files_per_batch=files_per_batch)
+    address = urlsplit(location)
+    name = address.path.strip("/")
+    if not address.netloc or not name:
         raise ValueError(f"expected kafka://host:port/name, got {location}")
-    return KafkaTopic(spark, brokers, name)
+    return KafkaTopic(spark, address.netloc, name, dict(parse_qsl(address.query)))

@@ -82,4 +82,4 @@ def read_counters(spark: SparkSession, location: str) -> DataFrame:
     """The counters with the running total of events. Storing it would let one late request change all."""
     total = {"total_events_received": Running("sum", "events_received", "through")}
     minutes = _counters_table(spark, location).read()
-    return with_running(minutes, [], ["minute_start"], slot_number("minute_start", DAY), total)
+    return with_running(minutes, [], ["minute_start"], total, slot_number("minute_start", DAY))

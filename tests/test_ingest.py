@@ -144,6 +144,8 @@ def test_messages_survive_the_trip_through_kafka_columns(spark):
     decoded = intake.decode_messages(received)
     assert tuples(decoded, "message_id", "position", "message_key", "call_id") == [(7, 2, "é", "é")]
     assert topic.open_topic(spark, "kafka://a:1,b:2/calls") == topic.KafkaTopic(spark, "a:1,b:2", "calls")
+    limited = topic.open_topic(spark, "kafka://a:1/calls?maxOffsetsPerTrigger=9")
+    assert limited.options == {"maxOffsetsPerTrigger": "9"}
     with pytest.raises(ValueError):
         topic.open_topic(spark, "kafka://a:1")
 

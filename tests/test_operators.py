@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ringmeter.operators.asof import not_followed, with_latest, with_next
 from ringmeter.operators.frequent import frequent_values
 from ringmeter.operators.graphs import component_roots, follow_chains
-from ringmeter.operators.hot_keys import HOT_ROWS_SETTING, blocks_of_hot_keys
+from ringmeter.operators.hot_keys import HOT_ROWS_SETTING, with_running_per_key
 from ringmeter.operators.keyed import attach, numbered
 from ringmeter.operators.quantiles import nearest_rank_quantiles
 from ringmeter.operators.scan import Running, with_running
@@ -20,6 +20,8 @@ from ringmeter.operators.trailing import trailing
 from tests.compare import records, tuples
 from tests.rows import at
 
+MANY_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+
 
 def table(spark, rows):
     return spark.createDataFrame(pa.Table.from_pylist(rows))
@@ -42,22 +44,20 @@ def place(row):
     return row["time"], row["id"]
 
 
-@pytest.mark.parametrize("blocks", ["hot keys", "every instant", "null", "none"])
+@pytest.mark.parametrize("blocks", ["hot keys", "every instant", "none"])
 def test_running_aggregates_do_not_depend_on_the_blocks(spark, blocks):
     rows = skewed_rows(1)
     given = table(spark, rows)
-    block = {
-        "hot keys": blocks_of_hot_keys(given, "key", "time"),
-        "every instant": F.unix_micros("time"),
-        "null": F.lit(None).cast("long"),
-        "none": None,
-    }[blocks]
     columns = {
         "total": Running("sum", "value", "through"),
         "highest": Running("max", "value", "before"),
         "lowest": Running("min", "value", "after"),
     }
-    result = records(with_running(given, ["key"], ["time", "id"], block, columns))
+    if blocks == "hot keys":
+        result = records(with_running_per_key(given, "key", ["time", "id"], columns))
+    else:
+        block = F.unix_micros("time") if blocks == "every instant" else None
+        result = records(with_running(given, ["key"], ["time", "id"], columns, block))
     assert sorted(row["id"] for row in result) == list(range(len(rows)))
     for row in result:
         before = [
@@ -140,18 +140,34 @@ def test_frequent_values_keep_their_bounds_when_the_sketches_overflow(spark):
     assert 100_000 <= found[-1] <= 100_750 and 3000 <= found[-2] <= 3750
 
 
-def test_only_hot_keys_are_cut_and_a_burst_is_cut_finer(spark, configured):
-    # Key -1 is spread over days, key -2 falls into ten seconds, and all others occur once.
+@pytest.mark.parametrize(("hot_rows", "spread_keys"), [(10_000, [(-2,), (-1,)]), (290_000, [])])
+def test_only_hot_keys_are_spread_over_tasks(spark, configured, hot_rows, spread_keys):
+    # Key -1 lasts for days, key -2 falls on a single instant, and all others are small.
     rows = spark.range(300_000, numPartitions=7).selectExpr(
-        "if(id % 3 = 0, id, -(id % 3)) AS key",
-        "timestamp_millis(if(id % 3 = 2, id div 30, id * 1000)) AS time",
+        "id",
+        "if(id % 3 = 0, id div 30, -(id % 3)) AS key",
+        "timestamp_seconds(if(id % 3 = 2, 5, id)) AS time",
     )
-    with configured({HOT_ROWS_SETTING: "10000"}):
-        blocked = rows.withColumn("block", blocks_of_hot_keys(rows, "key", "time"))
-    assert tuples(blocked.where("block IS NOT NULL").select("key").distinct()) == [(-2,), (-1,)]
-    assert tuples(blocked.groupBy("key", "block").count().agg(F.max("count"))) == [(20,)]
-    with configured({HOT_ROWS_SETTING: "200000"}):
-        assert blocks_of_hot_keys(rows, "key", "time") is None
+    with configured(MANY_TASKS | {HOT_ROWS_SETTING: str(hot_rows)}):
+        counted = with_running_per_key(rows, "key", ["time", "id"], {"place": Running("sum", "1", "through")})
+        per_key = counted.withColumn("task", F.spark_partition_id()).groupBy("key")
+        spread = per_key.agg(F.expr("size(collect_set(task)) AS tasks"), F.max("place").alias("last"))
+        found = tuples(spread.where("tasks > 1"))
+    assert [(key,) for key, _, _ in found] == spread_keys
+    assert all(tasks > 12 and last == 100_000 for _, tasks, last in found)
+
+
+def test_an_as_of_join_spreads_a_key_that_falls_on_one_instant(spark, configured):
+    def mostly_at(second):
+        key, time = "if(id % 3 = 0, -1, id) AS key", f"timestamp_seconds({second}) AS time"
+        return spark.range(30_000, numPartitions=3).selectExpr("id", key, time)
+
+    with configured(MANY_TASKS):
+        joined = with_next(mostly_at(1), mostly_at(2), "key", ["time"], ["time", "id"], "next")
+        wrong = F.count_if(F.expr("NOT next.id <=> greatest(key, 0)"))
+        per_task = tuples(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), wrong))
+    assert sum(rows for _, rows, _ in per_task) == 30_000
+    assert all(rows < 30_000 / 8 and not mistakes for _, rows, mistakes in per_task)
 
 
 def test_components_of_a_long_path_a_star_and_a_ring(spark):

@@ -4,9 +4,35 @@ import pytest
 
 from ringmeter.queries.catalogue import QUERIES, plain_sql
 from tests.compare import assert_matches_sql
+from tests.rows import write_tables
 
 STATED_IN_SQL = [name for name in QUERIES if plain_sql(name)]
 
+# Jobs that look up a time, a size or a stored state before they build their plan.
+STARTING_FROM_A_LOOKUP = [
+    "active_agents",
+    "agents_upsert",
+    "analyser_schedule",
+    "daily_kpi_rollup",
+    "daily_totals_merge",
+    "dashboard_read_replay",
+    "history_ingest_stream",
+    "live_queue_staffing",
+    "live_snapshot_series",
+    "live_snapshot_stream",
+    "live_trend_last_minute",
+    "metric_display_grid",
+    "metrics_retention",
+    "stream_agent_leaderboard",
+    "stream_agent_state",
+    "stream_caller_sessions",
+    "stream_closed_intervals",
+    "stream_overdue_callbacks",
+    "stream_queue_windows",
+    "top_agents",
+    "transfer_final_outcomes",
+]
+
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
@@ -15,3 +41,9 @@ def test_query_matches_its_sql(spark, request, name, tables):
     result = QUERIES[name](spark, data_dir).toArrow()
     assert result.num_rows > 0
     assert_matches_sql(result, name, data_dir)
+
+
+@pytest.mark.parametrize("name", STARTING_FROM_A_LOOKUP)
+def test_query_matches_its_sql_before_any_data_has_come(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path)
+    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
