@@ -1,5 +1,6 @@
 """The command line: one command per job, each taking the locations that it reads and writes."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -19,7 +20,7 @@ from ringmeter.settings import DEFAULT_LIVE, DEFAULT_RUNS, LiveSettings, RunSett
 from ringmeter.sources.inputs import Inputs
 from ringmeter.sources.readers import read_files, stream_files
 from ringmeter.sources.store import REQUIRED_TABLES, TABLES, Store
-from ringmeter.sources.topic import Topic, open_topic
+from ringmeter.sources.topic import open_topic
 from ringmeter.streaming import alerts, intake, live, schedule, services, sessions, windows
 from ringmeter.streaming.history import start_ingest
 
@@ -73,8 +74,8 @@ _OPTIONS = {
 }
 _STORE = ("--store", "--table")
 _INPUT = ("--input", "--format")
-_BACKLOG = ("--checkpoint", "--files-per-batch")
-_STREAM = (*_BACKLOG, "--every")
+_LOG = (*_INPUT, "--files-per-batch")
+_STREAM = ("--checkpoint", "--every")
 _RUNS = ("--beat", "--retention")
 _LIVE = ("--total-agents", "--time-divisor")
 
@@ -105,10 +106,6 @@ def _stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     return stream_files(spark, args.input, INPUT_TABLES[table], args.format, args.files_per_batch)
 
 
-def _topic(spark: SparkSession, args: Namespace) -> Topic:
-    return open_topic(spark, args.topic, args.files_per_batch)
-
-
 def _runs(args: Namespace) -> RunSettings:
     return RunSettings(beat=args.beat, retention=args.retention)
 
@@ -118,7 +115,7 @@ def _live(args: Namespace) -> LiveSettings:
 
 
 def _deployment(spark: SparkSession, args: Namespace) -> services.Deployment:
-    requests, topic = _stream(spark, args, "intake_requests"), _topic(spark, args)
+    requests, topic = _stream(spark, args, "intake_requests"), open_topic(spark, args.topic)
     store = _store(spark, args)
     return services.Deployment(requests, topic, store, args.checkpoint, _runs(args), _live(args))
 
@@ -170,17 +167,17 @@ def _roster_history(spark: SparkSession, args: Namespace) -> None:
     roster.write_roster_history(_stored(spark, args, "agents"), _read(spark, args, "agent_feed"), args.output)
 
 
-@_command("intake", *_INPUT, "--topic", *_STORE, *_STREAM)
+@_command("intake", *_LOG, "--topic", *_STORE, *_STREAM)
 def _intake(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish the events of a request log to the topic."""
-    requests, topic = _stream(spark, args, "intake_requests"), _topic(spark, args)
+    requests, topic = _stream(spark, args, "intake_requests"), open_topic(spark, args.topic)
     return intake.start_publishing(requests, topic, _store(spark, args), args.checkpoint, args.every)
 
 
 @_command("ingest", "--topic", *_STORE, *_STREAM, "--feed")
 def _ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Store each call of the topic once in the call history."""
-    messages = _topic(spark, args).stream()
+    messages = open_topic(spark, args.topic).stream()
     return start_ingest(messages, _store(spark, args), args.checkpoint, args.every, args.feed)
 
 
@@ -209,7 +206,7 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
     analyser.run_once(_store(spark, args), args.at, _runs(args))
 
 
-@_command("schedule", *_INPUT, *_STORE, *_STREAM, *_RUNS)
+@_command("schedule", *_LOG, *_STORE, *_STREAM, *_RUNS)
 def _schedule(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Make a metric run at every beat of a stream of stored calls."""
     calls, store = _stream(spark, args, "calls"), _store(spark, args)
@@ -237,7 +234,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 @_command("live", "--topic", "--output", *_STREAM, *_LIVE)
 def _live_snapshot(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the live snapshot of the topic; with --every, on the wall clock."""
-    messages, now = _topic(spark, args).stream(), clock.now if args.every else None
+    messages, now = open_topic(spark, args.topic).stream(), clock.now if args.every else None
     return live.start_snapshot(messages, args.output, args.checkpoint, _live(args), args.every, now)
 
 
@@ -248,35 +245,35 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
     print(snapshot[0] if snapshot else "null")
 
 
-@_command("agent-states", *_INPUT, "--output", *_STREAM, *_LIVE)
+@_command("agent-states", *_LOG, "--output", *_STREAM, *_LIVE)
 def _agent_states(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each agent's state from a stream of events."""
     events = _stream(spark, args, "call_events")
     return live.start_agent_states(events, args.output, args.checkpoint, _live(args), args.every)
 
 
-@_command("intake-counters", *_INPUT, "--output", *_STREAM)
+@_command("intake-counters", *_LOG, "--output", *_STREAM)
 def _intake_counters(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the counters per minute of a stream of requests."""
     requests = _stream(spark, args, "intake_requests")
     return intake.start_counters(requests, args.output, args.checkpoint, args.every)
 
 
-@_command("queue-windows", *_INPUT, "--output", *_STREAM)
+@_command("queue-windows", *_LOG, "--output", *_STREAM)
 def _queue_windows(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the queues' sliding-window figures from a stream of calls."""
     calls = _stream(spark, args, "calls")
     return windows.start_queue_windows(calls, args.output, args.checkpoint, every=args.every)
 
 
-@_command("leaderboards", *_INPUT, *_STORE, "--output", *_STREAM)
+@_command("leaderboards", *_LOG, *_STORE, "--output", *_STREAM)
 def _leaderboards(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the busiest agents of every window from a stream of calls."""
     calls, agents = _stream(spark, args, "calls"), _stored(spark, args, "agents")
     return windows.start_leaderboards(calls, agents, args.output, args.checkpoint, every=args.every)
 
 
-@_command("closed-intervals", *_INPUT, *_STORE, "--output", *_STREAM)
+@_command("closed-intervals", *_LOG, *_STORE, "--output", *_STREAM)
 def _closed_intervals(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish final two-minute figures from a stream of events."""
     events = _stream(spark, args, "call_events")
@@ -284,34 +281,34 @@ def _closed_intervals(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return windows.start_closed_intervals(events, *known, args.output, args.checkpoint, every=args.every)
 
 
-@_command("caller-sessions", *_INPUT, "--output", *_STREAM)
+@_command("caller-sessions", *_LOG, "--output", *_STREAM)
 def _caller_sessions(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the customers' contact sessions from a stream of calls."""
     calls = _stream(spark, args, "calls")
     return sessions.start_caller_sessions(calls, args.output, args.checkpoint, every=args.every)
 
 
-@_command("band-alerts", *_INPUT, "--output", *_STREAM)
+@_command("band-alerts", *_LOG, "--output", *_STREAM)
 def _band_alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Alert on changes of a queue's service band in a stream of events."""
     events = _stream(spark, args, "call_events")
     return alerts.start_band_alerts(events, args.output, args.checkpoint, every=args.every)
 
 
-@_command("overdue-callbacks", *_INPUT, "--output", *_STREAM)
+@_command("overdue-callbacks", *_LOG, "--output", *_STREAM)
 def _overdue_callbacks(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Alert on abandoned callers in a stream of events whom nobody has spoken to in time."""
     events = _stream(spark, args, "call_events")
     return alerts.start_overdue_callbacks(events, args.output, args.checkpoint, every=args.every)
 
 
-@_command("catch-up", *_INPUT, "--topic", *_STORE, *_BACKLOG, *_RUNS, *_LIVE)
+@_command("catch-up", *_LOG, "--topic", *_STORE, "--checkpoint", *_RUNS, *_LIVE)
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Take the waiting requests through the topic and the history to one metric run."""
     _deployment(spark, args).catch_up()
 
 
-@_command("services", *_INPUT, "--topic", *_STORE, *_BACKLOG, *_RUNS, *_LIVE)
+@_command("services", *_LOG, "--topic", *_STORE, "--checkpoint", *_RUNS, *_LIVE)
 def _services(spark: SparkSession, args: Namespace) -> None:
     """Run intake, history, live snapshot, metric runs and dashboard until interrupted."""
     services.keep_running(_deployment(spark, args).services())
@@ -366,7 +363,8 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-    commands.add_parser("queries", help="List the named queries and reports.")
+    listing = commands.add_parser("queries", help="List the named queries and reports, or describe one.")
+    listing.add_argument("name", nargs="?", **_OPTIONS["name"])
     return parser
 
 
@@ -374,7 +372,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, by default those of the process, name."""
     args = _parser().parse_args(arguments)
     if args.command == "queries":
-        print("\n".join(f"{name:32}{query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()))
+        summaries = [f"{name:32}{query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()]
+        print(inspect.getdoc(QUERIES[args.name]) if args.name else "\n".join(summaries))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ringmeter").setLevel(logging.INFO)

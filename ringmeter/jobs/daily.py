@@ -26,6 +26,11 @@ def _day_number(day: date) -> int:
     return (day - EPOCH.date()).days
 
 
+def totals_table(spark: SparkSession, location: str) -> Table:
+    """The totals per day and queue."""
+    return Table(spark, location, DAILY_TOTALS)
+
+
 def merge_daily_totals(calls: DataFrame, location: str, through: date | None = None) -> Table:
     """Merge into the totals table each day's newly stored calls that it has not taken yet.
 
@@ -33,7 +38,7 @@ def merge_daily_totals(calls: DataFrame, location: str, through: date | None = N
     day's figures, so a stopped job resumes with the next one. A day is taken only once: while calls are
     still being stored, pass the last complete day as ``through``.
     """
-    table = Table(calls.sparkSession, location, DAILY_TOTALS)
+    table = totals_table(calls.sparkSession, location)
     stored_at = F.col("created_at")
     if (applied := table.last_step(_INCREMENTS)) is not None:
         calls = calls.where(stored_at >= EPOCH + (applied + 1) * DAY)

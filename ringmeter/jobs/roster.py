@@ -1,13 +1,24 @@
 """Loading the agent and queue feeds into the store."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ringmeter.functions.rules import rejected
 from ringmeter.plans import roster
+from ringmeter.schemas import FLAG, INT, TEXT, TEXTS, TIME, schema
 from ringmeter.sources.scratch import cached
 from ringmeter.sources.store import Store
 from ringmeter.sources.table import Table
 
+ROSTER_HISTORY = schema(
+    agent_id=TEXT,
+    version=INT,
+    primary_queue=TEXT,
+    skills=TEXTS,
+    is_active=FLAG,
+    valid_from=TIME,
+    valid_to=TIME,
+)
+
 
 def _keep_refused(table: Table, judged: DataFrame) -> None:
     """Add the refused rows that an earlier attempt has not kept already."""
@@ -30,10 +41,14 @@ def insert_queues(store: Store, feed: DataFrame) -> None:
     queues.append(roster.new_queues(queues.read(), judged))
 
 
+def history_table(spark: SparkSession, location: str) -> Table:
+    """The versions of each agent's team, skills and active flag."""
+    return Table(spark, location, ROSTER_HISTORY)
+
+
 def write_roster_history(agents: DataFrame, feed: DataFrame, location: str) -> Table:
     """Write the versions that ``feed`` takes the agents through. Use the roster from before the upsert."""
     accepted = roster.accepted_agent_rows(roster.judge_agent_feed(feed, agents))
-    versions = roster.roster_versions(agents, accepted)
-    history = Table(agents.sparkSession, location, versions.schema)
-    history.replace_all(versions)
+    history = history_table(agents.sparkSession, location)
+    history.replace_all(roster.roster_versions(agents, accepted))
     return history

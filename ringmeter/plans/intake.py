@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringmeter.functions import wire
 from ringmeter.functions.clock import MINUTE, floor_to
+from ringmeter.functions.rules import none_of
 from ringmeter.operators.spread import spread_out
 from ringmeter.schemas import EVENT_FIELDS, INTAKE_REQUESTS, TOPIC_MESSAGES
 
@@ -21,8 +22,8 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     Only the form is checked, not the values. One element that does not decode refuses a whole batch.
     """
     status = (
-        F.when(~F.col("endpoint").isin(SINGLE_ENDPOINT, BATCH_ENDPOINT), UNKNOWN_ENDPOINT)
-        .when(F.col("http_method") != "POST", WRONG_METHOD)
+        F.when(F.expr(none_of("endpoint", [SINGLE_ENDPOINT, BATCH_ENDPOINT])), UNKNOWN_ENDPOINT)
+        .when(F.expr(none_of("http_method", ["POST"])), WRONG_METHOD)
         .when(F.isnull("events"), BAD_BODY)
         .otherwise(ACCEPTED)
     )

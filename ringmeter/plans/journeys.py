@@ -184,17 +184,24 @@ def session_pieces(calls: DataFrame, gap: timedelta = HALF_HOUR) -> DataFrame:
         "call_id AS last_call_id",
         "status AS last_status",
     )
-    per_slot = singles.groupBy("customer_phone", slot_number("first_ended_at", gap).alias("slot"))
+    per_slot = singles.groupBy(slot_number("first_ended_at", gap).alias("slot"), "customer_phone")
     return per_slot.agg(*_session_figures()).drop("slot")
 
 
 def joined_sessions(pieces: DataFrame, gap: timedelta = HALF_HOUR, *extra: Column) -> DataFrame:
     """Join each number's pieces or sessions that lie less than ``gap`` apart, with ``extra`` aggregates."""
-    in_order = Window.partitionBy("customer_phone").orderBy("first_ended_at")
+    # Sorting looks at the first eight bytes first, and those of phone numbers are all alike.
+    number = ["number_hash", "customer_phone"]
+    in_order = Window.partitionBy(*number).orderBy("first_ended_at")
     reached = F.max("last_ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.col("first_ended_at") >= shifted(reached, gap)
-    numbered = pieces.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(in_order))
-    return numbered.groupBy("customer_phone", "session").agg(*_session_figures(), *extra).drop("session")
+    return (
+        pieces.withColumn("number_hash", F.xxhash64("customer_phone"))
+        .withColumn("opens", F.col("first_ended_at") >= shifted(reached, gap))
+        .withColumn("session", F.count_if("opens").over(in_order))
+        .groupBy(*number, "session")
+        .agg(*_session_figures(), *extra)
+        .drop("number_hash", "session")
+    )
 
 
 def callback_watches(events: DataFrame, within: timedelta = HALF_HOUR) -> DataFrame:

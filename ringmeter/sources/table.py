@@ -38,8 +38,8 @@ class Layout(NamedTuple):
     length: timedelta
 
     def period(self) -> Column:
-        """The number of a row's period."""
-        return slot_number(self.column, self.length)
+        """The number of a row's period; 0 for a row without a time."""
+        return F.coalesce(slot_number(self.column, self.length), F.lit(0))
 
     def period_at(self, moment: datetime) -> int:
         """The number of the period holding ``moment``."""

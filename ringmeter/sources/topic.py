@@ -31,7 +31,6 @@ class FolderTopic:
     spark: SparkSession
     path: str
     schema: StructType = TOPIC_MESSAGES
-    files_per_batch: int | None = None
 
     def publish(self, messages: DataFrame, segment: str) -> None:
         """Write the messages where readers do not look, then rename their folder to ``segment``."""
@@ -47,11 +46,14 @@ class FolderTopic:
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
-        """The messages as a stream. A consumer may start before anything is published."""
+        """The messages as a stream. A consumer may start before anything is published.
+
+        The files of one segment are in no order, so a micro-batch always takes whole segments.
+        """
         files = Files(self.spark, self.path)
         if not files.exists(self.path):
             files.make_folder(self.path)
-        return stream_files(self.spark, self.path, self.schema, files_per_batch=self.files_per_batch)
+        return stream_files(self.spark, self.path, self.schema)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
@@ -94,13 +96,13 @@ class KafkaTopic:
         return from_kafka_records(reader.load())
 
 
-def open_topic(spark: SparkSession, location: str, files_per_batch: int | None = None) -> Topic:
+def open_topic(spark: SparkSession, location: str) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or else in the folder ``location``.
 
     The options are those of Spark's Kafka connector, such as ``maxOffsetsPerTrigger``.
     """
     if not location.startswith("kafka://"):
-        return FolderTopic(spark, location.rstrip("/"), files_per_batch=files_per_batch)
+        return FolderTopic(spark, location.rstrip("/"))
     address = urlsplit(location)
     name = address.path.strip("/")
     if not address.netloc or not name:

@@ -87,6 +87,19 @@ def test_command_writes_its_table(spark, run, tmp_path, line):
     assert spark.read.parquet(str(tmp_path / "out"), recursiveFileLookup=True).count() > 0
 
 
+def test_a_json_log_is_worked_off_file_by_file_and_a_corrupt_line_is_set_aside(run, store, tmp_path):
+    (tmp_path / "log").mkdir()
+    for number in (1, 2):
+        line = json.dumps(request(number, payload(f"c{number}")), default=str)
+        # The last line is cut off on purpose.
+        (tmp_path / "log" / f"{number}.json").write_text(f"{line}\n{line[:5]}")
+    places = f"--topic @/topic --store {store.root} --checkpoint @/c"
+    run(f"catch-up --input @/log --format json --files-per-batch 1 {places}")
+    assert tuples(store.table("calls").read(), "call_id", "created_at") == [("c1", at()), ("c2", at())]
+    refused = store.table("refused_requests")
+    assert refused.version == 2 and tuples(refused.read(), "received_at", "http_status") == [(None, 404)] * 2
+
+
 def test_verifying_a_broken_store_fails_with_the_rules(spark, run, store):
     store.table("calls").append(frame(spark, "calls", [call("a", agent_id="gone")]))
     with pytest.raises(SystemExit, match="^calls: unknown_agent in 1 rows$"):
@@ -106,3 +119,5 @@ def test_a_saved_model_scores_later_calls(spark, run, store, tmp_path, model):
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert [line.split(maxsplit=1)[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    main(["queries", "top_agents"])
+    assert "ties go by id" in capsys.readouterr().out
