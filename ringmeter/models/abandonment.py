@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ringmeter.functions.clock import floor_to, shifted, utc_hour_of_day
 from ringmeter.functions.measures import INBOUND, summed, tallies
-from ringmeter.operators.keyed import attach
+from ringmeter.operators.keyed import attach, broadcast_if_small
+from ringmeter.schemas import most_bytes
 from ringmeter.sources.scratch import checkpointed
 
 SLOT = timedelta(minutes=10)
@@ -34,7 +35,7 @@ def _entering(calls: DataFrame) -> DataFrame:
 def _with_features(cells: DataFrame, history: DataFrame) -> DataFrame:
     # Going by the later of start and end keeps a call with a wrong clock from informing its own risk.
     known_in = shifted(floor_to(F.greatest("started_at", "ended_at"), SLOT), SLOT).alias("slot")
-    per_queue = history.groupBy("queue_id", known_in).agg(*tallies("calls_count", "abandoned"))
+    per_queue = checkpointed(history.groupBy("queue_id", known_in).agg(*tallies("calls_count", "abandoned")))
     centre = per_queue.groupBy("slot").agg(*summed("calls_count", "abandoned"))
     damped_share = "abandoned / (calls_count + 10)"
     return (
@@ -62,5 +63,6 @@ def score(model: PipelineModel, calls: DataFrame, history: DataFrame) -> DataFra
     """The ``risk`` of each inbound call. Of ``history``, only calls that ended before it began matter."""
     entering = _entering(calls)
     predicted = model.transform(_with_features(entering.select(*_CELL).distinct(), history))
-    risks = predicted.select(*_CELL, vector_to_array(F.col("probability"))[1].alias("risk"))
+    risks = checkpointed(predicted.select(*_CELL, vector_to_array(F.col("probability"))[1].alias("risk")))
+    risks = broadcast_if_small(risks, risks.count(), row_bytes=most_bytes("queue") + 50)
     return attach(entering, risks, _CELL).select("call_id", "abandoned", "risk")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ringmeter.sources.scratch import checkpointed
 
+MAX_BROADCAST_BYTES = 100_000_000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key. As an aggregate it sends one row per key and task through the shuffle."""
@@ -57,3 +59,12 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFram
     renamed = {key: f"_attached_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
+
+
+def broadcast_if_small(rows: DataFrame, count: int, row_bytes: int) -> DataFrame:
+    """``rows``, marked for broadcast if these bounds on their number and width allow it.
+
+    Spark cannot tell the size of a computed table beforehand, and shuffles the large side of the join
+    while it finds out. Beyond the bound that is what happens here too.
+    """
+    return F.broadcast(rows) if count * row_bytes <= MAX_BROADCAST_BYTES else rows

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from ringmeter import schemas
 from ringmeter.functions import rules
 from ringmeter.functions.wire import filled_field
-from ringmeter.operators.keyed import attach, first_per_key
+from ringmeter.operators.keyed import MAX_BROADCAST_BYTES, attach, first_per_key
 
-# The most call ids that are ever broadcast. A valid id has at most 200 bytes, which makes 100 MB.
-MAX_BROADCAST_IDS = 500_000
+MAX_BROADCAST_IDS = MAX_BROADCAST_BYTES // schemas.most_bytes("call_id")
 
 EVENT_RULES = {
     "bad_call_type": rules.none_of("call_type", schemas.CALL_TYPES),

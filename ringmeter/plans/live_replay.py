@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from ringmeter.functions import clock, display
 from ringmeter.functions.clock import HOUR, MINUTE, SECOND, ceil_to, seconds_between, shifted, slot_number
 from ringmeter.operators.hot_keys import with_running_per_key
-from ringmeter.operators.keyed import attach, last_per_key
+from ringmeter.operators.keyed import attach, broadcast_if_small, last_per_key
 from ringmeter.operators.scan import Running, with_running
 from ringmeter.operators.trailing import trailing
 from ringmeter.plans import live
 from ringmeter.plans.admission import arrival_order
 from ringmeter.settings import DEFAULT_LIVE, LiveSettings
+from ringmeter.sources.scratch import checkpointed
 
 # Arrivals are sorted in pieces of this length, each of which has at most ten million distinct times.
 _ARRIVAL_BLOCK = 10 * SECOND
@@ -40,10 +41,11 @@ def _per_tick(events: DataFrame, settings: LiveSettings) -> DataFrame:
     """
     arrivals = live.arrivals(events).withColumn("tick", ceil_to("arrived_at", SECOND))
     per_tick = [F.max("arrived_at").alias("arrived_at"), *live.combined_tallies()]
-    seconds = arrivals.groupBy("tick").agg(*per_tick)
+    seconds = checkpointed(arrivals.groupBy("tick").agg(*per_tick))
     whole_seconds = trailing(seconds, "tick", settings.buffer, live.BUFFER_TALLIES)
 
     starts = seconds.select("tick", shifted("arrived_at", -settings.buffer).alias("buffer_start"))
+    starts = broadcast_if_small(starts, seconds.count(), row_bytes=50)
     one_buffer_later = arrivals.withColumn("tick", shifted("tick", settings.buffer))
     oldest = attach(one_buffer_later, starts, ["tick"]).where("arrived_at > buffer_start")
 

@@ -151,3 +151,8 @@ INPUT_TABLES = {
 def extended(base: T.StructType, **columns: T.DataType) -> T.StructType:
     """``base`` followed by further columns."""
     return T.StructType(base.fields + schema(**columns).fields)
+
+
+def most_bytes(field: str) -> int:
+    """The greatest size in UTF-8 of a text field of a valid event."""
+    return 4 * EVENT_TEXT_LIMITS[field]

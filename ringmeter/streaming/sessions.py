@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from ringmeter.functions.clock import DAY, HALF_HOUR, time_range
+from ringmeter.functions.clock import DAY, HALF_HOUR, from_micros
 from ringmeter.functions.measures import HAS_NUMBER
+from ringmeter.operators.keyed import broadcast_if_small
 from ringmeter.plans import journeys
-from ringmeter.schemas import LONG, TEXT, TIME, extended, schema
+from ringmeter.schemas import LONG, TEXT, TIME, extended, most_bytes, schema
 from ringmeter.sources.table import Layout, Step, Table
 from ringmeter.streaming import runner
 
@@ -49,10 +50,20 @@ def read_sessions(spark: SparkSession, location: str) -> DataFrame:
     return _current(_table(spark, location).read()).select(*SESSIONS.names)
 
 
+def _sessions_within_reach(table: Table, calls: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions that ``calls`` could extend: their callers', unless they ended too long before."""
+    if not table.exists():
+        return _current(table.read())
+    count, earliest = calls.selectExpr("count(1)", "unix_micros(min(ended_at))").first()
+    callers = calls.select("customer_phone").distinct()
+    callers = broadcast_if_small(callers, count, most_bytes("customer_phone"))
+    recent = table.read_since(from_micros(earliest) - gap)
+    return _current(recent.join(callers, "customer_phone", "left_semi"))
+
+
 def _grown_sessions(stored: DataFrame, calls: DataFrame, gap: timedelta) -> DataFrame:
     """The sessions that ``calls`` open, extend or join, each with the stored ones that it ``replaces``."""
-    of_callers = _current(stored).join(calls, "customer_phone", "left_semi")
-    parts = of_callers.withColumn("identity", F.struct(*_IDENTITY.names)).unionByName(
+    parts = stored.withColumn("identity", F.struct(*_IDENTITY.names)).unionByName(
         journeys.session_pieces(calls, gap), allowMissingColumns=True
     )
     origins = [F.expr("collect_list(identity) AS absorbed"), F.expr("any(identity IS NULL) AS has_grown")]
@@ -71,9 +82,8 @@ def start_caller_sessions(
     table = _table(calls.sparkSession, location)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
-        if ended_between := time_range(batch, "ended_at"):
-            within_reach = table.read_since(ended_between[0] - gap)
-            table.append(_grown_sessions(within_reach, batch, gap), step)
+        if not table.has_applied(step) and not batch.isEmpty():
+            table.append(_grown_sessions(_sessions_within_reach(table, batch, gap), batch, gap), step)
 
     used = calls.where(HAS_NUMBER).select("call_id", "customer_phone", "ended_at", "status", "wait_seconds")
     return runner.start(used, apply_batch, checkpoint, every)

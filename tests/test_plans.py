@@ -9,6 +9,7 @@ from ringmeter.operators.keyed import attach, top_per_key
 from ringmeter.plans import admission, intake, metrics
 from ringmeter.queries.catalogue import QUERIES
 from ringmeter.sources.inputs import Inputs
+from tests.compare import assert_matches_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 WHOLE_FILTERS = {"spark.sql.maxMetadataStringLength": "10000"}
@@ -50,7 +51,8 @@ def read(spark, sample_dir):
 
 
 @pytest.mark.parametrize("name", LARGE_REPORTS)
-def test_report_needs_no_broadcast_no_pairs_and_no_single_task(spark, sample_dir, configured, plan, name):
+def test_report_needs_no_broadcast_or_single_task(spark, sample_dir, configured, plan, monkeypatch, name):
+    monkeypatch.setattr("ringmeter.operators.keyed.MAX_BROADCAST_BYTES", 0)
     with configured(NO_BROADCASTS):
         shape = plan(QUERIES[name](spark, sample_dir))
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python", shape)
@@ -85,6 +87,15 @@ def test_call_ids_are_broadcast_only_up_to_their_bound(read, configured, plan, e
     assert ("Broadcast" in shape, "SortMergeJoin" in shape) == (not excess, bool(excess))
 
 
+@pytest.mark.parametrize("limit", [0, 10**8])
+def test_the_broadcast_bound_changes_no_result(spark, awkward_dir, configured, plan, monkeypatch, limit):
+    monkeypatch.setattr("ringmeter.operators.keyed.MAX_BROADCAST_BYTES", limit)
+    with configured(NO_BROADCASTS):
+        reads = QUERIES["live_snapshot_expiry"](spark, awkward_dir)
+        assert ("BroadcastHashJoin" in plan(reads)) == bool(limit)
+        assert_matches_sql(reads, "live_snapshot_expiry", awkward_dir)
+
+
 def test_rankings_are_cut_before_the_shuffle(read, plan):
     shape = plan(top_per_key(read("calls"), ["queue_id"], ["call_id"], 10))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", shape)
