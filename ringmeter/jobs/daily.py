@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringmeter.functions.clock import DAY, EPOCH, midnight
 from ringmeter.plans import totals
 from ringmeter.schemas import CALLS, DATE, INT, LONG, TEXT, TIME, schema
-from ringmeter.sources.scratch import cached
+from ringmeter.sources.scratch import checkpointed
 from ringmeter.sources.table import Layout, Step, Table
 
 log = logging.getLogger(__name__)
@@ -45,13 +45,13 @@ def merge_daily_totals(calls: DataFrame, location: str, through: date | None = N
     if through:
         calls = calls.where(stored_at.isNull() | (stored_at < midnight(through) + DAY))
 
-    with cached(totals.daily_increments(calls)) as increments:
-        days = [row.stored_on for row in increments.select("stored_on").distinct().collect()]
-        for day in sorted(days, key=lambda day: day or date.min):
-            increment = increments.where(F.col("stored_on").eqNullSafe(day)).drop("stored_on")
-            step = Step(_INCREMENTS, _day_number(day or date.min))
-            table.replace_all(totals.merged_totals(table.read(), increment), step)
-            log.info("daily totals: merged the calls stored on %s", day or "an unknown day")
+    increments = checkpointed(totals.daily_increments(calls))
+    days = [row.stored_on for row in increments.select("stored_on").distinct().collect()]
+    for day in sorted(days, key=lambda day: day or date.min):
+        increment = increments.where(F.col("stored_on").eqNullSafe(day)).drop("stored_on")
+        step = Step(_INCREMENTS, _day_number(day or date.min))
+        table.replace_all(totals.merged_totals(table.read(), increment), step)
+        log.info("daily totals: merged the calls stored on %s", day or "an unknown day")
     return table
 
 

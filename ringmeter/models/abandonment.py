@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringmeter.functions.clock import floor_to, shifted, utc_hour_of_day
+from ringmeter.functions.clock import floor_to, shifted, time_range, utc_hour_of_day
 from ringmeter.functions.measures import INBOUND, summed, tallies
 from ringmeter.operators.keyed import attach, broadcast_if_small
 from ringmeter.schemas import most_bytes
@@ -62,7 +62,11 @@ def fit(calls: DataFrame) -> PipelineModel:
 def score(model: PipelineModel, calls: DataFrame, history: DataFrame) -> DataFrame:
     """The ``risk`` of each inbound call. Of ``history``, only calls that ended before it began matter."""
     entering = _entering(calls)
-    predicted = model.transform(_with_features(entering.select(*_CELL).distinct(), history))
+    cells = checkpointed(entering.select(*_CELL).distinct())
+    if slots := time_range(cells, "slot"):
+        since = slots[0] - SLOT
+        history = history.where((F.col("ended_at") >= since) | (F.col("started_at") >= since))
+    predicted = model.transform(_with_features(cells, history))
     risks = checkpointed(predicted.select(*_CELL, vector_to_array(F.col("probability"))[1].alias("risk")))
     risks = broadcast_if_small(risks, risks.count(), row_bytes=most_bytes("queue") + 50)
     return attach(entering, risks, _CELL).select("call_id", "abandoned", "risk")

@@ -9,6 +9,7 @@ def spread_out(rows: DataFrame) -> DataFrame:
     A few topic partitions, or a file with few row groups, would leave most cores idle. Such an input has
     at most one split per core, so the shuffle is small. Large inputs and streams are left as they are.
     """
-    if rows.isStreaming or rows.rdd.getNumPartitions() > rows.sparkSession.sparkContext.defaultParallelism:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
         return rows
-    return rows.hint("rebalance")
+    return rows.hint("rebalance", cores)

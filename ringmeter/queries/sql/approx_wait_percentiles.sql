@@ -8,5 +8,6 @@ sorted AS (
     FROM times GROUP BY measure, ROLLUP (queue_id, day)
 )
 SELECT day, queue_id, measure, n AS calls_count, ascending[(50 * n + 99) // 100] AS p50,
-    ascending[(90 * n + 99) // 100] AS p90, ascending[(99 * n + 99) // 100] AS p99, ascending[n] AS max_seconds
+    ascending[(90 * n + 99) // 100] AS p90, ascending[(99 * n + 99) // 100] AS p99,
+        ascending[n] AS max_seconds
 FROM sorted

@@ -1,7 +1,8 @@
 WITH paths AS (SELECT status, string_split(ivr_path, '>') AS steps FROM calls WHERE ivr_path != ''),
 reached AS (
     SELECT steps[:depth] AS taken, count(*) AS reached, count(*) FILTER (depth = len(steps)) AS left_menu,
-        count(*) FILTER (status = 'abandoned') AS abandoned, count(*) FILTER (status = 'transferred') AS transferred
+        count(*) FILTER (status = 'abandoned') AS abandoned,
+            count(*) FILTER (status = 'transferred') AS transferred
     FROM (SELECT *, unnest(range(len(steps) + 1)) AS depth FROM paths) GROUP BY 1
 )
 SELECT array_to_string(c.taken, '>') AS prefix, len(c.taken)::INT AS depth, c.* EXCLUDE (taken),

@@ -6,7 +6,8 @@ WITH counting AS (
         sum(value) FILTER (queue_id IS NULL AND name = 'calls_count') AS calls_count,
         coalesce(sum(value) FILTER (queue_id IS NOT NULL AND name = 'calls_count'), 0) AS queue_calls,
         coalesce(sum(value) FILTER (queue_id IS NULL AND starts_with(name, 'status_')), 0) AS status_calls,
-        coalesce(sum(value) FILTER (queue_id IS NULL AND starts_with(name, 'agent_calls_')), 0) AS agent_calls,
+        coalesce(sum(value) FILTER (queue_id IS NULL AND starts_with(name, 'agent_calls_')),
+            0) AS agent_calls,
         coalesce(sum(value) FILTER (
             queue_id IS NULL AND name IN ('status_completed', 'status_transferred')), 0) AS handled_calls,
         count(*) FILTER (queue_id IS NULL AND list_contains($kpi_names, name)) AS kpis,

@@ -8,5 +8,6 @@ WITH judged AS (
 SELECT ended_at::DATE AS day, queue_id, count(*) AS completed,
     count(*) FILTER (is_first_call_resolution) AS claimed, count(*) FILTER (came_back) AS repeated,
     count(*) FILTER (is_first_call_resolution AND came_back) AS claimed_but_repeated,
-    100 * claimed / completed AS reported_fcr_rate, 100 * (completed - repeated) / completed AS observed_fcr_rate
+    100 * claimed / completed AS reported_fcr_rate,
+        100 * (completed - repeated) / completed AS observed_fcr_rate
 FROM judged GROUP BY 1, 2

@@ -1,7 +1,8 @@
 WITH holders AS (SELECT email, agent_id FROM agents UNION SELECT email, agent_id FROM agent_feed),
 checked AS (
     SELECT 'agent_feed' AS feed, feed_id, agent_id AS record_id, [
-        CASE WHEN agent_id || full_name || email || primary_queue || hire_date IS NULL THEN 'missing_value' END,
+        CASE WHEN agent_id || full_name || email || primary_queue || hire_date IS NULL
+            THEN 'missing_value' END,
         CASE WHEN count(agent_id) OVER (PARTITION BY agent_id, submitted_at) > 1 THEN 'repeated_key' END,
         CASE WHEN EXISTS (FROM holders h WHERE h.email = f.email AND h.agent_id != f.agent_id)
             THEN 'shared_email' END,

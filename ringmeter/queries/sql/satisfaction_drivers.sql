@@ -6,7 +6,8 @@ WITH pairs AS (
 ),
 fits AS (
     SELECT queue_id, factor, count(x) AS pairs,
-        CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) FILTER (x IS NOT NULL) > 1 THEN corr(y, x) END AS r,
+        CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) FILTER (x IS NOT NULL) > 1
+            THEN corr(y, x) END AS r,
         CASE WHEN count(DISTINCT x) > 1 THEN regr_slope(y, x) END AS b
     FROM pairs GROUP BY factor, ROLLUP (queue_id)
 )

@@ -11,7 +11,8 @@ reach AS (
 members AS (
     SELECT DISTINCT day, unnest(['agent', 'queue']) AS member_type, unnest([agent_id, queue_id]) AS member_id,
         pool_id
-    FROM links JOIN (SELECT day, queue_id, min(other) AS pool_id FROM reach GROUP BY ALL) USING (day, queue_id)
+    FROM links JOIN (SELECT day, queue_id, min(other) AS pool_id FROM reach GROUP BY ALL) USING (day,
+        queue_id)
 )
 SELECT *, count(*) FILTER (member_type = 'queue') OVER pool AS pool_queues,
     count(*) FILTER (member_type = 'agent') OVER pool AS pool_agents

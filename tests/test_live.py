@@ -12,6 +12,7 @@ from ringmeter.queries.catalogue import QUERIES, plain_sql
 from ringmeter.schemas import CALL_EVENTS, INTAKE_REQUESTS
 from ringmeter.settings import LiveSettings
 from ringmeter.sources.readers import stream_files
+from ringmeter.sources.table import Table
 from ringmeter.sources.topic import FolderTopic
 from ringmeter.streaming import runner, services, windows
 from ringmeter.streaming.live import read_snapshot, snapshot_table, start_snapshot
@@ -143,8 +144,7 @@ def test_a_failing_service_is_restarted_while_the_others_carry_on(spark, tmp_pat
             if name == "flaky" and len(batches[name]) < 3:
                 raise RuntimeError("failed on purpose")
 
-        pulse = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return lambda: runner.start(pulse, work, str(Path(tmp_path, name)), clock.SECOND)
+        return lambda: runner.start(runner.pulse(spark), work, str(Path(tmp_path, name)), clock.SECOND)
 
     starts = {name: service(name) for name in batches}
     restarts = services.keep_running(
@@ -164,8 +164,19 @@ def test_a_service_that_cannot_start_is_given_up_on():
         services.keep_running({"broken": start}, pause=timedelta(0), max_restarts=1)
 
 
-def test_all_services_together_take_requests_to_the_dashboard(spark, awkward_dir):
-    amounts = dict(tuples(QUERIES["services_continuous_run"](spark, awkward_dir), "service", "amount"))
+def test_the_services_take_requests_to_the_dashboard_despite_failures(spark, awkward_dir, monkeypatch):
+    commit, yet_to_fail = Table._commit, {"refused_requests", "quarantine", "buffer"}
+
+    def commit_then_fail_once(table, added, removed=(), step=None):
+        commit(table, added, removed, step)
+        if step and Path(table.path).name in yet_to_fail:
+            yet_to_fail.remove(Path(table.path).name)
+            raise RuntimeError("stopped on purpose")
+
+    monkeypatch.setattr(Table, "_commit", commit_then_fail_once)
+    report = QUERIES["services_continuous_run"](spark, awkward_dir)
+    assert tuples(report.where("restarts = 1"), "service") == [("history",), ("intake",), ("live",)]
+    amounts = dict(tuples(report, "service", "amount"))
     published = sum(run_sql(plain_sql("intake_responses"), awkward_dir)["events_received"].to_pylist())
     assert amounts["intake"] == amounts["live"] == published
     assert 0 < amounts["history"] < published
