@@ -38,7 +38,7 @@ def _draw_hot_rows(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[set
     return hot, [json.loads(place) for hashed, place in sample if hashed in hot]
 
 
-def _with_cuts_passed(rows: DataFrame, place: Column, cuts: Sequence) -> DataFrame:
+def with_cuts_passed(rows: DataFrame, place: Column, cuts: Sequence) -> DataFrame:
     """Raise ``_passed`` from 0 to the number of ``cuts`` at or before each row's place; null stays null.
 
     This is a binary search with one projection per step, since a loop function would not be compiled.
@@ -77,5 +77,5 @@ def with_running_per_key(
         cuts = [row | {"_salt": salt} for row, salt in zip(drawn, salts)]
 
     is_hot = F.xxhash64(key).isin(*hashes)
-    blocked = _with_cuts_passed(rows.withColumn("_passed", F.when(is_hot, 0)), place, cuts)
+    blocked = with_cuts_passed(rows.withColumn("_passed", F.when(is_hot, 0)), place, cuts)
     return with_running(blocked, [key], order, columns, F.col("_passed"), is_hot).drop("_passed")

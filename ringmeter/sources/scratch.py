@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringmeter.sources.files import Files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -16,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="ringmeter-")
     if not context.getCheckpointDir():
@@ -35,6 +37,26 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` now and continue from a Parquet table, by default in the shared folder.
+
+    Unlike a checkpoint it is compressed, its readers skip what they do not need, and Spark knows its size.
+    """
+    path = path or new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``written`` whose tables are removed again at the end of the block."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda rows: written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        Files(spark, folder).discard_own(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions of one block. Lost partitions are recomputed from their lineage."""
