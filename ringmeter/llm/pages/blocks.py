@@ -48,6 +48,7 @@ class Element:
     is_furniture: bool = False
     blocks: int = 0
     characters: int = 0
+    linked: int = 0
     has_headline: bool = False
     has_main: bool = False
 
@@ -162,12 +163,14 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     reader.close()
     reader.end_block()
 
-    for element, text, _ in reader.blocks:
+    for element, text, linked in reader.blocks:
         element.blocks += 1
         element.characters += len(text)
+        element.linked += linked
     for element in reversed(reader.elements[1:]):
         element.parent.blocks += element.blocks
         element.parent.characters += element.characters
+        element.parent.linked += element.linked
         element.parent.has_headline |= element.has_headline or element.tag == "h1"
         element.parent.has_main |= element.has_main or element.tag == "main"
     return reader.elements, reader.blocks

@@ -17,14 +17,12 @@ from ringmeter.llm.frames import text_of
 from ringmeter.llm.pages.blocks import HEADINGS, Block, Element, read_blocks
 
 _PUNCTUATION = ".,;:!?。，、！？"
-# Elements that divide a page into regions, unlike those that structure one text.
-_LAYOUT_TAGS = {"article", "div", "main", "td"}
 # The share of a score that reaches the path's parent, and a region within that.
 _UPWARD, _INTO_REGION = 0.1, 0.4
 # A headline often stands just outside its article's body, and needs only this share of the threshold.
 _HEADLINE_THRESHOLD = 0.15
-# The weight of text that is neither in an article or main element nor beside a headline.
-_OUTSIDE_LANDMARKS = 0.25
+# The weight of text in a main or article element or beside the headline, and in the headline's own article.
+_IN_LANDMARK, _IN_LEAD_ARTICLE = 4, 64
 _MAX_LINK_SHARE = 0.6
 
 
@@ -36,7 +34,7 @@ class _Path:
     tag: str
     is_region: bool = False
     is_furniture: bool = False
-    in_landmark: bool = False
+    weight: int = 1
     article: "_Path | None" = None
     blocks: int = 0
     characters: int = 0
@@ -58,14 +56,34 @@ class _Path:
     def fused_ratio(self) -> float:
         """The geometric mean of text and punctuation, three parts per enclosing element and one per block."""
         mass = ((self.characters - self.linked) * (self.punctuation + 1)) ** 0.5
-        ratio = mass / (len(self.holders) ** 0.75 * self.blocks**0.25)
-        return ratio if self.in_landmark else ratio * _OUTSIDE_LANDMARKS
+        return self.weight * mass / (len(self.holders) ** 0.75 * self.blocks**0.25)
 
 
-def _wraps_content(element: Element, page: Element) -> bool:
-    """Whether an element only looks like furniture, such as a form around the whole page."""
+def _is_furniture(element: Element, page: Element) -> bool:
+    """Whether an element is a list of links, or is marked as furniture and does not wrap the content."""
+    if element.tag in ("ul", "ol") and element.linked > _MAX_LINK_SHARE * element.characters:
+        return True
     is_most = element.has_headline and 2 * element.characters > page.characters
-    return element.has_main or (is_most and element.tag in ("article", "div", "form"))
+    wraps_content = element.has_main or (is_most and element.tag in ("article", "div", "form"))
+    return element.is_furniture and not wraps_content
+
+
+def _is_region(element: Element, parent: _Path) -> bool:
+    """Whether an element divides the page, unlike one that structures a text or wraps one paragraph."""
+    if element.tag in ("div", "main"):
+        return element.blocks > 1 or bool(element.label) or parent.parent is None
+    if element.tag == "section":
+        return parent.weight < _IN_LANDMARK
+    return element.tag == "article" or (element.tag == "td" and element.blocks > 1)
+
+
+def _new_path(element: Element, parent: _Path, is_region: bool, is_furniture: bool) -> _Path:
+    path = _Path(parent, element.tag, is_region, is_furniture, parent.weight, parent.article)
+    if element.tag == "article":
+        path.weight, path.article = _IN_LEAD_ARTICLE if element.has_headline else _IN_LANDMARK, path
+    elif is_region and (element.tag == "main" or element.has_headline):
+        path.weight = max(parent.weight, _IN_LANDMARK)
+    return path
 
 
 def _tag_paths(elements: list[Element]) -> dict[Element, _Path]:
@@ -74,16 +92,11 @@ def _tag_paths(elements: list[Element]) -> dict[Element, _Path]:
     paths, known = {page: _Path(None, page.tag)}, {}
     for element in (each for each in elements[1:] if each.blocks):
         parent = paths[element.parent]
-        is_region = element.tag in _LAYOUT_TAGS and (element.blocks > 1 or element.tag != "td" and bool(element.label))
-        is_region |= element.tag == "article"
-        is_furniture = parent.is_furniture or (element.is_furniture and not _wraps_content(element, page))
+        is_region, is_furniture = _is_region(element, parent), parent.is_furniture or _is_furniture(element, page)
         # Regions without a name can only be told apart by their place.
         step = (parent, element.tag, is_furniture, (element.label or element) if is_region else None)
         if step not in known:
-            is_landmark = element.tag in ("article", "main") or (is_region and element.has_headline)
-            path = known[step] = _Path(parent, element.tag, is_region, is_furniture)
-            path.in_landmark = is_landmark or (parent.in_landmark and not (is_region and parent.article is None))
-            path.article = path if element.tag == "article" else parent.article
+            known[step] = _new_path(element, parent, is_region, is_furniture)
         paths[element] = known[step]
     return paths
 
