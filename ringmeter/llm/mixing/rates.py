@@ -3,7 +3,7 @@
 A document with n tokens, posteriors p and rate r adds r * n * p to the domains' totals. Projected gradient
 descent brings the totals to the targets in the least-squares sense, with each rate between 0 and a maximum.
 The misses are weighted by the inverse of the posteriors' second moments, so that a step of length 1 is safe
-and overlapping domains do not slow it down.
+and overlapping domains do not slow it down. Where bounds swallow part of a step, the next is made longer.
 
 The rates live on the executors. Each step gathers one total per domain and sends back one number per domain,
 so the fitted mixture is just the list of steps, and any document's rate follows from its own posteriors.
@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 # Keeps a domain that hardly occurs from blowing up the steps, as a share of all tokens.
 _RIDGE = 1e-4
+_LONGEST_STEP = 64.0
 _DRAW_RANGE = 2**53
 
 
@@ -61,11 +62,16 @@ def _moments(memberships: DataFrame, domains: int) -> tuple[float, np.ndarray]:
     rows = memberships.select("tokens", "posteriors", F.posexplode("posteriors"))
     products = [F.sum(F.col("tokens") * F.col("col") * F.col("posteriors")[other]) for other in range(domains)]
     moments = np.zeros((domains, domains))
-    for domain, *sums in rows.groupBy("pos").agg(F.lit(0), *products).collect():
-        moments[domain] = sums[1:]
+    for domain, *sums in rows.groupBy("pos").agg(*products).collect() if domains else ():
+        moments[domain] = sums
     return float(moments.sum().round()), moments
 
 
+def _expected_totals(memberships: DataFrame, mixture: Mixture, domains: int) -> np.ndarray:
+    rated = memberships.withColumn("rate", mixture.rate(F.col("posteriors")))
+    return np.array(rated.selectExpr(*(f"sum(rate * tokens * posteriors[{n}])" for n in range(domains))).first())
+
+
 def fit_mixture(
     memberships: DataFrame,
     domains: Sequence[str],
@@ -91,14 +97,20 @@ def fit_mixture(
 
     targets, margin = np.array([wanted.get(domain, 0.0) for domain in domains]), tolerance * volume * tokens
     metric = np.linalg.inv(moments + _RIDGE * tokens * np.eye(len(domains)))
-    totals, moved = mixture.start * moments.sum(axis=1), np.inf
-    while np.abs(totals - targets).max() > margin and moved > margin / 10 and len(mixture.steps) < max_steps:
+    totals, length = mixture.start * moments.sum(axis=1), 1.0
+    for _ in range(max_steps):
+        if np.abs(miss := totals - targets).max() <= margin:
+            break
         # Rounding hides the order in which tasks happened to add up their sums.
-        mixture = replace(mixture, steps=[*mixture.steps, (metric @ (totals - targets)).round(9)])
-        rated = memberships.withColumn("rate", mixture.rate(F.col("posteriors")))
-        sums = [F.sum(F.col("rate") * F.col("tokens") * F.col("posteriors")[i]) for i in range(len(domains))]
-        earlier, totals = totals, np.array(rated.agg(*sums).first())
-        moved = np.abs(totals - earlier).max()
+        trial = replace(mixture, steps=[*mixture.steps, (length * metric @ miss).round(9)])
+        gain = totals - _expected_totals(memberships, trial, len(domains))
+        if np.abs(gain).max() <= margin / 10:
+            break
+        # The multiple of this step that would have been best. Below a half, the step made matters worse.
+        multiple = (gain @ metric @ miss) / (gain @ metric @ gain)
+        if multiple > 0.5:
+            mixture, totals = trial, totals - gain
+        length = float(np.clip(length * multiple, 1, _LONGEST_STEP))
 
     expected = dict(zip(domains, totals.tolist()))
     for domain in sorted(wanted.keys() | expected.keys()):
