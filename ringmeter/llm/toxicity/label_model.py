@@ -1,8 +1,9 @@
 """A generative model of the votes given the unknown true label (after Ratner et al., "Data Programming", 2016).
 
 Voters that err together must not count as independent evidence. So given the label, each vote may depend on
-one other: the dependencies form the tree of greatest conditional mutual information (Chow and Liu, 1968).
-Tree and probabilities are fitted by expectation maximisation to the counts of the different ballots.
+one other: the dependencies form the forest of greatest conditional mutual information (Chow and Liu, 1968)
+among clearly correlated voters. Forest and probabilities are fitted by expectation maximisation to the
+counts of the different ballots.
 """
 
 from dataclasses import dataclass
@@ -10,7 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 
 _SMOOTHING = 0.5
-_MAX_STEPS = 50
+_LEAST_CORRELATION = 0.2
+# At first voters count as independent, so that the label, and not a dependency, explains their agreement.
+_INDEPENDENT_STEPS = 2
+_MAX_STEPS = 200
 _TOLERANCE = 1e-5
 
 
@@ -23,7 +27,7 @@ def votes_of(ballots: np.ndarray, voters: int) -> np.ndarray:
 class LabelModel:
     """``joint[y, i, j, a, b]`` is the probability of label y with vote a of voter i and vote b of voter j.
 
-    ``parents[i]`` is the voter on which voter i depends; the root of the tree is its own parent.
+    ``parents[i]`` is the voter on which voter i depends; an independent voter is its own parent.
     """
 
     joint: np.ndarray
@@ -77,16 +81,17 @@ def _joint(votes: np.ndarray, weights: np.ndarray, posteriors: np.ndarray) -> np
     return counts / counts[:, 0, 0].sum()
 
 
-def _dependency_tree(joint: np.ndarray) -> np.ndarray:
-    single = _single(joint)
+def _dependencies(model: LabelModel) -> np.ndarray:
+    single = _single(model.joint)
     independent = np.einsum("yia,yjb,y->yijab", single, single, 1 / single[:, 0].sum(axis=1))
-    information = (joint * np.log(np.where(joint > 0, joint / independent, 1))).sum(axis=(0, 3, 4))
+    information = (model.joint * np.log(np.where(model.joint > 0, model.joint / independent, 1))).sum(axis=(0, 3, 4))
+    information[np.abs(model.correlations) < _LEAST_CORRELATION] = 0
 
-    parents, reached = np.zeros(len(information), int), np.arange(len(information)) == 0
+    parents, reached = np.arange(len(information)), np.arange(len(information)) == 0
     while not reached.all():
         crossing = np.where(np.outer(reached, ~reached), information, -np.inf)
         parent, voter = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[voter], reached[voter] = parent, True
+        parents[voter], reached[voter] = parent if information[parent, voter] > 0 else voter, True
     return parents
 
 
@@ -99,10 +104,11 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     known = ~np.isnan(labels)
     weights = counts * np.where(known, max(1, counts[~known].sum() / max(1, counts[known].sum())), 1)
     posteriors = np.where(known, labels, 1 - 0.5 ** votes.sum(axis=1))
-    for _ in range(_MAX_STEPS):
-        joint = _joint(votes, weights, posteriors)
-        model = LabelModel(joint, _dependency_tree(joint))
+    for step in range(_MAX_STEPS):
+        model = LabelModel(_joint(votes, weights, posteriors), np.arange(votes.shape[1]))
+        if step >= _INDEPENDENT_STEPS:
+            model = LabelModel(model.joint, _dependencies(model))
         earlier, posteriors = posteriors, np.where(known, labels, model.posteriors(votes))
-        if weights @ np.abs(posteriors - earlier) <= _TOLERANCE * weights.sum():
+        if step >= _INDEPENDENT_STEPS and weights @ np.abs(posteriors - earlier) <= _TOLERANCE * weights.sum():
             break
     return model
