@@ -51,7 +51,8 @@ def _defused(text: Column) -> Column:
 
 def _message(turn: Column, assistant: Column, system: str) -> Column:
     role = F.when(turn.speaker == system, "system").when(turn.speaker == assistant, "assistant").otherwise("user")
-    return F.struct(role.alias("role"), F.when(role == "user", turn["name"]).alias("name"), turn.content.alias("content"))
+    name = F.when(role == "user", turn["name"])
+    return F.struct(role.alias("role"), name.alias("name"), turn.content.alias("content"))
 
 
 def _header(message: Column) -> Column:

@@ -12,7 +12,9 @@ _BLOCK_TAGS = HEADINGS | set(
     "footer form header hgroup li main menu nav ol p pre section summary table td th tr ul".split()
 )
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD_TAGS = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD_TAGS = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _PAGE_TAGS = {"html", "head", "body"}
 # The open elements that a start tag ends.
 _ENDED_BY = {

@@ -72,6 +72,10 @@ def iban_residue(iban: str) -> int:
     return int("".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4])) % 97
 
 
+def _is_iban(value: str) -> bool:
+    return iban_residue(value) == 1
+
+
 def _is_card(value: str) -> bool:
     """Sixteen digits count even with a wrong check digit, since a mistyped number is still personal."""
     digits = re.sub(r"\D", "", value)
@@ -79,52 +83,33 @@ def _is_card(value: str) -> bool:
 
 
 class _Detector(NamedTuple):
+    """The last group of ``expression`` is an entity, if ``accepts`` agrees. Texts without ``needs`` have none."""
+
     kind: str
     needs: str
-    expression: re.Pattern
+    expression: str
     accepts: Callable[[str], bool] = bool
 
 
-def _ascii(expression: str) -> re.Pattern:
-    return re.compile(expression, re.ASCII)
-
+_ASSIGNED_VALUE = r"""["']? ?[:=] ?(?:["']([^\s"'\0]{6,})|(?=[^\s\d]{0,64}\d)([\w+/=-]{8,}))"""
+_IPV6 = rf"{_HEX_GROUPS}{{7}}|{_HEX_GROUPS}{{0,5}}::{_HEX_GROUPS}{{0,5}}"
+_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+_CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
 
-# In order of precedence. Each is tried on texts that contain ``needs``; its last group is the entity.
+# In order of precedence.
 _DETECTORS = (
-    _Detector("secret", "PRIVATE KEY", _ascii(r"PRIVATE KEY-----\s*([A-Za-z0-9+/=][A-Za-z0-9+/=\s]+)-----END")),
-    _Detector("secret", "://", _ascii(r"://[^\s:/@]+:([^\s/@]+)@")),
-    _Detector("email", "@", re.compile(r"(?<![\w.%+-])[.%+-]*(\w[\w.%+-]*@(?:[\w-]+\.)+[^\W\d_]{2,})")),
-    _Detector("secret", "", _ascii(rf"\b(?:{_SECRET_PREFIXES})([\w+/=-]{{16,}}(?:\.[\w-]+)*)")),
-    _Detector(
-        "secret",
-        "",
-        _ascii(rf"""(?i)(?:{_SECRET_NAMES})["']? ?[:=] ?(?:["']([^\s"'\0]{{6,}})|(?=[^\s\d]{{0,64}}\d)([\w+/=-]{{8,}}))"""),
-    ),
-    _Detector(
-        "iban",
-        "",
-        _ascii(r"\b([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
-        lambda value: iban_residue(value) == 1,
-    ),
-    _Detector("ipv4", ".", _ascii(rf"(?=\d)(?<!\d)(?<!\d\.)(?<![Vv]ersion )({_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)")),
-    _Detector(
-        "ipv6",
-        ":",
-        _ascii(rf"(?i)(?<![\w:])(?=[a-f:]{{0,40}}\d)({_HEX_GROUPS}{{7}}|{_HEX_GROUPS}{{0,5}}::{_HEX_GROUPS}{{0,5}})(?![\w:])"),
-    ),
-    _Detector("phone", "", _ascii(r"(?=[\d(+])(?<![\d-])((?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})(?!\d)")),
-    _Detector("national_id", "-", _ascii(r"(?=\d)(?<![\w-])(\d{3}-\d\d-\d{4})(?![\d-])")),
-    _Detector(
-        "card",
-        "",
-        _ascii(r"(?=\d)(?<![\w+])(?<!\d\.)(\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![a-fA-F.]?\d)"),
-        _is_card,
-    ),
-    _Detector(
-        "phone",
-        "+",
-        _ascii(r"(?<![\w+])(\+[1-9]\d{0,2}[ .-]?(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,12})(?!\d)"),
-    ),
+    _Detector("secret", "PRIVATE KEY", r"(?a)PRIVATE KEY-----\s*([A-Za-z0-9+/=][A-Za-z0-9+/=\s]+)-----END"),
+    _Detector("secret", "://", r"(?a)://[^\s:/@]+:([^\s/@]+)@"),
+    _Detector("email", "@", r"(?<![\w.%+-])[.%+-]*(\w[\w.%+-]*@(?:[\w-]+\.)+[^\W\d_]{2,})"),
+    _Detector("secret", "", rf"(?a)\b(?:{_SECRET_PREFIXES})([\w+/=-]{{16,}}(?:\.[\w-]+)*)"),
+    _Detector("secret", "", rf"(?ai)(?:{_SECRET_NAMES}){_ASSIGNED_VALUE}"),
+    _Detector("iban", "", r"(?a)\b([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _is_iban),
+    _Detector("ipv4", ".", rf"(?a)(?=\d)(?<!\d)(?<!\d\.)(?<![Vv]ersion )({_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)"),
+    _Detector("ipv6", ":", rf"(?ai)(?<![\w:])(?=[a-f:]{{0,40}}\d)({_IPV6})(?![\w:])"),
+    _Detector("phone", "", rf"(?a)(?=[\d(+])(?<![\d-])({_AMERICAN_PHONE})(?!\d)"),
+    _Detector("national_id", "-", r"(?a)(?=\d)(?<![\w-])(\d{3}-\d\d-\d{4})(?![\d-])"),
+    _Detector("card", "", rf"(?a)(?=\d)(?<![\w+])(?<!\d\.)({_CARD})(?![a-fA-F.]?\d)", _is_card),
+    _Detector("phone", "+", r"(?a)(?<![\w+])(\+[1-9]\d{0,2}[ .-]?(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,12})(?!\d)"),
 )
 
 
@@ -148,7 +133,7 @@ def find_mentions(text: str) -> list[Mention]:
         if detector.needs not in text:
             continue
         pieces, position = [], 0
-        for match in detector.expression.finditer(text):
+        for match in re.finditer(detector.expression, text):
             start, end = match.span(match.lastindex)
             if _TAKEN not in text[start:end] and detector.accepts(text[start:end]):
                 mentions.append(Mention(start, end, detector.kind))

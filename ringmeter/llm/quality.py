@@ -147,8 +147,8 @@ def _excess(distance: Column, limit: float, bins: Column, draws: Column) -> Colu
     return distance / F.sqrt(limit**2 + (bins - 1) / (8 * math.log(2) * F.greatest(draws, F.lit(1))))
 
 
-def _nearest(profiles: Sequence[Profile], words: Column, characters: Column) -> Column:
-    """The ``excess``, ``language`` and two distances of the profile whose limits a text exceeds least."""
+def _distances(profiles: Sequence[Profile], words: Column, characters: Column) -> Column:
+    """For each profile, its ``language``, its number of word ``bins`` and the text's two distances ``to`` it."""
     known = F.from_json(F.lit(json.dumps([profile._asdict() for profile in profiles])), _PROFILES)
     common = sorted({word for profile in profiles for word in profile.words})
     spellings = sorted({spelling for word in common for spelling in (word, word.capitalize(), word.upper())})
@@ -165,7 +165,8 @@ def _nearest(profiles: Sequence[Profile], words: Column, characters: Column) ->
     return _let(_histogram(found), lambda counts: F.transform(known, lambda profile: compare(counts, profile)))
 
 
-def _verdict(text: Column, words: Column, profiles: Sequence[Profile], rules: QualityRules) -> Column:
+def _figures(text: Column, words: Column, profiles: Sequence[Profile], rules: QualityRules) -> Column:
+    """A struct of the text's figures and, as ``nearest``, the profile whose limits it exceeds least."""
     n_words = F.size(words)
 
     def judge(characters: Column) -> Column:
@@ -176,7 +177,7 @@ def _verdict(text: Column, words: Column, profiles: Sequence[Profile], rules: Qu
             )
             return F.struct(excess.alias("excess"), each.language.alias("language"), each.to.alias("to"))
 
-        nearest = F.array_min(F.transform(_nearest(profiles, words, characters), weigh))
+        nearest = F.array_min(F.transform(_distances(profiles, words, characters), weigh))
         return F.struct(
             n_words.cast("long").alias("n_words"),
             characters.word_chars.cast("long").alias("word_chars"),
@@ -199,26 +200,27 @@ def language_profiles(
     """A profile for each language with at least ``min_language_words`` words, from all its documents.
 
     Medians, and the rule that a common word consists of letters, keep junk in the corpus out of the profiles.
-    Documents without a language form a language of their own.
+    Documents without a language are often junk, so they get a profile only if no language does.
     """
     texts = docs.select(F.col(language_column).cast("string").alias("language"), text_of(text_column).alias("text"))
-    described = _let(
-        _words(F.col("text")),
-        lambda words: F.struct(F.size(words).alias("words"), _characters(F.col("text"), words).classes.alias("classes")),
-    )
+
+    def describe(words: Column) -> Column:
+        return F.struct(F.size(words).alias("words"), _characters(F.col("text"), words).classes.alias("classes"))
+
     # Whole thousandths keep the exact median's state small.
     medians = [
         F.median(F.when(F.col("text.words") > 0, F.rint(1000 * F.col("text.classes")[place])))
         for place in range(len(_RARER_CLASSES) + 3)
     ]
-    sizes = texts.withColumn("text", described).groupBy("language")
+    sizes = texts.withColumn("text", _let(_words(F.col("text")), describe)).groupBy("language")
     sizes = sizes.agg(F.sum("text.words").alias("words"), F.array(*medians).alias("classes"))
     languages = sizes.where(F.col("words") >= max(1, min_language_words)).limit(MAX_LANGUAGES + 1).collect()
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"column {language_column} names more than {MAX_LANGUAGES} languages")
 
     names = [row.language for row in languages if row.language is not None]
-    profiled = texts.where(F.col("language").isNull() | F.col("language").isin(names))
+    languages = [row for row in languages if row.language is not None or not names]
+    profiled = texts.where(F.col("language").isin(names) if names else F.isnull("language"))
     spelled = profiled.select("language", F.explode(_words(F.col("text"))).alias("word")).groupBy("language", "word")
     alphabetic = spelled.count().where(F.col("word").rlike(rf"^[{_ORDINARY_LETTERS}]+\z"))
     leading = top_per_key(alphabetic, ["language"], [F.desc("count"), "word"], common_words).collect()
@@ -263,5 +265,5 @@ def with_quality(
             found.nearest.to.words.alias("word_distance"),
         )
 
-    figures = _let(_words(text), lambda words: _verdict(text, words, profiles, rules))
+    figures = _let(_words(text), lambda words: _figures(text, words, profiles, rules))
     return with_fields(docs, _let(figures, conclude))

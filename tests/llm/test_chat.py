@@ -9,7 +9,8 @@ from ringmeter.llm.chat import END, START, rotate_perspectives, with_token_masks
 from ringmeter.llm.encoding import tokenizer_file
 from tests.compare import records, tuples
 
-MEETING = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Hi 𝄞"), (1, 2, "bo b", "Hello"), (1, 3, "cy", "Hey"), (1, 4, "ann", "\nBye")]
+SAID = [("system", "Be brief."), ("ann", "Hi 𝄞"), ("bo b", "Hello"), ("cy", "Hey"), ("ann", "\nBye")]
+MEETING = [(1, turn, speaker, text) for turn, (speaker, text) in enumerate(SAID)]
 
 
 @pytest.fixture
@@ -48,7 +49,8 @@ def test_odd_turns_have_their_defined_place(turns):
         (None, "a"): ["x" * 100_000],
     }
     assert samples[1, "a"]["messages"][1] == {"role": "user", "name": "unknown", "content": "who"}
-    assert tuples(rotate_perspectives(turns(rows[::-1])), "text") == sorted((each["text"],) for each in samples.values())
+    from_reversed_rows = tuples(rotate_perspectives(turns(rows[::-1])), "text")
+    assert from_reversed_rows == sorted((each["text"],) for each in samples.values())
     assert rotate_perspectives(turns([])).isEmpty()
 
 

@@ -18,8 +18,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
 def ids_of(texts, name=queries.PACKING_TOKENIZER):
-    encoded = Tokenizer.from_file(tokenizer_file(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [[*each.ids, 1] for each in encoded]
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
 
 
 def packed(docs, name=queries.PACKING_TOKENIZER, **options):

@@ -25,6 +25,7 @@ ARTICLE = "\n".join([*BLOCKS, "cell", "other cell", END])
 HEAD = '<head><title>Site</title><style>p{}</style><script>var a="</p>";</script></head>'
 MENU = "<ul>" + "".join(f'<li><a href="/{number}">Menu entry {number}</a>' for number in range(30)) + "</ul>"
 SIDE, NOTE, SMALL_PRINT = (f"<p>{line(seed, 30)}</p>" for seed in ("side", "note", "small print"))
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> </tr> <svg> </svg> <h1> <br> </body> <![ <!-- < > & a. é".split()
 
 
 def comments(attributes):
@@ -73,7 +74,7 @@ def test_special_pages(html, text):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> </tr> <svg> </svg> <h1> <br> </body> <![ <!-- < > & a. é".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))
@@ -83,5 +84,6 @@ def test_every_row_gets_its_whole_text(spark):
     deep, long = "<div>" * 20_000 + "𝄞 deep", f"<p>{LEAD}" * 3_000
     pages = spark.createDataFrame([(1, None), (2, ""), (3, deep), (3, deep), (None, long)], "page_id long, html string")
     extracted = with_main_text(pages.withColumn("text", F.lit(0)))
-    assert tuples(extracted, "page_id", "n_chars") == [(None, 3_000 * (len(LEAD) + 1) - 1), (1, 0), (2, 0), (3, 6), (3, 6)]
+    whole = 3_000 * (len(LEAD) + 1) - 1
+    assert tuples(extracted, "page_id", "n_chars") == [(None, whole), (1, 0), (2, 0), (3, 6), (3, 6)]
     assert with_main_text(pages.limit(0)).isEmpty()

@@ -30,13 +30,13 @@ def run(spark, folder, rows, labels):
 
 
 def test_every_stage_takes_effect_on_all_that_the_one_before_kept(spark, tmp_path):
-    langs = ["de" if number % 4 == 0 else "en" for number in range(300)]
-    texts = {number: prose(number, lang=lang) for number, lang in enumerate(langs)}
+    langs = {number: "de" if number % 4 == 0 else "en" for number in range(300)}
+    texts = {number: prose(number, lang=lang) for number, lang in langs.items()}
     toxic = {number for number in texts if number % 10 == 3}
     texts |= {number: texts[number] + " grak zorp grak" for number in toxic}
     texts |= {2: texts[2] + " jo@example.com", 300: texts[0], 301: texts[1] + " again"}
     texts |= dict(enumerate(ODD_TEXTS, 400))
-    rows = [{"doc_id": number, "text": text, "lang": langs[number] if number < 300 else None} for number, text in texts.items()]
+    rows = [{"doc_id": number, "text": text, "lang": langs.get(number)} for number, text in texts.items()]
     labels = [{"doc_id": number, "quality": 1, "toxic": int(number in toxic)} for number in range(200)]
     stages = run(spark, tmp_path, [*rows, rows[5], {"text": "no id"}], [*labels, {"doc_id": 400}])
 
@@ -48,7 +48,7 @@ def test_every_stage_takes_effect_on_all_that_the_one_before_kept(spark, tmp_pat
     changed = stages["personal_data"].drop("n_chars").exceptAll(stages["near_duplicates"].drop("n_chars"))
     assert [(doc_id, "example" in text) for doc_id, text in tuples(changed, "doc_id", "text")] == [(2, False)]
 
-    mix = [number for number in ids("mixing") if number is not None and number < 300]
+    mix = [number for number in ids("mixing") if number in langs]
     assert len(set(mix)) == len(mix) and stages["mixing"].exceptAll(stages["personal_data"]).isEmpty()
     assert sum(langs[number] == "de" for number in mix) / len(mix) > 0.35
     assert set(ids("packing")) == set(ids("mixing"))

@@ -101,7 +101,7 @@ def test_entities_stay_distinct_even_where_their_kind_runs_out():
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.one_of(st.text(max_size=4), st.sampled_from([" ", "Dr. ", "Anna Lee", *(each[2] for each in ENTITIES)]))))
+@given(st.lists(st.text(max_size=4) | st.sampled_from([" ", "Dr. ", "Anna Lee", *(each[2] for each in ENTITIES)])))
 def test_nothing_outside_the_mentions_changes(pieces):
     def outside(text, mentions):
         edges = [0, *(edge for start, end, _ in mentions for edge in (start, end)), len(text)]

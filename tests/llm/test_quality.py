@@ -88,6 +88,7 @@ def test_the_query_agrees_with_the_labels_and_runs_no_python(spark, sample_dir,
     verdicts = queries.quality_verdicts(spark, sample_dir)
     verdicts.explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
-    judged = tuples(verdicts.join(queries.read_table(spark, sample_dir, "labels"), "doc_id"), "n_words", "quality", "kept")
+    labelled = verdicts.join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+    judged = tuples(labelled, "n_words", "quality", "kept")
     agreeing = [quality == kept for words, quality, kept in judged if words >= 50]
     assert sum(agreeing) >= 0.98 * len(agreeing)
