@@ -72,6 +72,7 @@ EVENT_TEXT_LIMITS = {
 }
 AGENT_TEXT_LIMITS = {"agent_id": 50, "full_name": 100, "email": 100, "primary_queue": 50}
 QUEUE_TEXT_LIMITS = {"queue_id": 50, "queue_name": 100}
+METRIC_TEXT_LIMITS = {"name": 50, "queue_id": 50, "time_window": 10}
 
 # What a new queue gets where its feed row is silent.
 QUEUE_DEFAULTS = {"sla_threshold_seconds": 20, "priority": 1, "is_active": True}
@@ -147,6 +148,15 @@ INPUT_TABLES = {
     "queue_feed": QUEUE_FEED,
 }
 
+# The names of the stored tables' copies, in which each row is preceded by its place in the copy.
+COPIES = {
+    "calls": "restored_calls",
+    "agents": "restored_agents",
+    "queues": "restored_queues",
+    "global_metrics": "restored_metrics",
+}
+INPUT_TABLES |= {copy: T.StructType([*schema(row_id=LONG), *INPUT_TABLES[name]]) for name, copy in COPIES.items()}
+
 
 def extended(base: T.StructType, **columns: T.DataType) -> T.StructType:
     """``base`` followed by further columns."""

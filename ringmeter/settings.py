@@ -36,16 +36,18 @@ class LiveSettings:
     """What the live snapshot looks back on and how it judges agents.
 
     An event keeps its agent busy for its talk and wrap-up seconds divided by ``time_divisor``.
+    The last ``history`` snapshots are published for the rolling chart.
     """
 
     buffer: timedelta = timedelta(minutes=5)
     expiry: timedelta = timedelta(seconds=30)
     total_agents: int = 20
     time_divisor: int = 10
+    history: int = 60
 
     def __post_init__(self) -> None:
-        if min(self.buffer, self.expiry) <= timedelta(0) or self.time_divisor < 1:
-            raise ValueError("the buffer, the expiry and the time divisor must be positive")
+        if min(self.buffer, self.expiry) <= timedelta(0) or min(self.time_divisor, self.history) < 1:
+            raise ValueError("the buffer, the expiry, the time divisor and the history must be positive")
         if self.buffer.microseconds:
             raise ValueError("the buffer must last a whole number of seconds")
 

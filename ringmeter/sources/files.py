@@ -1,5 +1,11 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import json
+import posixpath
+import uuid
+from pathlib import Path
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +16,8 @@ class Files:
         self._jvm = spark.sparkContext._jvm
         self._gateway = spark.sparkContext._gateway
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._system = self._path(location).getFileSystem(self._configuration)
 
     def qualified(self, path: str) -> str:
@@ -26,12 +33,13 @@ class Files:
         return self._system.isFile(self._path(path))
 
     def names(self, folder: str, pattern: str = "*") -> list[str]:
-        """The sorted names in ``folder`` that match a glob pattern; none if the folder is missing."""
-        if not self.exists(folder):
+        """The sorted paths within ``folder`` that match a glob pattern; none if the folder is missing."""
+        entries = self._system.globStatus(self._path(folder, pattern))
+        if not entries:
             return []
-        matching = self._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        entries = self._system.listStatus(self._path(folder), matching)
-        return sorted(entry.getPath().getName() for entry in entries)
+        # They come as the one text "{first,second}", since fetching thousands one by one would take seconds.
+        joined = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(self._hadoop.FileUtil.stat2Paths(entries))
+        return sorted(name[:-1] for name in joined.split(f"{self.qualified(folder)}/")[1:])
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
@@ -41,40 +49,75 @@ class Files:
         """Create a folder and its parents unless they exist."""
         self._system.mkdirs(self._path(path))
 
-    def read_text(self, path: str) -> str:
-        """The content of a small UTF-8 file."""
+    def read_text(self, path: str) -> str | None:
+        """The content of a small UTF-8 file, or None if there is no such file."""
+        if not self.exists(path):
+            return None
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small UTF-8 file; fails if it exists."""
-        stream = self._system.create(self._path(path), False)
+    def read_json(self, path: str) -> Any:
+        """The value in a small JSON file, or None if there is no such file."""
+        return json.loads(self.read_text(path) or "null")
+
+    def write_json(self, path: str, value: Any) -> None:
+        """Create a small JSON file; fails if it exists."""
+        content = json.dumps(value).encode()
+        if local := self._local(path):
+            local.parent.mkdir(parents=True, exist_ok=True)
+        stream = local.open("xb") if local else self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def replace_json(self, path: str, value: Any) -> None:
+        """Make ``value`` the content of a small JSON file, which no reader ever sees half written."""
+        draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+        self.write_json(draft, value)
+        self.publish_over(draft, path)
+
     def publish(self, draft: str, target: str) -> bool:
-        """Give a finished file or folder its final name in one step; False if the name is taken."""
+        """Give the caller's finished, non-empty folder its final name in one step; False if that is taken.
+
+        Of two racing writers one wins, since a rename cannot overwrite such a folder. Hadoop puts the loser's
+        inside the winner's instead, so a draft's name must be unique and begin with an underscore.
+        """
         if self.exists(target):
             return False
-        if self._system.rename(self._path(draft), self._path(target)):
-            return True
-        if self.exists(target):
+        is_renamed = self._system.rename(self._path(draft), self._path(target))
+        if self.exists(stray := posixpath.join(target, posixpath.basename(draft))):
+            self.discard_own(stray)
             return False
-        raise OSError(f"could not rename {draft} to {target}")
+        if not is_renamed and not self.exists(target):
+            raise OSError(f"could not rename {draft} to {target}")
+        return is_renamed
 
     def publish_over(self, draft: str, target: str) -> None:
         """Make a finished file the new content of ``target``."""
-        hadoop = self._jvm.org.apache.hadoop.fs
-        options = self._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._configuration)
+        if local := self._local(draft):
+            # Hadoop would first delete a local target, and a reader might find nothing.
+            local.replace(self._local(target))
+            return
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._configuration)
         context.rename(self._path(draft), self._path(target), options)
 
+    def move(self, source: str, target: str) -> None:
+        """Move a folder to a new place, unless that has been done already."""
+        if self.exists(source):
+            self.make_folder(posixpath.dirname(target))
+            if not self._system.rename(self._path(source), self._path(target)) and self.exists(source):
+                raise OSError(f"could not move {source} to {target}")
+
     def discard_own(self, path: str) -> None:
         """Remove a file or folder that the caller itself has written during this run."""
         self._system.delete(self._path(path), True)
+
+    def _local(self, path: str) -> Path | None:
+        uri = self.qualified(path)
+        return Path(uri.removeprefix("file:")) if uri.startswith("file:") else None

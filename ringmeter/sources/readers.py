@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from ringmeter.sources.files import Files
 
+# By default Spark passes over, without a sign, any new file that is a week older than the newest it has read.
+_NO_AGE_LIMIT = "100000d"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty."""
@@ -28,9 +31,10 @@ def stream_files(
 ) -> DataFrame:
     """A file or a growing folder as a stream, from its oldest file on.
 
-    Without ``files_per_batch`` each micro-batch takes all files that are new.
+    Without ``files_per_batch`` each micro-batch takes all files that are new, whatever their age.
     """
-    reader = spark.readStream.schema(schema).format(file_format).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).format(file_format)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Files(spark, path).is_file(path):

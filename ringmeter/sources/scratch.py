@@ -37,22 +37,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, path: str | None = None) -> DataFrame:
+def written(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now and continue from a Parquet table, by default in the shared folder.
 
     Unlike a checkpoint it is compressed, its readers skip what they do not need, and Spark knows its size.
     """
     path = path or new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """A function like ``written`` whose tables are removed again at the end of the block."""
     folder = new_folder(spark, "scratch")
     try:
-        yield lambda rows: written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows, **how: written(rows, f"{folder}/{uuid.uuid4().hex}", **how)
     finally:
         Files(spark, folder).discard_own(folder)
 

@@ -1,30 +1,36 @@
 """The store: the four tables that the services need, and the tables in which they keep what they refuse."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from ringmeter import schemas
-from ringmeter.functions.clock import DAY, HALF_HOUR
+from ringmeter.functions.clock import DAY
 from ringmeter.schemas import INT, TEXT, TEXTS, extended
-from ringmeter.sources.table import Layout, Table
+from ringmeter.sources.table import ConcurrentChange, Layout, Table
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 REQUIRED_TABLES = ("calls", "agents", "queues", "global_metrics")
 
 TABLES = {
-    "calls": (schemas.CALLS, Layout("ended_at", DAY)),
+    "calls": (schemas.CALLS, Layout("ended_at", DAY), "created_at"),
     "agents": (schemas.AGENTS, None),
     "queues": (schemas.QUEUES, None),
-    "global_metrics": (schemas.GLOBAL_METRICS, Layout("calculated_at", HALF_HOUR)),
+    "global_metrics": (schemas.GLOBAL_METRICS, Layout("calculated_at", DAY)),
     "refused_requests": (
         extended(schemas.INTAKE_REQUESTS, http_status=INT, reason=TEXT),
         Layout("received_at", DAY),
     ),
     "undecodable_messages": (extended(schemas.TOPIC_MESSAGES, reason=TEXT), Layout("arrived_at", DAY)),
     "quarantine": (extended(schemas.CALL_EVENTS, position=INT, reasons=TEXTS), Layout("arrived_at", DAY)),
+    "overtaken_events": (extended(schemas.CALL_EVENTS, position=INT), Layout("arrived_at", DAY)),
     "refused_agents": (extended(schemas.AGENT_FEED, reasons=TEXTS), None),
     "refused_queues": (extended(schemas.QUEUE_FEED, reasons=TEXTS), None),
 }
@@ -40,20 +46,20 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._locations = {name: f"{self.root}/{name}" for name in TABLES} | dict(locations or {})
-        self._writers: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
         """Open a table at its newest version. One that does not exist yet reads as empty."""
         return Table(self.spark, self._locations[name], *TABLES[name])
 
-    def writer(self, name: str) -> Table:
-        """A table at its newest version, for changing it.
-
-        It is always the same object, so that a job that repeats can tidy up after its earlier turns.
-        """
-        if name in self._writers:
-            return self._writers[name].refresh()
-        return self._writers.setdefault(name, self.table(name))
+    def reading(self, names: Sequence[str], job: Callable[..., Result], attempts: int = 5) -> Result:
+        """Call ``job`` with the rows of these tables, and again should their files be replaced under it."""
+        tables = [self.table(name) for name in names]
+        try:
+            return job(*[table.read() for table in tables])
+        except (ConcurrentChange, PySparkException, Py4JJavaError):
+            if attempts == 1 or all(table.version == table.refresh().version for table in tables):
+                raise
+        return self.reading(names, job, attempts - 1)
 
     def warn_about_missing_tables(self) -> list[str]:
         """The start-up check: log each required table that is missing, and carry on."""

@@ -1,38 +1,36 @@
-"""Writing to a Parquet table so that each change is seen wholly or not at all, and only once.
+"""Publishing changes to a folder of plain Parquet, each wholly or not at all, and only once.
 
-Spark's own append and overwrite modes can stop halfway, and a restarted stream repeats its last
-micro-batch. So Spark writes every change to a new folder here. A small numbered manifest, renamed into place
-afterwards, lists the folders that make up the table and the steps that have been applied. A job that stops
-midway leaves the table as it was, and a job may read the rows that it is replacing.
+Spark's own append and overwrite modes can stop halfway, and a restarted stream repeats its last micro-batch.
+So Spark writes a change where readers do not look, and one rename makes it the next ``change=N`` folder.
+What it replaces is then taken out, so that any Parquet reader finds just the current rows. A note in the
+folder tells the next writer which steps have been applied, and what is left to take out after a stop.
 """
 
-import json
-import time
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringmeter.functions.clock import EPOCH, HOUR, MINUTE, slot_number
+from ringmeter.functions.clock import EPOCH, latest_time, slot_number
 from ringmeter.sources.files import Files
 from ringmeter.sources.readers import no_rows
 from ringmeter.sources.scratch import cached
 
-# Folder to the period it holds; None for a folder that may hold rows of any time.
-Folders = dict[str, int | None]
+REPLACED_FOLDER = "_replaced"
+_NOTE = "_note.json"
 
-# A stream adds a folder per micro-batch. After this many appends, those below this size are merged.
-APPENDS_PER_MERGE = 32
-SMALL_FOLDER_BYTES = 128 * 2**20
+# The changes that this run has published. It removes no others, but sets them aside in REPLACED_FOLDER.
+_published_here: set[str] = set()
 
 
-class Layout(NamedTuple):
-    """Divides a table into periods of ``length`` by a timestamp column."""
+@dataclass(frozen=True)
+class Layout:
+    """Divides a table into numbered periods of ``length`` by a timestamp column, which also orders its files."""
 
     column: str
     length: timedelta
@@ -50,6 +48,18 @@ class Layout(NamedTuple):
         return {row[0] for row in rows.select(self.period()).distinct().collect()}
 
 
+@dataclass(frozen=True)
+class Buckets(Layout):
+    """Divides a table by the hash of a column; its ``count`` buckets take the place of periods."""
+
+    length: None = None
+    count: int = 1
+
+    def period(self) -> Column:
+        """The number of a row's bucket."""
+        return F.pmod(F.xxhash64(self.column), F.lit(self.count))
+
+
 class Step(NamedTuple):
     """Names a change, such as a micro-batch, so that a table takes it only once. Numbers must rise."""
 
@@ -61,230 +71,224 @@ class Step(NamedTuple):
 
 
 class ConcurrentChange(RuntimeError):
-    """Another writer changed the table after it was read. Nothing was stored; run the job again."""
+    """Another writer changed the table after it was opened. Nothing was stored; run the job again."""
 
 
+@dataclass
 class Table:
-    """One version of a stored table: the newest when it was opened or refreshed, plus its own changes.
+    """A stored table as it was when opened or refreshed, plus its own changes.
 
-    ``reader_grace`` is how long files that this object wrote and then replaced stay for running readers.
+    The latest value of the timestamp column ``tracked`` is noted with each change. ``options`` go to Parquet.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        layout: Layout | None = None,
-        reader_grace: timedelta = HOUR,
-    ) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.layout = layout
-        self._files = Files(spark, self.path)
-        self._reader_grace = reader_grace
-        # What this object has written, and since when it is no longer in use.
-        self._own_files: dict[str, float | None] = {}
-        self._appends = 0
+    spark: SparkSession
+    path: str
+    schema: StructType
+    layout: Layout | None = None
+    tracked: str | None = None
+    options: Mapping[str, str] | None = None
+
+    def __post_init__(self) -> None:
+        self.path = self.path.rstrip("/")
+        self._files = Files(self.spark, self.path)
         self.refresh()
 
     def refresh(self) -> "Table":
-        """Move on to the newest version."""
-        self.version = self._newest_version()
-        manifest = json.loads(self._files.read_text(self._locate(self._manifest()))) if self.version else {}
-        self._folders: Folders = manifest.get("folders", {})
-        self._steps: dict[str, int] = manifest.get("steps", {})
+        """Move on to the newest change, whose number is ``version`` and whose note is ``notes``."""
+        self._changes, self.notes = self._newest()
+        self.version = _number(self._changes[-1]) if self._changes else 0
+        self._period_folders: list[str] | None = None
         return self
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
         return self.version > 0
 
-    def last_step(self, writer: str) -> int | None:
-        """The number of the last step that ``writer`` applied."""
-        return self._steps.get(writer)
-
     def has_applied(self, step: Step | None) -> bool:
         """Whether this step, or a later one of its writer, is part of the table."""
-        return step is not None and step.writer in self._steps and step.number <= self._steps[step.writer]
+        return step is not None and step.number <= self.notes.get("steps", {}).get(step.writer, -1)
+
+    def latest(self) -> datetime | None:
+        """The latest value that the tracked column has held, without reading any row."""
+        return datetime.fromisoformat(self.notes["latest"]) if "latest" in self.notes else None
+
+    def periods(self) -> list[int]:
+        """The period of each written folder. One that is listed often lies in many small files."""
+        return [period for period in self._folders().values() if period is not None]
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some periods without opening the files of the others."""
         if periods is None:
-            return self._scan(self._folders)
-        folders = self._holding(periods)
-        rows = self._scan(folders)
-        return rows.where(self.layout.period().isin(*periods)) if None in folders.values() else rows
+            return self._scan(self._folders())
+        rows = self._scan(self._holding(periods.__contains__))
+        return rows.where(self.layout.period().isin(*periods)) if self.notes.get("adopted") else rows
 
     def read_since(self, moment: datetime) -> DataFrame:
         """The rows from ``moment`` on, without opening the files of earlier periods."""
-        first = self.layout.period_at(moment)
-        folders = [name for name, period in self._folders.items() if period is None or period >= first]
+        folders = self._holding(lambda period: period >= self.layout.period_at(moment))
         return self._scan(folders).where(F.col(self.layout.column) >= moment)
 
-    def read_written(self) -> DataFrame:
-        """The rows that jobs have written, without those of adopted files."""
-        return self._scan(self._written_folders())
+    def read_after(self, version: int) -> DataFrame:
+        """The rows that the changes after ``version`` have brought."""
+        folders = self._after(version)
+        if any(_change_of(name) in folders for name in self.notes.get("replaces", ())):
+            folders = [name for name in self._folders() if name in folders or _change_of(name) in folders]
+        return self._scan(folders)
+
+    def size(self, after: int = 0) -> int:
+        """The bytes of the table, or of the changes after a version."""
+        return sum(Files(self.spark, path).size(path) for path in map(self._locate, self._after(after)))
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or with ``rows``, unless it exists."""
         if not self.exists():
-            self._commit({} if rows is None else self._write(rows))
+            self._publish(rows)
 
     def adopt(self, parquet_path: str) -> None:
-        """Create the table on top of existing Parquet files, without copying or ever changing them."""
+        """Create the table on top of Parquet files that stay where they are and are never changed."""
         if not self.exists():
-            self._commit({Files(self.spark, parquet_path).qualified(parquet_path): None})
+            adopted = Files(self.spark, parquet_path).qualified(parquet_path)
+            self._publish(None, notes={"adopted": adopted, **self._latest_note(adopted)})
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
-        """Add rows, and return them as written: none if ``step`` was applied before."""
-        if self.has_applied(step):
-            return no_rows(self.spark, self.schema)
-        self._appends += 1
-        if self._appends % APPENDS_PER_MERGE == 0:
-            self._merge_small_folders()
-        written = self._write(rows)
-        self._commit(written, step=step)
-        return self._scan(written)
-
-    def replace_all(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        if not self.has_applied(step):
-            self._commit(self._write(rows), removed=self._folders, step=step)
+    def append(self, rows: DataFrame, step: Step | None = None, **notes: Any) -> DataFrame:
+        """Add rows and notes, and return the rows as written: none if ``step`` was applied before."""
+        version = self.version
+        self._publish(rows, step=step, notes=notes)
+        return self.read_after(version)
 
-    def replace_periods(self, periods: Collection[int], rows: DataFrame, step: Step | None = None) -> None:
+    def replace_all(self, rows: DataFrame, step: Step | None = None, **notes: Any) -> None:
+        """Make ``rows`` the whole table. They may be computed from the rows that they replace."""
+        self._publish(rows, self._after(0), step, notes)
+
+    def replace_periods(
+        self, periods: Collection[int], rows: DataFrame, step: Step | None = None, **notes: Any
+    ) -> None:
         """Put ``rows`` in place of what these periods hold."""
-        if self.has_applied(step):
-            return
-        replaced = self._holding(periods)
-        undivided = [name for name, period in replaced.items() if period is None]
-        if undivided:
-            others = self._scan(undivided).where(~self.layout.period().isin(*periods))
+        if adopted := self.notes.get("adopted"):
+            others = self._scan([adopted]).where(~self.layout.period().isin(*periods))
             rows = others.unionByName(rows.select(*self.schema.names))
-        self._commit(self._write(rows), removed=replaced, step=step)
+        self._publish(rows, self._with_emptied(self._holding(periods.__contains__)), step, notes)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], step: Step | None = None
     ) -> None:
         """Rewrite the periods that ``changes`` touch as ``combine`` of their rows and the changes."""
-        if self.has_applied(step):
-            return
-        with cached(changes):
-            periods = self.layout.periods_of(changes)
-            stored = self.read(periods).select(*changes.columns)
-            self.replace_periods(periods, combine(stored.unionByName(changes)), step)
+        if not self.has_applied(step):
+            with cached(changes):
+                periods = self.layout.periods_of(changes)
+                stored = self.read(periods).select(*changes.columns)
+                self.replace_periods(periods, combine(stored.unionByName(changes)), step)
 
     def delete_before(self, moment: datetime) -> None:
         """Delete the rows before ``moment``. At most the period that it falls into is rewritten."""
         last, is_old = self.layout.period_at(moment), F.col(self.layout.column) < moment
-        expired = [name for name, period in self._folders.items() if period is not None and period < last]
-        bordering = self._holding({last})
-        rows = self._scan(bordering)
-        if not rows.where(is_old).isEmpty():
-            self._commit(self._write(rows.where(~is_old)), removed={*expired, *bordering})
+        bordering = self._holding(lambda period: period == last)
+        expired = self._holding(lambda period: period < last) - bordering
+        if not self._scan(bordering).where(is_old).isEmpty():
+            self._publish(self._scan(bordering).where(~is_old), self._with_emptied(expired | bordering))
         elif expired:
-            self._commit({}, removed=expired)
-
-    def compact(self, before: datetime) -> int:
-        """Rewrite each period that ended by ``before`` and lies in several folders; returns how many.
-
-        Rows that another job appends in the meantime are kept.
-        """
-        limit = self.layout.period_at(before)
-        folders = _scattered({name: p for name, p in self._written_folders().items() if p < limit})
-        if folders:
-            merged = self._write(self._scan(folders))
-            if not folders.keys() <= self.refresh()._folders.keys():
-                raise ConcurrentChange(f"rows of {self.path} were replaced while they were compacted")
-            self._commit(merged, removed=folders)
-        return len(set(folders.values()))
-
-    def unused_folders(self) -> list[str]:
-        """Folders that this version does not need: replaced data and unfinished writes."""
-        written = [f"data/{name}" for name in self._files.names(f"{self.path}/data")]
-        in_use = self._in_use()
-        return [self._locate(name) for name in written if name not in in_use]
-
-    def _newest_version(self) -> int:
-        manifests = self._files.names(f"{self.path}/_versions", "*.json")
-        return int(manifests[-1].removesuffix(".json")) if manifests else 0
-
-    def _manifest(self, versions_ahead: int = 0) -> str:
-        return f"_versions/{self.version + versions_ahead:012d}.json"
+            self._publish(None, self._with_emptied(expired))
+
+    def _newest(self) -> tuple[list[str], dict[str, Any]]:
+        changes = self._files.names(self.path, "change=*")
+        notes = self._files.read_json(f"{self.path}/{changes[-1]}/{_NOTE}") if changes else {}
+        if notes is None:
+            raise ConcurrentChange(f"{self.path} was replaced while it was opened")
+        return changes, notes
+
+    def _after(self, version: int) -> list[str]:
+        adopted = [self.notes["adopted"]] if self.notes.get("adopted") and not version else []
+        later = [name for name in self._changes if _number(name) > version]
+        return adopted + sorted(set(later) - set(self.notes.get("replaces", ())))
+
+    def _folders(self) -> dict[str, int | None]:
+        """Each folder of rows with its period, or None if it may hold rows of any."""
+        current = dict.fromkeys(self._after(0))
+        if self.layout is None:
+            return current
+        if self._period_folders is None:
+            self._period_folders = self._files.names(self.path, "change=*/period=*")
+            if self._newest()[1].get("last_replacement", 0) > self.version:
+                raise ConcurrentChange(f"rows of {self.path} have been replaced since it was opened")
+        found = sorted(set(self._period_folders) - set(self.notes.get("replaces", ())))
+        written = {name: _number(name) for name in found if _change_of(name) in current}
+        return written | {name: None for name in current if name == self.notes.get("adopted")}
+
+    def _holding(self, is_wanted: Callable[[int], bool]) -> set[str]:
+        return {name for name, period in self._folders().items() if period is None or is_wanted(period)}
+
+    def _with_emptied(self, folders: set[str]) -> set[str]:
+        """What to take out for ``folders``: a change that has no others goes as a whole."""
+        staying = set(map(_change_of, self._folders().keys() - folders))
+        emptied = set(self._after(0)) - staying - {self.notes.get("adopted")}
+        return emptied | {name for name in folders if _change_of(name) not in emptied}
 
     def _locate(self, name: str) -> str:
-        return name if _is_adopted(name) else f"{self.path}/{name}"
-
-    def _in_use(self) -> set[str]:
-        return {self._manifest(), *(name.partition("/period=")[0] for name in self._folders)}
-
-    def _written_folders(self) -> Folders:
-        return {name: period for name, period in self._folders.items() if not _is_adopted(name)}
-
-    def _holding(self, periods: Collection[int]) -> Folders:
-        return {name: period for name, period in self._folders.items() if period is None or period in periods}
+        """Adopted files are named by their URI, all others by their place under the table."""
+        return name if ":" in name else f"{self.path}/{name}"
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._locate, folders))
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*map(self._locate, sorted(folders)), recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame) -> Folders:
-        name = f"data/{uuid.uuid4().hex}"
-        rows = rows.to(self.schema)
-        if self.layout is None:
-            rows.write.parquet(self._locate(name))
-            written = {name: None}
-        else:
+    def _latest_note(self, folder: str) -> dict[str, str]:
+        found = self.tracked and latest_time(self._scan([folder]), self.tracked)
+        return {"latest": max(found, self.latest() or found).isoformat()} if found else {}
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows, partitions = rows.to(self.schema), None
+        if self.layout:
             # Rebalancing merges small partitions and splits large ones, so a busy period gets many writers.
-            divided = rows.withColumn("period", self.layout.period()).hint("rebalance", "period")
-            in_time_order = divided.sortWithinPartitions("period", self.layout.column)
-            in_time_order.write.partitionBy("period").parquet(self._locate(name))
-            parts = self._files.names(self._locate(name), "period=*")
-            written = {f"{name}/{part}": int(part.removeprefix("period=")) for part in parts}
-        self._own_files[name] = None
-        return written
-
-    def _merge_small_folders(self) -> None:
-        small = {
-            name: period
-            for name, period in _scattered(self._written_folders()).items()
-            if self._files.size(self._locate(name)) < SMALL_FOLDER_BYTES
-        }
-        if folders := _scattered(small):
-            self._commit(self._write(self._scan(folders)), removed=folders)
-
-    def _commit(self, added: Folders, removed: Collection[str] = (), step: Step | None = None) -> None:
-        folders = {name: period for name, period in self._folders.items() if name not in removed} | added
-        steps = self._steps | ({step.writer: step.number} if step else {})
-        draft = f"{self.path}/_versions/{uuid.uuid4().hex}.draft"
-        self._files.write_text(draft, json.dumps({"folders": folders, "steps": steps}, indent=1))
-        overtaken = self._newest_version() != self.version
-        if overtaken or not self._files.publish(draft, self._locate(self._manifest(1))):
+            rows = rows.withColumn("period", self.layout.period()).hint("rebalance", "period")
+            rows, partitions = rows.sortWithinPartitions("period", self.layout.column), "period"
+        rows.write.options(**(self.options or {})).parquet(self._locate(folder), partitionBy=partitions)
+
+    def _publish(
+        self,
+        rows: DataFrame | None,
+        replaced: Collection[str] = (),
+        step: Step | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        if self.has_applied(step):
+            return
+        draft, change = f"_draft-{uuid.uuid4().hex}", f"change={self.version + 1:012d}"
+        notes = {**self.notes, **(notes or {}), "replaces": sorted(set(replaced) - {self.notes.get("adopted")})}
+        if rows is not None:
+            self._write(rows, draft)
+            notes |= self._latest_note(draft)
+        if step:
+            notes["steps"] = notes.get("steps", {}) | {step.writer: step.number}
+        if replaced:
+            notes["last_replacement"] = self.version + 1
+        if notes.get("adopted") in replaced:
+            del notes["adopted"]
+        self._files.write_json(f"{self.path}/{draft}/{_NOTE}", notes)
+
+        self._take_out(self.notes.get("replaces", ()))
+        is_overtaken = self._files.names(self.path, "change=*")[-1:] != self._changes[-1:]
+        if is_overtaken or not self._files.publish(self._locate(draft), self._locate(change)):
+            self._files.discard_own(self._locate(draft))
             raise ConcurrentChange(f"{self.path} has changed since version {self.version}")
-        self.version, self._folders, self._steps = self.version + 1, folders, steps
-        self._own_files[self._manifest()] = None
-        self._discard_own_replaced_files()
-
-    def _discard_own_replaced_files(self) -> None:
-        """Keep a long-running writer from piling up its own old versions. Other files are never removed."""
-        now = time.monotonic()
-        for name in self._own_files.keys() - self._in_use():
-            replaced_at = self._own_files[name] = self._own_files[name] or now
-            # A manifest is read at once when a table is opened, and every opening lists them all.
-            grace = min(self._reader_grace, MINUTE) if name.endswith(".json") else self._reader_grace
-            if now - replaced_at >= grace.total_seconds():
+        _published_here.add(self._locate(change))
+        self._changes = [*sorted(set(self._after(0)) - {*replaced, notes.get("adopted")}), change]
+        self.version, self.notes, self._period_folders = self.version + 1, notes, None
+        self._take_out(notes["replaces"])
+
+    def _take_out(self, folders: Collection[str]) -> None:
+        for name in folders:
+            if self._locate(_change_of(name)) in _published_here:
                 self._files.discard_own(self._locate(name))
-                del self._own_files[name]
+                _published_here.discard(self._locate(name))
+            else:
+                self._files.move(self._locate(name), f"{self.path}/{REPLACED_FOLDER}/{name.replace('/', ',')}")
 
 
-def _is_adopted(name: str) -> bool:
-    """Adopted files are listed by their URI, all others by their place under the table."""
-    return ":" in name
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
-def _scattered(folders: Folders) -> Folders:
-    """The folders that share their period with another."""
-    counts = Counter(folders.values())
-    return {name: period for name, period in folders.items() if counts[period] > 1}
+def _change_of(folder: str) -> str:
+    return folder.partition("/")[0]

@@ -17,8 +17,8 @@ from ringmeter.sources.readers import stream_files
 class Topic(Protocol):
     """Carries rows of ``schemas.TOPIC_MESSAGES``. Each consumer keeps its place in its own checkpoint."""
 
-    def publish(self, messages: DataFrame, segment: str) -> None:
-        """Add messages. ``segment`` names this set of messages, should it be sent again."""
+    def publish(self, messages: DataFrame, segment: str) -> DataFrame:
+        """Add messages and return them as published. ``segment`` names them, should they be sent again."""
 
     def stream(self) -> DataFrame:
         """The messages as a stream, from the first one on."""
@@ -32,14 +32,16 @@ class FolderTopic:
     path: str
     schema: StructType = TOPIC_MESSAGES
 
-    def publish(self, messages: DataFrame, segment: str) -> None:
+    def publish(self, messages: DataFrame, segment: str) -> DataFrame:
         """Write the messages where readers do not look, then rename their folder to ``segment``."""
         files = Files(self.spark, self.path)
         target = f"{self.path}/{segment}"
         if not files.exists(target):
-            draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+            draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
             messages.to(self.schema).write.parquet(draft)
-            files.publish(draft, target)
+            if not files.publish(draft, target):
+                files.discard_own(draft)
+        return self.spark.read.schema(self.schema).parquet(target)
 
     def read(self) -> DataFrame:
         """All messages published so far."""
@@ -57,16 +59,22 @@ class FolderTopic:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages in the columns of Spark's Kafka sink."""
-    return messages.selectExpr("binary(message_key) AS key", "binary(payload) AS value")
+    """Messages in the columns of Spark's Kafka sink. Their order travels in headers, as Kafka's is its own."""
+    order = {"arrived_at": "unix_micros(arrived_at)", "message_id": "message_id", "position": "position"}
+    headers = ", ".join(f"struct('{name}' AS key, binary(string({sql})) AS value)" for name, sql in order.items())
+    return messages.selectExpr("binary(message_key) AS key", "binary(payload) AS value", f"array({headers}) AS headers")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as messages. Offset and partition together identify a message."""
+    """Rows of Spark's Kafka source as messages. Without our headers, Kafka's time, offset and partition serve."""
+
+    def header(name: str, kind: str) -> str:
+        return f"try_cast(string(get(filter(headers, each -> each.key = '{name}'), 0).value) AS {kind})"
+
     return records.selectExpr(
-        "offset AS message_id",
-        "partition AS position",
-        "timestamp AS arrived_at",
+        f"coalesce({header('message_id', 'long')}, offset) AS message_id",
+        f"coalesce({header('position', 'int')}, partition) AS position",
+        f"coalesce(timestamp_micros({header('arrived_at', 'long')}), timestamp) AS arrived_at",
         "string(key) AS message_key",
         "string(value) AS payload",
     )
@@ -84,15 +92,16 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, messages: DataFrame, segment: str) -> None:
+    def publish(self, messages: DataFrame, segment: str) -> DataFrame:
         """Send the messages and wait until all replicas have them. Kafka has no use for ``segment``."""
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, "kafka.acks": "all"}
         to_kafka_records(messages).write.format("kafka").options(**{**options, **self.options}).save()
+        return messages
 
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest offset on."""
         options = {"kafka.bootstrap.servers": self.brokers, "startingOffsets": "earliest", **self.options}
-        reader = self.spark.readStream.format("kafka").options(subscribe=self.name, **options)
+        reader = self.spark.readStream.format("kafka").options(subscribe=self.name, includeHeaders=True, **options)
         return from_kafka_records(reader.load())
 
 

@@ -1,24 +1,28 @@
-"""Stored tables: changes are whole, taken once, and remove no file that the writer did not make."""
+"""Stored tables: changes are whole, taken once, and remove no file that this run did not make."""
 
-from datetime import timedelta
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ringmeter.functions.clock import HOUR
+from ringmeter.jobs import daily
 from ringmeter.schemas import GLOBAL_METRICS
-from ringmeter.sources.table import ConcurrentChange, Layout, Step, Table
+from ringmeter.sources.files import Files
+from ringmeter.sources.table import REPLACED_FOLDER, ConcurrentChange, Layout, Step, Table
 from tests.compare import tuples
-from tests.rows import at, frame, metric, write_file
+from tests.rows import at, call, frame, metric, write_file
 
 BY_HOUR = Layout("calculated_at", HOUR)
 
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda **options: Table(spark, str(tmp_path / "table"), GLOBAL_METRICS, BY_HOUR, **options)
+    return lambda: Table(spark, str(tmp_path / "table"), GLOBAL_METRICS, BY_HOUR, tracked="calculated_at")
 
 
 def at_minutes(*minutes):
@@ -34,6 +38,10 @@ def ids(found):
     return [row_id for (row_id,) in tuples(found, "id")]
 
 
+def ids_without_spark(folder):
+    return sorted(ds.dataset(folder).to_table()["id"].to_pylist())
+
+
 def test_a_missing_table_reads_as_empty_and_is_created_only_once(open_table, rows):
     table = open_table()
     assert not table.exists() and table.read().schema == GLOBAL_METRICS and ids(table.read()) == []
@@ -43,11 +51,12 @@ def test_a_missing_table_reads_as_empty_and_is_created_only_once(open_table, row
 
 
 def test_a_step_is_taken_once_per_writer(open_table, rows):
-    assert ids(open_table().append(rows(1), Step("a", 0))) == [1]
-    assert ids(open_table().append(rows(1), Step("a", 0))) == []
-    open_table().append(rows(2), Step("b", 0))
+    assert ids(open_table().append(rows(2), Step("a", 0))) == [2]
+    assert ids(open_table().append(rows(2), Step("a", 0))) == []
+    open_table().append(rows(1), Step("b", 0))
     open_table().replace_all(rows(3), Step("a", 0))
     assert ids(open_table().read()) == [1, 2]
+    assert open_table().latest() == at(2)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(open_table, rows):
@@ -55,101 +64,119 @@ def test_a_failed_write_leaves_the_table_as_it_was(open_table, rows):
     failing = rows(2, 3).repartition(2).withColumn("name", F.expr("if(id = 3, raise_error('lost'), name)"))
     with pytest.raises(PySparkException, match="lost"):
         open_table().replace_all(failing)
-    assert ids(open_table().read()) == [1]
+    assert ids(open_table().read()) == ids_without_spark(open_table().path) == [1]
 
 
-def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(open_table, rows):
+def test_a_reader_keeps_its_rows_and_a_stale_writer_is_refused(open_table, rows):
     open_table().append(rows(1))
     stale = open_table()
     open_table().append(rows(2))
     assert ids(stale.read()) == [1]
-    assert ids(open_table().read()) == [1, 2]
     with pytest.raises(ConcurrentChange):
         stale.append(rows(3))
     assert ids(stale.refresh().read()) == [1, 2]
 
 
-def test_periods_are_read_and_replaced_without_the_others(open_table, rows):
+def test_a_reader_whose_rows_were_replaced_fails_and_never_gets_a_part(open_table, rows):
+    open_table().append(rows(1, 61))
+    stale = open_table()
+    open_table().replace_periods({BY_HOUR.period_at(at(0))}, rows(2))
+    with pytest.raises(ConcurrentChange):
+        stale.read()
+
+
+def test_of_two_writers_who_rename_at_once_one_is_told_and_nothing_is_lost(open_table, rows, monkeypatch):
+    exists, both_have_looked = Files.exists, Barrier(2)
+
+    def exists_then_wait(files, path):
+        found = exists(files, path)
+        if Path(path).name.startswith("change="):
+            both_have_looked.wait(60)
+        return found
+
+    def append(minute):
+        try:
+            open_table().append(rows(minute))
+            return minute
+        except ConcurrentChange:
+            return None
+
+    monkeypatch.setattr(Files, "exists", exists_then_wait)
+    with ThreadPoolExecutor(2) as pool:
+        stored = [each for pair in ((1, 2), (3, 4), (5, 6)) for each in pool.map(append, pair) if each]
+    assert len(stored) == 3
+    assert ids(open_table().read()) == ids_without_spark(open_table().path) == stored
+
+
+def test_periods_are_read_and_replaced_without_the_others(spark, open_table, rows):
     table = open_table()
     table.append(rows(0, 59, 60, 120))
     first, second = BY_HOUR.period_at(at(0)), BY_HOUR.period_at(at(60))
     untouched = table.read({first}).inputFiles()
     table.replace_periods({second}, rows(61))
-    assert ids(table.read()) == [0, 59, 61, 120]
+    assert ids(table.read()) == ids(spark.read.parquet(table.path)) == [0, 59, 61, 120]
     assert table.read({first}).inputFiles() == untouched
     assert ids(table.read_since(at(62))) == [120]
     assert not set(table.read_since(at(62)).inputFiles()) & set(untouched)
 
 
-def test_deleting_keeps_the_row_on_the_bound(open_table, rows):
-    table = open_table()
-    table.append(rows(0, 69, 70, 71, 130))
-    table.delete_before(at(70))
-    table.delete_before(at(70))
-    assert ids(open_table().read()) == [70, 71, 130]
+def test_deleting_frees_the_files_and_keeps_the_row_on_the_bound(open_table, rows):
+    open_table().append(rows(0, 69, 70, 71, 130))
+    for _ in range(2):
+        open_table().delete_before(at(70))
+    every_file = [str(path) for path in Path(open_table().path).rglob("*.parquet")]
+    assert ids(open_table().read()) == ids_without_spark(every_file) == [70, 71, 130]
+
+
+def test_the_next_writer_finishes_a_replacement_that_was_stopped(open_table, rows, monkeypatch):
+    open_table().append(rows(1, 61))
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_take_out", lambda table, folders: None)
+        open_table().replace_periods({BY_HOUR.period_at(at(0))}, rows(2))
+    assert ids(open_table().read()) == ids(open_table().read_since(at(0))) == [2, 61]
+    assert ids(open_table().read_after(0)) == [2, 61]
+    open_table().append(rows(3))
+    assert ids_without_spark(open_table().path) == [2, 3, 61]
 
 
 def test_adopted_files_are_used_in_place_and_never_changed(open_table, rows, tmp_path):
     source = tmp_path / "given.parquet"
     write_file(source, "global_metrics", at_minutes(0, 60))
     content = source.read_bytes()
-    table = open_table(reader_grace=timedelta(0))
+    table = open_table()
     table.adopt(str(source))
-    assert ids(table.read({BY_HOUR.period_at(at(60))})) == [60]
-    table.append(rows(1))
-    assert ids(table.read_written()) == [1]
+    assert ids(table.read({BY_HOUR.period_at(at(60))})) == [60] and table.latest() == at(60)
+    assert ids(table.append(rows(1))) == [1]
     table.replace_periods({BY_HOUR.period_at(at(60))}, rows(61))
     assert ids(table.read()) == [0, 1, 61]
     assert source.read_bytes() == content
 
 
-def test_compacting_merges_the_files_of_closed_periods(open_table, rows):
-    table = open_table()
-    for minute in range(3):
-        table.append(rows(minute, 60 + minute))
-    assert table.compact(before=at(90)) == 1
-    assert ids(table.read()) == [0, 1, 2, 60, 61, 62]
-    assert len(table.read().inputFiles()) == 1 + 3
-
-
-@pytest.fixture
-def scattered(open_table, rows):
-    """A table whose first hour lies in two folders."""
+def test_files_of_an_earlier_run_are_set_aside_and_not_removed(open_table, rows, monkeypatch):
+    open_table().append(rows(1))
+    monkeypatch.setattr("ringmeter.sources.table._published_here", set())
     table = open_table()
-    table.append(rows(0))
-    table.append(rows(1))
-    return table
-
-
-def test_compacting_keeps_rows_that_are_appended_meanwhile(scattered, open_table, rows):
-    open_table().append(rows(2), Step("stream", 7))
-    assert scattered.compact(before=at(60)) == 1
-    assert ids(open_table().read()) == [0, 1, 2]
-    assert open_table().has_applied(Step("stream", 7))
+    table.replace_all(rows(2))
+    table.replace_all(rows(3))
+    assert ids_without_spark(table.path) == [3]
+    assert ids_without_spark(f"{table.path}/{REPLACED_FOLDER}") == [1]
 
 
-def test_compacting_does_not_bring_back_rows_that_are_deleted_meanwhile(scattered, open_table):
-    open_table().delete_before(at(1))
-    with pytest.raises(ConcurrentChange):
-        scattered.compact(before=at(60))
-    assert ids(open_table().read()) == [1]
+def test_compacting_merges_the_files_of_past_days(spark, store):
+    for name in "abc":
+        store.table("calls").append(frame(spark, "calls", [call(name), call(name * 2, ended_at=at(1440))]))
+    daily.compact(store, before=at(1440))
+    assert store.table("calls").read().count() == 6
+    assert len(store.table("calls").read().inputFiles()) == 1 + 3
 
 
-@pytest.mark.parametrize(("small_below", "files"), [(2**20, 2), (1, 4)])
-def test_an_appending_writer_merges_its_small_folders(open_table, rows, monkeypatch, small_below, files):
-    monkeypatch.setattr("ringmeter.sources.table.APPENDS_PER_MERGE", 4)
-    monkeypatch.setattr("ringmeter.sources.table.SMALL_FOLDER_BYTES", small_below)
-    table = open_table()
-    assert [ids(table.append(rows(minute))) for minute in range(4)] == [[0], [1], [2], [3]]
-    assert ids(open_table().read()) == [0, 1, 2, 3]
-    assert len(open_table().read().inputFiles()) == files
+def test_a_read_is_repeated_if_its_files_are_replaced_meanwhile(store, rows):
+    store.table("global_metrics").append(rows(1))
+    replacements = [rows(2)]
 
+    def read(metrics):
+        if replacements:
+            store.table("global_metrics").replace_all(replacements.pop())
+        return ids(metrics)
 
-def test_a_writer_discards_only_what_it_wrote_itself(open_table, rows):
-    open_table().append(rows(1))
-    table = open_table(reader_grace=timedelta(0))
-    table.replace_all(rows(2))
-    table.replace_all(rows(3))
-    (left_over,) = table.unused_folders()
-    assert Path(left_over).exists() and ids(table.spark.read.parquet(left_over)) == [1]
-    assert ids(open_table().read()) == [3]
+    assert store.reading(["global_metrics"], read) == [2]
