@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from ringmeter.functions.clock import RFC_3339_OPTIONS
 from ringmeter.operators.scan import Running, with_running
+from ringmeter.sources.scratch import written
 
 # A key with fewer rows than this session setting is not worth splitting, whatever its share.
 HOT_ROWS_SETTING = "spark.ringmeter.hotKeyRows"
@@ -23,14 +24,13 @@ _LARGEST_SAMPLE = 200_000
 _HOT_DRAWS = 32
 
 
-def _draw_hot_rows(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[set[int], list[dict]]:
-    """The hashes of the hot keys, and the ``order`` columns of their sampled rows as JSON values."""
-    conf = rows.sparkSession.conf
-    hot_rows = int(conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    total = rows.count()
-    if total < hot_rows:
-        return set(), []
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
 
+def _draw_hot_rows(rows: DataFrame, total: int, key: str, order: Sequence[str]) -> tuple[set[int], list[dict]]:
+    """The hashes of the hot keys, and the ``order`` columns of their sampled rows as JSON values."""
+    conf, hot_rows = rows.sparkSession.conf, _hot_rows(rows)
     size = min(_SAMPLED_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _LARGEST_SAMPLE)
     drawn = rows.sample(min(size / total, _HOT_DRAWS / hot_rows, 1.0), seed=0)
     sample = drawn.select(F.xxhash64(key), F.to_json(F.struct(*order), RFC_3339_OPTIONS)).collect()
@@ -57,15 +57,19 @@ def with_running_per_key(
     key: str,
     order: Sequence[str],
     columns: Mapping[str, Running],
-    sample_from: DataFrame | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates per key, by a time and its tie-breaks in ``order``. Full ties go either way.
 
     Hot keys are cut at their sampled rows, so blocks are about even however the rows bunch up. The sample
-    takes two small jobs, on ``sample_from`` if that is cheaper to compute than ``rows``. It decides only
-    how the work is divided: any sample gives a right result.
+    decides only how the work is divided: any sample gives a right result. Rows that are enough for a hot key
+    are written out first, so that they are computed only once. Whether they are is counted on ``sized_like``,
+    if there is a table with at least as many rows that is cheaper to count.
     """
-    hashes, drawn = _draw_hot_rows(rows if sample_from is None else sample_from, key, order)
+    if (rows if sized_like is None else sized_like).count() < _hot_rows(rows):
+        return with_running(rows, [key], order, columns)
+    rows = written(rows)
+    hashes, drawn = _draw_hot_rows(rows, max(rows.count(), 1), key, order)
     if not hashes:
         return with_running(rows, [key], order, columns)
 

@@ -61,6 +61,21 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFram
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
 
 
+def with_known(rows: DataFrame, known: DataFrame, key: str, flag: str, is_given: str | None = None) -> DataFrame:
+    """Add ``flag``, true where a row's ``key`` is among the distinct ones of ``known`` and otherwise null.
+
+    Rows without a key, or for which the SQL ``is_given`` does not hold, are not looked up. They join under a
+    hash of their first two columns, which should tell them apart, and so form no hot key however many they are.
+    """
+    given = F.expr(is_given or f"{key} IS NOT NULL")
+    scatter = F.when(given, F.lit(0)).otherwise(F.hash(*rows.columns[:2]).bitwiseOR(1))
+    marked = known.select(F.col(key).alias("_known"), F.lit(True).alias(flag))
+    is_match = F.struct(F.col(key).alias("key"), scatter.alias("scatter")) == F.struct(
+        F.col("_known").alias("key"), F.lit(0).alias("scatter")
+    )
+    return rows.join(marked, is_match, "left").drop("_known")
+
+
 def broadcast_if_small(rows: DataFrame, count: int, row_bytes: int) -> DataFrame:
     """``rows``, marked for broadcast if these bounds on their number and width allow it.
 

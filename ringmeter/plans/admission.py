@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ringmeter import schemas
 from ringmeter.functions import rules
 from ringmeter.functions.wire import filled_field
-from ringmeter.operators.keyed import MAX_BROADCAST_BYTES, attach, first_per_key
+from ringmeter.operators.keyed import MAX_BROADCAST_BYTES, attach, first_per_key, with_known
 
 MAX_BROADCAST_IDS = MAX_BROADCAST_BYTES // schemas.most_bytes("call_id")
 
@@ -38,9 +38,9 @@ def filled(events: DataFrame) -> DataFrame:
 def with_references(events: DataFrame, agents: DataFrame, queues: DataFrame) -> DataFrame:
     """Add ``known_queue`` and ``known_agent``, null where they are not stored. Inactive ones are known."""
     known_queues = queues.selectExpr("queue_id", "true AS known_queue")
-    known_agents = agents.selectExpr("agent_id", "true AS known_agent")
     keyed = events.withColumn("queue_id", F.expr(filled_field("queue")))
-    return attach(attach(keyed, known_queues, ["queue_id"]), known_agents, ["agent_id"]).drop("queue_id")
+    in_queues = attach(keyed, known_queues, ["queue_id"]).drop("queue_id")
+    return with_known(in_queues, agents, "agent_id", "known_agent", is_given="agent_id != ''")
 
 
 def judge(events: DataFrame, agents: DataFrame, queues: DataFrame) -> DataFrame:
@@ -62,8 +62,8 @@ def first_per_call(events: DataFrame) -> DataFrame:
 def unstored(valid_events: DataFrame, calls: DataFrame, at_most: int | None = None) -> DataFrame:
     """The first valid event of each call id that ``calls`` does not hold.
 
-    ``at_most`` is a known bound on the number of events. For a small batch the history is then probed by
-    a scan of its id column and never shuffled; otherwise both sides are joined as Spark sees fit.
+    ``at_most`` is a known bound on the number of events. For a small batch the stored ids are then never
+    shuffled; otherwise both sides are joined as Spark sees fit.
     """
     stored = calls.select("call_id")
     if at_most is not None and at_most <= MAX_BROADCAST_IDS:

@@ -9,7 +9,7 @@ from ringmeter.functions.clock import (
     DAY,
     HALF_HOUR,
     HOUR,
-    MINUTE,
+    SECOND,
     floor_to,
     shifted,
     slot_number,
@@ -21,6 +21,9 @@ from ringmeter.functions.display import sla_band
 from ringmeter.functions.measures import HANDLED, kpi, kpis, percent, summed, tallies
 from ringmeter.sources.scratch import checkpointed
 
+# A block has at most five million distinct instants, whatever the traffic.
+_SWEPT_BLOCK = 5 * SECOND
+
 
 def interval_report(calls: DataFrame, queues: DataFrame) -> DataFrame:
     """Every queue's figures for every half hour of each day with calls, and for that day so far."""
@@ -110,8 +113,8 @@ def breach_episodes(calls: DataFrame, slot: timedelta = timedelta(minutes=10)) -
 def peak_concurrency(calls: DataFrame) -> DataFrame:
     """Per hour, the most calls open at once in each queue and, under a null queue, in the whole centre.
 
-    Each minute is swept on its own for its highest rise. Adding what was open when the minute began
-    then takes only one row per queue and minute.
+    Each block of a few seconds is swept on its own for its highest rise. Adding what was open when the
+    block began then takes only one row per queue and block.
     """
     steps = (
         calls.where("started_at < ended_at")
@@ -119,26 +122,26 @@ def peak_concurrency(calls: DataFrame) -> DataFrame:
         .withColumn("queue_id", F.expr("explode(array(queue_id, NULL))"))
         .groupBy("queue_id", "instant")
         .agg(F.expr("sum(step) AS step"), F.expr("count_if(step > 0) AS starts"))
-        .withColumn("minute", floor_to("instant", MINUTE))
+        .withColumn("block", floor_to("instant", _SWEPT_BLOCK))
     )
-    rise = F.sum("step").over(Window.partitionBy("minute", "queue_id").orderBy("instant"))
-    minutes = (
+    rise = F.sum("step").over(Window.partitionBy("block", "queue_id").orderBy("instant"))
+    blocks = (
         steps.withColumn("rise", rise)
-        .groupBy("minute", "queue_id")
+        .groupBy("block", "queue_id")
         .agg(
             *summed("step", "starts"),
             F.expr("min(if(starts > 0, struct(-rise AS fall, instant), NULL)) AS best"),
         )
     )
-    open_before = F.sum("step").over(Window.partitionBy("queue_id").orderBy("minute")) - F.col("step")
+    open_before = F.sum("step").over(Window.partitionBy("queue_id").orderBy("block")) - F.col("step")
     return (
-        minutes.withColumn("peak", open_before - F.col("best.fall"))
+        blocks.withColumn("peak", open_before - F.col("best.fall"))
         .where("starts > 0")
-        .groupBy("queue_id", floor_to("minute", HOUR).alias("hour_start"))
+        .groupBy("queue_id", floor_to("block", HOUR).alias("hour_start"))
         .agg(
             F.expr("sum(starts) AS calls_started"),
             F.expr("max(peak) AS peak_open"),
-            F.expr("min_by(best.instant, struct(-peak, minute)) AS peak_at"),
+            F.expr("min_by(best.instant, struct(-peak, block)) AS peak_at"),
         )
     )
 
