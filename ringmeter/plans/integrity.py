@@ -1,59 +1,118 @@
-"""Whether the stored tables keep their constraints.
+"""The constraints of a store: counting the rows that break them, and choosing the rows of a copy that do not.
 
 Parquet enforces no keys, references or value lists. The jobs that write the tables do, but tables can also
-be loaded as they are, when a store is set up or restored. This is the check to run afterwards.
+be loaded as they are, when a store is set up, and copies of them get damaged.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringmeter.functions.rules import lacks
-from ringmeter.plans import admission, roster
+from ringmeter import schemas
+from ringmeter.functions import rules
+from ringmeter.operators.keyed import attach, with_known
 
-_CALL_COUNTERS = ("wait_seconds", "talk_seconds", "hold_seconds", "wrap_up_seconds", "transfer_count")
 
-ROW_RULES = {
-    "calls": {**admission.EVENT_RULES, "missing_value": lacks("call_id", "sla_met", *_CALL_COUNTERS)},
-    "agents": roster.AGENT_RULES,
-    "queues": roster.QUEUE_RULES,
-    "global_metrics": {"missing_value": lacks("id", "name", "value", "time_window", "calculated_at")},
-}
-UNIQUE_KEYS = {
-    "calls": {"repeated_key": ["call_id"]},
-    "agents": {"repeated_key": ["agent_id"], "repeated_email": ["email"]},
-    "queues": {"repeated_key": ["queue_id"]},
-    "global_metrics": {"repeated_key": ["id"]},
+class Constraints(NamedTuple):
+    """What a table keeps. The first ``unique`` column is its key. A null breaks only ``required``."""
+
+    required: Sequence[str]
+    unique: Sequence[str]
+    lengths: Mapping[str, int]
+    values: Mapping[str, str] = {}
+    references: Mapping[str, str] = {}
+
+    def row_rules(self) -> dict[tuple[str, str], str]:
+        """By column and rule, the SQL under which a row breaks it whatever the other rows are."""
+        return (
+            {(name, "required"): rules.lacks(name) for name in self.required}
+            | {(name, "length"): rules.exceeds({name: limit}) for name, limit in self.lengths.items()}
+            | {(name, "value"): f"{name} IS NOT NULL AND ({broken})" for name, broken in self.values.items()}
+        )
+
+    def reference_rules(self) -> dict[tuple[str, str], str]:
+        """The same for the references, on rows that ``_looked_up`` has marked."""
+        return {(name, "reference"): f"{name} IS NOT NULL AND known_{name} IS NULL" for name in self.references}
+
+
+# Each table comes after those that it refers to.
+CONSTRAINTS = {
+    "queues": Constraints(
+        required=("queue_id", "queue_name", "sla_threshold_seconds", "priority", "is_active"),
+        unique=("queue_id",),
+        lengths=schemas.QUEUE_TEXT_LIMITS,
+    ),
+    "agents": Constraints(
+        required=tuple(schemas.AGENT_FIELDS), unique=("agent_id", "email"), lengths=schemas.AGENT_TEXT_LIMITS
+    ),
+    "calls": Constraints(
+        required=(
+            *("call_id", "queue_id", "call_type", "started_at", "ended_at", "status", "sla_met"),
+            *("wait_seconds", "talk_seconds", "hold_seconds", "wrap_up_seconds", "transfer_count"),
+        ),
+        unique=("call_id",),
+        lengths={name.replace("queue", "queue_id"): limit for name, limit in schemas.EVENT_TEXT_LIMITS.items()},
+        values={
+            "call_type": rules.none_of("call_type", schemas.CALL_TYPES),
+            "status": rules.none_of("status", schemas.STATUSES),
+            "customer_rating": rules.outside("customer_rating", schemas.RATING_RANGE),
+            "sentiment_score": rules.outside("sentiment_score", schemas.SENTIMENT_RANGE),
+        },
+        references={"agent_id": "agents", "queue_id": "queues"},
+    ),
+    "global_metrics": Constraints(
+        required=("id", "name", "value", "time_window", "calculated_at"),
+        unique=("id",),
+        lengths=schemas.METRIC_TEXT_LIMITS,
+        references={"queue_id": "queues"},
+    ),
 }
 
 
-def _broken_rows(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    counts = [f"count_if({condition}) AS {rule}" for rule, condition in rules.items()]
-    counted = rows.selectExpr("count(1) AS rows_checked", *counts)
-    return counted.unpivot("rows_checked", list(rules), "rule", "violations")
+def _looked_up(rows: DataFrame, constraints: Constraints, tables: Mapping[str, DataFrame]) -> DataFrame:
+    for column, table in constraints.references.items():
+        # The keys are not taken on trust here: a repeated one would multiply the rows that refer to it.
+        rows = with_known(rows, tables[table].select(column).distinct(), column, f"known_{column}")
+    return rows
+
+
+def _table_violations(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    constraints = CONSTRAINTS[name]
+    checks = constraints.row_rules() | constraints.reference_rules()
+    counts = ", ".join(f"'{column}', '{rule}', count_if({broken})" for (column, rule), broken in checks.items())
+    found = _looked_up(tables[name], constraints, tables).selectExpr(f"stack({len(checks)}, {counts})", "count(1)")
+    for column in constraints.unique:
+        shared = f"coalesce(sum(count) FILTER (WHERE count > 1 AND {column} IS NOT NULL), 0)"
+        copies = tables[name].groupBy(column).count()
+        found = found.union(copies.selectExpr(f"'{column}'", "'unique'", shared, "coalesce(sum(count), 0)"))
+    named = found.toDF("column_name", "rule", "violations", "rows_checked")
+    return named.select(F.lit(name).alias("table_name"), "column_name", "rule", "rows_checked", "violations")
+
 
+def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, column and rule, the rows checked and those that break it. All rows with a shared key do."""
+    return reduce(DataFrame.union, [_table_violations(name, tables) for name in CONSTRAINTS])
 
-def _surplus_rows(rows: DataFrame, rule: str, key: Sequence[str]) -> DataFrame:
-    copies = rows.groupBy(*key).count()
-    return copies.selectExpr(
-        "coalesce(sum(count), 0) AS rows_checked",
-        f"'{rule}' AS rule",
-        "coalesce(sum(count - 1), 0) AS violations",
-    )
 
+def with_outcomes(name: str, copy: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """Add to each row of a table's copy its ``outcome``, given the tables that were loaded before it.
 
-def violations(calls: DataFrame, agents: DataFrame, queues: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Per table and rule, the rows checked and those that break it. Of equal keys, all but one do."""
-    # The keys are not taken on trust here: a repeated one would multiply the calls that refer to it.
-    known = agents.select("agent_id").distinct(), queues.select("queue_id").distinct()
-    looked_up = admission.with_references(calls.withColumnRenamed("queue_id", "queue"), *known)
-    tables = {"calls": looked_up, "agents": agents, "queues": queues, "global_metrics": metrics}
+    It is 'invalid', 'orphan', 'duplicate_key', 'duplicate_email' or 'loaded', whichever fits first. Of rows
+    that share a unique value and have no earlier fault, the one with the lowest ``row_id`` keeps it.
+    """
+    constraints = CONSTRAINTS[name]
+    fault = F.when(~rules.keeps_all(constraints.row_rules()), "invalid")
+    if constraints.references:
+        fault = fault.when(~rules.keeps_all(constraints.reference_rules()), "orphan")
+    judged = _looked_up(copy, constraints, loaded).select(*copy.columns, fault.alias("outcome"))
 
-    findings = []
-    for name, rows in tables.items():
-        repeats = [_surplus_rows(rows, rule, key) for rule, key in UNIQUE_KEYS[name].items()]
-        for counts in (_broken_rows(rows, ROW_RULES[name]), *repeats):
-            findings.append(counts.withColumn("table_name", F.lit(name)))
-    return reduce(DataFrame.unionByName, findings).select("table_name", "rule", "rows_checked", "violations")
+    for column in constraints.unique:
+        sound = judged.where("outcome IS NULL").groupBy(column)
+        firsts = sound.agg(F.min("row_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+        label = "duplicate_key" if column == constraints.unique[0] else f"duplicate_{column}"
+        outcome = F.coalesce("outcome", F.when(F.col("row_id") > F.col("first"), label))
+        judged = attach(judged, firsts, [column]).select(*copy.columns, outcome.alias("outcome"))
+    return judged.fillna({"outcome": "loaded"})

@@ -13,8 +13,8 @@ from ringmeter.functions.clock import (
     ticks,
     utc_day,
 )
-from ringmeter.functions.measures import OVERALL_KPIS
-from ringmeter.functions.rules import broken_rules
+from ringmeter.functions.measures import OVERALL_KPIS, QUEUE_KPIS
+from ringmeter.functions.rules import broken_rules, none_of
 from ringmeter.plans.metrics import AGENT_PREFIX, STATUS_PREFIX
 from ringmeter.plans.serving import MARKS_RUN, zero_metrics
 from ringmeter.settings import DEFAULT_RUNS, WINDOWS
@@ -42,13 +42,14 @@ def _runs(metrics: DataFrame) -> DataFrame:
 def _values(metrics: DataFrame) -> DataFrame:
     """Each metric of each run once, with the value written last and the number of its ``copies``."""
     per_metric = metrics.groupBy(*_RUN, "queue_id", "name")
-    return per_metric.agg(F.max_by("value", "id").alias("value"), F.count("*").alias("copies"))
+    return per_metric.agg(F.max_by("value", F.struct("id", "value")).alias("value"), F.count("*").alias("copies"))
 
 
 def run_findings(metrics: DataFrame) -> DataFrame:
     """Per run and window, its call counts as its parts state them, and the ways in which it is unsound.
 
-    A run that was computed from one state of the calls and stored whole has no findings.
+    Every run is held against all windows, so one that it lacks has a row too. A run that was computed from
+    one state of the calls and stored whole has no findings, unless none of its handled calls names an agent.
     """
     overall, name, value = F.isnull("queue_id"), F.col("name"), F.col("value")
     parts = {
@@ -57,21 +58,42 @@ def run_findings(metrics: DataFrame) -> DataFrame:
         "agent_calls": overall & name.startswith(AGENT_PREFIX),
         "handled_calls": overall & name.isin(f"{STATUS_PREFIX}completed", f"{STATUS_PREFIX}transferred"),
     }
-    per_run = _values(metrics).groupBy("calculated_at", "time_window")
-    totals = per_run.agg(
+    is_kpi = F.when(overall, name.isin(*OVERALL_KPIS)).otherwise(name.isin(*QUEUE_KPIS))
+    is_detail = (F.col("time_window") == DEFAULT_RUNS.detail_window) & (parts["status_calls"] | parts["agent_calls"])
+    per_subject = _values(metrics).groupBy(*_RUN, "queue_id").agg(
         F.max(F.when(F.expr(MARKS_RUN), value)).alias("calls_count"),
-        *[F.sum(F.when(is_part, value).otherwise(0)).alias(total) for total, is_part in parts.items()],
-        F.count_if(overall & name.isin(*OVERALL_KPIS)).alias("kpis"),
+        *[F.sum(F.when(is_part, value)).alias(total) for total, is_part in parts.items()],
+        F.count_if(is_kpi & value.isNotNull()).alias("kpis"),
+        F.count_if(~(is_kpi | is_detail).eqNullSafe(True)).alias("strangers"),
+        F.max("copies").alias("copies"),
+    )
+    # Each row is listed once more under every window, as an empty row that only says that the run exists.
+    places = F.array(
+        F.struct("time_window", F.struct(*per_subject.columns[2:]).alias("found")),
+        *(F.struct(F.lit(label).alias("time_window"), F.lit(None).alias("found")) for label in WINDOWS),
+    )
+    expected = per_subject.select("calculated_at", F.inline(places)).select(*_RUN, "found.*")
+    totals = expected.groupBy("calculated_at", "time_window").agg(
+        F.max("calls_count").alias("calls_count"),
+        *[F.expr(f"coalesce(sum({total}), 0) AS {total}") for total in parts],
+        F.expr("coalesce(max(kpis) FILTER (WHERE queue_id IS NULL), 0) AS kpis"),
+        F.expr("min(kpis) FILTER (WHERE queue_id IS NOT NULL) AS queue_kpis"),
+        F.sum("strangers").alias("strangers"),
         F.max("copies").alias("copies"),
     )
     rules = {
-        "missing_kpi": f"kpis < {len(OVERALL_KPIS)}",
+        "missing_window": "copies IS NULL",
+        "unknown_window": none_of("time_window", WINDOWS),
+        "missing_kpi": f"copies > 0 AND kpis < {len(OVERALL_KPIS)}",
+        "missing_queue_kpi": f"queue_kpis < {len(QUEUE_KPIS)}",
+        "missing_agents": "handled_calls > 0 AND agent_calls = 0",
+        "unknown_name": "strangers > 0",
         "repeated_name": "copies > 1",
         "queues_differ": "queue_calls != calls_count",
         "statuses_differ": f"time_window = '{DEFAULT_RUNS.detail_window}' AND status_calls != calls_count",
         "agents_exceed_handled": "agent_calls > handled_calls",
     }
-    return totals.withColumn("findings", broken_rules(rules)).drop("handled_calls", "kpis", "copies")
+    return totals.select(*totals.columns[:6], broken_rules(rules).alias("findings"))
 
 
 def run_changes(metrics: DataFrame) -> DataFrame:

@@ -10,8 +10,12 @@ cells AS (
     LEFT JOIN (FROM latest_rows WHERE queue_id IS NULL) USING (time_window, name)
 ),
 shown AS (
-    SELECT *, floor(value::DECIMAL(30, 14) * (10 ** decimals)::INT + 0.5) / 10 ** decimals AS rounded,
-        coalesce(printf('%.' || decimals || 'f', rounded) || unit, '—') AS text
+    -- printf gives a double's exact digits. Whole numbers take halves upward, decimals away from zero.
+    SELECT *, printf('%.25f', value)::DECIMAL(38, 25) AS exact,
+        CASE decimals WHEN 0 THEN floor(exact + 0.5)::BIGINT::TEXT
+            WHEN 1 THEN if(value < 0, '-', '') || round(abs(exact), 1)
+            ELSE if(value < 0, '-', '') || round(abs(exact), 2) END AS digits,
+        coalesce(digits || unit, '—') AS text
     FROM cells
 )
 SELECT position, name,

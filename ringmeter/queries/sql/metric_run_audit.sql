@@ -1,25 +1,2 @@
-WITH counting AS (
-    SELECT calculated_at, time_window, queue_id, name, arg_max(value, id) AS value, count(*) AS copies
-    FROM global_metrics GROUP BY ALL
-), runs AS (
-    SELECT calculated_at, time_window,
-        sum(value) FILTER (queue_id IS NULL AND name = 'calls_count') AS calls_count,
-        coalesce(sum(value) FILTER (queue_id IS NOT NULL AND name = 'calls_count'), 0) AS queue_calls,
-        coalesce(sum(value) FILTER (queue_id IS NULL AND starts_with(name, 'status_')), 0) AS status_calls,
-        coalesce(sum(value) FILTER (queue_id IS NULL AND starts_with(name, 'agent_calls_')),
-            0) AS agent_calls,
-        coalesce(sum(value) FILTER (
-            queue_id IS NULL AND name IN ('status_completed', 'status_transferred')), 0) AS handled_calls,
-        count(*) FILTER (queue_id IS NULL AND list_contains($kpi_names, name)) AS kpis,
-        max(copies) AS copies
-    FROM counting GROUP BY ALL
-)
-SELECT calculated_at, time_window, calls_count, queue_calls, status_calls, agent_calls,
-    list_sort(list_distinct([
-        CASE WHEN kpis < 10 THEN 'missing_kpi' END,
-        CASE WHEN copies > 1 THEN 'repeated_name' END,
-        CASE WHEN queue_calls != calls_count THEN 'queues_differ' END,
-        CASE WHEN time_window = '10m' AND status_calls != calls_count THEN 'statuses_differ' END,
-        CASE WHEN agent_calls > handled_calls THEN 'agents_exceed_handled' END
-    ])) AS findings
-FROM runs
+WITH audited AS (FROM global_metrics),
+$run_findings

@@ -1,48 +1,3 @@
-WITH checks (table_name, rule, broken) AS (
-    SELECT 'calls', unnest(map_entries(MAP {
-        'bad_call_type': coalesce(call_type, '') NOT IN ('inbound', 'outbound', 'callback'),
-        'bad_rating': customer_rating NOT BETWEEN 1 AND 5,
-        'bad_sentiment': sentiment_score NOT BETWEEN -1 AND 1,
-        'bad_status': coalesce(status, '') NOT IN ('completed', 'abandoned', 'transferred', 'voicemail'),
-        'missing_time': started_at IS NULL OR ended_at IS NULL,
-        'missing_value': call_id IS NULL OR sla_met IS NULL OR wait_seconds IS NULL OR talk_seconds IS NULL
-            OR hold_seconds IS NULL OR wrap_up_seconds IS NULL OR transfer_count IS NULL,
-        'too_long': greatest(length(call_id), length(agent_id), length(queue_id), length(skill_used)) > 50
-            OR greatest(length(customer_phone), length(call_type), length(status)) > 20
-            OR length(disconnect_reason) > 30 OR length(ivr_path) > 200,
-        'unknown_agent': agent_id != '' AND NOT has_agent,
-        'unknown_queue': NOT has_queue,
-        'repeated_key': copy > 1
-    }), recursive := true)
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY call_id) AS copy,
-            EXISTS (FROM agents a WHERE a.agent_id = c.agent_id) AS has_agent,
-            EXISTS (FROM queues q WHERE q.queue_id = coalesce(c.queue_id, '')) AS has_queue
-        FROM calls c
-    )
-    UNION ALL
-    SELECT 'agents', unnest(map_entries(MAP {
-        'missing_value': agent_id || full_name || email || primary_queue IS NULL OR hire_date IS NULL,
-        'too_long': greatest(length(agent_id), length(primary_queue)) > 50
-            OR greatest(length(full_name), length(email)) > 100,
-        'repeated_key': row_number() OVER (PARTITION BY agent_id) > 1,
-        'repeated_email': row_number() OVER (PARTITION BY email) > 1
-    }), recursive := true)
-    FROM agents
-    UNION ALL
-    SELECT 'queues', unnest(map_entries(MAP {
-        'missing_value': queue_id IS NULL OR queue_name IS NULL,
-        'too_long': length(queue_id) > 50 OR length(queue_name) > 100,
-        'repeated_key': row_number() OVER (PARTITION BY queue_id) > 1
-    }), recursive := true)
-    FROM queues
-    UNION ALL
-    SELECT 'global_metrics', unnest(map_entries(MAP {
-        'missing_value': id IS NULL OR name IS NULL OR value IS NULL OR time_window IS NULL
-            OR calculated_at IS NULL,
-        'repeated_key': row_number() OVER (PARTITION BY id) > 1
-    }), recursive := true)
-    FROM global_metrics
-)
-SELECT table_name, rule, count(*) AS rows_checked, count(*) FILTER (broken) AS violations
-FROM checks GROUP BY table_name, rule
+WITH some_calls AS (FROM calls), some_agents AS (FROM agents), some_queues AS (FROM queues),
+some_metrics AS (FROM global_metrics),
+$violations

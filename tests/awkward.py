@@ -9,7 +9,7 @@ import random
 from datetime import date, datetime, timedelta, timezone
 
 from ringmeter.functions.measures import OVERALL_KPIS, QUEUE_KPIS
-from ringmeter.schemas import CALL_TYPES, EVENT_FIELDS, EVENT_TEXT_LIMITS, STATUSES
+from ringmeter.schemas import COPIES, CALL_TYPES, EVENT_FIELDS, EVENT_TEXT_LIMITS, STATUSES
 from tests.rows import agent, at, queue
 
 QUEUE_IDS = ["sales", "sales", "sales", "billing", "Billing", "vip", "ремонт"]
@@ -153,8 +153,18 @@ def _metrics(draw):
     return [row | {"id": number, "value": float(draw.choice(values))} for number, row in enumerate(rows)]
 
 
+def _damaged(draw, rows):
+    """A copy of a table in which rows are lost and repeated, and values are erased or overwritten."""
+    copy = []
+    for number, row in enumerate(draw.choices(rows, k=2 * len(rows))):
+        column = draw.choice(sorted(row.keys() - {"id"}))
+        wrong = draw.choice([None, "", "x" * 101]) if isinstance(row[column], str) else None
+        copy.append(row | {"row_id": number} | ({column: wrong} if draw.random() < 0.2 else {}))
+    return copy
+
+
 def tables(seed=0):
-    """All nine input tables as lists of dicts."""
+    """All input tables as lists of dicts."""
     draw = random.Random(seed)
     events = [_event(draw) | {"event_id": number} for number in range(600)]
     on_topic = [_event(draw) for _ in range(250)]
@@ -162,7 +172,7 @@ def tables(seed=0):
     agent_faults = [{"email": f"{name}@example.test"} for name in ("ann", "new", "spare", "spare")]
     agent_faults += [{"full_name": "𝄞" * 100}, {"full_name": "x" * 101}, {"primary_queue": "x" * 51}]
     queue_faults = [{"queue_id": "x" * 51}, {"queue_name": "x" * 101}, {"priority": 7}, {"description": ""}]
-    return {
+    made = {
         "calls": [_call(draw, f"c{number}") for number in range(400)],
         "call_events": events + draw.choices(events, k=40),
         "topic_messages": [
@@ -187,3 +197,4 @@ def tables(seed=0):
             for number in range(40)
         ],
     }
+    return made | {copy: _damaged(draw, made[name]) for name, copy in COPIES.items()}
