@@ -1,17 +1,21 @@
-"""The daily upkeep of derived tables: running totals and the archive."""
+"""The daily upkeep of derived tables: running totals, the archive, and the files of the store."""
 
 import logging
+from collections import Counter
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from ringmeter.functions.clock import DAY, EPOCH, midnight
+from ringmeter.functions.clock import DAY, EPOCH, midnight, utc_day
 from ringmeter.plans import totals
-from ringmeter.schemas import CALLS, DATE, INT, LONG, TEXT, TIME, schema
+from ringmeter.schemas import CALLS, DATE, INT, LONG, TEXT, TIME, extended, schema
+from ringmeter.sources.call_ids import CallIds
 from ringmeter.sources.scratch import checkpointed
-from ringmeter.sources.table import Layout, Step, Table
+from ringmeter.sources.store import TABLES, Store
+from ringmeter.sources.table import Layout, Table
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +23,7 @@ DAILY_TOTALS = schema(
     day=DATE, queue_id=TEXT, **dict.fromkeys(totals.DAILY_SUMS, LONG), increments=INT, last_created_at=TIME
 )
 
-_INCREMENTS = "stored_on"
+_PART = schema(stored_on=DATE, **dict.fromkeys(totals.DAILY_SUMS, LONG), last_created_at=TIME)
 
 
 def _day_number(day: date) -> int:
@@ -27,30 +31,33 @@ def _day_number(day: date) -> int:
 
 
 def totals_table(spark: SparkSession, location: str) -> Table:
-    """The totals per day and queue."""
-    return Table(spark, location, DAILY_TOTALS)
+    """The totals per day and queue, followed by what each increment has added to them."""
+    return Table(spark, location, extended(DAILY_TOTALS, parts=ArrayType(_PART)))
 
 
 def merge_daily_totals(calls: DataFrame, location: str, through: date | None = None) -> Table:
-    """Merge into the totals table each day's newly stored calls that it has not taken yet.
+    """Merge into the totals table the calls stored on each day, up to ``through``, that it does not reflect.
 
-    Calls without a storing time come first. The table records the last day it took, together with that
-    day's figures, so a stopped job resumes with the next one. A day is taken only once: while calls are
-    still being stored, pass the last complete day as ``through``.
+    Calls without a storing time come first. The table notes each increment's checksum together with its
+    figures. So a stopped job resumes with the next one, and a day is merged again when a replay or a bulk load
+    has added calls to it. Of all other days only the ids and storing times are read.
     """
     table = totals_table(calls.sparkSession, location)
     stored_at = F.col("created_at")
-    if (applied := table.last_step(_INCREMENTS)) is not None:
-        calls = calls.where(stored_at >= EPOCH + (applied + 1) * DAY)
     if through:
         calls = calls.where(stored_at.isNull() | (stored_at < midnight(through) + DAY))
-
-    increments = checkpointed(totals.daily_increments(calls))
-    days = [row.stored_on for row in increments.select("stored_on").distinct().collect()]
-    for day in sorted(days, key=lambda day: day or date.min):
-        increment = increments.where(F.col("stored_on").eqNullSafe(day)).drop("stored_on")
-        step = Step(_INCREMENTS, _day_number(day or date.min))
-        table.replace_all(totals.merged_totals(table.read(), increment), step)
+    checksums = dict(totals.increment_checksums(calls).collect())
+    applied = table.notes.get("increments", {})
+    due = sorted((day for day in checksums if applied.get(str(day)) != checksums[day]), key=lambda day: day or date.min)
+    if not due:
+        return table
+
+    dated = [day for day in due if day]
+    is_due = (stored_at >= midnight(dated[0])) & utc_day(stored_at).isin(dated) if dated else F.lit(False)
+    increments = checkpointed(totals.daily_increments(calls.where(is_due | (stored_at.isNull() & (None in due)))))
+    for day in due:
+        applied = applied | {str(day): checksums[day]}
+        table.replace_all(totals.merged_totals(table.read(), increments, day), increments=applied)
         log.info("daily totals: merged the calls stored on %s", day or "an unknown day")
     return table
 
@@ -79,3 +86,12 @@ def archive_calls(calls: DataFrame, location: str, days: Collection[date] | None
 def read_archived_day(spark: SparkSession, location: str, day: date) -> DataFrame:
     """The calls that ended on one day, without touching the files of any other."""
     return archive_table(spark, location).read({_day_number(day)})
+
+
+def compact(store: Store, before: datetime) -> None:
+    """Rewrite each day that ended by ``before`` and lies in several folders, and sort the call ids anew."""
+    for table in map(store.table, TABLES):
+        folders = Counter(table.periods())
+        if days := {day for day, count in folders.items() if count > 1 and day < table.layout.period_at(before)}:
+            table.replace_periods(days, table.read(days))
+    CallIds(store.table("calls")).rebuild()

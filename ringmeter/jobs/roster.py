@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringmeter.functions.rules import rejected
 from ringmeter.plans import roster
-from ringmeter.schemas import FLAG, INT, TEXT, TEXTS, TIME, schema
+from ringmeter.schemas import FLAG, INT, LONG, TEXT, TEXTS, TIME, schema
 from ringmeter.sources.scratch import cached
 from ringmeter.sources.store import Store
 from ringmeter.sources.table import Table
@@ -18,6 +18,9 @@ ROSTER_HISTORY = schema(
     valid_from=TIME,
     valid_to=TIME,
 )
+_RECORDS = schema(
+    agent_id=TEXT, submitted_at=TIME, feed_id=LONG, state=schema(primary_queue=TEXT, skills=TEXTS, is_active=FLAG)
+)
 
 
 def _keep_refused(table: Table, judged: DataFrame) -> None:
@@ -27,17 +30,17 @@ def _keep_refused(table: Table, judged: DataFrame) -> None:
 
 def upsert_agents(store: Store, feed: DataFrame) -> None:
     """Apply a roster feed to the agents table in one step, and keep the refused rows with their reasons."""
-    agents = store.writer("agents")
+    agents = store.table("agents")
     with cached(roster.judge_agent_feed(feed, agents.read())) as judged:
-        _keep_refused(store.writer("refused_agents"), judged)
+        _keep_refused(store.table("refused_agents"), judged)
         agents.replace_all(roster.upserted_agents(agents.read(), roster.accepted_agent_rows(judged)))
 
 
 def insert_queues(store: Store, feed: DataFrame) -> None:
     """Add the feed's new queues, leave stored ones as they are, and keep the refused rows."""
-    queues = store.writer("queues")
+    queues = store.table("queues")
     judged = roster.judge_queue_feed(feed)
-    _keep_refused(store.writer("refused_queues"), judged)
+    _keep_refused(store.table("refused_queues"), judged)
     queues.append(roster.new_queues(queues.read(), judged))
 
 
@@ -47,8 +50,13 @@ def history_table(spark: SparkSession, location: str) -> Table:
 
 
 def write_roster_history(agents: DataFrame, feed: DataFrame, location: str) -> Table:
-    """Write the versions that ``feed`` takes the agents through. Use the roster from before the upsert."""
+    """Continue the history with the versions that ``feed`` brings. Use the roster from before the upsert.
+
+    The records behind the versions are kept beside them, so feeds may come in any order and more than once.
+    """
     accepted = roster.accepted_agent_rows(roster.judge_agent_feed(feed, agents))
+    records = Table(agents.sparkSession, f"{location}/_records", _RECORDS)
+    records.replace_all(roster.roster_records(records.read(), agents, accepted))
     history = history_table(agents.sparkSession, location)
-    history.replace_all(roster.roster_versions(agents, accepted))
+    history.replace_all(roster.roster_versions(records.read()))
     return history

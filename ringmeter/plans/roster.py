@@ -66,18 +66,21 @@ def upserted_agents(agents: DataFrame, accepted: DataFrame) -> DataFrame:
     return merged.select("agent_id", "new.*", "old.*").select(*schemas.AGENTS.names)
 
 
-def roster_versions(agents: DataFrame, accepted: DataFrame) -> DataFrame:
-    """One row per stretch in which an agent's team, skills and active flag stayed the same.
+def roster_records(earlier: DataFrame, agents: DataFrame, accepted: DataFrame) -> DataFrame:
+    """All that is known of the agents' tracked ``state``: the ``earlier`` records and the accepted rows.
 
-    The stored record is version 1, valid from an unknown time. Of one load only an agent's last row counts.
+    An agent without any record starts from their stored one, of an unknown time. Of one load only an
+    agent's last row counts.
     """
-    records = _stored_then_fed(agents, accepted).select(
-        "agent_id", *FEED_ORDER, F.struct(*TRACKED).alias("state")
-    )
-    loads = checkpointed(last_per_key(records, ["agent_id", "submitted_at"], ["feed_id"]))
+    unrecorded = agents.join(earlier, "agent_id", "left_anti")
+    new = _stored_then_fed(unrecorded, accepted).select("agent_id", *FEED_ORDER, F.struct(*TRACKED).alias("state"))
+    return last_per_key(earlier.unionByName(new), ["agent_id", "submitted_at"], ["feed_id"])
+
 
+def roster_versions(records: DataFrame) -> DataFrame:
+    """One row per stretch in which an agent's team, skills and active flag stayed the same."""
     prior = Running("max", "struct(submitted_at, state)", "before")
-    compared = with_running_per_key(loads, "agent_id", ["submitted_at"], {"prior": prior})
+    compared = with_running_per_key(records, "agent_id", ["submitted_at"], {"prior": prior})
     changes = checkpointed(compared.where("NOT state <=> prior.state").drop("prior"))
     columns = {"version": Running("sum", "1", "through"), "valid_to": Running("min", "submitted_at", "after")}
     return with_running_per_key(changes, "agent_id", ["submitted_at"], columns).selectExpr(

@@ -1,5 +1,7 @@
 """Totals over the whole call history: by day and queue, and by every combination of outcomes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,17 +46,32 @@ def daily_increments(calls: DataFrame) -> DataFrame:
     days = utc_day("created_at").alias("stored_on"), utc_day("ended_at").alias("day")
     return calls.groupBy(*days, "queue_id").agg(
         *[F.expr(f"coalesce({TALLIES[tally]}, 0) AS {name}") for name, tally in DAILY_SUMS.items()],
-        F.lit(1).alias("increments"),
         F.max("created_at").alias("last_created_at"),
     )
 
 
-def merged_totals(totals: DataFrame, increment: DataFrame) -> DataFrame:
-    """The daily totals with one more increment added."""
+def increment_checksums(calls: DataFrame) -> DataFrame:
+    """For the calls ``stored_on`` each day, a ``checksum`` that changes when one is added or taken away."""
+    checksum = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64("call_id"))).alias("checksum")
+    return calls.groupBy(utc_day("created_at").alias("stored_on")).agg(checksum)
+
+
+def merged_totals(totals: DataFrame, increments: DataFrame, stored_on: date | None) -> DataFrame:
+    """The daily totals with one day's increment in place of what that day had added before, if anything.
+
+    For that, each row keeps the ``parts`` of which it is the sum.
+    """
+    is_merged = F.col("stored_on").eqNullSafe(stored_on)
+    others = totals.select("day", "queue_id", F.inline("parts")).where(~is_merged)
     return (
-        totals.unionByName(increment)
+        others.unionByName(increments.where(is_merged))
         .groupBy("day", "queue_id")
-        .agg(*summed(*DAILY_SUMS, "increments"), F.max("last_created_at").alias("last_created_at"))
+        .agg(
+            *summed(*DAILY_SUMS),
+            F.count("*").alias("increments"),
+            F.max("last_created_at").alias("last_created_at"),
+            F.collect_list(F.struct("stored_on", *DAILY_SUMS, "last_created_at")).alias("parts"),
+        )
     )
 
 
