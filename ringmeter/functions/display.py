@@ -48,12 +48,23 @@ def round_half_up(column: str, decimals: int) -> Column:
     return F.expr(f"floor(try_cast({column} AS decimal(36, 18)) + {half}, {decimals})")
 
 
+def _with_decimals(column: str, decimals: int) -> Column:
+    """A double's exact value as text, with halves going away from zero and a negative value's sign kept."""
+    size = F.abs(column)
+    # Formatting goes by the exact value but takes halves to even. Only these multiples are exact halves.
+    is_half = size * 2 ** (decimals + 1) % 2 == 1
+    untied = F.when(is_half, F.round(size, decimals)).otherwise(size)
+    digits = F.call_function("format_number", untied, F.lit("0." + "0" * decimals))
+    return F.concat(F.when(F.col(column) < 0, "-").otherwise(""), digits)
+
+
 def metric_text(name_column: str, value_column: str) -> Column:
     """A metric's value as text, with the precision and unit that its name calls for."""
     name = F.col(name_column)
 
     def shown(decimals: int, unit: str = "") -> Column:
-        return F.concat(round_half_up(value_column, decimals).cast("string"), F.lit(unit))
+        whole = round_half_up(value_column, 0).cast("string")
+        return F.concat(_with_decimals(value_column, decimals) if decimals else whole, F.lit(unit))
 
     text = (
         F.when(name.rlike("percent|rate"), shown(1, "%"))

@@ -8,6 +8,8 @@ repeated name counts. ``from_json`` still does all the parsing, in one of two wa
   A pattern recognises these, and they are read straight into the event schema.
 * All others are read as maps of raw tokens, which are then matched to the fields and typed one by one.
   That is several times slower, and decides every case.
+
+Spark's parser gives up on JSON that nests about 1,000 levels deep, so such a text does not decode.
 """
 
 import string

@@ -1,12 +1,23 @@
 """Publishing the dashboard's documents as JSON files that any web server can hand out."""
 
 import uuid
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringmeter.plans import dashboard, serving
 from ringmeter.sources.files import Files
+from ringmeter.sources.listings import publish_listing, read_listing
 from ringmeter.sources.scratch import checkpointed
+from ringmeter.sources.store import Store
+
+# The documents that list rows, each with the table that it is made from and how.
+DIRECTORIES = {
+    "agent_directory": ("agents", serving.active_agents),
+    "queue_list": ("queues", serving.active_queues),
+    "recent_metrics": ("global_metrics", serving.recent_overall),
+}
 
 
 def refresh(metrics: DataFrame, agents: DataFrame, folder: str) -> DataFrame:
@@ -25,3 +36,34 @@ def refresh(metrics: DataFrame, agents: DataFrame, folder: str) -> DataFrame:
         files.publish_over(f"{drafts}/document={document}/{part}", f"{folder}/{document}.json")
     files.discard_own(drafts)
     return documents
+
+
+def refresh_directory(document: str, table: DataFrame, folder: str) -> None:
+    """Publish one of ``DIRECTORIES`` from the rows of its table, as JSON lines in any number of files."""
+    _, listed = DIRECTORIES[document]
+    publish_listing(listed(table), folder, document)
+
+
+def read_directories(spark: SparkSession, folder: str) -> DataFrame:
+    """The published entries of all ``DIRECTORIES``, each with its document, position and id."""
+    ids = [F.get_json_object("entry", f"$.{key}") for key in ("agent_id", "queue_id", "id")]
+    entries = [
+        read_listing(spark, folder, document).select(
+            F.lit(document).alias("document"), "position", F.coalesce(*ids).alias("entry_id"), "entry"
+        )
+        for document in DIRECTORIES
+    ]
+    return reduce(DataFrame.union, entries)
+
+
+def refresh_all(store: Store, folder: str, published: dict[str, int] | None = None) -> None:
+    """Publish every document from a store that other jobs may be changing.
+
+    ``published`` remembers the tables' versions between calls, so that unchanged directories are left alone.
+    """
+    published = {} if published is None else published
+    store.reading(["global_metrics", "agents"], partial(refresh, folder=folder))
+    for document, (table, _) in DIRECTORIES.items():
+        if published.get(table) != (version := store.table(table).version):
+            store.reading([table], partial(refresh_directory, document, folder=folder))
+            published[table] = version

@@ -84,13 +84,13 @@ def counters_per_minute(judged: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, spread: bool = True) -> DataFrame:
     """Add the flag ``decoded`` and the 21 event columns.
 
     A message that decodes gets its fields, with absent values filled in, in place of its ``payload``.
-    Any other keeps its payload and has only nulls for fields.
+    Any other keeps its payload and has only nulls for fields. A handful of messages is faster without ``spread``.
     """
-    parsed = wire.decode_events(spread_out(messages), "payload")
+    parsed = wire.decode_events(spread_out(messages) if spread else messages, "payload")
     with_event = parsed.selectExpr("*", "events IS NOT NULL AS decoded", "get(events, 0) AS event")
     fields = [f"if(decoded, {wire.filled_field(name, 'event.')}, NULL) AS {name}" for name in EVENT_FIELDS]
     flat = with_event.selectExpr(*messages.columns, "decoded", *fields)

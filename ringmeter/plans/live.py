@@ -4,14 +4,17 @@ Live figures go by arrival time and count every event, invalid and repeated ones
 back from the last arrival, so its figures stand still in silence, while agents lapse to available.
 """
 
+from bisect import bisect_right
+from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringmeter.functions.clock import MINUTE, SECOND, latest_time, micros
+from ringmeter.functions.clock import EPOCH, MINUTE, SECOND, ceil_to, from_micros, latest_time, micros, round_up
 from ringmeter.functions.measures import UNANSWERED, percent
-from ringmeter.operators.keyed import last_per_key
+from ringmeter.operators.keyed import attach, last_per_key
 from ringmeter.plans.admission import arrival_order, filled
 from ringmeter.settings import DEFAULT_LIVE, LiveSettings
 
@@ -26,6 +29,22 @@ BUFFER_TALLIES = {
 BUFFER_FIGURES = ("longest_wait_sec", "avg_wait_sec", "calls_per_minute", "service_level", "abandonment_rate")
 
 
+class Moment(NamedTuple):
+    """When a snapshot is taken, and the last arrival that it sees."""
+
+    at: datetime
+    last_arrival: datetime
+
+
+class Progress(NamedTuple):
+    """Of a consumer's stored events: their rows, how many they stand for, and their times."""
+
+    rows: int
+    events: int
+    last_arrival: datetime | None
+    untrimmed_from: datetime | None
+
+
 def arrivals(events: DataFrame, *keep: str) -> DataFrame:
     """Each event as what it adds to the buffer."""
     return filled(events).selectExpr(
@@ -62,14 +81,6 @@ def in_buffer(last_arrival: datetime | None, settings: LiveSettings = DEFAULT_LI
     return F.col("arrived_at") > last_arrival - settings.buffer if last_arrival else F.lit(True)
 
 
-def updated_buffer(
-    buffer: DataFrame, events: DataFrame, last_arrival: datetime, settings: LiveSettings = DEFAULT_LIVE
-) -> DataFrame:
-    """The buffer's tallies per arrival time after ``events``. What has left is summed under a null time."""
-    kept_time = F.when(in_buffer(last_arrival, settings), F.col("arrived_at")).alias("arrived_at")
-    return buffer.unionByName(arrivals(events)).groupBy(kept_time).agg(*combined_tallies())
-
-
 def agent_events(events: DataFrame) -> DataFrame:
     """The events that name an agent, with the columns that decide the agent's state."""
     named = filled(events.where("agent_id != ''"))
@@ -97,12 +108,17 @@ def with_busy_times(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) ->
     )
 
 
+def agent_state(now: Column | datetime | None) -> Column:
+    """From an event's busy times, its agent's state at ``now``: 'in_call', 'wrap_up' or 'available'."""
+    busy = F.when(F.col("talking_until") > now, "in_call").when(F.col("busy_until") > now, "wrap_up")
+    return busy.otherwise("available")
+
+
 def with_agent_state(
     last_events: DataFrame, now: datetime | None, settings: LiveSettings = DEFAULT_LIVE
 ) -> DataFrame:
-    """Add each agent's ``state`` at ``now``: 'in_call', 'wrap_up' or 'available'."""
-    state = F.when(F.col("talking_until") > now, "in_call").when(F.col("busy_until") > now, "wrap_up")
-    return with_busy_times(last_events, settings).withColumn("state", state.otherwise("available"))
+    """Add each agent's ``state`` at ``now``."""
+    return with_busy_times(last_events, settings).withColumn("state", agent_state(now))
 
 
 def busy_counts() -> list[Column]:
@@ -119,31 +135,98 @@ def agent_figures(settings: LiveSettings = DEFAULT_LIVE) -> list[str]:
     ]
 
 
-def snapshot(
-    buffer: DataFrame, last_events: DataFrame, now: datetime, settings: LiveSettings = DEFAULT_LIVE
+def last_ticks(events: DataFrame, count: int) -> list[Moment]:
+    """The ``count`` whole seconds up to the last arrival, or those since the first. Runs one narrow job."""
+    seconds = events.dropna(subset="arrived_at").groupBy(ceil_to("arrived_at", SECOND))
+    latest = seconds.agg(F.unix_micros(F.max("arrived_at")).alias("last")).orderBy(F.desc("last")).limit(count)
+    if not (seen := sorted(from_micros(row.last) for row in latest.collect())):
+        return []
+    ticks = [round_up(seen[-1], SECOND) - back * SECOND for back in reversed(range(count))]
+    return [Moment(tick, seen[bisect_right(seen, tick) - 1]) for tick in ticks if tick >= seen[0]]
+
+
+def _first_to_see(moments: Sequence[Moment]) -> str:
+    """SQL for the position of the first moment at or after a row's arrival. The last moment sees all."""
+    late = f"greatest(unix_micros(arrived_at) - {micros(moments[0].at - EPOCH)}, 0)"
+    return f"int(least(({late} + {micros(SECOND) - 1}) div {micros(SECOND)}, {len(moments) - 1}))"
+
+
+def buffer_parts(events: DataFrame, moments: Sequence[Moment], settings: LiveSettings) -> DataFrame:
+    """Tallies that combine, per ``position``, to the buffers at ``moments``, which lie a second apart.
+
+    Events that are in the same buffers are tallied together first, which leaves two rows per moment at most.
+    """
+    starts = ", ".join(f"{micros(moment.last_arrival - settings.buffer - EPOCH)}L" for moment in moments)
+    last = f"size(filter(array({starts}), start -> start < unix_micros(arrived_at))) - 1"
+    held = events.where(in_buffer(moments[0].last_arrival, settings))
+    placed = arrivals(held, f"{_first_to_see(moments)} AS first", f"{last} AS last")
+    tallied = placed.groupBy("first", "last").agg(*combined_tallies()).where("first <= last")
+    return tallied.selectExpr("explode(sequence(first, last)) AS position", *BUFFER_TALLIES)
+
+
+def _busy_states(
+    events: DataFrame, moments: Sequence[Moment], settings: LiveSettings, untrimmed_from: datetime | None
+) -> DataFrame:
+    """A ``state`` per ``position`` and agent, for the agents who are busy at any of the moments."""
+    timed = with_busy_times(agent_events(events), settings).withColumn("first", F.expr(_first_to_see(moments)))
+    is_busy = F.col("busy_until") > moments[0].at
+    mattering = timed.where(is_busy | (F.col("arrived_at") >= untrimmed_from))
+    deciding = last_per_key(mattering, ["agent_id", "first"], arrival_order(events))
+    until = F.lead("first", default=len(moments)).over(Window.partitionBy("agent_id").orderBy("first"))
+    spans = deciding.withColumn("until", until if len(moments) > 1 else F.lit(1)).where(is_busy)
+    now = F.expr(f"timestamp_micros({micros(moments[0].at - EPOCH)} + position * {micros(SECOND)}L)")
+    positions = spans.withColumn("position", F.expr("explode(sequence(first, until - 1))"))
+    return positions.select("position", agent_state(now).alias("state"))
+
+
+def snapshots(
+    events: DataFrame,
+    moments: Sequence[Moment],
+    settings: LiveSettings = DEFAULT_LIVE,
+    untrimmed_from: datetime | None = EPOCH,
 ) -> DataFrame:
-    """The one-row snapshot at ``now``, from an ``updated_buffer`` and the agents' last events.
+    """For each of ``moments``, which lie a second apart: its ``position``, figures and ``buffer_size``.
 
-    It ends with the number of events in the buffer and the number ever processed.
+    Agents who are idle and have no event from ``untrimmed_from`` on are passed over; see ``progress``.
     """
-    states = with_agent_state(last_events, now, settings).select("state")
+    every_moment = events.sparkSession.range(len(moments), numPartitions=1).selectExpr("int(id) AS position")
     totals = (
-        buffer.where("arrived_at IS NOT NULL")
-        .unionByName(buffer.selectExpr("buffer_size AS events"), allowMissingColumns=True)
-        .unionByName(states, allowMissingColumns=True)
-        .agg(*combined_tallies(), *busy_counts(), F.expr("coalesce(sum(events), 0) AS events_processed"))
+        buffer_parts(events, moments, settings)
+        .unionByName(_busy_states(events, moments, settings, untrimmed_from), allowMissingColumns=True)
+        .unionByName(every_moment, allowMissingColumns=True)
+        .groupBy("position")
+        .agg(*combined_tallies(), *busy_counts())
     )
-    figures = with_buffer_figures(totals, settings).withColumn("updated_at", F.lit(now))
-    return figures.selectExpr(
-        "updated_at",
-        *agent_figures(settings),
-        "0 AS agents_offline",
-        *BUFFER_FIGURES,
-        "buffer_size",
-        "events_processed",
+    return with_buffer_figures(totals, settings).selectExpr(
+        "position", *agent_figures(settings), "0 AS agents_offline", *BUFFER_FIGURES, "buffer_size"
     )
 
 
+def still_needed(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
+    """A consumer's stored events trimmed to the buffer and to each agent's last, which alone names the agent.
+
+    The rows that stay stand for no event. One more row, without a time, ``stands_for`` all so far.
+    """
+    order = arrival_order(events)
+    last = events.where("agent_id != ''").groupBy("agent_id").agg(F.max(F.struct(*order)).alias("last"))
+    is_last = F.struct(*order) == F.col("last")
+    kept = attach(events, last, ["agent_id"]).where(is_last | in_buffer(latest_time(events, "arrived_at"), settings))
+    kept = kept.withColumns({"agent_id": F.when(is_last, F.col("agent_id")), "stands_for": F.lit(0)})
+    total = events.agg(F.sum("stands_for").alias("stands_for"))
+    return kept.drop("last").dropna(subset="arrived_at").unionByName(total, allowMissingColumns=True)
+
+
+def progress(events: DataFrame) -> Progress:
+    """How far a consumer has come, and the earliest arrival since its events were trimmed. Runs a job."""
+    rows, processed, *times = events.selectExpr(
+        "count(1)",
+        "coalesce(sum(stands_for), 0)",
+        "unix_micros(max(arrived_at))",
+        "unix_micros(min(arrived_at) FILTER (WHERE stands_for > 0))",
+    ).collect()[0]
+    return Progress(rows, processed, *map(from_micros, times))
+
+
 def queue_staffing(
     events: DataFrame, agents: DataFrame, queues: DataFrame, settings: LiveSettings = DEFAULT_LIVE
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringmeter.functions import clock, display
-from ringmeter.functions.clock import HOUR, MINUTE, SECOND, ceil_to, seconds_between, shifted, slot_number
+from ringmeter.functions.clock import HOUR, SECOND, ceil_to, seconds_between, shifted, slot_number
 from ringmeter.operators.hot_keys import with_running_per_key
 from ringmeter.operators.keyed import attach, broadcast_if_small, last_per_key
 from ringmeter.operators.scan import Running, with_running
@@ -65,7 +65,7 @@ def _agent_changes(events: DataFrame, settings: LiveSettings) -> DataFrame:
         "agent_id",
         ["tick"],
         {"next_tick": Running("min", "tick", "after")},
-        sample_from=seen,
+        sized_like=seen,
     )
     ends = {name: F.least(ceil_to(name, SECOND), "next_tick") for name in ("talking_until", "busy_until")}
     return (
@@ -103,29 +103,18 @@ def snapshot_series(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) ->
 
 
 def recent_trend(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
-    """The snapshots of the last minute with their bands. Reads only the arrivals that these can see."""
-    earliest, latest = clock.time_range(events, "arrived_at") or (clock.EPOCH, clock.EPOCH)
-    last_tick = clock.round_up(latest, SECOND)
-    first_tick = max(last_tick - MINUTE + SECOND, clock.round_up(earliest, SECOND))
-    seen_by_first_tick = clock.latest_time(events.where(F.col("arrived_at") <= first_tick), "arrived_at")
-    buffers = _per_tick(events.where(live.in_buffer(seen_by_first_tick, settings)), settings)
-
-    # At most one row per second of the buffer and of the minute is left for this window.
-    shown_until = F.coalesce(shifted(F.lead("tick").over(Window.orderBy("tick")), -SECOND), F.lit(last_tick))
-    shown_at = clock.ticks(F.greatest("tick", F.lit(first_tick)), "shown_until", SECOND)
-    return (
-        buffers.withColumn("shown_until", shown_until)
-        .withColumn("updated_at", F.explode(shown_at))
-        .select(
-            seconds_between(F.lit(first_tick), "updated_at").cast("int").alias("position"),
-            "updated_at",
-            "service_level",
-            "abandonment_rate",
-            "avg_wait_sec",
-            display.sla_band("service_level").alias("sla_band"),
-            display.abandonment_band("abandonment_rate").alias("abandonment_band"),
-            display.wait_band("avg_wait_sec").alias("wait_band"),
-        )
+    """The snapshots of the last minute with their bands. Beyond their times, it reads only what they see."""
+    moments = live.last_ticks(events, settings.history) or [live.Moment(clock.EPOCH, clock.EPOCH)]
+    buffers = live.buffer_parts(events, moments, settings).groupBy("position").agg(*live.combined_tallies())
+    return live.with_buffer_figures(buffers, settings).select(
+        "position",
+        F.timestamp_seconds(F.unix_seconds(F.lit(moments[0].at)) + F.col("position")).alias("updated_at"),
+        "service_level",
+        "abandonment_rate",
+        "avg_wait_sec",
+        display.sla_band("service_level").alias("sla_band"),
+        display.abandonment_band("abandonment_rate").alias("abandonment_band"),
+        display.wait_band("avg_wait_sec").alias("wait_band"),
     )
 
 

@@ -12,6 +12,7 @@ from ringmeter.functions.measures import summed
 from ringmeter.operators.scan import Running, with_running
 from ringmeter.plans import intake
 from ringmeter.schemas import LONG, TIME, schema
+from ringmeter.sources.files import Files
 from ringmeter.sources.scratch import cached
 from ringmeter.sources.store import Store
 from ringmeter.sources.table import Layout, Step, Table
@@ -40,21 +41,33 @@ def publish(requests: DataFrame, topic: Topic, refused_requests: Table, step: St
         ).first()
         if refused:
             refused_requests.append(intake.refusals(judged), step)
-        topic.publish(intake.request_messages(judged), str(step))
+        published = topic.publish(intake.request_messages(judged), str(step)).count()
 
-    # Publishing either takes every event or fails the step.
-    counts = IntakeCounts(total, refused, events_received=events, events_published=events)
+    counts = IntakeCounts(total, refused, events_received=events, events_published=published)
     log.info("intake: %d requests, %d refused, %d events received, %d published", *counts)
     return counts
 
 
+def totals_file(store: Store) -> str:
+    """The JSON file with the running totals of the ``IntakeCounts``."""
+    return f"{store.root}/intake_totals.json"
+
+
+def _add_to_totals(store: Store, counts: IntakeCounts, step: Step) -> None:
+    files = Files(store.spark, store.root)
+    totals = files.read_json(totals_file(store)) or {}
+    if totals.get("last_step") != str(step):
+        sums = {name: totals.get(name, 0) + count for name, count in counts._asdict().items()}
+        files.replace_json(totals_file(store), sums | {"last_step": str(step)})
+
+
 def start_publishing(
     requests: DataFrame, topic: Topic, store: Store, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Publish a stream of requests to the topic."""
+    """Publish a stream of requests to the topic, and keep the totals of what was received and published."""
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
-        publish(batch, topic, store.writer("refused_requests"), step)
+        _add_to_totals(store, publish(batch, topic, store.table("refused_requests"), step), step)
 
     return runner.start(requests, apply_batch, checkpoint, every)
 

@@ -1,4 +1,9 @@
-"""The live consumers: the snapshot of the last minutes, and each agent's state."""
+"""The live consumers: the snapshots of the last minutes, and each agent's state.
+
+Snapshots are published as two JSON files, each replaced in one step. ``snapshot.json`` has the newest as
+``snapshot``, with ``written_at``, ``expires_at``, ``buffer_size`` and ``events_processed``. ``history.json``
+is an array of the last ones, oldest first.
+"""
 
 import logging
 from collections.abc import Callable
@@ -12,10 +17,11 @@ from ringmeter.functions import clock
 from ringmeter.operators.keyed import last_per_key
 from ringmeter.plans import intake, live
 from ringmeter.plans.admission import filled
-from ringmeter.schemas import INT, LONG, REAL, TEXT, TIME, extended, schema
+from ringmeter.schemas import FLAG, INT, LONG, REAL, TEXT, TIME, extended, schema
 from ringmeter.settings import DEFAULT_LIVE, LiveSettings
+from ringmeter.sources.files import Files
 from ringmeter.sources.scratch import cached
-from ringmeter.sources.table import Step, Table
+from ringmeter.sources.table import Buckets, Step, Table
 from ringmeter.streaming import runner
 
 log = logging.getLogger(__name__)
@@ -34,32 +40,87 @@ SNAPSHOT = schema(
 )
 AGENT_STATES = schema(agent_id=TEXT, last_event_id=LONG, last_arrived_at=TIME, last_status=TEXT, state=TEXT)
 
-_STORED_SNAPSHOT = extended(SNAPSHOT, buffer_size=LONG, events_processed=LONG, written_at=TIME)
-_BUFFER = schema(
-    arrived_at=TIME, buffer_size=LONG, wait_sum=LONG, longest_wait=INT, within_sla=LONG, abandoned=LONG
-)
-_LAST_EVENTS = schema(
-    agent_id=TEXT,
+_RECENT_EVENTS = schema(
     arrived_at=TIME,
     event_id=LONG,
     position=INT,
+    agent_id=TEXT,
     status=TEXT,
+    wait_seconds=INT,
     talk_seconds=INT,
     wrap_up_seconds=INT,
+    sla_met=FLAG,
+    stands_for=LONG,
 )
+# Up to this many messages, or stored events, one task is done sooner than a shuffle has begun.
+_FEW_MESSAGES, _FEW_EVENTS = 1_000, 50_000
+# The stored events are thinned out after this many small micro-batches, or as many messages as they hold.
+_BATCHES_PER_TRIM = 16
+
+# Chooses when to take snapshots, given the events, their last arrival and the last published snapshot's time.
+Timing = Callable[[DataFrame, datetime | None, datetime], list[live.Moment]]
+
+
+def _as_snapshots(spark: SparkSession, array: str) -> DataFrame:
+    bodies = spark.tvf.posexplode(F.from_json(F.lit(array), "array<string>")).toDF("position", "body")
+    return bodies.withColumn("fields", F.from_json("body", SNAPSHOT)).select("position", "fields.*", "body")
 
 
-def snapshot_table(spark: SparkSession, location: str) -> Table:
-    """The stored snapshot, with the events in its buffer, the events processed and when it was written."""
-    return Table(spark, location, _STORED_SNAPSHOT, reader_grace=clock.MINUTE)
+def read_history(spark: SparkSession, location: str) -> DataFrame:
+    """The published snapshots, with their ``position`` from 0 at the oldest and their JSON text as ``body``."""
+    return _as_snapshots(spark, Files(spark, location).read_text(f"{location}/history.json") or "[]")
 
 
-def read_snapshot(
-    spark: SparkSession, location: str, now: datetime | None = None, settings: LiveSettings = DEFAULT_LIVE
-) -> DataFrame:
-    """The snapshot as readers get it: no row once it has expired, so that a dead consumer shows."""
-    fresh = F.col("written_at") > (now or clock.now()) - settings.expiry
-    return snapshot_table(spark, location).read().where(fresh).select(*SNAPSHOT.names)
+def read_snapshot(spark: SparkSession, location: str, now: datetime | None = None) -> DataFrame:
+    """The newest snapshot as readers get it: no row once it has expired, so that a dead consumer shows."""
+    text = Files(spark, location).read_text(f"{location}/snapshot.json") or "{}"
+    stored = spark.range(1).select(F.from_json(F.lit(text), schema(snapshot=SNAPSHOT, expires_at=TIME)).alias("file"))
+    return stored.where(F.col("file.expires_at") > (now or clock.now())).select("file.snapshot.*")
+
+
+def _store_events(recent: Table, messages: DataFrame, step: Step, settings: LiveSettings) -> None:
+    """Append the events among ``messages``. Now and then, first drop those that can no longer matter."""
+    messages = messages.dropna(subset="arrived_at")
+    if recent.has_applied(step) or not (count := messages.count()):
+        return
+    untrimmed = recent.notes.get("untrimmed", 0)
+    if untrimmed >= _BATCHES_PER_TRIM * _FEW_MESSAGES:
+        recent.replace_all(live.still_needed(recent.read(), settings).hint("rebalance"), untrimmed=0)
+        untrimmed = 0
+    decoded = intake.decode_messages(messages, spread=count > _FEW_MESSAGES)
+    events = intake.decoded_events(decoded).withColumn("stands_for", F.lit(1))
+    recent.append(events, step, untrimmed=untrimmed + max(count, _FEW_MESSAGES))
+
+
+def _publisher(
+    spark: SparkSession, location: str, checkpoint: str, settings: LiveSettings, timing: Timing
+) -> Callable[[DataFrame, Step], None]:
+    """What takes in a micro-batch of messages and then replaces the two files."""
+    files, recent = Files(spark, location), Table(spark, f"{checkpoint}/recent_events", _RECENT_EVENTS)
+
+    def apply_batch(batch: DataFrame, step: Step) -> None:
+        _store_events(recent, batch, step, settings)
+        events = recent.read()
+        progress = live.progress(events)
+        events = events.coalesce(1) if progress.rows <= _FEW_EVENTS else events
+
+        history = files.read_json(f"{location}/history.json") or []
+        times = [datetime.fromisoformat(snapshot["updated_at"]) for snapshot in history]
+        if not (moments := timing(events, progress.last_arrival, max(times, default=clock.EPOCH))):
+            return
+        taken = sorted(live.snapshots(events, moments, settings, progress.untrimmed_from).collect())
+        history = [snapshot for time, snapshot in zip(times, history) if time < moments[0].at]
+        for moment, row in zip(moments, taken):
+            history.append({"updated_at": moment.at.isoformat()} | {name: row[name] for name in SNAPSHOT.names[1:]})
+
+        written_at, buffer_size = clock.now(), taken[-1].buffer_size
+        newest = {"snapshot": history[-1], "buffer_size": buffer_size, "events_processed": progress.events}
+        newest |= {"written_at": written_at.isoformat(), "expires_at": (written_at + settings.expiry).isoformat()}
+        files.replace_json(f"{location}/snapshot.json", newest)
+        files.replace_json(f"{location}/history.json", history[-settings.history :])
+        log.info("live: %d events processed, %d in the buffer", progress.events, buffer_size)
+
+    return apply_batch
 
 
 def start_snapshot(
@@ -70,57 +131,51 @@ def start_snapshot(
     every: timedelta | None = None,
     now: Callable[[], datetime] | None = None,
 ) -> StreamingQuery:
-    """Replace the stored snapshot as topic messages arrive.
+    """Publish a snapshot after each micro-batch of topic messages, which may come in any order.
 
-    A snapshot is taken at the last arrival. With a clock ``now`` it is taken at that clock's time and at
-    every trigger, so agents lapse and the snapshot stays fresh in silence. The state is the buffer, summed
-    per arrival time, and each agent's last event. Both are tables, so neither sits in one task.
+    It is taken at the last arrival. With a clock ``now`` it is taken at that clock's time and at every
+    trigger, so agents lapse and the snapshot stays fresh in silence. A micro-batch writes only its own events.
     """
-    spark = messages.sparkSession
-    snapshots = snapshot_table(spark, location)
-    buffer = Table(spark, f"{checkpoint}/buffer", _BUFFER, reader_grace=clock.MINUTE)
-    agents = Table(spark, f"{checkpoint}/agents", _LAST_EVENTS, reader_grace=clock.MINUTE)
-
-    def update_state(batch: DataFrame, step: Step) -> datetime | None:
-        decoded = intake.decoded_events(intake.decode_messages(batch))
-        with cached(decoded.select(*_LAST_EVENTS.names, "wait_seconds", "sla_met")) as events:
-            received, last_arrival = _progress(buffer.read(), events)
-            if received:
-                buffer.replace_all(live.updated_buffer(buffer.read(), events, last_arrival, settings), step)
-                known = agents.read().unionByName(events.select(*_LAST_EVENTS.names))
-                agents.replace_all(live.last_per_agent(known), step)
-        return last_arrival
 
-    def apply_batch(batch: DataFrame, step: Step) -> None:
-        last_arrival = update_state(batch, step)
+    def timing(events: DataFrame, last_arrival: datetime | None, published: datetime) -> list[live.Moment]:
         moment = now() if now else last_arrival
-        if moment and not snapshots.has_applied(step):
-            _store_snapshot(snapshots, live.snapshot(buffer.read(), agents.read(), moment, settings), step)
+        return [live.Moment(moment, last_arrival or moment)] if moment else []
 
     if now:
-        # The pulse makes a micro-batch of every trigger. Its rows have no payload and are skipped.
-        messages = messages.unionByName(runner.pulse(spark), allowMissingColumns=True)
-    return runner.start(messages, apply_batch, checkpoint, every)
+        # The pulse makes a micro-batch of every trigger. Its rows have no time and are skipped.
+        messages = messages.unionByName(runner.pulse(messages.sparkSession), allowMissingColumns=True)
+    publish = _publisher(messages.sparkSession, location, checkpoint, settings, timing)
+    return runner.start(messages, publish, checkpoint, every)
+
+
+def start_feed(
+    messages: DataFrame,
+    location: str,
+    checkpoint: str,
+    settings: LiveSettings = DEFAULT_LIVE,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """From topic messages in order of arrival, publish a snapshot for every whole second, silent ones too.
 
+    The newest second is taken again as long as events of that second keep coming; earlier ones are final.
+    """
 
-def _progress(buffer: DataFrame, events: DataFrame) -> tuple[int, datetime | None]:
-    """The number of new events, and the last arrival among them and all earlier ones."""
-    new = events.selectExpr("arrived_at", "true AS is_new")
-    times = new.unionByName(buffer.select("arrived_at"), allowMissingColumns=True)
-    received, last_arrival = times.selectExpr("count(is_new)", "unix_micros(max(arrived_at))").first()
-    return received, clock.from_micros(last_arrival)
+    def timing(events: DataFrame, last_arrival: datetime | None, published: datetime) -> list[live.Moment]:
+        return [moment for moment in live.last_ticks(events, settings.history) if moment.at >= published]
 
+    publish = _publisher(messages.sparkSession, location, checkpoint, settings, timing)
 
-def _store_snapshot(snapshots: Table, snapshot: DataFrame, step: Step) -> None:
-    snapshots.replace_all(snapshot.withColumn("written_at", F.lit(clock.now())), step)
-    # Read back, not observed: an Observation leaves a Spark 4.1 session unable to apply fresh MLlib models.
-    processed, buffered = snapshots.read().select("events_processed", "buffer_size").first()
-    log.info("live: %d events processed, %d in the buffer", processed, buffered)
+    def apply_batch(batch: DataFrame, step: Step) -> None:
+        runner.span_in_order(batch, "arrived_at", checkpoint, step)
+        publish(batch, step)
+
+    return runner.start(messages, apply_batch, checkpoint, every)
 
 
 def agent_states_table(spark: SparkSession, location: str) -> Table:
-    """One current row per agent."""
-    return Table(spark, location, AGENT_STATES)
+    """One current row per agent, followed by the times at which their state lapses."""
+    stored = extended(AGENT_STATES, talking_until=TIME, busy_until=TIME)
+    return Table(spark, location, stored, Buckets("agent_id", count=16))
 
 
 def start_agent_states(
@@ -132,18 +187,25 @@ def start_agent_states(
 ) -> StreamingQuery:
     """Keep each agent's last event in Spark's state store, and their state at the last arrival in a table.
 
-    Any arrival moves the clock and can end any agent's call, so each micro-batch judges them all. Events
-    without an agent are kept under '' for that purpose alone.
+    A micro-batch rewrites only the buckets in which an agent has a new event or a state has lapsed. Events
+    without an agent are kept under '', since they move the clock too.
     """
     states = agent_states_table(events.sparkSession, location)
     columns = ["agent_id", "arrived_at", "event_id", "status", "talk_seconds", "wrap_up_seconds"]
     last_events = last_per_key(filled(events.select(*columns)), ["agent_id"], ["arrived_at", "event_id"])
+    renamed = {name: f"last_{name}" for name in ("event_id", "arrived_at", "status")}
+    changes = live.with_busy_times(last_events, settings).withColumnsRenamed(renamed)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            last_arrival = clock.latest_time(batch, "arrived_at")
-            judged = live.with_agent_state(live.agent_events(batch), last_arrival, settings)
-            renamed = {name: f"last_{name}" for name in ("event_id", "arrived_at", "status")}
-            states.replace_all(judged.withColumnsRenamed(renamed), step)
-
-    return runner.start(last_events, apply_batch, checkpoint, every, output_mode="complete")
+            if not (now := clock.latest_time(batch, "last_arrived_at")) or states.has_applied(step):
+                return
+            now = max(now, datetime.fromisoformat(states.notes.get("now", now.isoformat())))
+            changed = batch.where("agent_id != ''")
+            lapsed = states.read().where("state != 'available'").where(F.col("state") != live.agent_state(now))
+            touched = states.layout.periods_of(changed.select("agent_id").union(lapsed.select("agent_id")))
+            others = states.read(touched).join(changed, "agent_id", "left_anti")
+            current = others.unionByName(changed, allowMissingColumns=True).withColumn("state", live.agent_state(now))
+            states.replace_periods(touched, current, step, now=now.isoformat())
+
+    return runner.start(changes, apply_batch, checkpoint, every, output_mode="update")

@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from ringmeter.streaming import history, intake, live, runner
 
 log = logging.getLogger(__name__)
 
+_APPENDS_PER_BEAT = 12
+
 
 @dataclass(frozen=True)
 class Deployment:
@@ -35,14 +38,9 @@ class Deployment:
     runs: RunSettings = DEFAULT_RUNS
     live: LiveSettings = DEFAULT_LIVE
 
-    @property
-    def snapshot_location(self) -> str:
-        """Where the live snapshot is kept."""
-        return f"{self.store.root}/live_snapshot"
-
     @property
     def dashboard_folder(self) -> str:
-        """Where the dashboard's documents are kept."""
+        """Where the dashboard's documents and the live snapshots are kept."""
         return f"{self.store.root}/dashboard"
 
     def catch_up(self) -> DataFrame:
@@ -57,13 +55,17 @@ class Deployment:
     def services(
         self, every: timedelta = clock.SECOND, now: Callable[[], datetime] = clock.now
     ) -> dict[str, Callable[[], StreamingQuery]]:
-        """How to start each service. Streams look for input ``every`` so often; runs follow their beat."""
+        """How to start each service. Streams look for input ``every`` so often; runs follow their beat.
+
+        The history is read only by the runs, so it is written a few times per beat and in larger files.
+        """
+        refresh = partial(dashboard.refresh_all, self.store, self.dashboard_folder, published={})
         return {
             "intake": lambda: self._start_intake(every),
-            "history": lambda: self._start_history(every),
+            "history": lambda: self._start_history(max(every, self.runs.beat / _APPENDS_PER_BEAT)),
             "live": lambda: self._start_live(every, now),
             "analyser": lambda: self._on_each_beat("analyser", lambda: self._analyse(now())),
-            "dashboard": lambda: self._on_each_beat("dashboard", self._refresh_dashboard),
+            "dashboard": lambda: self._on_each_beat("dashboard", refresh),
         }
 
     def _start_intake(self, every: timedelta | None) -> StreamingQuery:
@@ -75,15 +77,11 @@ class Deployment:
 
     def _start_live(self, every: timedelta, now: Callable[[], datetime]) -> StreamingQuery:
         messages, checkpoint = self.topic.stream(), f"{self.checkpoints}/live"
-        return live.start_snapshot(messages, self.snapshot_location, checkpoint, self.live, every, now)
+        return live.start_snapshot(messages, self.dashboard_folder, checkpoint, self.live, every, now)
 
     def _analyse(self, moment: datetime | None) -> DataFrame:
         return analyser.run_once(self.store, moment, self.runs)
 
-    def _refresh_dashboard(self) -> None:
-        metrics, agents = self.store.table("global_metrics").read(), self.store.table("agents").read()
-        dashboard.refresh(metrics, agents, self.dashboard_folder)
-
     def _on_each_beat(self, name: str, job: Callable[[], object]) -> StreamingQuery:
         pulse = runner.pulse(self.store.spark)
         return runner.start(pulse, lambda batch, step: job(), f"{self.checkpoints}/{name}", self.runs.beat)
