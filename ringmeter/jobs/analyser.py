@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringmeter.functions import clock
@@ -17,17 +17,21 @@ from ringmeter.sources.table import Layout, Step, Table
 log = logging.getLogger(__name__)
 
 
+def _row_id() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("calculated_at", "time_window", "queue_id", "name"), 1)
+
+
 def store_runs(
     table: Table, runs: DataFrame, first: datetime, last: datetime, step: Step | None = None
 ) -> None:
     """Append the runs from ``first`` to ``last`` in one step, in place of any earlier attempt at them.
 
     A row's id is a hash of its run, window, queue and name. So ids need no counter, and a repeated task
-    or run arrives at the same ones.
+    or run arrives at the same ones. Rows with other ids are not this job's, and stay.
     """
-    row_id = F.shiftrightunsigned(F.xxhash64("calculated_at", "time_window", "queue_id", "name"), 1)
+    row_id = _row_id()
     rows = runs.withColumn("id", row_id)
-    is_earlier_attempt = F.col("calculated_at").between(first, last)
+    is_earlier_attempt = F.col("calculated_at").between(first, last) & (F.col("id") == row_id)
     if table.read_since(first).where(is_earlier_attempt).isEmpty():
         table.append(rows, step)
     else:
@@ -42,18 +46,19 @@ def run_once(store: Store, moment: datetime | None = None, settings: RunSettings
     All figures come from one version of the calls, of which only the days within reach are read.
     """
     store.warn_about_missing_tables()
-    calls, table = store.table("calls"), store.writer("global_metrics")
-    moment = moment or clock.latest_time(calls.read(), "created_at") or clock.now()
+    calls, table = store.table("calls"), store.table("global_metrics")
+    moment = moment or calls.latest() or clock.now()
     run = metrics.run_at(calls.read_since(moment - settings.reach), moment, settings)
     store_runs(table, run, moment, moment)
     table.delete_before(moment - settings.retention)
     log.info("metric run at %s stored", moment.isoformat())
-    return table.read_since(moment).where(F.col("calculated_at") == moment).select(*METRIC_RUNS.names)
+    is_of_run = (F.col("calculated_at") == moment) & (F.col("id") == _row_id())
+    return table.read_since(moment).where(is_of_run).select(*METRIC_RUNS.names)
 
 
 def clean_up(store: Store, moment: datetime | None = None, settings: RunSettings = DEFAULT_RUNS) -> None:
     """Delete the metric rows past their retention at ``moment``, by default the newest run's time."""
-    table = store.writer("global_metrics")
+    table = store.table("global_metrics")
     moment = moment or clock.latest_time(table.read(), "calculated_at")
     if moment:
         table.delete_before(moment - settings.retention)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ringmeter.functions import rules
 from ringmeter.plans import admission
-from ringmeter.sources.scratch import cached, checkpointed
+from ringmeter.sources.scratch import checkpointed, scratch_tables
 from ringmeter.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -31,24 +31,28 @@ def judge(store: Store, events: DataFrame) -> DataFrame:
     return admission.judge(placed, store.table("agents").read(), store.table("queues").read())
 
 
-def quarantine_rejected(store: Store, judged: DataFrame) -> int:
-    """Keep each rejected event, whole and with its reasons, once; returns the number of rejected rows."""
-    quarantine = store.writer("quarantine")
-    with cached(rules.rejected(judged)) as rejected:
-        quarantine.append(rejected.distinct().join(quarantine.read(), _EVENT, "left_anti"))
-        return rejected.count()
+def quarantine_rejected(store: Store, judged: DataFrame) -> None:
+    """Keep each rejected event, whole and with its reasons, once."""
+    quarantine = store.table("quarantine")
+    quarantine.append(rules.rejected(judged).distinct().join(quarantine.read(), _EVENT, "left_anti"))
 
 
 def bulk_load(store: Store, events: DataFrame) -> LoadCounts:
-    """Store the first valid event of each new call id. Loading the same events again changes nothing."""
-    store.warn_about_missing_tables()
-    calls = store.writer("calls")
-    judged = judge(store, events)
-    rejected = quarantine_rejected(store, judged)
-    new_events = admission.unstored(admission.valid(judged), calls.read())
-    inserted = calls.append(admission.as_calls(new_events)).count()
+    """Store the first valid event of each new call id. Loading the same events again changes nothing.
 
-    counts = LoadCounts(inserted, rejected, ignored=events.count() - rejected - inserted)
+    The backlog is read and judged once, into a valid and a rejected part.
+    """
+    store.warn_about_missing_tables()
+    calls = store.table("calls")
+    with scratch_tables(store.spark) as keep:
+        judged = keep(judge(store, events), partition_by="is_valid")
+        valid, rejected = judged.selectExpr("count_if(is_valid)", "count_if(NOT is_valid)").first()
+        if rejected:
+            quarantine_rejected(store, judged)
+        new_events = admission.unstored(admission.valid(judged), calls.read(), valid)
+        inserted = calls.append(admission.as_calls(new_events)).count()
+
+    counts = LoadCounts(inserted, rejected, ignored=valid - inserted)
     log.info("bulk load: %d inserted, %d rejected, %d ignored", *counts)
     return counts
 
@@ -58,7 +62,7 @@ def replay_quarantine(store: Store) -> DataFrame:
 
     The calls are stored before the quarantine lets go of them, so a stop between the two loses nothing.
     """
-    calls, quarantine = store.writer("calls"), store.writer("quarantine")
+    calls, quarantine = store.table("calls"), store.table("quarantine")
     judged = judge(store, quarantine.read().withColumnRenamed("reasons", "former_reasons"))
     recovered = checkpointed(admission.unstored(admission.valid(judged), calls.read()))
     calls.append(admission.as_calls(recovered))

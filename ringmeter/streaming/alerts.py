@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ringmeter.functions.clock import DAY, HALF_HOUR, MINUTE, latest_time
+from ringmeter.functions.clock import DAY, HALF_HOUR, floor_to
 from ringmeter.functions.display import sla_band
-from ringmeter.functions.measures import kpi, tallies
+from ringmeter.functions.measures import kpi, summed, tallies
 from ringmeter.operators.keyed import last_per_key
 from ringmeter.plans import journeys
-from ringmeter.schemas import LONG, REAL, TEXT, TIME, extended, schema
+from ringmeter.schemas import FLAG, LONG, REAL, TEXT, TIME, extended, schema
 from ringmeter.sources.scratch import cached
 from ringmeter.sources.table import Layout, Step, Table
 from ringmeter.streaming import runner
@@ -21,7 +21,7 @@ BAND_ALERTS = schema(
 )
 OVERDUE_CALLBACKS = schema(event_id=LONG, call_id=TEXT, customer_phone=TEXT, queue=TEXT, due_at=TIME)
 
-_BANDS = schema(queue=TEXT, slot_start=TIME, band=TEXT)
+_SLOTS = schema(queue=TEXT, slot_start=TIME, calls_count=LONG, within_sla=LONG, is_judged=FLAG)
 _WATCHES = extended(OVERDUE_CALLBACKS, arrived_at=TIME)
 
 
@@ -39,36 +39,30 @@ def start_band_alerts(
 ) -> StreamingQuery:
     """Alert when a queue's finished slot is in another band than its last one. A queue starts as 'good'.
 
-    A watermark on the arrival time releases each slot, and its state, once an arrival has passed its end.
+    A slot is finished once an arrival has passed its end. Each queue's open slot and last finished one are
+    carried from one micro-batch to the next. A watermark would drop rows that come out of order; this fails.
     """
     alerts = band_alerts_table(events.sparkSession, location)
-    bands = Table(events.sparkSession, f"{checkpoint}/bands", _BANDS, reader_grace=MINUTE)
-    finished_slots = (
-        events.fillna({"queue": ""})
-        .select("arrived_at", "queue", "sla_met")
-        .withWatermark("arrived_at", "0 seconds")
-        .groupBy(F.window("arrived_at", f"{slot.total_seconds():f} seconds"), "queue")
-        .agg(*tallies("calls_count", "within_sla"))
-        .select(
-            "queue",
-            F.col("window.start").alias("slot_start"),
-            "calls_count",
-            kpi("sla_percent").alias("service_level"),
-        )
-        .withColumn("band", sla_band("service_level"))
-    )
+    carried = Table(events.sparkSession, f"{checkpoint}/slots", _SLOTS)
+    counts = ("calls_count", "within_sla")
+    previous = F.lag("band", default="good").over(Window.partitionBy("queue").orderBy("slot_start"))
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
-        with cached(batch):
-            if not batch.count():
-                return
-            slots = bands.read().unionByName(batch, allowMissingColumns=True)
-            previous = F.lag("band", default="good").over(Window.partitionBy("queue").orderBy("slot_start"))
-            compared = slots.withColumn("previous_band", previous)
-            alerts.append(compared.where("calls_count IS NOT NULL AND band != previous_band"), step)
-            bands.replace_all(last_per_key(slots.select(*_BANDS.names), ["queue"], ["slot_start"]), step)
-
-    return runner.start(finished_slots, apply_batch, checkpoint, every)
+        if carried.has_applied(step) or not (span := runner.span_in_order(batch, "arrived_at", checkpoint, step)):
+            return
+        added = batch.groupBy("queue", floor_to("arrived_at", slot).alias("slot_start")).agg(*tallies(*counts))
+        known = carried.read().unionByName(added, allowMissingColumns=True).groupBy("queue", "slot_start")
+        is_finished = F.col("slot_start") <= span[1] - slot
+        with cached(known.agg(*summed(*counts), F.max("is_judged").alias("is_judged"))) as slots:
+            finished = slots.where(is_finished)
+            banded = finished.withColumn("service_level", kpi("sla_percent"))
+            compared = banded.withColumn("band", sla_band("service_level")).withColumn("previous_band", previous)
+            alerts.append(compared.where("is_judged IS NULL AND band != previous_band"), step)
+            last = last_per_key(finished, ["queue"], ["slot_start"]).withColumn("is_judged", F.lit(True))
+            carried.replace_all(last.unionByName(slots.where(~is_finished)), step)
+
+    used = events.fillna({"queue": ""}).select("arrived_at", "queue", "sla_met")
+    return runner.start(used, apply_batch, checkpoint, every)
 
 
 def overdue_callbacks_table(spark: SparkSession, location: str) -> Table:
@@ -88,11 +82,12 @@ def start_overdue_callbacks(
     Only the watches that are neither settled nor due are carried from one micro-batch to the next.
     """
     alerts = overdue_callbacks_table(events.sparkSession, location)
-    waiting = Table(events.sparkSession, f"{checkpoint}/watches", _WATCHES, reader_grace=MINUTE)
+    waiting = Table(events.sparkSession, f"{checkpoint}/watches", _WATCHES)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
-        if not (now := latest_time(batch, "arrived_at")):
+        if not (span := runner.span_in_order(batch, "arrived_at", checkpoint, step)):
             return
+        _, now = span
         watches = waiting.read().unionByName(journeys.callback_watches(batch, within)).distinct()
         with cached(journeys.unsettled(watches, batch, within)) as unsettled:
             alerts.append(unsettled.where(F.col("due_at") < now), step)

@@ -11,6 +11,7 @@ from ringmeter.functions import rules
 from ringmeter.jobs.history import judge
 from ringmeter.plans import admission, intake
 from ringmeter.schemas import CALLS
+from ringmeter.sources.call_ids import CallIds
 from ringmeter.sources.scratch import cached
 from ringmeter.sources.store import Store
 from ringmeter.sources.table import Step
@@ -32,25 +33,38 @@ class IngestCounts(NamedTuple):
 def ingest_messages(messages: DataFrame, store: Store, step: Step, feed: Topic | None = None) -> IngestCounts:
     """Decode and validate messages, store the new calls and keep the rest with the reason, once per ``step``.
 
-    A call id is checked against the table itself and not against stream state, so a repeat is ignored
-    however late it comes and whoever stored the call. The new calls are also published to ``feed``.
+    A call id is checked against the stored ids and not against stream state, so a repeat is ignored however
+    late it comes and whoever stored the call. A stored call is never changed. So a repeat that arrived before
+    the messages of an earlier step, and might have won, is kept among the overtaken events. The new calls are
+    also published to ``feed``.
     """
-    calls = store.writer("calls")
+    calls, mark = store.table("calls"), f"reached by {step.writer}"
+    is_behind = f"unix_micros(arrived_at) < {calls.notes.get(mark) or 'NULL'}"
     with cached(judge(store, intake.decode_messages(messages))) as judged:
-        received, undecodable, rejected = judged.selectExpr(
-            "count(1)", "count_if(NOT decoded)", "count_if(decoded AND NOT is_valid)"
+        received, undecodable, rejected, behind, reached = judged.selectExpr(
+            "count(1)",
+            "count_if(NOT decoded)",
+            "count_if(decoded AND NOT is_valid)",
+            f"count_if(is_valid AND {is_behind})",
+            f"greatest(unix_micros(max(arrived_at)), {calls.notes.get(mark) or 'NULL'})",
         ).first()
         events = intake.decoded_events(judged)
         if undecodable:
-            store.writer("undecodable_messages").append(intake.undecodable_messages(judged), step)
+            store.table("undecodable_messages").append(intake.undecodable_messages(judged), step)
         if rejected:
-            store.writer("quarantine").append(rules.rejected(events), step)
-
-        new_calls = admission.as_calls(admission.unstored(admission.valid(events), calls.read(), received))
+            store.table("quarantine").append(rules.rejected(events), step)
+
+        valid = admission.valid(events)
+        stored_ids = CallIds(calls).around(valid, received)
+        if behind and not calls.has_applied(step):
+            log.warning("history: %d events arrived before those of an earlier micro-batch", behind)
+            store.table("overtaken_events").append(valid.where(is_behind).join(stored_ids, "call_id", "semi"), step)
+        new_calls = admission.as_calls(admission.unstored(valid, stored_ids, received))
         if feed:
             feed.publish(new_calls, str(step))
-        counts = IngestCounts(received, undecodable, rejected, stored=calls.append(new_calls, step).count())
+        stored = calls.append(new_calls, step, **{mark: reached}).count()
 
+    counts = IngestCounts(received, undecodable, rejected, stored)
     log.info("history: %d messages, %d undecodable, %d rejected, %d calls stored", *counts)
     return counts
 

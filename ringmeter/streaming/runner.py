@@ -1,19 +1,39 @@
 """Starting a stream whose micro-batches change stored tables."""
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ringmeter.functions.clock import time_range
+from ringmeter.sources.files import Files
 from ringmeter.sources.table import Step
 
 
+class OutOfOrder(RuntimeError):
+    """A micro-batch goes back in time, in a stream whose earlier results are final. Nothing of it was stored."""
+
+
 def pulse(spark: SparkSession) -> DataFrame:
     """A stream with one row of no columns at every trigger, for work that follows the wall clock."""
     return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).select()
 
 
+def span_in_order(batch: DataFrame, column: str, checkpoint: str, step: Step) -> tuple[datetime, datetime] | None:
+    """A micro-batch's earliest and latest time, if it has rows. Fails if it begins before an earlier one ends."""
+    files, path = Files(batch.sparkSession, checkpoint), f"{checkpoint}/reached.json"
+    reached, span = files.read_json(path), time_range(batch, column)
+    if span and not (reached and reached["step"] == step.number):
+        if reached and span[0] < datetime.fromisoformat(reached["time"]):
+            raise OutOfOrder(
+                f"{column} goes back from {reached['time']} to {span[0].isoformat()}; start again with a new "
+                "checkpoint and output, and let a micro-batch take all files that are out of order"
+            )
+        files.replace_json(path, {"step": step.number, "time": span[1].isoformat()})
+    return span
+
+
 def start(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, Step], object],

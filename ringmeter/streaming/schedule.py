@@ -1,16 +1,15 @@
 """Metric runs driven by the calls as they are stored, and not by the wall clock."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ringmeter.functions.clock import MINUTE, latest_time, round_up, time_range
+from ringmeter.functions.clock import latest_time, round_up
 from ringmeter.jobs.analyser import store_runs
 from ringmeter.plans import metrics
 from ringmeter.settings import DEFAULT_RUNS, RunSettings
-from ringmeter.sources.scratch import cached
 from ringmeter.sources.store import Store
 from ringmeter.sources.table import Step, Table
 from ringmeter.streaming import runner
@@ -26,29 +25,25 @@ def start_schedule(
     """Keep the store's metric table current from a stream of calls in order of ``created_at``.
 
     Every beat up to the first at or after the newest call gets a run. That newest run is made again as
-    long as calls stored before it keep coming; earlier ones are final. Beats that are past their retention
-    by the time they are reached are not computed. Only the calls that a coming run can count are carried.
+    long as calls stored before it keep coming; earlier ones are final, and are deleted once they are past
+    their retention. Only the calls that a coming run can count are carried.
     """
     calls = calls.where("created_at IS NOT NULL").select(*metrics.CALL_COLUMNS)
-    carried = Table(store.spark, f"{checkpoint}/recent_calls", calls.schema, reader_grace=MINUTE)
+    carried = Table(store.spark, f"{checkpoint}/recent_calls", calls.schema)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
-        if carried.has_applied(step) or not (stored_between := time_range(batch, "created_at")):
+        if carried.has_applied(step) or not (span := runner.span_in_order(batch, "created_at", checkpoint, step)):
             return
-        earliest, latest = stored_between
+        earliest, latest = span
         reached = latest_time(carried.read(), "created_at") if carried.exists() else earliest
-        latest = max(latest, reached)
-        last = round_up(latest, settings.beat)
-        first = round_up(max(reached, last - settings.retention), settings.beat)
-
-        def needed_from(beat: datetime) -> Column:
-            # The newest call is kept in any case, as the record of how far the stream has come.
-            return (F.col("ended_at") >= beat - settings.reach) | (F.col("created_at") == latest)
-
-        table = store.writer("global_metrics")
-        with cached(carried.read().unionByName(batch).where(needed_from(first))) as recent:
-            store_runs(table, metrics.scheduled_runs(recent, first, last, settings), first, last, step)
-            table.delete_before(last - settings.retention)
-            carried.replace_all(recent.where(needed_from(last)), step)
+        first, last = round_up(reached, settings.beat), round_up(latest, settings.beat)
+
+        table = store.table("global_metrics")
+        recent = carried.read().unionByName(batch)
+        store_runs(table, metrics.scheduled_runs(recent, first, last, settings), first, last, step)
+        table.delete_before(last - settings.retention)
+        # The newest call is kept in any case, as the record of how far the stream has come.
+        is_needed = (F.col("ended_at") >= last - settings.reach) | (F.col("created_at") == latest)
+        carried.replace_all(recent.where(is_needed), step)
 
     return runner.start(calls, apply_batch, checkpoint, every)

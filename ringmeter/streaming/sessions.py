@@ -1,23 +1,23 @@
 """Each customer's calls grouped into contact sessions, as the calls come in and in any order.
 
 Spark's session window would have to drop late calls or hold every session in its state for ever. Here the
-sessions are a table that is only appended to: a session that takes in a call is written anew, and names the
-rows that it replaces. So a micro-batch writes as many rows as it has calls at most, however late they are.
+sessions are a table, divided by the day on which they began and by number. However late a call is, it
+reads only the parts around its own day and number, and rewrites only those in which a session changes.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
 
-from ringmeter.functions.clock import DAY, HALF_HOUR, from_micros
+from ringmeter.functions.clock import DAY, HALF_HOUR, shifted, slot_number
 from ringmeter.functions.measures import HAS_NUMBER
-from ringmeter.operators.keyed import broadcast_if_small
 from ringmeter.plans import journeys
-from ringmeter.schemas import LONG, TEXT, TIME, extended, most_bytes, schema
-from ringmeter.sources.table import Layout, Step, Table
+from ringmeter.schemas import LONG, TEXT, TIME, extended, schema
+from ringmeter.sources.scratch import cached
+from ringmeter.sources.table import Buckets, Step, Table
 from ringmeter.streaming import runner
 
 SESSIONS = schema(
@@ -30,45 +30,38 @@ SESSIONS = schema(
     last_status=TEXT,
 )
 
-# What tells a number's rows apart: its sessions differ in their end, and a session only ever grows.
-_IDENTITY = schema(last_ended_at=TIME, calls_count=LONG)
-_STORED = extended(SESSIONS, last_call_id=TEXT, replaces=ArrayType(_IDENTITY))
+# The few sessions that last over a day, such as a switchboard's, are filed under a day that never comes.
+_ENDLESS_DAY = 10**9
 
 
-def _table(spark: SparkSession, location: str) -> Table:
-    return Table(spark, location, _STORED, Layout("last_ended_at", DAY))
+@dataclass(frozen=True)
+class _ByDayAndNumber(Buckets):
+    def on_day(self, day: Column) -> Column:
+        """The part that holds the row's number on a day."""
+        return day * self.count + super().period()
 
+    def period(self) -> Column:
+        is_short = F.col("last_ended_at") <= shifted("first_ended_at", DAY)
+        return self.on_day(F.when(is_short, slot_number("first_ended_at", DAY)).otherwise(_ENDLESS_DAY))
 
-def _current(stored: DataFrame) -> DataFrame:
-    """The rows that no other replaces."""
-    replaced = stored.where("replaces IS NOT NULL").select("customer_phone", F.inline("replaces"))
-    return stored.drop("replaces").join(replaced, replaced.columns, "left_anti")
 
+_LAYOUT = _ByDayAndNumber("customer_phone", count=8)
 
-def read_sessions(spark: SparkSession, location: str) -> DataFrame:
-    """One row per session, as it stands after all calls so far."""
-    return _current(_table(spark, location).read()).select(*SESSIONS.names)
 
+def _table(spark: SparkSession, location: str) -> Table:
+    return Table(spark, location, extended(SESSIONS, last_call_id=TEXT), _LAYOUT)
 
-def _sessions_within_reach(table: Table, calls: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions that ``calls`` could extend: their callers', unless they ended too long before."""
-    if not table.exists():
-        return _current(table.read())
-    count, earliest = calls.selectExpr("count(1)", "unix_micros(min(ended_at))").first()
-    callers = calls.select("customer_phone").distinct()
-    callers = broadcast_if_small(callers, count, most_bytes("customer_phone"))
-    recent = table.read_since(from_micros(earliest) - gap)
-    return _current(recent.join(callers, "customer_phone", "left_semi"))
+
+def read_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """One row per session, as it stands after all calls so far."""
+    return _table(spark, location).read().select(*SESSIONS.names)
 
 
-def _grown_sessions(stored: DataFrame, calls: DataFrame, gap: timedelta) -> DataFrame:
-    """The sessions that ``calls`` open, extend or join, each with the stored ones that it ``replaces``."""
-    parts = stored.withColumn("identity", F.struct(*_IDENTITY.names)).unionByName(
-        journeys.session_pieces(calls, gap), allowMissingColumns=True
-    )
-    origins = [F.expr("collect_list(identity) AS absorbed"), F.expr("any(identity IS NULL) AS has_grown")]
-    grown = journeys.joined_sessions(parts, gap, *origins).where("has_grown")
-    return grown.withColumn("replaces", F.expr("if(size(absorbed) > 0, absorbed, NULL)"))
+def _parts_within_reach(calls: DataFrame, gap: timedelta) -> set[int]:
+    """The parts that may hold a session which ``calls`` extend; a few per day, however many the calls."""
+    days = F.sequence(*(slot_number(shifted("ended_at", reach), DAY) for reach in (-gap - DAY, gap)))
+    on_days = calls.withColumn("day", F.explode(F.array_append(days, F.lit(_ENDLESS_DAY).cast("long"))))
+    return {row[0] for row in on_days.select(_LAYOUT.on_day(F.col("day"))).distinct().collect()}
 
 
 def start_caller_sessions(
@@ -82,8 +75,17 @@ def start_caller_sessions(
     table = _table(calls.sparkSession, location)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
-        if not table.has_applied(step) and not batch.isEmpty():
-            table.append(_grown_sessions(_sessions_within_reach(table, batch, gap), batch, gap), step)
+        pieces = journeys.session_pieces(batch, gap)
+        if not table.exists() or table.has_applied(step):
+            table.append(journeys.joined_sessions(pieces, gap), step)
+            return
+        nearby = table.read(_parts_within_reach(batch, gap)).withColumn("part", _LAYOUT.period())
+        origins = [F.collect_set("part").alias("parts"), F.bool_or(F.isnull("part")).alias("has_grown")]
+        both = nearby.unionByName(pieces, allowMissingColumns=True)
+        with cached(journeys.joined_sessions(both, gap, *origins)) as sessions:
+            old_and_new = F.explode(F.array_append("parts", _LAYOUT.period()))
+            changed = {row[0] for row in sessions.where("has_grown").select(old_and_new).distinct().collect()}
+            table.replace_periods(changed, sessions.where(_LAYOUT.period().isin(*changed)), step)
 
     used = calls.where(HAS_NUMBER).select("call_id", "customer_phone", "ended_at", "status", "wait_seconds")
     return runner.start(used, apply_batch, checkpoint, every)

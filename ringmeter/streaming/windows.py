@@ -4,13 +4,16 @@ The open-ended jobs keep their tallies in tables divided by day, not in the stat
 watermark and drop no late call, and a micro-batch touches only the days that its calls ended on.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ringmeter.functions.clock import DAY, MINUTE, floor_to, latest_time, shifted, ticks
+from ringmeter.functions.clock import DAY, floor_to, from_micros, shifted, ticks
 from ringmeter.functions.measures import QUEUE_KPIS, kpi, summed, tallies, tallies_behind
 from ringmeter.operators.keyed import first_per_key
 from ringmeter.plans import admission, workforce
@@ -22,6 +25,7 @@ from ringmeter.streaming import runner
 
 _FIGURES = {"calls_count": LONG, "avg_wait_seconds": REAL, "sla_percent": REAL, "abandonment_rate": REAL}
 _TALLIES = tallies_behind(QUEUE_KPIS)
+_MAX_STRETCHES = 32
 
 QUEUE_WINDOWS = schema(time_window=TEXT, window_start=TIME, queue_id=TEXT, **_FIGURES)
 CLOSED_INTERVALS = schema(interval_start=TIME, queue_id=TEXT, **_FIGURES)
@@ -87,6 +91,20 @@ def start_queue_windows(
     return runner.start(used, apply_batch, checkpoint, every)
 
 
+def _stretches(times: list[datetime], least_gap: timedelta) -> list[tuple[datetime, datetime]]:
+    """A few ranges that cover ``times``, parted at the longest gaps between them."""
+    times = sorted(times)
+    gaps = sorted(((after - before, before, after) for before, after in pairwise(times)), reverse=True)
+    inner = [edge for gap, *edges in gaps[: _MAX_STRETCHES - 1] if gap > least_gap for edge in edges]
+    edges = sorted([*times[:1], *inner, *times[-1:]])
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def _near(column: str, stretches: list[tuple[datetime, datetime]], start: timedelta, end: timedelta) -> Column:
+    """Whether a time lies in any stretch with its two ends moved, as a filter that reaches the scan."""
+    return reduce(or_, (F.col(column).between(first + start, last + end) for first, last in stretches))
+
+
 def leaderboards_table(spark: SparkSession, location: str) -> Table:
     """The busiest agents per window."""
     return Table(spark, location, LEADERBOARDS, Layout("window_end", DAY))
@@ -102,7 +120,8 @@ def start_leaderboards(
 ) -> StreamingQuery:
     """Keep the ten busiest agents of the longest window at every beat, ranking anew where calls were added.
 
-    A late call can lift an agent from below the cut, so the counts of all agents are kept.
+    A late call can lift an agent from below the cut, so the counts of all agents are kept. Only those
+    around the slots with new calls are read again.
     """
     _check_whole_beats(settings)
     length, beat = settings.reach, settings.beat
@@ -112,16 +131,18 @@ def start_leaderboards(
     def apply_batch(batch: DataFrame, step: Step) -> None:
         added = workforce.calls_per_slot(batch, beat)
         counts.append(added, step)
-        touched = workforce.with_window_ends(added.select("slot_start").distinct(), length, beat)
-        with cached(touched.select("window_end").distinct()) as changed:
-            slots = F.explode(ticks(shifted("window_end", -length), "window_end", beat)).alias("slot_start")
-            needed = changed.select(slots).distinct()
-            days = counts.layout.periods_of(needed)
-            nearby = counts.read(days).join(needed, "slot_start", "left_semi")
-            in_windows = workforce.with_window_ends(nearby, length, beat)
-            ranked = workforce.leaderboards(in_windows.join(changed, "window_end", "left_semi"), agents)
-            unchanged = boards.read(days).join(changed, "window_end", "left_anti")
-            boards.replace_periods(days, unchanged.unionByName(ranked), step)
+        slots = added.select(F.unix_micros("slot_start")).distinct().collect()
+        if not (stretches := _stretches([from_micros(row[0]) for row in slots], 2 * length)):
+            return
+        days = {
+            day
+            for first, last in stretches
+            for day in range(counts.layout.period_at(first - length), counts.layout.period_at(last + length) + 1)
+        }
+        nearby = counts.read(days).where(_near("slot_start", stretches, -length, length))
+        is_changed = _near("window_end", stretches, beat, length)
+        ranked = workforce.leaderboards(workforce.with_window_ends(nearby, length, beat).where(is_changed), agents)
+        boards.replace_periods(days, boards.read(days).where(~is_changed).unionByName(ranked), step)
 
     used = workforce.handled_by_agents(calls).select("ended_at", "agent_id", "status")
     return runner.start(used, apply_batch, checkpoint, every)
@@ -154,7 +175,7 @@ def start_closed_intervals(
     """
     spark = events.sparkSession
     closed, late = closed_intervals_table(spark, location), late_events_table(spark, location)
-    still_open = Table(spark, f"{checkpoint}/open_events", _OPEN_EVENTS, reader_grace=MINUTE)
+    still_open = Table(spark, f"{checkpoint}/open_events", _OPEN_EVENTS)
     closes_at = shifted("interval_start", length + lateness)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
@@ -163,8 +184,9 @@ def start_closed_intervals(
         # Only late events are needed whole.
         late_event = F.when(F.col("arrived_at") >= closes_at, F.struct(*CALL_EVENTS.names))
         with cached(placed.select(*_OPEN_EVENTS.names, "is_valid", late_event.alias("late"))) as arrived:
-            if not (now := latest_time(arrived, "arrived_at")):
+            if not (span := runner.span_in_order(arrived, "arrived_at", checkpoint, step)):
                 return
+            _, now = span
             late.append(arrived.where("is_valid AND late IS NOT NULL").select("late.*"), step)
             in_time = arrived.where("is_valid AND late IS NULL").select(*_OPEN_EVENTS.names)
             known = still_open.read().unionByName(in_time)
