@@ -1,3 +1,3 @@
 """Call-event ingest, service metrics and reports on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

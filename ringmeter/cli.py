@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ringmeter.functions import clock
-from ringmeter.jobs import analyser, bootstrap, daily, dashboard, history, models, roster
+from ringmeter.jobs import analyser, bootstrap, daily, dashboard, history, models, restore, roster
 from ringmeter.plans import integrity
 from ringmeter.plans.intake import call_messages
 from ringmeter.queries.catalogue import QUERIES
-from ringmeter.schemas import INPUT_TABLES
+from ringmeter.schemas import COPIES, INPUT_TABLES
 from ringmeter.session import build_session
 from ringmeter.settings import DEFAULT_LIVE, DEFAULT_RUNS, LiveSettings, RunSettings
+from ringmeter.sources.files import Files
 from ringmeter.sources.inputs import Inputs
 from ringmeter.sources.readers import read_files, stream_files
 from ringmeter.sources.store import REQUIRED_TABLES, TABLES, Store
+from ringmeter.sources.table import REPLACED_FOLDER
 from ringmeter.sources.topic import open_topic
 from ringmeter.streaming import alerts, intake, live, schedule, services, sessions, windows
 from ringmeter.streaming.history import start_ingest
@@ -63,21 +65,22 @@ _OPTIONS = {
     "--feed": {"help": "folder to which newly stored calls are also published, for other streams"},
     "--checkpoint": {"required": True, "help": "folder for the restart state"},
     "--every": {"type": _seconds, "help": "seconds between micro-batches; without it, catch up and stop"},
-    "--files-per-batch": {"type": int, "help": "work off a backlog in steps; files must be in arrival order"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog of files in arrival order in steps"},
     "--at": {"type": _moment, "help": "ISO time, in UTC unless it has a zone"},
     "--day": {"type": date.fromisoformat, "action": "append", "help": "a day to write; by default all"},
-    "--through": {"type": date.fromisoformat, "help": "last complete day; by default yesterday"},
+    "--through": {"type": date.fromisoformat, "help": "last day of storing to take; by default all"},
     "--beat": {"type": _seconds, "default": DEFAULT_RUNS.beat, "help": "seconds between metric runs"},
     "--retention": {"type": _seconds, "default": DEFAULT_RUNS.retention, "help": "seconds to keep runs"},
     "--total-agents": {"type": int, "default": DEFAULT_LIVE.total_agents, "help": "agents on duty"},
     "--time-divisor": {"type": int, "default": DEFAULT_LIVE.time_divisor, "help": "shortens busy times"},
+    "--history": {"type": int, "default": DEFAULT_LIVE.history, "help": "live snapshots to keep"},
 }
 _STORE = ("--store", "--table")
 _INPUT = ("--input", "--format")
 _LOG = (*_INPUT, "--files-per-batch")
 _STREAM = ("--checkpoint", "--every")
 _RUNS = ("--beat", "--retention")
-_LIVE = ("--total-agents", "--time-divisor")
+_LIVE = ("--total-agents", "--time-divisor", "--history")
 
 _COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {}
 
@@ -111,7 +114,7 @@ def _runs(args: Namespace) -> RunSettings:
 
 
 def _live(args: Namespace) -> LiveSettings:
-    return LiveSettings(total_agents=args.total_agents, time_divisor=args.time_divisor)
+    return LiveSettings(total_agents=args.total_agents, time_divisor=args.time_divisor, history=args.history)
 
 
 def _deployment(spark: SparkSession, args: Namespace) -> services.Deployment:
@@ -143,12 +146,20 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 @_command("verify", *_STORE)
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """Check the keys, references and values of the required tables, and fail if any row breaks a rule."""
-    report = integrity.violations(*[_stored(spark, args, name) for name in REQUIRED_TABLES])
+    report = integrity.violations({name: _stored(spark, args, name) for name in REQUIRED_TABLES})
     if broken := report.where("violations > 0").collect():
-        lines = [f"{row.table_name}: {row.rule} in {row.violations} rows" for row in broken]
+        lines = [f"{row.table_name}.{row.column_name}: {row.rule} in {row.violations} rows" for row in broken]
         raise SystemExit("\n".join(sorted(lines)))
 
 
+@_command("restore", "--data", *_STORE)
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Fill an empty store with the sound rows of a copy, and show what became of the rows."""
+    copies = {name: Inputs(spark, args.data).read(copy) for name, copy in COPIES.items()}
+    outcomes = restore.restore(_store(spark, args), copies)
+    outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome").show()
+
+
 @_command("upsert-agents", *_INPUT, *_STORE)
 def _upsert_agents(spark: SparkSession, args: Namespace) -> None:
     """Apply a roster feed to the agents."""
@@ -163,7 +174,7 @@ def _insert_queues(spark: SparkSession, args: Namespace) -> None:
 
 @_command("roster-history", *_INPUT, *_STORE, "--output")
 def _roster_history(spark: SparkSession, args: Namespace) -> None:
-    """Write the versions that a roster feed takes the stored agents through."""
+    """Continue the roster history with the versions that a feed brings."""
     roster.write_roster_history(_stored(spark, args, "agents"), _read(spark, args, "agent_feed"), args.output)
 
 
@@ -227,8 +238,8 @@ def _clean_up(spark: SparkSession, args: Namespace) -> None:
 
 @_command("dashboard", *_STORE, "--output")
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Write the dashboard's four JSON documents."""
-    dashboard.refresh(_stored(spark, args, "global_metrics"), _stored(spark, args, "agents"), args.output)
+    """Write the dashboard's JSON documents: latest figures, directories and recent metrics."""
+    dashboard.refresh_all(_store(spark, args), args.output)
 
 
 @_command("live", "--topic", "--output", *_STREAM, *_LIVE)
@@ -238,6 +249,13 @@ def _live_snapshot(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return live.start_snapshot(messages, args.output, args.checkpoint, _live(args), args.every, now)
 
 
+@_command("live-feed", "--topic", "--output", *_STREAM, *_LIVE)
+def _live_feed(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish a live snapshot for every second of the topic's own clock."""
+    messages = open_topic(spark, args.topic).stream()
+    return live.start_feed(messages, args.output, args.checkpoint, _live(args), args.every)
+
+
 @_command("snapshot", "--input")
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Print the live snapshot as JSON, or null if it has expired."""
@@ -316,9 +334,8 @@ def _services(spark: SparkSession, args: Namespace) -> None:
 
 @_command("daily-totals", *_STORE, "--output", "--through")
 def _daily_totals(spark: SparkSession, args: Namespace) -> None:
-    """Merge each complete day's newly stored calls into the daily totals."""
-    through = args.through or (clock.now() - clock.DAY).date()
-    daily.merge_daily_totals(_stored(spark, args, "calls"), args.output, through)
+    """Merge the newly stored calls into the daily totals."""
+    daily.merge_daily_totals(_stored(spark, args, "calls"), args.output, args.through)
 
 
 @_command("archive", *_STORE, "--output", "--day")
@@ -329,11 +346,11 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 @_command("compact", *_STORE)
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of past periods, and list the folders that are no longer in use."""
-    for table in map(_store(spark, args).table, TABLES):
-        if table.layout:
-            table.compact(before=clock.now())
-        for folder in table.unused_folders():
+    """Merge the small files of past days, and list the folders of replaced files that earlier runs wrote."""
+    store = _store(spark, args)
+    daily.compact(store, before=clock.now())
+    for folder in (f"{store.table(name).path}/{REPLACED_FOLDER}" for name in TABLES):
+        if Files(spark, folder).exists(folder):
             print(folder)
 
 

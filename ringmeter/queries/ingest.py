@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringmeter.jobs import bootstrap, history, roster
+from ringmeter.jobs import bootstrap, history, restore, roster
 from ringmeter.plans import audits, intake, integrity
 from ringmeter.queries.workspace import Workspace
-from ringmeter.schemas import EVENT_FIELDS
-from ringmeter.sources.inputs import read_tables
-from ringmeter.sources.scratch import checkpointed
+from ringmeter.schemas import COPIES, EVENT_FIELDS
+from ringmeter.sources.inputs import Inputs, read_tables
+from ringmeter.sources.scratch import written
 from ringmeter.sources.store import REQUIRED_TABLES, Store
 from ringmeter.streaming.history import start_ingest
 from ringmeter.streaming.intake import read_counters, start_counters, start_publishing
@@ -26,12 +26,33 @@ def store_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.union(bootstrap.inspect(store).selectExpr("'after' AS phase", "*"))
 
 
+def _copies(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: Inputs(spark, data_dir).read(copy) for name, copy in COPIES.items()}
+
+
 def store_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of the four stored tables break each key, reference and value rule.
+    """How many rows of the four stored tables break each of their 59 constraints.
+
+    One row per table, column and rule. Files enforce no constraints, so run it after a load.
+    """
+    return integrity.violations({name: Inputs(spark, data_dir).read(name) for name in REQUIRED_TABLES})
+
+
+def restored_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of a copy of the store break each constraint, which tells what a restore would lose.
+
+    One row per table, column and rule.
+    """
+    return integrity.violations(_copies(spark, data_dir))
+
+
+def store_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each row when a sound store is rebuilt from a damaged copy.
 
-    One row per table and rule. Files enforce no constraints, so run it after a load or a restore.
+    A row is loaded unless it is invalid, refers to an agent or queue that was not loaded, or repeats the key
+    or email of an earlier row. Those that are not are kept whole beside the new store.
     """
-    return integrity.violations(*read_tables(spark, data_dir, *REQUIRED_TABLES))
+    return restore.restore(Store(spark, Workspace(spark, data_dir).output), _copies(spark, data_dir))
 
 
 def intake_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +104,8 @@ def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per message. Only the form is checked here; whether the values make sense is decided on storing.
     """
     work = Workspace(spark, data_dir)
-    decoded = checkpointed(intake.decode_messages(work.inputs.read("topic_messages")))
-    work.store().table("undecodable_messages").append(intake.undecodable_messages(decoded))
+    decoded = written(intake.decode_messages(work.inputs.read("topic_messages")), partition_by="decoded")
+    Store(spark, work.output).table("undecodable_messages").append(intake.undecodable_messages(decoded))
     return decoded.select("message_id", "decoded", *EVENT_FIELDS)
 
 
@@ -113,8 +134,9 @@ def history_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir)
     store = work.store("calls", "agents", "queues")
+    before = store.table("calls").version
     start_ingest(work.inputs.stream("topic_messages"), store, work.checkpoint).awaitTermination()
-    return store.table("calls").read_written()
+    return store.table("calls").read_after(before)
 
 
 def history_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringmeter.functions import clock
 from ringmeter.plans import audits, live, live_replay
 from ringmeter.queries.workspace import Workspace
 from ringmeter.sources.inputs import read_tables
@@ -16,9 +17,20 @@ def live_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     of the five minutes up to the last arrival.
     """
     work = Workspace(spark, data_dir)
-    messages = work.inputs.stream("topic_messages")
+    messages, started = work.inputs.stream("topic_messages"), clock.now()
     live_streams.start_snapshot(messages, work.output, work.checkpoint).awaitTermination()
-    return live_streams.snapshot_table(spark, work.output).read().select(*live_streams.SNAPSHOT.names)
+    return live_streams.read_snapshot(spark, work.output, now=started)
+
+
+def live_dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 60 one-second snapshots of the topic, as a stream has published them in a JSON file.
+
+    One row per second up to the last arrival, numbered from the oldest, with its JSON text. A dashboard reads
+    that file, and the one with the newest snapshot, without Spark.
+    """
+    work = Workspace(spark, data_dir)
+    live_streams.start_feed(work.inputs.stream("topic_messages"), work.output, work.checkpoint).awaitTermination()
+    return live_streams.read_history(spark, work.output)
 
 
 def stream_agent_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +41,7 @@ def stream_agent_state(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     events = work.inputs.stream("call_events")
     live_streams.start_agent_states(events, work.output, work.checkpoint).awaitTermination()
-    return live_streams.agent_states_table(spark, work.output).read()
+    return live_streams.agent_states_table(spark, work.output).read().select(*live_streams.AGENT_STATES.names)
 
 
 def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ringmeter.jobs import analyser
-from ringmeter.jobs.dashboard import refresh
+from ringmeter.jobs.dashboard import DIRECTORIES, read_directories, refresh, refresh_directory
 from ringmeter.plans import dashboard, run_history, serving
 from ringmeter.queries.workspace import Workspace
 from ringmeter.schemas import METRIC_RUNS
@@ -126,6 +126,17 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(metrics, agents, Workspace(spark, data_dir).output)
 
 
+def directory_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agent directory, the queue list and the recent metrics, as read back from their JSON files.
+
+    One row per document and entry. The files are plain JSON lines, so a dashboard needs no Spark to read them.
+    """
+    work = Workspace(spark, data_dir)
+    for document, (table, _) in DIRECTORIES.items():
+        refresh_directory(document, work.inputs.read(table), work.output)
+    return read_directories(spark, work.output)
+
+
 def metric_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored run is complete, and whether its queues and statuses add up to its calls.
 
@@ -134,6 +145,14 @@ def metric_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history.run_findings(*read_tables(spark, data_dir, "global_metrics"))
 
 
+def restored_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which runs in a copy of the metric table are cut off, doubled or altered.
+
+    One row per run time and window. Such runs can keep every constraint, so a restore would load them.
+    """
+    return run_history.run_findings(*read_tables(spark, data_dir, "restored_metrics"))
+
+
 def metric_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stored metric moved from one run to the next, and where runs were missed.
 

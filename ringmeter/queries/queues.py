@@ -23,7 +23,7 @@ def daily_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     Calls belong to the day they ended on, so one that is stored late corrects an earlier row.
     """
     work = Workspace(spark, data_dir)
-    return daily.merge_daily_totals(work.inputs.read("calls"), work.output).read()
+    return daily.merge_daily_totals(work.inputs.read("calls"), work.output).read().drop("parts")
 
 
 def calls_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

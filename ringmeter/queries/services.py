@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ringmeter.functions import clock
 from ringmeter.queries.workspace import Workspace
 from ringmeter.settings import RunSettings
+from ringmeter.sources.files import Files
 from ringmeter.sources.store import REQUIRED_TABLES
-from ringmeter.streaming.live import snapshot_table
 from ringmeter.streaming.services import Deployment, Drained, keep_running
 
 
@@ -31,6 +31,7 @@ def services_continuous_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir)
     store = work.store(*REQUIRED_TABLES)
+    before = store.table("calls").version
     last_request = clock.latest_time(work.inputs.read("intake_requests"), "received_at")
     behind = clock.now() - (last_request or clock.now())
 
@@ -39,13 +40,15 @@ def services_continuous_run(spark: SparkSession, data_dir: str) -> DataFrame:
     services = deployment.services(now=lambda: clock.now() - behind)
     restarts = keep_running(services, until=Drained(), max_restarts=3)
 
-    snapshot = snapshot_table(spark, deployment.snapshot_location).read()
+    folder = deployment.dashboard_folder
+    snapshot = spark.read.schema("events_processed long").json(f"{folder}/snapshot.json")
+    documents = spark.read.text([f"{folder}/{name}" for name in Files(spark, folder).names(folder, "*.json")])
     outputs = {
         "intake": ("messages published", work.topic.read(), "count(1)"),
-        "history": ("calls stored", store.table("calls").read_written(), "count(1)"),
+        "history": ("calls stored", store.table("calls").read_after(before), "count(1)"),
         "live": ("events processed", snapshot, "max(events_processed)"),
         "analyser": ("runs retained", store.table("global_metrics").read(), "count(DISTINCT calculated_at)"),
-        "dashboard": ("documents served", spark.read.text(deployment.dashboard_folder), "count(1)"),
+        "dashboard": ("documents served", documents, "count(1)"),
     }
     summaries = [
         rows.agg(F.lit(service), F.lit(restarts[service]), F.lit(output), F.expr(amount))
