@@ -27,6 +27,7 @@ def run(spark, tmp_path):
             event(2, status="abandoned", sla_met=False),
             event(3, arrived_at=at(60)),
         ],
+        restored_queues=[queue("sales") | {"row_id": number} for number in (1, 2)],
         intake_requests=[request(1, payload("sent"))],
     )
     return lambda line: main(line.replace("@", str(tmp_path)).split())
@@ -60,6 +61,16 @@ def test_from_an_empty_store_to_the_dashboard(spark, run, tmp_path, capsys):
     capsys.readouterr()
     run("snapshot --input @/snapshot")
     assert json.loads(capsys.readouterr().out)["agents_available"] == 4
+    run("live-feed --topic @/copy --output @/site --checkpoint @/c5 --history 7")
+    assert len(json.loads((tmp_path / "site" / "history.json").read_text())) == 7
+    totals = json.loads((tmp_path / "store" / "intake_totals.json").read_text())
+    assert (totals["events_received"], totals["events_published"]) == (1, 1)
+
+
+def test_a_store_is_restored_from_a_copy(spark, run, tmp_path, capsys):
+    run("restore --data @/in --store @/store")
+    assert "duplicate_key" in capsys.readouterr().out
+    assert tuples(spark.read.parquet(str(tmp_path / "store" / "queues")), "queue_id") == [("sales",)]
 
 
 @pytest.mark.parametrize(
@@ -102,7 +113,7 @@ def test_a_json_log_is_worked_off_file_by_file_and_a_corrupt_line_is_set_aside(r
 
 def test_verifying_a_broken_store_fails_with_the_rules(spark, run, store):
     store.table("calls").append(frame(spark, "calls", [call("a", agent_id="gone")]))
-    with pytest.raises(SystemExit, match="^calls: unknown_agent in 1 rows$"):
+    with pytest.raises(SystemExit, match="^calls.agent_id: reference in 1 rows$"):
         run(f"verify --store {store.root}")
 
 

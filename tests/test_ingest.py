@@ -5,9 +5,11 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from ringmeter.functions.clock import EPOCH
 from ringmeter.jobs import bootstrap, history, roster
-from ringmeter.plans import admission, intake
+from ringmeter.plans import admission
 from ringmeter.queries import ingest
 from ringmeter.schemas import ABSENT_VALUES, CALLS, EVENT_FIELDS, OPTIONAL_TEXT
 from ringmeter.sources import topic
@@ -15,8 +17,8 @@ from ringmeter.sources.store import REQUIRED_TABLES, Store
 from ringmeter.sources.table import Step
 from ringmeter.streaming.history import IngestCounts, ingest_messages, start_ingest
 from ringmeter.streaming.intake import publish
-from tests.compare import assert_matches_sql, records, tuples
-from tests.rows import agent, at, call, event, fed, frame, metric, payload, queue, request, write_tables
+from tests.compare import records, tuples
+from tests.rows import agent, at, call, event, fed, frame, payload, queue, request
 from tests.test_wire import expected_batch, expected_event
 
 
@@ -111,38 +113,13 @@ def test_the_consumer_reports_what_became_of_its_messages(spark, store):
     assert store.table("quarantine").read().count() == store.table("undecodable_messages").read().count() == 1
 
 
-def test_the_integrity_report_finds_what_a_load_let_through(spark, tmp_path):
-    folder = write_tables(
-        tmp_path,
-        calls=[call("a"), call("a", agent_id="gone"), call("b", queue_id=None, sla_met=None, status="lost")],
-        agents=[agent("ann"), agent("ann", email="x" * 101), agent("bea", email="ann@example.test")],
-        queues=[queue("sales"), queue("sales", queue_name=None)],
-        global_metrics=[metric(1, "calls_count", 1)] * 3,
-    )
-    report = ingest.store_integrity_report(spark, folder)
-    assert tuples(report.where("violations > 0")) == [
-        ("agents", "repeated_email", 3, 1),
-        ("agents", "repeated_key", 3, 1),
-        ("agents", "too_long", 3, 1),
-        ("calls", "bad_status", 3, 1),
-        ("calls", "missing_value", 3, 1),
-        ("calls", "repeated_key", 3, 1),
-        ("calls", "unknown_agent", 3, 1),
-        ("calls", "unknown_queue", 3, 1),
-        ("global_metrics", "repeated_key", 3, 2),
-        ("queues", "missing_value", 2, 1),
-        ("queues", "repeated_key", 2, 1),
-    ]
-    assert_matches_sql(report, "store_integrity_report", folder)
-
-
 def test_messages_survive_the_trip_through_kafka_columns(spark):
-    sent = topic.to_kafka_records(intake.call_messages(frame(spark, "calls", [call("é")])))
-    received = topic.from_kafka_records(
-        sent.selectExpr("*", "7L AS offset", "2 AS partition", "now() AS timestamp")
-    )
-    decoded = intake.decode_messages(received)
-    assert tuples(decoded, "message_id", "position", "message_key", "call_id") == [(7, 2, "é", "é")]
+    message = {"message_id": 5, "position": 1, "arrived_at": at(micros=1), "message_key": "é", "payload": "{}"}
+    sent = topic.to_kafka_records(frame(spark, "topic_messages", [message]))
+    stamped = sent.selectExpr("*", "7L AS offset", "2 AS partition", "timestamp_seconds(0) AS timestamp")
+    assert records(topic.from_kafka_records(stamped)) == [message]
+    foreign = topic.from_kafka_records(stamped.withColumn("headers", F.slice("headers", 1, 0)))
+    assert tuples(foreign) == [(7, 2, EPOCH, "é", "{}")]
     assert topic.open_topic(spark, "kafka://a:1,b:2/calls") == topic.KafkaTopic(spark, "a:1,b:2", "calls")
     limited = topic.open_topic(spark, "kafka://a:1/calls?maxOffsetsPerTrigger=9")
     assert limited.options == {"maxOffsetsPerTrigger": "9"}

@@ -1,7 +1,7 @@
 """The live view and the services on the wall clock."""
 
 import json
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -12,12 +12,12 @@ from ringmeter.queries.catalogue import QUERIES, plain_sql
 from ringmeter.schemas import CALL_EVENTS, INTAKE_REQUESTS
 from ringmeter.settings import LiveSettings
 from ringmeter.sources.readers import stream_files
-from ringmeter.sources.table import Table
 from ringmeter.sources.topic import FolderTopic
 from ringmeter.streaming import runner, services, windows
-from ringmeter.streaming.live import read_snapshot, snapshot_table, start_snapshot
-from tests.compare import records, run_sql, tuples
+from ringmeter.streaming.live import read_snapshot, start_snapshot
+from tests.compare import run_sql, tuples
 from tests.rows import at, event, frame, payload, request, write_file
+from tests.test_streams_resume import fail_after_each_commit
 
 
 @pytest.fixture
@@ -81,9 +81,11 @@ def test_a_snapshot_is_served_for_thirty_seconds(spark, topic, tmp_path):
     settings = LiveSettings(total_agents=3)
     start_snapshot(topic.stream(), location, str(tmp_path / "checkpoint"), settings).awaitTermination()
 
-    (stored,) = records(snapshot_table(spark, location).read())
-    assert (stored["events_processed"], stored["buffer_size"], stored["updated_at"]) == (2, 2, at())
-    expires_at = stored["written_at"] + timedelta(seconds=30)
+    stored = json.loads(Path(location, "snapshot.json").read_text())
+    assert (stored["events_processed"], stored["buffer_size"]) == (2, 2)
+    assert stored["snapshot"]["updated_at"] == at().isoformat()
+    expires_at = datetime.fromisoformat(stored["expires_at"])
+    assert expires_at - datetime.fromisoformat(stored["written_at"]) == timedelta(seconds=30)
     served = read_snapshot(spark, location, expires_at - clock.MICROSECOND)
     assert tuples(served, "agents_available", "avg_wait_sec", "service_level") == [(2, 7, 50)]
     assert read_snapshot(spark, location, expires_at).isEmpty()
@@ -102,9 +104,9 @@ def test_on_a_clock_the_snapshot_moves_on_without_messages(spark, topic, tmp_pat
         )
 
     services.keep_running({"live": start}, until=lambda running: len(times) > 2, max_restarts=0)
-    (stored,) = records(snapshot_table(spark, location).read())
-    assert stored["updated_at"] >= at(10)
-    assert (stored["agents_available"], stored["buffer_size"], stored["events_processed"]) == (20, 2, 2)
+    first, second, *_ = json.loads(Path(location, "history.json").read_text())
+    assert (first["updated_at"], first["agents_available"]) == (at().isoformat(), 19)
+    assert second == first | {"updated_at": at(10).isoformat(), "agents_available": 20, "agents_in_call": 0}
 
 
 def test_events_after_their_interval_has_closed_are_set_aside(spark, store, tmp_path):
@@ -165,19 +167,12 @@ def test_a_service_that_cannot_start_is_given_up_on():
 
 
 def test_the_services_take_requests_to_the_dashboard_despite_failures(spark, awkward_dir, monkeypatch):
-    commit, yet_to_fail = Table._commit, {"refused_requests", "quarantine", "buffer"}
-
-    def commit_then_fail_once(table, added, removed=(), step=None):
-        commit(table, added, removed, step)
-        if step and Path(table.path).name in yet_to_fail:
-            yet_to_fail.remove(Path(table.path).name)
-            raise RuntimeError("stopped on purpose")
-
-    monkeypatch.setattr(Table, "_commit", commit_then_fail_once)
+    yet_to_fail = dict.fromkeys(("refused_requests", "quarantine", "recent_events"), True)
+    fail_after_each_commit(monkeypatch, lambda table: yet_to_fail.pop(Path(table.path).name, False))
     report = QUERIES["services_continuous_run"](spark, awkward_dir)
     assert tuples(report.where("restarts = 1"), "service") == [("history",), ("intake",), ("live",)]
     amounts = dict(tuples(report, "service", "amount"))
     published = sum(run_sql(plain_sql("intake_responses"), awkward_dir)["events_received"].to_pylist())
     assert amounts["intake"] == amounts["live"] == published
     assert 0 < amounts["history"] < published
-    assert amounts["analyser"] > 0 and amounts["dashboard"] == 4
+    assert amounts["analyser"] > 0 and amounts["dashboard"] == 9

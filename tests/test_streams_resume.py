@@ -11,6 +11,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ringmeter.functions.clock import EPOCH
 from ringmeter.queries.workspace import Workspace
 from ringmeter.schemas import INPUT_TABLES, METRIC_RUNS
 from ringmeter.sources.readers import stream_files
@@ -53,10 +54,19 @@ JOBS = {
         lambda spark, work: work.store().table("global_metrics").read().select(METRIC_RUNS.names),
     ),
     "live_snapshot_stream": Job(
-        "topic_messages", (), plain(live.start_snapshot), stored(live.snapshot_table, live.SNAPSHOT)
+        "topic_messages",
+        (),
+        plain(live.start_snapshot),
+        lambda spark, work: live.read_snapshot(spark, work.output, now=EPOCH),
+    ),
+    "last_minute_of_snapshots": Job(
+        "topic_messages",
+        ("arrived_at", "message_id"),
+        plain(live.start_feed),
+        lambda spark, work: live.read_history(spark, work.output).drop("body"),
     ),
     "stream_agent_state": Job(
-        "call_events", (), plain(live.start_agent_states), stored(live.agent_states_table)
+        "call_events", (), plain(live.start_agent_states), stored(live.agent_states_table, live.AGENT_STATES)
     ),
     "stream_intake_counters": Job(
         "intake_requests",
@@ -113,15 +123,16 @@ def in_three_parts(rows, order):
     return rows[:first], rows[first:second], rows[second:]
 
 
-def fail_after_each_commit(patch):
-    commit = Table._commit
+def fail_after_each_commit(patch, is_due=lambda table: True):
+    publish = Table._publish
 
-    def commit_then_fail(table, added, removed=(), step=None):
-        commit(table, added, removed, step)
-        if step:
+    def publish_then_fail(table, rows, replaced=(), step=None, notes=None):
+        is_new = step and not table.has_applied(step)
+        publish(table, rows, replaced, step, notes)
+        if is_new and is_due(table):
             raise RuntimeError("stopped on purpose")
 
-    patch.setattr(Table, "_commit", commit_then_fail)
+    patch.setattr(Table, "_publish", publish_then_fail)
 
 
 def failures_until_done(run):
