@@ -65,9 +65,10 @@ class _Features(NamedTuple):
 
 
 def _hits(texts: pa.Array, terms: Sequence[str]) -> pa.StructArray:
-    """Each text's ``n_words``, and for each word that matches any of ``terms`` the place of the first."""
+    """Each text's ``n_words``, and for each word that matches any of ``terms`` the most specific one's place."""
     words = plain_words(texts)
-    places = term_places(words.distinct, terms).min(axis=0).astype(np.int32)[words.codes]
+    by_kind = term_places(words.distinct, terms)
+    places = np.choose((by_kind < len(terms)).argmax(axis=0), by_kind).astype(np.int32)[words.codes]
     found = np.flatnonzero(places < len(terms))
     per_text = np.diff(np.searchsorted(found, words.bounds))
     return struct_array(n_words=words.counts(), terms=list_array(places[found], per_text))

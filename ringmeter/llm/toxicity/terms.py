@@ -1,6 +1,8 @@
 """Finding the words and word stems that mark toxic texts, and finding them again in any text."""
 
 from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,9 @@ from ringmeter.llm.words import plain_words
 
 # A term is a word, or the start of a longer word followed by this mark.
 STEM_MARK = "*"
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = (7, 6, 5, 4)
+# A text counts toward a stem once for each different word with it, up to this many times.
+_MOST_FORMS = 3
 
 # A term is suspect if at least this share of its texts is toxic, it is in this share of the toxic texts,
 # and chance explains that no better than this log-likelihood ratio.
@@ -30,7 +34,7 @@ def _terms_by_kind(words: pa.Array) -> list[pa.Array]:
 
 
 def term_places(words: pa.Array, terms: Sequence[str]) -> np.ndarray:
-    """A row per kind of term with each word's place in ``terms``, or ``len(terms)`` if it is not there."""
+    """Per kind of term, most specific first, each word's place in ``terms``, or ``len(terms)`` for none."""
     listed = pa.array(terms, pa.string())
     return np.array([pc.index_in(each, listed).fill_null(len(terms)) for each in _terms_by_kind(words)])
 
@@ -43,9 +47,10 @@ def _term_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         once = occurrences.group_by(["text", "word"], use_threads=False).aggregate([])
         for terms in map(pc.dictionary_encode, _terms_by_kind(words.distinct)):
             found = pa.table({"text": once["text"], "term": terms.indices.take(once["word"])}).drop_null()
-            found = found.group_by(["text", "term"], use_threads=False).aggregate([])
+            found = found.group_by(["text", "term"], use_threads=False).aggregate([([], "count_all")])
+            forms = np.minimum(found["count_all"], _MOST_FORMS)
             sums = {
-                name: np.bincount(found["term"], batch[name].take(found["text"]), len(terms.dictionary))
+                name: np.bincount(found["term"], forms * batch[name].take(found["text"]), len(terms.dictionary))
                 for name in ("weight", "toxic")
             }
             if found.num_rows:
@@ -68,4 +73,10 @@ def suspect_terms(examples: DataFrame, count: int) -> list[str]:
         & (F.col("toxic") >= _LEAST_RECALL * toxic)
         & (F.col("evidence") >= _LEAST_EVIDENCE)
     )
-    return [row.term for row in suspect.orderBy(F.desc("evidence"), "term").limit(count).collect()]
+    strongest = suspect.orderBy(F.desc("evidence"), "term").limit(count).collect()
+    # A stem that finds no more than the longer term after it would only add false hits in other texts.
+    return [
+        row.term
+        for row, following in zip_longest(strongest, strongest[1:])
+        if not (following and following.evidence == row.evidence and fnmatchcase(following.term, row.term))
+    ]

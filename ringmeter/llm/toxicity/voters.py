@@ -15,6 +15,7 @@ from ringmeter.llm.words import plain_words
 # With at most this many voters, a corpus of any size shows at most a million different ballots.
 MAX_VOTERS = 20
 _LEXICONS_PER_KIND = 3
+_DENSE_SHARE = 0.005
 
 
 class Lexicon(NamedTuple):
@@ -52,7 +53,7 @@ GENERAL_VOTERS: tuple[Voter, ...] = (
 
 
 def learned_voters(terms: Sequence[str]) -> list[Lexicon]:
-    """Voters from suspect terms: several small lexicons of words and of stems, and two over all of them."""
+    """Voters from suspect terms: several small lexicons of words and of stems, and some that count hits."""
     stems = [term for term in terms if term.endswith(STEM_MARK)]
     words = [term for term in terms if not term.endswith(STEM_MARK)]
     voters = [
@@ -60,7 +61,8 @@ def learned_voters(terms: Sequence[str]) -> list[Lexicon]:
         for kind, listed in (("words", words), ("stems", stems))
         for part in range(_LEXICONS_PER_KIND)
     ]
-    voters += [Lexicon("repeated_terms", terms, hits=2), Lexicon("dense_terms", terms, hits=2, share=0.003)]
+    for kind, listed in (("words", words), ("terms", terms)):
+        voters += [Lexicon(f"repeated_{kind}", listed, hits=2), Lexicon(f"dense_{kind}", listed, 2, _DENSE_SHARE)]
     return [voter for voter in voters if voter.terms]
 
 
