@@ -27,7 +27,9 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def drawn(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by the hash of their ``id`` so that every run draws the same."""
-    return rows.orderBy(F.xxhash64("id"), "id").limit(size)
+    # Without this filter every task would send its own first rows to the one that makes the final cut.
+    highest = min(2**64 * (2 * size + 100) // max(rows.count(), 1) - 2**63, 2**63 - 1)
+    return rows.where(F.xxhash64("id") <= highest).orderBy(F.xxhash64("id"), "id").limit(size)
 
 
 def drawn_labels(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame:
