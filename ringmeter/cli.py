@@ -287,7 +287,7 @@ def _queue_windows(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_command("leaderboards", *_LOG, *_STORE, "--output", *_STREAM)
 def _leaderboards(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the busiest agents of every window from a stream of calls."""
-    calls, agents = _stream(spark, args, "calls"), _stored(spark, args, "agents")
+    calls, agents = _stream(spark, args, "calls"), _store(spark, args).table("agents")
     return windows.start_leaderboards(calls, agents, args.output, args.checkpoint, every=args.every)
 
 
@@ -295,7 +295,7 @@ def _leaderboards(spark: SparkSession, args: Namespace) -> StreamingQuery:
 def _closed_intervals(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish final two-minute figures from a stream of events."""
     events = _stream(spark, args, "call_events")
-    known = _stored(spark, args, "agents"), _stored(spark, args, "queues")
+    known = map(_store(spark, args).table, ("agents", "queues"))
     return windows.start_closed_intervals(events, *known, args.output, args.checkpoint, every=args.every)
 
 

@@ -33,15 +33,22 @@ def per_arrival(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> Dat
     )
 
 
-def _per_tick(events: DataFrame, settings: LiveSettings) -> DataFrame:
+def _by_tick(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("tick").agg(F.max("arrived_at").alias("arrived_at"), *live.combined_tallies())
+
+
+def _seconds(events: DataFrame) -> DataFrame:
+    """The tallies and the last of the arrivals that each ``tick`` is the first to see, computed once."""
+    return checkpointed(_by_tick(live.arrivals(events).withColumn("tick", ceil_to("arrived_at", SECOND))))
+
+
+def _per_tick(events: DataFrame, seconds: DataFrame, settings: LiveSettings) -> DataFrame:
     """For each ``tick`` that is the first to see some arrivals: the last of them and the figures after it.
 
     Such a buffer holds a run of whole seconds, and the end of the second into which its start falls.
     Both parts are summed per second first, so all later work grows with the clock and not with the traffic.
     """
     arrivals = live.arrivals(events).withColumn("tick", ceil_to("arrived_at", SECOND))
-    per_tick = [F.max("arrived_at").alias("arrived_at"), *live.combined_tallies()]
-    seconds = checkpointed(arrivals.groupBy("tick").agg(*per_tick))
     whole_seconds = trailing(seconds, "tick", settings.buffer, live.BUFFER_TALLIES)
 
     starts = seconds.select("tick", shifted("arrived_at", -settings.buffer).alias("buffer_start"))
@@ -49,7 +56,7 @@ def _per_tick(events: DataFrame, settings: LiveSettings) -> DataFrame:
     one_buffer_later = arrivals.withColumn("tick", shifted("tick", settings.buffer))
     oldest = attach(one_buffer_later, starts, ["tick"]).where("arrived_at > buffer_start")
 
-    buffers = whole_seconds.unionByName(oldest.drop("buffer_start")).groupBy("tick").agg(*per_tick)
+    buffers = _by_tick(whole_seconds.unionByName(oldest.drop("buffer_start")))
     return live.with_buffer_figures(buffers, settings)
 
 
@@ -81,9 +88,10 @@ def snapshot_series(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) ->
 
     Only ticks at which an event arrives or an agent's state lapses are ever formed.
     """
-    final_tick = clock.round_up(clock.latest_time(events, "arrived_at") or clock.EPOCH, SECOND)
+    seconds = _seconds(events)
+    final_tick = clock.latest_time(seconds, "tick") or clock.EPOCH
     new_buffer = F.struct("tick", F.struct(*live.BUFFER_FIGURES).alias("figures")).alias("new_buffer")
-    buffers = _per_tick(events, settings).select("tick", new_buffer)
+    buffers = _per_tick(events, seconds, settings).select("tick", new_buffer)
     agents = _agent_changes(events, settings).where(F.col("tick") <= final_tick)
     changes = agents.join(buffers, "tick", "full").fillna(0)
 
@@ -128,7 +136,7 @@ def snapshot_reads(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) ->
     next_tick = F.lead("tick").over(Window.partitionBy("stretch").orderBy("tick"))
     first_miss = F.least(next_tick, ceil_to(shifted("arrived_at", settings.expiry), SECOND))
     return (
-        _per_tick(events, settings)
+        _per_tick(events, _seconds(events), settings)
         .withColumn("stretch", F.explode(stretches))
         .withColumn("first_miss", first_miss)
         .where((F.col("stretch") == own_stretch) & (F.col("first_miss") > F.col("tick")))

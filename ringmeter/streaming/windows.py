@@ -48,6 +48,11 @@ def _with_figures(tallied: DataFrame) -> DataFrame:
     return tallied.withColumns({name: kpi(name) for name in QUEUE_KPIS})
 
 
+def _current(rows: DataFrame | Table) -> DataFrame:
+    """Fixed rows, or those that a stored table holds now."""
+    return rows.refresh().read() if isinstance(rows, Table) else rows
+
+
 def _check_whole_beats(settings: RunSettings) -> None:
     if any(length % settings.beat for length in settings.windows.values()):
         raise ValueError("a sliding window must last a whole number of beats")
@@ -112,7 +117,7 @@ def leaderboards_table(spark: SparkSession, location: str) -> Table:
 
 def start_leaderboards(
     calls: DataFrame,
-    agents: DataFrame,
+    agents: DataFrame | Table,
     location: str,
     checkpoint: str,
     settings: RunSettings = DEFAULT_RUNS,
@@ -141,7 +146,8 @@ def start_leaderboards(
         }
         nearby = counts.read(days).where(_near("slot_start", stretches, -length, length))
         is_changed = _near("window_end", stretches, beat, length)
-        ranked = workforce.leaderboards(workforce.with_window_ends(nearby, length, beat).where(is_changed), agents)
+        in_windows = workforce.with_window_ends(nearby, length, beat).where(is_changed)
+        ranked = workforce.leaderboards(in_windows, _current(agents))
         boards.replace_periods(days, boards.read(days).where(~is_changed).unionByName(ranked), step)
 
     used = workforce.handled_by_agents(calls).select("ended_at", "agent_id", "status")
@@ -160,8 +166,8 @@ def late_events_table(spark: SparkSession, location: str) -> Table:
 
 def start_closed_intervals(
     events: DataFrame,
-    agents: DataFrame,
-    queues: DataFrame,
+    agents: DataFrame | Table,
+    queues: DataFrame | Table,
     location: str,
     checkpoint: str,
     length: timedelta = timedelta(minutes=2),
@@ -179,7 +185,7 @@ def start_closed_intervals(
     closes_at = shifted("interval_start", length + lateness)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
-        judged = admission.filled(admission.judge(batch, agents, queues))
+        judged = admission.filled(admission.judge(batch, _current(agents), _current(queues)))
         placed = judged.withColumn("interval_start", floor_to("ended_at", length))
         # Only late events are needed whole.
         late_event = F.when(F.col("arrived_at") >= closes_at, F.struct(*CALL_EVENTS.names))

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ringmeter.jobs import analyser, daily, history, roster
-from ringmeter.plans import admission
+from ringmeter.plans import admission, journeys, live_replay
 from ringmeter.queries.workspace import Workspace
 from ringmeter.schemas import CALLS, INPUT_TABLES
 from ringmeter.sources.call_ids import CallIds
@@ -233,14 +233,23 @@ def test_trimming_the_live_events_changes_no_snapshot(spark, awkward_tables, awk
     assert spark.read.parquet(f"{work.checkpoint}/recent_events").count() < len(messages) / 2
 
 
-def test_a_bulk_load_reads_its_backlog_once(spark, sample_dir, store):
-    passes = spark.sparkContext.accumulator(0)
+@pytest.mark.parametrize(
+    ("table", "job", "most_passes"),
+    [
+        pytest.param("call_events", history.bulk_load, 1, id="bulk load"),
+        pytest.param("call_events", lambda _, rows: live_replay.recent_trend(rows).collect(), 2, id="trend"),
+        pytest.param("call_events", lambda _, rows: live_replay.snapshot_series(rows).collect(), 4, id="series"),
+        pytest.param("calls", lambda _, rows: journeys.recoveries(rows).collect(), 4, id="recoveries"),
+    ],
+)
+def test_a_whole_job_reads_its_input_only_so_often(spark, awkward_dir, store, table, job, most_passes):
+    rows_read = spark.sparkContext.accumulator(0)
 
     def counted(batches):
         for batch in batches:
-            passes.add(batch.num_rows)
+            rows_read.add(batch.num_rows)
             yield batch
 
-    events = Inputs(spark, sample_dir).read("call_events")
-    history.bulk_load(store, events.mapInArrow(counted, events.schema))
-    assert passes.value == events.count()
+    rows = Inputs(spark, awkward_dir).read(table)
+    job(store, rows.mapInArrow(counted, rows.schema))
+    assert 0 < rows_read.value <= most_passes * rows.count()
