@@ -10,7 +10,8 @@
 
 Every spoke is confirmed on the whole texts, and the groups are the connected components of the links. They
 are the groups that comparing all pairs of each bucket would give. Step 4 costs one XOR per outsider and
-member of a bucket, spread over tiles of bounded size.
+member of a bucket, spread over tiles of bounded size. Crowds of outsiders mostly share just a passage, so
+they first lose all those who have too many shingles of their own to be linked with anyone.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringmeter.llm.dedup.sketches import Likeness, is_linked, parity_map, sketch
+from ringmeter.llm.dedup.sketches import Likeness, is_linked, parity_map, shingle_hashes, sketch
 from ringmeter.llm.frames import text_of, unused_name, with_fields
 from ringmeter.operators.graphs import component_roots
 from ringmeter.operators.keyed import attach, broadcast_if_small
@@ -102,24 +103,34 @@ def _divided_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     return attach(grouped, buckets, ["bucket"]).where("outsiders > 0")
 
 
+def _loners(crowd: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ids of the texts that cannot be linked within ``crowd``, as too many of their shingles occur once."""
+    owner = ["id", "n_shingles"]
+    shingles = crowd.select(*owner, F.explode_outer(shingle_hashes(F.col("text"), likeness)).alias("shingle"))
+    counted = shingles.groupBy("shingle").agg(F.count("*").alias("texts"), *(F.min(each).alias(each) for each in owner))
+    own = counted.where("texts = 1").groupBy(*owner).count()
+    return own.where(f"100 * count > {100 - likeness.percent} * n_shingles").select("id")
+
+
 def _spokes_of_outsiders(
     divided: DataFrame, candidates: DataFrame, percent: int, limit: int | None, tile_side: int
 ) -> DataFrame:
     """Up to ``limit`` edges per outsider and tile, and whether it ``has_more``.
 
-    A bucket's outsiders are dealt into the rows of a grid and all its members into the columns.
+    A bucket's outsiders are dealt into the rows of a grid and all its members into the columns. A seat is twice
+    a tile's number, plus 1 for a hub.
     """
     rows, columns = (F.ceil(F.col(count) / tile_side) for count in ("outsiders", "size"))
     row, column = (F.pmod(F.xxhash64("id"), count) for count in (rows, columns))
     as_member = F.transform(F.sequence(F.lit(0), rows - 1), lambda each: 2 * (each * columns + column))
     as_hub = F.transform(F.sequence(F.lit(0), columns - 1), lambda each: 2 * (row * columns + each) + 1)
     seats = F.when(F.col("group") == F.col("lead"), as_member).otherwise(F.concat(as_member, as_hub))
-    seated = divided.join(candidates.select("id", "n_shingles", "parities"), "id").select(
-        "bucket", "lead", F.struct("id", "group", "n_shingles", "parities").alias("entry"), F.explode(seats)
+    seated = divided.join(candidates.select("id", "n_shingles", "parities"), "id").withColumns(
+        {"entry": F.struct("id", "group", "n_shingles", "parities"), "seat": F.explode(seats)}
     )
-    tiles = seated.groupBy("bucket", "lead", F.expr("col DIV 2 AS tile")).agg(
-        F.expr("collect_list(entry) FILTER (WHERE col % 2 = 1) AS hubs"),
-        F.expr("collect_list(entry) FILTER (WHERE col % 2 = 0) AS members"),
+    tiles = seated.groupBy("bucket", "lead", F.expr("seat DIV 2 AS tile")).agg(
+        F.expr("collect_list(entry) FILTER (WHERE seat % 2 = 1) AS hubs"),
+        F.expr("collect_list(entry) FILTER (WHERE seat % 2 = 0) AS members"),
     )
     schema = pa.schema({"bucket": pa.int64(), "node": pa.int64(), "other": pa.int64(), "has_more": pa.bool_()})
 
@@ -146,8 +157,7 @@ def _class_roots(classes: DataFrame, texts: DataFrame, likeness: Likeness, tile_
     involved = texts.join(broadcast_if_small(central, central.count(), _BROADCAST_ROW_BYTES), "id").distinct()
     candidates = keep(with_fields(involved, parity_map(F.col("text"), likeness)))
 
-    def outsider_spokes(among: DataFrame, groups: DataFrame, limit: int | None) -> DataFrame:
-        divided = _divided_buckets(among, groups)
+    def outsider_spokes(divided: DataFrame, limit: int | None) -> DataFrame:
         return keep(_spokes_of_outsiders(divided, candidates, likeness.percent, limit, tile_side))
 
     def links_among(spokes: DataFrame) -> DataFrame:
@@ -155,13 +165,18 @@ def _class_roots(classes: DataFrame, texts: DataFrame, likeness: Likeness, tile_
         return edges if edges.isEmpty() else keep(_confirmed(edges.distinct(), candidates, likeness))
 
     hub_links = keep(_confirmed(_spokes_to_hubs(members, candidates), candidates, likeness))
-    closest = outsider_spokes(members, hub_links, _CLOSEST_SPOKES)
+    divided = keep(_divided_buckets(members, hub_links))
+    is_crowded = F.col("outsiders") > tile_side
+    if not (crowded := divided.where(is_crowded)).isEmpty():
+        thinned = crowded.join(_loners(candidates.join(crowded, "id", "semi"), likeness), "id", "anti")
+        divided = keep(_divided_buckets(keep(thinned.unionByName(divided.where(~is_crowded))), hub_links))
+    closest = outsider_spokes(divided, _CLOSEST_SPOKES)
     roots = component_roots(hub_links.union(links_among(closest)))
 
     unfinished = closest.where("has_more").select("bucket")
     if unfinished.isEmpty():
         return roots
-    further = links_among(outsider_spokes(members.join(unfinished, "bucket", "semi"), roots, None))
+    further = links_among(outsider_spokes(_divided_buckets(divided.join(unfinished, "bucket", "semi"), roots), None))
     return roots if further.isEmpty() else component_roots(further.union(roots))
 
 

@@ -120,6 +120,16 @@ def sketch(text: Column, likeness: Likeness) -> Column:
     return text_function(compute, "n_shingles long, digest binary, bands array<long>")(text)
 
 
+def shingle_hashes(text: Column, likeness: Likeness) -> Column:
+    """The hashes of a text's distinct shingles."""
+
+    def compute(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, likeness.shingle_words)
+        return pa.array([each.view(np.int64) for each in sets], pa.list_(pa.int64()))
+
+    return text_function(compute, "array<long>")(text)
+
+
 def _parities(shingles: np.ndarray) -> bytes:
     bits = max(64, 1 << (_PARITY_BITS_PER_SHINGLE * len(shingles)).bit_length())
     counts = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringmeter.llm import queries
+from ringmeter.llm.dedup import groups
 from ringmeter.llm.dedup.groups import drop_near_duplicates, near_duplicate_groups
 from ringmeter.llm.dedup.sketches import Likeness, shingle_sets, signatures
 from tests.compare import assert_same_rows, run_sql, tuples
@@ -61,15 +62,30 @@ def tangled():
 
 @pytest.mark.parametrize(("percent", "tile_side"), [(85, 512), (80, 7)])
 def test_groups_are_those_of_comparing_all_pairs(spark, tangled, percent, tile_side):
-    groups = near_duplicate_groups(documents(spark, tangled), Likeness(percent), tile_side=tile_side)
-    assert by_id(groups, "n_shingles", "component_id", "kept") == all_pairs(tangled, percent)
+    found = near_duplicate_groups(documents(spark, tangled), Likeness(percent), tile_side=tile_side)
+    assert by_id(found, "n_shingles", "component_id", "kept") == all_pairs(tangled, percent)
 
 
 def test_spokes_that_were_held_back_are_tried_too(spark, tangled, monkeypatch):
     # With maps too small to tell texts apart, the spokes that seem closest are seldom the links.
     monkeypatch.setattr("ringmeter.llm.dedup.sketches._PARITY_BITS_PER_SHINGLE", 0)
-    groups = near_duplicate_groups(documents(spark, tangled), Likeness(85))
-    assert by_id(groups, "n_shingles", "component_id", "kept") == all_pairs(tangled, 85)
+    found = near_duplicate_groups(documents(spark, tangled), Likeness(85))
+    assert by_id(found, "n_shingles", "component_id", "kept") == all_pairs(tangled, 85)
+
+
+def test_a_crowd_that_shares_only_a_passage_never_reaches_the_tiles(spark, monkeypatch):
+    spokes_of_outsiders, most_outsiders = groups._spokes_of_outsiders, []
+
+    def noting(divided, *arguments):
+        most_outsiders.append(divided.agg(F.max("outsiders")).first()[0] or 0)
+        return spokes_of_outsiders(divided, *arguments)
+
+    monkeypatch.setattr(groups, "_spokes_of_outsiders", noting)
+    texts = [prose("passage", 100) + " " + prose(number, 25) for number in range(400)]
+    texts += [texts[0] + " again", texts[1] + " again"]
+    found = near_duplicate_groups(documents(spark, texts), Likeness(85), tile_side=7)
+    assert by_id(found, "n_shingles", "component_id", "kept") == all_pairs(texts, 85)
+    assert max(most_outsiders) <= 7
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
