@@ -2,8 +2,12 @@
 
 Each stage takes all that the one before has kept. All but the last return the columns that they were given,
 extra ones included. An empty table stays empty throughout, and a null text is treated as an empty one.
+
+Usage: python corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from ringmeter.llm.encoding import tokenizer_file
 from ringmeter.llm.mixing import rates
 from ringmeter.llm.privacy.replacement import pseudonymised
 from ringmeter.llm.toxicity.classifier import drop_toxic
+from ringmeter.session import build_session
 from ringmeter.sources.scratch import new_folder, scratch_tables, written
 
 # No document is repeated, so the mix can only be as large as its scarcest language allows.
@@ -68,3 +73,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    packing.write_buckets(run(build_session(), sys.argv[1]), sys.argv[2])
