@@ -14,7 +14,7 @@ from ringmeter.settings import LiveSettings
 from ringmeter.sources.readers import stream_files
 from ringmeter.sources.topic import FolderTopic
 from ringmeter.streaming import runner, services, windows
-from ringmeter.streaming.live import read_snapshot, start_snapshot
+from ringmeter.streaming.live import SNAPSHOT, read_snapshot, start_snapshot
 from tests.compare import run_sql, tuples
 from tests.rows import at, event, frame, payload, request, write_file
 from tests.test_streams_resume import fail_after_each_commit
@@ -166,9 +166,10 @@ def test_a_service_that_cannot_start_is_given_up_on():
         services.keep_running({"broken": start}, pause=timedelta(0), max_restarts=1)
 
 
-def test_the_services_take_requests_to_the_dashboard_despite_failures(spark, awkward_dir, monkeypatch):
+def test_the_services_take_requests_to_the_dashboard_despite_failures(spark, awkward_dir, monkeypatch, tmp_path):
     yet_to_fail = dict.fromkeys(("refused_requests", "quarantine", "recent_events"), True)
     fail_after_each_commit(monkeypatch, lambda table: yet_to_fail.pop(Path(table.path).name, False))
+    monkeypatch.setattr("ringmeter.queries.workspace.new_folder", lambda spark, label: str(tmp_path))
     report = QUERIES["services_continuous_run"](spark, awkward_dir)
     assert tuples(report.where("restarts = 1"), "service") == [("history",), ("intake",), ("live",)]
     amounts = dict(tuples(report, "service", "amount"))
@@ -176,3 +177,11 @@ def test_the_services_take_requests_to_the_dashboard_despite_failures(spark, awk
     assert amounts["intake"] == amounts["live"] == published
     assert 0 < amounts["history"] < published
     assert amounts["analyser"] > 0 and amounts["dashboard"] == 9
+
+    site = tmp_path / "store" / "dashboard"
+    documents = {path.stem: json.loads(path.read_text()) for path in site.glob("*.json")}
+    assert documents["snapshot"]["snapshot"].keys() == documents["history"][-1].keys() == set(SNAPSHOT.names)
+    lines = [line for part in documents["agent_directory"]["files"] for line in (site / part).read_bytes().splitlines()]
+    active = run_sql(plain_sql("active_agents"), awkward_dir).sort_by("position")["agent_id"].to_pylist()
+    assert [json.loads(line)["entry"]["agent_id"] for line in lines] == active
+    assert json.loads((site.parent / "intake_totals.json").read_text())["events_published"] == published
