@@ -12,13 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringmeter.functions.clock import EPOCH, MINUTE, SECOND, ceil_to, from_micros, latest_time, micros, round_up
+from ringmeter.functions.clock import EPOCH, MICROSECOND, MINUTE, SECOND, ceil_to, from_micros, latest_time, micros, round_up
 from ringmeter.functions.measures import UNANSWERED, percent
 from ringmeter.operators.keyed import attach, last_per_key
 from ringmeter.plans.admission import arrival_order, filled
 from ringmeter.settings import DEFAULT_LIVE, LiveSettings
 
-# What is tallied of each arrival, and how tallies combine.
+# How the tallies of a buffer combine, and what each arrival adds to them.
 BUFFER_TALLIES = {
     "buffer_size": "sum",
     "wait_sum": "sum",
@@ -26,6 +26,13 @@ BUFFER_TALLIES = {
     "within_sla": "sum",
     "abandoned": "sum",
 }
+_ADDED = {
+    "buffer_size": "1L",
+    "wait_sum": "bigint(wait_seconds)",
+    "longest_wait": "wait_seconds",
+    "within_sla": "bigint(sla_met)",
+    "abandoned": "bigint(status = 'abandoned')",
+}
 BUFFER_FIGURES = ("longest_wait_sec", "avg_wait_sec", "calls_per_minute", "service_level", "abandonment_rate")
 
 
@@ -36,26 +43,9 @@ class Moment(NamedTuple):
     last_arrival: datetime
 
 
-class Progress(NamedTuple):
-    """Of a consumer's stored events: their rows, how many they stand for, and their times."""
-
-    rows: int
-    events: int
-    last_arrival: datetime | None
-    untrimmed_from: datetime | None
-
-
 def arrivals(events: DataFrame, *keep: str) -> DataFrame:
     """Each event as what it adds to the buffer."""
-    return filled(events).selectExpr(
-        *keep,
-        "arrived_at",
-        "1L AS buffer_size",
-        "bigint(wait_seconds) AS wait_sum",
-        "wait_seconds AS longest_wait",
-        "bigint(sla_met) AS within_sla",
-        "bigint(status = 'abandoned') AS abandoned",
-    )
+    return filled(events).selectExpr(*keep, "arrived_at", *(f"{sql} AS {name}" for name, sql in _ADDED.items()))
 
 
 def combined_tallies() -> list[Column]:
@@ -92,20 +82,21 @@ def last_per_agent(events: DataFrame) -> DataFrame:
     return last_per_key(agent_events(events), ["agent_id"], arrival_order(events))
 
 
-def with_busy_times(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
-    """Add the first microseconds at which an event's agent is no longer talking and no longer busy."""
-
-    def after_arrival(seconds: str) -> Column:
+def _busy_times(settings: LiveSettings) -> list[str]:
+    def after_arrival(seconds: str) -> str:
         scaled = f"if({UNANSWERED}, 0, greatest(0L, {seconds})) * {micros(SECOND)}"
         rounded_up = f"({scaled} + {settings.time_divisor - 1}) div {settings.time_divisor}"
-        return F.expr(f"timestamp_micros(unix_micros(arrived_at) + {rounded_up})")
+        return f"timestamp_micros(unix_micros(arrived_at) + {rounded_up})"
 
-    return events.withColumns(
-        {
-            "talking_until": after_arrival("talk_seconds"),
-            "busy_until": after_arrival("bigint(talk_seconds) + greatest(wrap_up_seconds, 0)"),
-        }
-    )
+    return [
+        f"{after_arrival('talk_seconds')} AS talking_until",
+        f"{after_arrival('bigint(talk_seconds) + greatest(wrap_up_seconds, 0)')} AS busy_until",
+    ]
+
+
+def with_busy_times(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
+    """Add the first microseconds at which an event's agent is no longer talking and no longer busy."""
+    return events.selectExpr("*", *_busy_times(settings))
 
 
 def agent_state(now: Column | datetime | None) -> Column:
@@ -164,45 +155,68 @@ def buffer_parts(events: DataFrame, moments: Sequence[Moment], settings: LiveSet
     return tallied.selectExpr("explode(sequence(first, last)) AS position", *BUFFER_TALLIES)
 
 
-def _busy_states(
-    events: DataFrame, moments: Sequence[Moment], settings: LiveSettings, untrimmed_from: datetime | None
-) -> DataFrame:
+def _busy_states(events: DataFrame, moments: Sequence[Moment], settings: LiveSettings) -> DataFrame:
     """A ``state`` per ``position`` and agent, for the agents who are busy at any of the moments."""
-    timed = with_busy_times(agent_events(events), settings).withColumn("first", F.expr(_first_to_see(moments)))
-    is_busy = F.col("busy_until") > moments[0].at
-    mattering = timed.where(is_busy | (F.col("arrived_at") >= untrimmed_from))
-    deciding = last_per_key(mattering, ["agent_id", "first"], arrival_order(events))
+    placed = agent_events(events).withColumn("first", F.expr(_first_to_see(moments)))
+    deciding = with_busy_times(last_per_key(placed, ["agent_id", "first"], arrival_order(events)), settings)
     until = F.lead("first", default=len(moments)).over(Window.partitionBy("agent_id").orderBy("first"))
-    spans = deciding.withColumn("until", until if len(moments) > 1 else F.lit(1)).where(is_busy)
-    now = F.expr(f"timestamp_micros({micros(moments[0].at - EPOCH)} + position * {micros(SECOND)}L)")
+    spans = deciding.withColumn("until", until).where(F.col("busy_until") > moments[0].at)
     positions = spans.withColumn("position", F.expr("explode(sequence(first, until - 1))"))
-    return positions.select("position", agent_state(now).alias("state"))
+    return positions.select("position", agent_state(time_of_position(moments)).alias("state"))
+
+
+def time_of_position(moments: Sequence[Moment]) -> Column:
+    """The time of the moment that a row's ``position`` names."""
+    return F.timestamp_seconds(F.unix_seconds(F.lit(moments[0].at)) + F.col("position"))
+
+
+def _snapshot_columns(totals: DataFrame, settings: LiveSettings) -> DataFrame:
+    figures = [*agent_figures(settings), "0 AS agents_offline", *BUFFER_FIGURES]
+    return with_buffer_figures(totals, settings).selectExpr("position", *figures, "buffer_size", "events_processed")
 
 
-def snapshots(
-    events: DataFrame,
-    moments: Sequence[Moment],
-    settings: LiveSettings = DEFAULT_LIVE,
-    untrimmed_from: datetime | None = EPOCH,
+def snapshots(events: DataFrame, moments: Sequence[Moment], settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
+    """The ``snapshot`` of a consumer's stored events at each of its ``last_ticks``, numbered by ``position``."""
+    processed = events.agg(F.sum("stands_for")).scalar()
+    parts = buffer_parts(events, moments, settings)
+    parts = parts.unionByName(_busy_states(events, moments, settings), allowMissingColumns=True)
+    totals = parts.groupBy("position").agg(*combined_tallies(), *busy_counts())
+    return _snapshot_columns(totals.withColumn("events_processed", processed), settings)
+
+
+def _is_after(column: str, time: datetime) -> str:
+    # A bare time would be written into the generated code, which would then be compiled again at every beat.
+    return f"array(unix_micros({column})) > array({micros(time - EPOCH)}L)"
+
+
+def snapshot(
+    events: DataFrame, moment: Moment, untrimmed_from: datetime, settings: LiveSettings = DEFAULT_LIVE
 ) -> DataFrame:
-    """For each of ``moments``, which lie a second apart: its ``position``, figures and ``buffer_size``.
+    """The one-row snapshot of a consumer's stored events, with its ``buffer_size`` and ``events_processed``.
 
-    Agents who are idle and have no event from ``untrimmed_from`` on are passed over; see ``progress``.
+    Events before ``untrimmed_from`` have passed ``still_needed``, so the idle agents among them can be left out
+    at once. It is a single scan and a short plan, since it is made every second.
     """
-    every_moment = events.sparkSession.range(len(moments), numPartitions=1).selectExpr("int(id) AS position")
-    totals = (
-        buffer_parts(events, moments, settings)
-        .unionByName(_busy_states(events, moments, settings, untrimmed_from), allowMissingColumns=True)
-        .unionByName(every_moment, allowMissingColumns=True)
-        .groupBy("position")
-        .agg(*combined_tallies(), *busy_counts())
-    )
-    return with_buffer_figures(totals, settings).selectExpr(
-        "position", *agent_figures(settings), "0 AS agents_offline", *BUFFER_FIGURES, "buffer_size"
+    is_held = _is_after("arrived_at", moment.last_arrival - settings.buffer)
+    is_talking, is_busy = (_is_after(column, moment.at) for column in ("talking_until", "busy_until"))
+    matters = f"agent_id != '' AND ({is_busy} OR {_is_after('arrived_at', untrimmed_from - MICROSECOND)})"
+    per_agent = [f"{how}(if({is_held}, {_ADDED[name]}, NULL)) AS {name}" for name, how in BUFFER_TALLIES.items()]
+    overall = [f"coalesce({how}({name}), 0) AS {name}" for name, how in BUFFER_TALLIES.items()]
+    totals = events.sparkSession.sql(
+        f"""SELECT 0 AS position, {", ".join(overall)}, coalesce(sum(events), 0) AS events_processed,
+                count_if(state = 'in_call') AS agents_in_call, count_if(state = 'wrap_up') AS agents_wrap_up
+            FROM (
+                SELECT if({matters}, agent_id, NULL) AS agent, {", ".join(per_agent)}, sum(stands_for) AS events,
+                    max_by(CASE WHEN {is_talking} THEN 'in_call' WHEN {is_busy} THEN 'wrap_up' END,
+                        struct({", ".join(arrival_order(events))})) FILTER (WHERE {matters}) AS state
+                FROM (SELECT *, {", ".join(_busy_times(settings))} FROM {{events}})
+                GROUP BY agent)""",
+        events=events,
     )
+    return _snapshot_columns(totals, settings)
 
 
-def still_needed(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
+def still_needed(events: DataFrame, last_arrival: datetime | None, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
     """A consumer's stored events trimmed to the buffer and to each agent's last, which alone names the agent.
 
     The rows that stay stand for no event. One more row, without a time, ``stands_for`` all so far.
@@ -210,23 +224,12 @@ def still_needed(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> Da
     order = arrival_order(events)
     last = events.where("agent_id != ''").groupBy("agent_id").agg(F.max(F.struct(*order)).alias("last"))
     is_last = F.struct(*order) == F.col("last")
-    kept = attach(events, last, ["agent_id"]).where(is_last | in_buffer(latest_time(events, "arrived_at"), settings))
+    kept = attach(events, last, ["agent_id"]).where(is_last | in_buffer(last_arrival, settings))
     kept = kept.withColumns({"agent_id": F.when(is_last, F.col("agent_id")), "stands_for": F.lit(0)})
     total = events.agg(F.sum("stands_for").alias("stands_for"))
     return kept.drop("last").dropna(subset="arrived_at").unionByName(total, allowMissingColumns=True)
 
 
-def progress(events: DataFrame) -> Progress:
-    """How far a consumer has come, and the earliest arrival since its events were trimmed. Runs a job."""
-    rows, processed, *times = events.selectExpr(
-        "count(1)",
-        "coalesce(sum(stands_for), 0)",
-        "unix_micros(max(arrived_at))",
-        "unix_micros(min(arrived_at) FILTER (WHERE stands_for > 0))",
-    ).collect()[0]
-    return Progress(rows, processed, *map(from_micros, times))
-
-
 def queue_staffing(
     events: DataFrame, agents: DataFrame, queues: DataFrame, settings: LiveSettings = DEFAULT_LIVE
 ) -> DataFrame:

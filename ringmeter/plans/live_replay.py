@@ -116,7 +116,7 @@ def recent_trend(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> Da
     buffers = live.buffer_parts(events, moments, settings).groupBy("position").agg(*live.combined_tallies())
     return live.with_buffer_figures(buffers, settings).select(
         "position",
-        F.timestamp_seconds(F.unix_seconds(F.lit(moments[0].at)) + F.col("position")).alias("updated_at"),
+        live.time_of_position(moments).alias("updated_at"),
         "service_level",
         "abandonment_rate",
         "avg_wait_sec",

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,23 +52,20 @@ _RECENT_EVENTS = schema(
     sla_met=FLAG,
     stands_for=LONG,
 )
-# Up to this many messages, or stored events, one task is done sooner than a shuffle has begun.
-_FEW_MESSAGES, _FEW_EVENTS = 1_000, 50_000
+# Up to this many messages, or bytes of stored events, one task is done sooner than a shuffle has begun.
+_FEW_MESSAGES, _FEW_BYTES = 1_000, 2**20
 # The stored events are thinned out after this many small micro-batches, or as many messages as they hold.
 _BATCHES_PER_TRIM = 16
 
-# Chooses when to take snapshots, given the events, their last arrival and the last published snapshot's time.
-Timing = Callable[[DataFrame, datetime | None, datetime], list[live.Moment]]
-
-
-def _as_snapshots(spark: SparkSession, array: str) -> DataFrame:
-    bodies = spark.tvf.posexplode(F.from_json(F.lit(array), "array<string>")).toDF("position", "body")
-    return bodies.withColumn("fields", F.from_json("body", SNAPSHOT)).select("position", "fields.*", "body")
+# Takes snapshots of the stored events, given their table and the last published snapshot's time.
+Taker = Callable[[DataFrame, Table, datetime], list[tuple[live.Moment, Row]]]
 
 
 def read_history(spark: SparkSession, location: str) -> DataFrame:
     """The published snapshots, with their ``position`` from 0 at the oldest and their JSON text as ``body``."""
-    return _as_snapshots(spark, Files(spark, location).read_text(f"{location}/history.json") or "[]")
+    text = Files(spark, location).read_text(f"{location}/history.json") or "[]"
+    bodies = spark.tvf.posexplode(F.from_json(F.lit(text), "array<string>")).toDF("position", "body")
+    return bodies.withColumn("fields", F.from_json("body", SNAPSHOT)).select("position", "fields.*", "body")
 
 
 def read_snapshot(spark: SparkSession, location: str, now: datetime | None = None) -> DataFrame:
@@ -80,45 +77,47 @@ def read_snapshot(spark: SparkSession, location: str, now: datetime | None = Non
 
 def _store_events(recent: Table, messages: DataFrame, step: Step, settings: LiveSettings) -> None:
     """Append the events among ``messages``. Now and then, first drop those that can no longer matter."""
-    messages = messages.dropna(subset="arrived_at")
-    if recent.has_applied(step) or not (count := messages.count()):
+    messages = messages.where("arrived_at IS NOT NULL")
+    count, earliest = messages.selectExpr("count(1)", "unix_micros(min(arrived_at))").collect()[0]
+    if recent.has_applied(step) or not count:
         return
+    if recent.notes.get("untrimmed", 0) >= _BATCHES_PER_TRIM * _FEW_MESSAGES:
+        recent.replace_all(live.still_needed(recent.read(), recent.latest(), settings).hint("rebalance"), untrimmed=0)
     untrimmed = recent.notes.get("untrimmed", 0)
-    if untrimmed >= _BATCHES_PER_TRIM * _FEW_MESSAGES:
-        recent.replace_all(live.still_needed(recent.read(), settings).hint("rebalance"), untrimmed=0)
-        untrimmed = 0
-    decoded = intake.decode_messages(messages, spread=count > _FEW_MESSAGES)
-    events = intake.decoded_events(decoded).withColumn("stands_for", F.lit(1))
-    recent.append(events, step, untrimmed=untrimmed + max(count, _FEW_MESSAGES))
+    earliest = min(earliest, recent.notes["untrimmed_from"]) if untrimmed else earliest
+
+    decoded = intake.decode_messages(messages, spread=count > _FEW_MESSAGES).where("decoded")
+    events = decoded.selectExpr("*", "message_id AS event_id", "1 AS stands_for")
+    recent.append(events, step, untrimmed=untrimmed + max(count, _FEW_MESSAGES), untrimmed_from=earliest)
 
 
 def _publisher(
-    spark: SparkSession, location: str, checkpoint: str, settings: LiveSettings, timing: Timing
+    spark: SparkSession, location: str, checkpoint: str, settings: LiveSettings, take: Taker
 ) -> Callable[[DataFrame, Step], None]:
     """What takes in a micro-batch of messages and then replaces the two files."""
-    files, recent = Files(spark, location), Table(spark, f"{checkpoint}/recent_events", _RECENT_EVENTS)
+    recent = Table(spark, f"{checkpoint}/recent_events", _RECENT_EVENTS, tracked="arrived_at")
+    files, state_files = Files(spark, location), Files(spark, checkpoint)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
         _store_events(recent, batch, step, settings)
-        events = recent.read()
-        progress = live.progress(events)
-        events = events.coalesce(1) if progress.rows <= _FEW_EVENTS else events
+        is_small = not recent.exists() or state_files.size(recent.path) <= _FEW_BYTES
+        events = recent.read().coalesce(1) if is_small else recent.read()
 
         history = files.read_json(f"{location}/history.json") or []
         times = [datetime.fromisoformat(snapshot["updated_at"]) for snapshot in history]
-        if not (moments := timing(events, progress.last_arrival, max(times, default=clock.EPOCH))):
+        if not (taken := take(events, recent, max(times, default=clock.EPOCH))):
             return
-        taken = sorted(live.snapshots(events, moments, settings, progress.untrimmed_from).collect())
-        history = [snapshot for time, snapshot in zip(times, history) if time < moments[0].at]
-        for moment, row in zip(moments, taken):
+        (first, _), (_, last) = taken[0], taken[-1]
+        history = [snapshot for time, snapshot in zip(times, history) if time < first.at]
+        for moment, row in taken:
             history.append({"updated_at": moment.at.isoformat()} | {name: row[name] for name in SNAPSHOT.names[1:]})
 
-        written_at, buffer_size = clock.now(), taken[-1].buffer_size
-        newest = {"snapshot": history[-1], "buffer_size": buffer_size, "events_processed": progress.events}
+        written_at = clock.now()
+        newest = {"snapshot": history[-1], "buffer_size": last.buffer_size, "events_processed": last.events_processed}
         newest |= {"written_at": written_at.isoformat(), "expires_at": (written_at + settings.expiry).isoformat()}
         files.replace_json(f"{location}/snapshot.json", newest)
         files.replace_json(f"{location}/history.json", history[-settings.history :])
-        log.info("live: %d events processed, %d in the buffer", progress.events, buffer_size)
+        log.info("live: %d events processed, %d in the buffer", last.events_processed, last.buffer_size)
 
     return apply_batch
 
@@ -137,14 +136,17 @@ def start_snapshot(
     trigger, so agents lapse and the snapshot stays fresh in silence. A micro-batch writes only its own events.
     """
 
-    def timing(events: DataFrame, last_arrival: datetime | None, published: datetime) -> list[live.Moment]:
-        moment = now() if now else last_arrival
-        return [live.Moment(moment, last_arrival or moment)] if moment else []
+    def take(events: DataFrame, recent: Table, published: datetime) -> list[tuple[live.Moment, Row]]:
+        if not (time := now() if now else recent.latest()):
+            return []
+        moment = live.Moment(time, recent.latest() or time)
+        untrimmed_from = clock.from_micros(recent.notes.get("untrimmed_from", 0))
+        return [(moment, row) for row in live.snapshot(events, moment, untrimmed_from, settings).collect()]
 
     if now:
         # The pulse makes a micro-batch of every trigger. Its rows have no time and are skipped.
         messages = messages.unionByName(runner.pulse(messages.sparkSession), allowMissingColumns=True)
-    publish = _publisher(messages.sparkSession, location, checkpoint, settings, timing)
+    publish = _publisher(messages.sparkSession, location, checkpoint, settings, take)
     return runner.start(messages, publish, checkpoint, every)
 
 
@@ -160,10 +162,11 @@ def start_feed(
     The newest second is taken again as long as events of that second keep coming; earlier ones are final.
     """
 
-    def timing(events: DataFrame, last_arrival: datetime | None, published: datetime) -> list[live.Moment]:
-        return [moment for moment in live.last_ticks(events, settings.history) if moment.at >= published]
+    def take(events: DataFrame, recent: Table, published: datetime) -> list[tuple[live.Moment, Row]]:
+        moments = [moment for moment in live.last_ticks(events, settings.history) if moment.at >= published]
+        return list(zip(moments, sorted(live.snapshots(events, moments, settings).collect()))) if moments else []
 
-    publish = _publisher(messages.sparkSession, location, checkpoint, settings, timing)
+    publish = _publisher(messages.sparkSession, location, checkpoint, settings, take)
 
     def apply_batch(batch: DataFrame, step: Step) -> None:
         runner.span_in_order(batch, "arrived_at", checkpoint, step)
