@@ -11,11 +11,21 @@ from pyspark.sql import functions as F
 
 # Array code needs several times the size of its texts, so it gets about this much at a time.
 SLICE_BYTES = 4 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python about one slice at a time, unless the session sets a size of its own.
+
+    The default is 64 MB, of which an executor holds several copies per core outside its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
 def _slices(texts: pa.Array) -> list[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES)) + 1
     return [slice(start, stop) for start, stop in zip([0, *cuts], [*cuts, len(texts)])]
 
 

@@ -39,17 +39,20 @@ class Mixture:
     target_tokens: Mapping[str, float]
     expected_tokens: Mapping[str, float]
 
-    def rate(self, posteriors: Column) -> Column:
-        """The expected number of copies of a document with these posteriors."""
+    def rate(self, membership: Column) -> Column:
+        """The expected number of copies of a document, from a struct with its ``posteriors``.
+
+        Given the classifier's own result, both run in one Python worker.
+        """
 
         @F.arrow_udf("double")
         def replay(column: pa.Array) -> pa.Array:
-            rates, values = np.full(len(column), self.start), column.flatten().to_numpy()
+            rates, values = np.full(len(column), self.start), column.field("posteriors").flatten().to_numpy()
             for step in self.steps:
                 rates = np.clip(rates - (values.reshape(-1, len(step)) * step).sum(axis=1), 0, self.max_rate)
             return pa.array(rates)
 
-        return replay(posteriors)
+        return replay(membership)
 
 
 def with_memberships(docs: DataFrame, model: DomainModel, text_column: str = "text") -> DataFrame:
@@ -68,7 +71,7 @@ def _moments(memberships: DataFrame, domains: int) -> tuple[float, np.ndarray]:
 
 
 def _expected_totals(memberships: DataFrame, mixture: Mixture, domains: int) -> np.ndarray:
-    rated = memberships.withColumn("rate", mixture.rate(F.col("posteriors")))
+    rated = memberships.withColumn("rate", mixture.rate(F.struct("posteriors")))
     return np.array(rated.selectExpr(*(f"sum(rate * tokens * posteriors[{n}])" for n in range(domains))).first())
 
 
@@ -128,7 +131,7 @@ def _copies(rate: Column, key: Column, seed: int) -> Column:
 
 def with_copies(memberships: DataFrame, mixture: Mixture, seed: int = 0, id_column: str = "doc_id") -> DataFrame:
     """Add each row's ``rate`` and the ``copies`` drawn from it. Rows with one id, or none, share their draw."""
-    rated = memberships.withColumn("rate", mixture.rate(F.col("posteriors")))
+    rated = memberships.withColumn("rate", mixture.rate(F.struct("posteriors")))
     return rated.withColumn("copies", _copies(F.col("rate"), F.col(id_column), seed))
 
 
@@ -141,7 +144,7 @@ def mixed(
     text_column: str = "text",
 ) -> DataFrame:
     """Each row as often as ``with_copies`` says. Texts are classified again, which spares shuffling them."""
-    rate = mixture.rate(model.membership(text_of(text_column))["posteriors"])
+    rate = mixture.rate(model.membership(text_of(text_column)))
     name = unused_name(docs, "copy")
     repeats = F.array_repeat(F.lit(0), _copies(F.col(name), F.col(id_column), seed))
     return docs.withColumn(name, rate).withColumn(name, F.explode(repeats)).drop(name)

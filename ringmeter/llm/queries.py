@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringmeter.llm import chat, packing, quality, token_counts
+from ringmeter.llm.batches import limit_batches
 from ringmeter.llm.dedup.groups import near_duplicate_groups
 from ringmeter.llm.dedup.sketches import Likeness
 from ringmeter.llm.encoding import tokenizer_file
@@ -38,7 +39,8 @@ _TRIAL_KEY = "for trials only"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table of the folder."""
+    """A whole table of the folder, in a session that is ready for its long rows."""
+    limit_batches(spark)
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
