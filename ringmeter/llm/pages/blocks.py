@@ -29,10 +29,10 @@ _ENDED_BY = {
 # Tags, ARIA roles and words in classes and ids by which a page declares an element to be no content.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies reply search share "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer gdpr masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply responses search "
+    "share sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" or "tag-social" describe an element's surroundings or subject.

@@ -40,6 +40,7 @@ class _Path:
     characters: int = 0
     linked: int = 0
     punctuation: int = 0
+    elements: set[Element] = field(default_factory=set)
     holders: set[Element] = field(default_factory=set)
     score: float = 0.0
 
@@ -48,6 +49,7 @@ class _Path:
         self.characters += len(block.text)
         self.linked += 0 if self.tag == "h1" else block.linked
         self.punctuation += sum(map(block.text.count, _PUNCTUATION))
+        self.elements.add(block.element)
         self.holders.add(block.element.parent)
 
     def may_be_content(self) -> bool:
@@ -63,8 +65,8 @@ def _is_furniture(element: Element, page: Element) -> bool:
     """Whether an element is a list of links, or is marked as furniture and does not wrap the content."""
     if element.tag in ("ul", "ol") and element.linked > _MAX_LINK_SHARE * element.characters:
         return True
-    is_most = element.has_headline and 2 * element.characters > page.characters
-    wraps_content = element.has_main or (is_most and element.tag in ("article", "div", "form"))
+    is_most = element.tag in ("div", "form") and 2 * element.characters > page.characters
+    wraps_content = element.has_main or (element.has_headline and (is_most or element.tag == "article"))
     return element.is_furniture and not wraps_content
 
 
@@ -107,7 +109,9 @@ def _smooth(paths: list[_Path]) -> None:
         if path.may_be_content():
             path.score = max(path.score, path.fused_ratio())
         if path.parent:
-            leaves_region = path.is_region and path.article in (None, path)
+            # Regions that repeat side by side with text directly in them are really paragraphs.
+            is_repeated = len(path.elements) > len(path.holders)
+            leaves_region = path.is_region and path.article in (None, path) and not is_repeated
             path.parent.score = max(path.parent.score, path.score * (_UPWARD if leaves_region else 1))
     for path in paths[1:]:
         inherited = path.parent.score

@@ -66,6 +66,8 @@ def test_the_article_is_found_in_any_layout(layout):
         (f"<div>{LEAD}<br>\n<br>one<br>line</div>", f"{LEAD}\none line"),
         (f"<div><div><p>{LEAD}</div><div><p>Yes.</div><div><p>{END}</div></div>", f"{LEAD}\nYes.\n{END}"),
         (f"<article><section><h2>A</h2><p>{LEAD}</section><section><h2>B</h2><p>b</article>", f"A\n{LEAD}\nB\nb"),
+        (f'<div><div class="p">{LEAD}</div><h2>A</h2><div class="p">b</div></div><div>Small print.', f"{LEAD}\nA\nb"),
+        (f'<article class="social-life"><h1>A</h1>b</article><aside>{SIDE}</aside>', "A\nb"),
         ("plain&nbsp;text &lt;b&gt; &amp &unknown; 1 < 2", "plain text <b> & &unknown; 1 < 2"),
     ],
 )
