@@ -15,9 +15,11 @@ from ringmeter.sources.table import Buckets, Table
 
 # More ids than this would touch most pages anyway, and are joined with the history's id column.
 MAX_LOOKUPS = 10_000
-# The newest calls are read directly until they are this many bytes or changes.
-UNSORTED_BYTES = 32 * 2**20
+# The newest calls are read directly until they are this many bytes or changes. Sorting them in rewrites the
+# recent ids, so with many of those they may also grow to this share of their size.
+UNSORTED_BYTES = 2 * 2**20
 UNSORTED_CHANGES = 30
+_UNSORTED_SHARE = 1 / 16
 # The settled ids get a bucket for each so many bytes of calls.
 BUCKET_BYTES = 2**30
 _MAX_BUCKETS = 2**14
@@ -81,8 +83,8 @@ class CallIds:
         return self._recent.read().limit(0) if is_outdated else self._recent.read()
 
     def _catch_up(self) -> None:
-        through = self._sorted_through()
-        if self._calls.version - through <= UNSORTED_CHANGES and self._calls.size(through) <= UNSORTED_BYTES:
+        through, most_bytes = self._sorted_through(), max(UNSORTED_BYTES, _UNSORTED_SHARE * self._recent.size())
+        if self._calls.version - through <= UNSORTED_CHANGES and self._calls.size(through) <= most_bytes:
             return
         if self._settled.exists():
             ids = self._recent_ids().union(_ids(self._calls.read_after(through)))

@@ -42,8 +42,9 @@ class Files:
         return sorted(name[:-1] for name in joined.split(f"{self.qualified(folder)}/")[1:])
 
     def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+        """The bytes in a file, or in all files under a folder, on any file system."""
+        located = self._path(path)
+        return located.getFileSystem(self._configuration).getContentSummary(located).getLength()
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents unless they exist."""

@@ -137,7 +137,7 @@ class Table:
 
     def size(self, after: int = 0) -> int:
         """The bytes of the table, or of the changes after a version."""
-        return sum(Files(self.spark, path).size(path) for path in map(self._locate, self._after(after)))
+        return sum(self._files.size(self._locate(name)) for name in self._after(after))
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or with ``rows``, unless it exists."""
@@ -207,9 +207,10 @@ class Table:
         if self.layout is None:
             return current
         if self._period_folders is None:
-            self._period_folders = self._files.names(self.path, "change=*/period=*")
+            listed = self._files.names(self.path, "change=*/period=*")
             if self._newest()[1].get("last_replacement", 0) > self.version:
                 raise ConcurrentChange(f"rows of {self.path} have been replaced since it was opened")
+            self._period_folders = listed
         found = sorted(set(self._period_folders) - set(self.notes.get("replaces", ())))
         written = {name: _number(name) for name in found if _change_of(name) in current}
         return written | {name: None for name in current if name == self.notes.get("adopted")}

@@ -3,6 +3,7 @@
 import os
 import time
 from contextlib import contextmanager
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -194,8 +195,8 @@ def test_a_late_call_opens_only_the_sessions_around_it(spark, feed, places, open
 
 
 def test_a_session_of_several_days_keeps_growing(spark, feed, places):
-    for first in (0, 60, 240):
-        calls = [call(str(n), ended_at=at(20 * n)) for n in range(first, {0: 60, 60: 240, 240: 241}[first])]
+    for first, end in pairwise((0, 60, 60, 240, 241)):
+        calls = [call(str(n), ended_at=at(20 * n)) for n in range(first, end)]
         sessions.start_caller_sessions(feed("calls", calls), *places).awaitTermination()
     assert tuples(sessions.read_sessions(spark, places[0]), "calls_count") == [(241,)]
 
