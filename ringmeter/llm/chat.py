@@ -4,15 +4,17 @@ Everyone else becomes a user with a name, so that three or more voices stay apar
 words are trained on. Samples are rendered in the ChatML layout.
 """
 
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ringmeter.llm.batches import list_array, per_worker, struct_array, text_function
+from ringmeter.llm.encoding import TextEncoder
 from ringmeter.llm.frames import text_of, with_fields
 from ringmeter.operators.hot_keys import with_running_per_key
 from ringmeter.operators.keyed import broadcast_if_small
@@ -117,34 +119,27 @@ def rotate_perspectives(
     )
 
 
-def _chat_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # The tokenizer's own control strings are ordinary text in a turn; only the two markers are single tokens.
-    tokenizer.encode_special_tokens = True
-    tokenizer.add_tokens([START, END])
-    return tokenizer
-
-
 def with_token_masks(samples: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add to rotated samples their ``token_ids`` and a ``loss_mask`` that is true within the loss spans.
 
-    A tokenizer that lacks the two markers gets them as its next ids.
+    The text is encoded in stretches that end at the spans' edges, as a prompt and its answer would be, so no
+    token lies across one. A tokenizer that lacks the two markers gets them as its next ids.
     """
-    tokenizer = per_worker(samples.sparkSession, _chat_tokenizer, Path(tokenizer_path).read_text("utf-8"))
+    build = partial(TextEncoder, markers=(START, END))
+    encoder = per_worker(samples.sparkSession, build, Path(tokenizer_path).read_text("utf-8"))
 
     def encode(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        ids, masks = [np.empty(0, np.int32)], [np.empty(0, bool)]
+        stretches, is_trained, bounds = [], [], [0]
         for text, trained in zip(texts.to_pylist(), spans.to_pylist()):
-            encoded = tokenizer().encode(text, add_special_tokens=False)
-            edges = [edge for span in trained for edge in (span["start"], span["end"])]
-            ids.append(np.array(encoded.ids, np.int32))
-            masks.append(np.searchsorted(edges, [end for _, end in encoded.offsets]) % 2 == 1)
-        lengths = np.array([len(each) for each in ids[1:]], np.int64)
-        return struct_array(
-            token_ids=list_array(np.concatenate(ids), lengths), loss_mask=list_array(np.concatenate(masks), lengths)
-        )
+            edges = [0, *(edge for span in trained for edge in (span["start"], span["end"])), len(text)]
+            stretches += [text[start:end] for start, end in pairwise(edges)]
+            is_trained += [False, True] * len(trained) + [False]
+            bounds.append(len(stretches))
+        ids = encoder().encode(pa.array(stretches, pa.string()))
+        lengths = np.diff(ids.offsets.take(bounds))
+        mask = np.repeat(np.array(is_trained, bool), ids.value_lengths())
+        token_ids = list_array(ids.values.cast(pa.int32()), lengths)
+        return struct_array(token_ids=token_ids, loss_mask=list_array(mask, lengths))
 
     tokens = text_function(encode, "token_ids array<int>, loss_mask array<boolean>")
     return with_fields(samples, tokens(F.col("text"), F.col("loss_spans")))

@@ -1,6 +1,7 @@
 """Token ids of texts, by a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from ringmeter.llm.batches import list_array
-from ringmeter.llm.words import WordMemo, split_words
+from ringmeter.llm.words import WordMemo, spaced_words, split_words
 
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " It's 12  o'clock,\tNew York .\n\nA ́b\r\n\x0b\x0c- - "
@@ -25,22 +26,31 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Gives the ids that the tokenizer gives, without added special tokens, truncation or padding.
 
-    A tokenizer that splits at white space and drops it encodes each word by itself. It is then asked only
-    about words that it has not seen yet, which is many times faster. Any other is given whole texts.
+    Most tokenizers encode each word by itself, either without white space or with the space before it. A probe
+    tells which, and the tokenizer is then asked only about words that it has not seen yet, which is many times
+    faster. Any other is given whole texts.
+
+    ``markers`` become single tokens. They take the place of the tokenizer's own control strings, which are then
+    ordinary text.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, markers: Sequence[str] = ()) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_words = self._encode_words(_SPACING_PROBE.split()).flatten().to_pylist()
-        self._memo = WordMemo(self._encode_words) if by_words == self._encode_text(_SPACING_PROBE) else None
+        self._tokenizer.add_tokens(list(markers))
+        self._tokenizer.encode_special_tokens = bool(markers)
+        self._memo = WordMemo(self._encode_words)
+        for split in (split_words, spaced_words, None):
+            self._split = split
+            if self.encode(pa.array([_SPACING_PROBE])).to_pylist() == [self._encode_text(_SPACING_PROBE)]:
+                break
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        if self._memo is None:
+        if self._split is None:
             return pa.array([self._encode_text(text) for text in texts.to_pylist()], pa.list_(pa.uint32()))
-        words = split_words(texts)
+        words = self._split(texts)
         return words.joined(self._memo(words.distinct))
 
     def _encode_text(self, text: str | None) -> list[int]:

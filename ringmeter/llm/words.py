@@ -51,6 +51,20 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), lists.offsets.to_numpy().astype(np.int64))
 
 
+def spaced_words(texts: pa.Array) -> Words:
+    """Texts cut before each space that follows a visible ASCII character. No character is dropped."""
+    texts = pa.concat_arrays([texts.cast(pa.string()).fill_null("")])
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    content = np.frombuffer(data, np.int8, ends[-1])
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = (content[1:] == ord(" ")) & (content[:-1] > ord(" "))
+    is_cut[ends] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    coded = pc.dictionary_encode(pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), data]))
+    return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, ends))
+
+
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, in lower case."""
     lowered = pc.utf8_lower(pc.replace_substring_regex(texts.cast(pa.string()), _OTHER_SIGN, " "))

@@ -1,5 +1,6 @@
 """Packing: the pieces put together give back exactly the tokenizer's ids."""
 
+import random
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -8,11 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from ringmeter.llm import packing, queries
-from ringmeter.llm.encoding import tokenizer_file
-from ringmeter.llm.words import WordMemo
+from ringmeter.llm.encoding import TextEncoder, tokenizer_file
+from ringmeter.llm.words import WordMemo, spaced_words, split_words
 from tests.compare import records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -75,3 +76,23 @@ def test_the_word_memo_is_right_whether_or_not_it_overflows(max_bytes):
     for seed in range(4):
         words = sorted(set(prose(seed).split()))
         assert memo(pa.array(words)).to_pylist() == [word[::-1] for word in words]
+
+
+@pytest.mark.parametrize(
+    ("name", "normalizer", "split"),
+    [
+        (queries.PACKING_TOKENIZER, None, split_words),
+        (queries.CHAT_TOKENIZER, None, spaced_words),
+        (queries.CHAT_TOKENIZER, normalizers.Prepend("_"), None),
+    ],
+)
+def test_encoding_by_words_is_chosen_only_where_it_changes_no_id(name, normalizer, split):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    if normalizer:
+        tokenizer.normalizer = normalizer
+    draw, pieces = random.Random(0), [*"  \n\t\r\x1c\x85\xa0aZ1'sé.\u0301\u2003𝄞", "<|endoftext|>"]
+    texts = [None, *("".join(draw.choices(pieces, k=number % 40)) for number in range(2_000))]
+    encoder = TextEncoder(tokenizer.to_str())
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert encoder._split is split
+    assert encoder.encode(pa.array(["cut off", *texts])[1:]).to_pylist() == expected
