@@ -12,7 +12,7 @@ from ringmeter.llm.batches import list_array
 from ringmeter.llm.words import WordMemo, spaced_words, split_words
 
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = " It's 12  o'clock,\tNew York .\n\nA ́b\r\n\x0b\x0c- - "
+_SPACING_PROBE = " It's 12  o'clock,\tNew York .\n\nA \u0301b\r\n\x0b\x0c- - "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

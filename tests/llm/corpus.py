@@ -36,8 +36,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "word",
     "\nleading and trailing\n\n",
-    "no break spaces\x1cand\x00controls\x85",
-    "İSTANBUL ΟΔΟΣ straße é ́ 𝄞𝄞 漢字のテキスト。",
+    "no\u00a0break\u2003spaces\x1cand\x00controls\x85",
+    "İSTANBUL ΟΔΟΣ straße e\u0301 \u0301 𝄞𝄞 漢字のテキスト。",
     "it's <|endoftext|> <|ENDOFTEXT|>x 1234 !!! 'll",
     "x" * 30_000,
     "one two three " * 3_000,

@@ -60,6 +60,13 @@ def test_profiles_hold_the_common_words_and_no_junk(profiles):
     assert all(profile.classes[-1] == 0 and sum(profile.shares) == pytest.approx(1) for profile in profiles)
 
 
+def test_untagged_documents_get_a_profile_only_if_no_language_does(spark):
+    untagged = documents(spark, [junk(seed)[2] for seed in range(10)], None)
+    tagged = documents(spark, [prose(0, 1_500)])
+    assert [profile.language for profile in language_profiles(untagged.union(tagged))] == ["en"]
+    assert [profile.language for profile in language_profiles(untagged)] == [None]
+
+
 def test_the_word_distance_is_the_jensen_shannon_distance(spark, profiles):
     text, english = prose("distance"), profiles[1]
     words = [word.lower() for word in words_of(text)]
