@@ -12,7 +12,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringmeter.functions.clock import EPOCH, MICROSECOND, MINUTE, SECOND, ceil_to, from_micros, latest_time, micros, round_up
+from ringmeter.functions.clock import (
+    EPOCH,
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    ceil_to,
+    from_micros,
+    latest_time,
+    micros,
+    round_up,
+)
 from ringmeter.functions.measures import UNANSWERED, percent
 from ringmeter.operators.keyed import attach, last_per_key
 from ringmeter.plans.admission import arrival_order, filled
