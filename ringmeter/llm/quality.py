@@ -20,6 +20,7 @@ from ringmeter.llm.frames import text_of, with_fields
 from ringmeter.operators.keyed import top_per_key
 
 MAX_LANGUAGES = 1_000
+_FEW_REPEATS = 128
 
 _BLANKS = r"\x20\x09-\x0D"
 _SYMBOLS = r"#*$%&|<>"
@@ -72,10 +73,12 @@ def _shares(counts: Column, total: Column) -> Column:
 
 def _characters(text: Column, words: Column) -> Column:
     """A struct of ``word_chars``, ``n_symbols`` and the shares of the character ``classes``."""
+    # Most of a text is ASCII letters, which a small pattern removes faster than the full one.
+    rest = F.regexp_replace(text, "[ a-z]+", "")
     first = F.struct(
         F.length(text).alias("length"),
         F.length(F.concat_ws("", words)).alias("word_chars"),
-        F.regexp_replace(text, f"[a-z{_BLANKS}{_ORDINARY_LETTERS}]+", "").alias("rarer"),
+        F.regexp_replace(rest, f"[{_BLANKS}{_ORDINARY_LETTERS}]+", "").alias("rarer"),
     )
 
     def describe(found: Column) -> Column:
@@ -99,11 +102,14 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The words within three-word windows that occur twice or more. Sorting brings equal windows together."""
+    """The words within three-word windows that occur twice or more. Sorting brings equal windows together.
 
-    def window(word: Column, at: Column) -> Column:
+    Most texts repeat only a few windows. Looking these up is faster than sorting all with their places.
+    """
+
+    def window_hash(word: Column, at: Column) -> Column:
         # The last two windows are shorter, and so equal to no other.
-        return F.struct(F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)).alias("hash"), at.alias("at"))
+        return F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
 
     def covered(windows: Column) -> Column:
         def twins(each: Column, place: Column) -> Column:
@@ -113,7 +119,20 @@ def _repeated_words(words: Column) -> Column:
 
         return F.size(F.array_distinct(F.flatten(F.array_compact(F.transform(windows, twins)))))
 
-    return _let(F.sort_array(F.transform(words, window)), covered)
+    def repeated(ordered: Column) -> Column:
+        return F.array_distinct(F.filter(ordered, lambda each, place: each == F.get(ordered, place + 1)))
+
+    def count(hashes: Column, twice: Column) -> Column:
+        places = F.transform(hashes, lambda each, at: F.when(F.array_contains(twice, each), at).otherwise(-1))
+        looked_up = F.flatten(F.transform(F.array_remove(places, -1), lambda at: F.array(at, at + 1, at + 2)))
+        windows = F.transform(hashes, lambda each, at: F.struct(each.alias("hash"), at.alias("at")))
+        few = F.when(F.size(twice) == 0, 0).when(F.size(twice) <= _FEW_REPEATS, F.size(F.array_distinct(looked_up)))
+        return few.otherwise(_let(F.sort_array(windows), covered))
+
+    return _let(
+        F.transform(words, window_hash),
+        lambda hashes: _let(_let(F.sort_array(hashes), repeated), lambda twice: count(hashes, twice)),
+    )
 
 
 def _histogram(values: Column) -> Column:

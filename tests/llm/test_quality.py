@@ -49,7 +49,7 @@ def test_figures_equal_plain_counts(spark, profiles):
     noise = ["".join(draw.choices(["a ", "b ", "ab ", "A\t", "\n", "\r\n", "#"], k=size)) for size in range(90)]
     distinct = [f"w{number}" for number in range(100)]
     bounds = [distinct[:49], distinct[:50], distinct[:75] + distinct[:25], distinct[:74] + distinct[:25]]
-    texts = [*ODD_TEXTS, *noise, *map(" ".join, bounds)]
+    texts = [*ODD_TEXTS, *noise, *map(" ".join, bounds), prose(1, 900) + " " + prose(1, 300)]
     assert by_id(with_quality(documents(spark, texts), profiles), *FIGURES) == [figures(text or "") for text in texts]
 
 
