@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringmeter.functions.clock import utc_day
@@ -17,6 +17,18 @@ from ringmeter.functions.measures import (
 )
 
 CUBE_DIMENSIONS = ("queue_id", "call_type", "status", "disconnect_reason")
+_CUBE_BITS = {name: 1 << place for place, name in enumerate(reversed(CUBE_DIMENSIONS))}
+_GRAND_TOTAL = sum(_CUBE_BITS.values())
+
+# Every subset of the cube's dimensions is the beginning of one of these sort orders.
+_CUBE_ORDERS = (
+    ("queue_id", "call_type", "status", "disconnect_reason"),
+    ("call_type", "status", "disconnect_reason"),
+    ("status", "disconnect_reason", "queue_id"),
+    ("disconnect_reason", "queue_id", "call_type"),
+    ("queue_id", "status"),
+    ("call_type", "disconnect_reason"),
+)
 
 # The columns of the daily totals table, and the tally that each holds.
 DAILY_SUMS = {
@@ -97,24 +109,52 @@ def archive_manifest(archived: DataFrame) -> DataFrame:
     )
 
 
+def _first_in_cell(subset: frozenset[str]) -> str:
+    """As SQL, this subset's bit of ``first_in``: set unless the row ``before`` lies in the same cell."""
+    rolled_up = sum(bit for name, bit in _CUBE_BITS.items() if name not in subset)
+    changes = [f"{name} IS DISTINCT FROM before.{name}" for name in CUBE_DIMENSIONS if name in subset]
+    return f"shiftleft(int({' OR '.join(['before IS NULL', *changes])}), {rolled_up})"
+
+
+def _mark_first_rows(per_number: DataFrame) -> DataFrame:
+    """Mark one of a number's rows in each cell that it has rows in: bit ``rolled_up`` of ``first_in``.
+
+    In an order that begins with a cell's dimensions its rows lie together, so only the first of them
+    differs in these from the row before.
+    """
+    # Numbers share their leading digits, so they sort faster behind their hash.
+    number = Window.partitionBy("number_hash", "customer_phone")
+    marked = per_number.repartition("customer_phone").withColumns(
+        {"number_hash": F.hash("customer_phone"), "first_in": F.lit(0)}
+    )
+    # Two orders that begin with the same subset may start its cells with different rows, so only one marks it.
+    subsets = {frozenset(order[:size]): order for order in _CUBE_ORDERS for size in range(len(order) + 1)}
+    for order in _CUBE_ORDERS:
+        marks = [_first_in_cell(subset) for subset, marked_by in subsets.items() if marked_by == order]
+        marked = marked.withColumn("before", F.lag(F.struct(*order)).over(number.orderBy(*order)))
+        marked = marked.withColumn("first_in", F.expr(" | ".join(["first_in", *marks])))
+    return marked.drop("number_hash", "before")
+
+
 def outcome_cube(calls: DataFrame) -> DataFrame:
     """Calls, exact distinct callers and mean times for every subset of the four outcome dimensions.
 
     ``rolled_up`` has one bit per dimension, set where the row totals over it. Calls are first reduced to
-    one row per number and outcome. With each number's rows in one partition, the sixteen subsets are
-    then formed and made distinct without passing through a shuffle.
+    one row per number and outcome. A number counts in only one of its rows per cell, so callers add up
+    like any tally, and the sixteen subsets are formed from one row per outcome, however many callers there are.
     """
     means = ("avg_wait_seconds", "avg_handle_time")
     needed = tallies_behind(means)
-    bits = {name: 1 << place for place, name in enumerate(reversed(CUBE_DIMENSIONS))}
     cell = ["rolled_up", *CUBE_DIMENSIONS]
+    callers = [F.expr(f"count_if({HAS_NUMBER} AND getbit(first_in, {bit}) = 1)") for bit in range(_GRAND_TOTAL + 1)]
 
     per_number = calls.groupBy("customer_phone", *CUBE_DIMENSIONS).agg(*tallies(*needed))
     subsets = (
-        per_number.repartition("customer_phone")
-        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
-        .withColumns({name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in bits.items()})
+        _mark_first_rows(per_number)
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(*summed(*needed), F.array(*callers).alias("by_subset"))
+        .select(*CUBE_DIMENSIONS, *needed, F.posexplode("by_subset").alias("rolled_up", "callers"))
+        .withColumns({name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in _CUBE_BITS.items()})
     )
-    callers = subsets.groupBy("customer_phone", *cell).agg(*summed(*needed))
-    cells = callers.groupBy(*cell).agg(*summed(*needed), F.expr(f"count_if({HAS_NUMBER}) AS callers"))
+    cells = subsets.groupBy(*cell).agg(*summed(*needed, "callers"))
     return cells.select(*cell, "calls_count", "callers", *kpis(*means))

@@ -10,6 +10,7 @@ from ringmeter.plans import admission, intake, metrics
 from ringmeter.queries.catalogue import QUERIES
 from ringmeter.sources.inputs import Inputs
 from tests.compare import assert_matches_sql
+from tests.rows import call, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 WHOLE_FILTERS = {"spark.sql.maxMetadataStringLength": "10000"}
@@ -101,6 +102,13 @@ def test_rankings_are_cut_before_the_shuffle(read, plan):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", shape)
 
 
+def test_the_cube_forms_its_subsets_only_after_the_numbers_are_counted(spark, tmp_path, plan):
+    shape = plan(QUERIES["call_outcome_cube"](spark, write_tables(tmp_path, calls=[call("a")])))
+    (expansion,) = re.findall("(?:Generate|Expand) .*", shape)
+    assert "customer_phone" not in expansion
+    assert shape.count("FileScan") == 1 and "collect_" not in shape
+
+
 def test_attaching_to_a_hot_key_splits_its_partition(spark, configured, plan):
     tiny_partitions = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -1,10 +1,12 @@
 """Every query that SQL can state returns what its plain SQL returns."""
 
+import random
+
 import pytest
 
 from ringmeter.queries.catalogue import QUERIES, plain_sql
 from tests.compare import assert_matches_sql
-from tests.rows import write_tables
+from tests.rows import call, write_tables
 
 STATED_IN_SQL = [name for name in QUERIES if plain_sql(name)]
 
@@ -47,3 +49,19 @@ def test_query_matches_its_sql(spark, request, name, tables):
 def test_query_matches_its_sql_before_any_data_has_come(spark, tmp_path, name):
     data_dir = write_tables(tmp_path)
     assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+def test_the_cube_counts_a_caller_with_many_outcomes_once_in_each_cell(spark, tmp_path):
+    choices = {
+        # Made-up numbers, among them withheld ones and a switchboard.
+        "customer_phone": [None, "", "+0 0"] * 30 + [f"+0 {number}" for number in range(1, 300)],
+        "queue_id": ["sales", "Sales", "billing"],
+        "call_type": ["inbound", "outbound", "callback"],
+        "status": ["completed", "abandoned", "voicemail"],
+        "disconnect_reason": [None, "", "timeout", "Timeout"],
+        "wait_seconds": range(-5, 60),
+    }
+    pick = random.Random(1).choice
+    calls = [call(f"c{n}", **{name: pick(values) for name, values in choices.items()}) for n in range(2000)]
+    data_dir = write_tables(tmp_path, calls=calls)
+    assert_matches_sql(QUERIES["call_outcome_cube"](spark, data_dir), "call_outcome_cube", data_dir)
