analyser_backfill: shuffle slim tallies and write the runs in place

Symptom: A backfill shuffled over three times the size of the calls it read.
Evidence: On 600,000 calls (0.04 GB) three exchanges wrote 40, 48 and 49 MB: two moved all fourteen tallies for agents that need one, and the third moved the 3.2 million finished metric rows to group them by day.
Fix: Each scope fills only the tallies it reports, and they are range-partitioned by day and subject, so the tasks that sum the runs also write them; the number of tasks follows the input's splits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 393 -> 398 s, shuffle 0.98 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.16 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 738 -> 168 MB; at 6 GB of input CPU 1163 -> 1019 s, shuffle 5.36 -> 1.35 GB, spill 0.15 -> 0.00 GB, read 1.34 -> 0.93 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 1476 -> 1107 MB; with hot keys, at 1 GB of input CPU 430 -> 380 s, shuffle 0.98 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.16 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 738 -> 168 MB.

@@ -61,9 +61,10 @@ def percent(part: str, whole: str) -> Column:
     return ratio(part, whole, 100)
 
 
-def tallies(*names: str) -> list[Column]:
-    """Aggregates that tally calls."""
-    return [F.expr(f"{TALLIES[name]} AS {name}") for name in names]
+def tallies(*names: str, of: str | None = None) -> list[Column]:
+    """Aggregates that tally calls: all, or those for which the SQL condition ``of`` holds."""
+    only = f" FILTER (WHERE {of})" if of else ""
+    return [F.expr(f"{TALLIES[name]}{only} AS {name}") for name in names]
 
 
 def summed(*names: str) -> list[Column]:

@@ -64,9 +64,9 @@ def clean_up(store: Store, moment: datetime | None = None, settings: RunSettings
         table.delete_before(moment - settings.retention)
 
 
-def history_table(spark: SparkSession, location: str) -> Table:
+def history_table(spark: SparkSession, location: str, rebalances: bool = True) -> Table:
     """The backfilled runs, in one period per UTC day."""
-    return Table(spark, location, METRIC_RUNS, Layout("calculated_at", clock.DAY))
+    return Table(spark, location, METRIC_RUNS, Layout("calculated_at", clock.DAY), rebalances=rebalances)
 
 
 def backfill(
@@ -76,7 +76,8 @@ def backfill(
     days: Collection[date] | None = None,
 ) -> Table:
     """Recompute the runs of some UTC ``days``, by default of all, in place of those stored for them."""
-    history = history_table(calls.sparkSession, location)
+    # The runs come partitioned by day, in tasks sized for all calls. Only those of a few days need gathering.
+    history = history_table(calls.sparkSession, location, rebalances=bool(days))
     if days:
         midnights = sorted(map(clock.midnight, days))
         periods = {history.layout.period_at(moment) for moment in midnights}

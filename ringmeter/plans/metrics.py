@@ -13,8 +13,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringmeter.functions.clock import ceil_to, floor_to, shifted, ticks
-from ringmeter.functions.measures import OVERALL_KPIS, QUEUE_KPIS, kpi, tallies, tallies_behind
+from ringmeter.functions.clock import DAY, ceil_to, floor_to, shifted, slot_number, ticks
+from ringmeter.functions.measures import HANDLED, OVERALL_KPIS, QUEUE_KPIS, kpi, tallies, tallies_behind
 from ringmeter.settings import DEFAULT_RUNS, RunSettings
 
 STATUS_PREFIX = "status_"
@@ -37,8 +37,12 @@ CALL_COLUMNS = (
     "created_at",
 )
 
-_SUBJECTS = ("queue_id", "status", "agent_id")
-_TALLIES = (*tallies_behind(OVERALL_KPIS), "handled")
+# A tally's subject is one queue, status or agent, or none. Its scope says which, numbered like the SQL
+# grouping_id(queue_id, status, agent_id).
+_QUEUE, _STATUS, _AGENT, _OVERALL = 0b011, 0b101, 0b110, 0b111
+_SUBJECT_OF = {_QUEUE: "queue_id", _STATUS: "status", _AGENT: "agent_id", _OVERALL: "NULL"}
+_SUBJECT = ("scope", "subject")
+_TALLIES = tallies_behind(OVERALL_KPIS)
 
 
 def run_at(calls: DataFrame, moment: datetime, settings: RunSettings = DEFAULT_RUNS) -> DataFrame:
@@ -49,7 +53,7 @@ def run_at(calls: DataFrame, moment: datetime, settings: RunSettings = DEFAULT_R
 
     recent = calls.where(F.col("ended_at") >= moment - settings.reach)
     counted = _tally(recent, F.lit(moment), last_beat, settings)
-    return _metric_rows(_spread(_with_empty_runs(counted, moment, moment), settings))
+    return _metric_rows(_spread(_with_empty_runs(counted, moment, moment).repartition(*_SUBJECT), settings))
 
 
 def scheduled_runs(
@@ -63,57 +67,95 @@ def scheduled_runs(
     first_beat = F.greatest(ceil_to("created_at", settings.beat), F.lit(first))
     recent = calls.where((F.col("ended_at") >= first - settings.reach) & (F.col("created_at") <= last))
     counted = _tally(recent, first_beat, last_beat, settings)
-    return _metric_rows(_spread(_with_empty_runs(counted, first, last), settings))
+    by_subject = _with_empty_runs(counted, first, last).repartition(_spreading_tasks(calls, settings), *_SUBJECT)
+    return _metric_rows(_spread(by_subject, settings))
 
 
 def backfilled_runs(calls: DataFrame, settings: RunSettings = DEFAULT_RUNS) -> DataFrame:
-    """A run at every beat with calls, counting each call where it ended, however late it was stored."""
+    """A run at every beat with calls, counting each call where it ended, however late it was stored.
+
+    Each partition holds consecutive UTC days or a part of one, so the runs can be stored by day as they lie.
+    """
 
     def last_beat(window: timedelta) -> Column:
         return floor_to(shifted("ended_at", window), settings.beat)
 
     counted = _tally(calls, ceil_to("ended_at", settings.beat), last_beat, settings)
-    return _metric_rows(_spread(counted, settings))
+    # A tally that counts on both sides of midnight goes to both days, and each keeps its own beats.
+    days = F.sequence(slot_number("first_beat", DAY), slot_number(_past_first_beat("longest_span"), DAY))
+    tasks = _spreading_tasks(calls, settings)
+    by_day = counted.withColumn("day", F.explode(days)).repartitionByRange(tasks, "day", *_SUBJECT)
+    spread = _spread(by_day, settings, "day")
+    return _metric_rows(spread.where(F.col("day") == slot_number("calculated_at", DAY)))
 
 
 def _tally(
     calls: DataFrame, first_beat: Column, last_beat: Callable[[timedelta], Column], settings: RunSettings
 ) -> DataFrame:
-    """Tallies overall and per subject of the calls that share a first beat and each window's last beat."""
+    """Tallies overall and per subject of the calls that share a first beat and each window's last beat.
+
+    There can be as many of these rows as calls, so each fills only the tallies that its scope reports.
+    It gives its last beats as ``spans``, microseconds past the first, which are alike in most rows and compress.
+    """
     last_beats = {f"last_beat_{i}": last_beat(window) for i, window in enumerate(settings.windows.values())}
-    beats = ["first_beat", *last_beats]
-    grouped_by = [F.when(F.grouping(subject) == 0, subject) for subject in _SUBJECTS]
+    spans = F.array(*[F.unix_micros(name) - F.unix_micros("first_beat") for name in last_beats])
+    subjects = ", ".join(f"{scope}L, {column}" for scope, column in _SUBJECT_OF.items())
+    per_queue = [name for name in tallies_behind(QUEUE_KPIS) if name != "calls_count"]
+    only_overall = [name for name in _TALLIES if name not in ("calls_count", *per_queue)]
     return (
-        calls.withColumns({"first_beat": first_beat, **last_beats})
-        .groupingSets([beats, *([*beats, subject] for subject in _SUBJECTS)], *beats, *_SUBJECTS)
-        .agg(F.coalesce(*grouped_by, F.lit("overall")).alias("scope"), *tallies(*_TALLIES))
-        .where("scope != 'agent_id' OR (agent_id IS NOT NULL AND handled > 0)")
-        .withColumns({"last_beats": F.array(*last_beats), "final_beat": F.array_max(F.array(*last_beats))})
+        calls.drop(*_SUBJECT)
+        .withColumns({"first_beat": first_beat, **last_beats})
+        .selectExpr("*", f"stack({len(_SUBJECT_OF)}, {subjects}) AS (scope, subject)")
+        .where(f"scope != {_AGENT} OR (subject IS NOT NULL AND {HANDLED})")
+        .groupBy("first_beat", *last_beats, *_SUBJECT)
+        .agg(
+            *tallies("calls_count"),
+            *tallies(*per_queue, of=f"scope IN ({_OVERALL}, {_QUEUE})"),
+            *tallies(*only_overall, of=f"scope = {_OVERALL}"),
+        )
+        .withColumns({"spans": spans, "longest_span": F.array_max(spans)})
     )
 
 
+def _past_first_beat(span: str) -> Column:
+    return F.timestamp_micros(F.unix_micros("first_beat") + F.expr(span))
+
+
 def _with_empty_runs(counted: DataFrame, first: datetime, last: datetime) -> DataFrame:
     """Add an overall tally of no calls, so that these beats get a run even if nothing happened."""
     nothing = counted.sparkSession.range(1, numPartitions=1).select(
-        F.lit("overall").alias("scope"), F.lit(first).alias("first_beat"), F.lit(last).alias("final_beat")
+        F.lit(_OVERALL).alias("scope"),
+        F.lit(first).alias("first_beat"),
+        (F.unix_micros(F.lit(last)) - F.unix_micros(F.lit(first))).alias("longest_span"),
     )
     return counted.unionByName(nothing, allowMissingColumns=True)
 
 
-def _spread(counted: DataFrame, settings: RunSettings) -> DataFrame:
-    """Sum the tallies per beat and window. Overall rows stay where they do not count, to yield zeros.
+def _spreading_tasks(calls: DataFrame, settings: RunSettings) -> int:
+    """As many tasks as the calls fill, times the beats and windows in which a call can count.
+
+    Left to itself, Spark would size the tasks by the shuffled tallies, which are far smaller than their copies.
+    """
+    shuffle_partitions = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filled = max(min(calls.rdd.getNumPartitions(), shuffle_partitions), 1)
+    return filled * sum(window // settings.beat + 1 for window in settings.windows.values())
+
+
+def _spread(counted: DataFrame, settings: RunSettings, *keys: str) -> DataFrame:
+    """Sum the tallies per beat, window and ``keys``. Overall rows stay where they do not count, to yield zeros.
 
-    A subject has a few tallies per beat, however busy it is. So they are shuffled by subject before they
-    are multiplied, and the copies are summed where they are made.
+    A subject has a few tallies per beat, however busy it is. So they should come partitioned by subject and
+    ``keys``: then their copies are summed where they are made.
     """
-    is_wanted = (F.col("scope") == "queue_id") | (F.col("time_window") == settings.detail_window)
+    is_wanted = F.col("scope").isin(_OVERALL, _QUEUE) | (F.col("time_window") == settings.detail_window)
+    beats = ticks("first_beat", _past_first_beat("longest_span"), settings.beat)
     return (
-        counted.repartition(*_SUBJECTS)
-        .withColumn("calculated_at", F.explode(ticks("first_beat", "final_beat", settings.beat)))
-        .select("*", F.posexplode(F.lit(list(settings.windows))).alias("window_index", "time_window"))
-        .withColumn("counts", F.expr("calculated_at <= last_beats[window_index]"))
-        .where((F.col("scope") == "overall") | (F.col("counts") & is_wanted))
-        .groupBy("calculated_at", "time_window", "scope", *_SUBJECTS)
+        counted.select("*", F.posexplode(F.lit(list(settings.windows))).alias("window_index", "time_window"))
+        .where(is_wanted)
+        .withColumn("calculated_at", F.explode(beats))
+        .withColumn("counts", F.col("calculated_at") <= _past_first_beat("spans[window_index]"))
+        .where(f"counts OR scope = {_OVERALL}")
+        .groupBy("calculated_at", "time_window", *_SUBJECT, *keys)
         .agg(*[F.expr(f"sum({name}) FILTER (WHERE counts) AS {name}") for name in _TALLIES])
     )
 
@@ -124,10 +166,11 @@ def _metric_rows(spread: DataFrame) -> DataFrame:
 
     kpis = {name: metric(F.lit(name), kpi(name)) for name in OVERALL_KPIS}
     per_scope = {
-        "overall": kpis.values(),
-        "queue_id": [kpis[name] for name in QUEUE_KPIS],
-        "status": [metric(F.concat(F.lit(STATUS_PREFIX), "status"), F.col("calls_count"))],
-        "agent_id": [metric(F.concat(F.lit(AGENT_PREFIX), "agent_id"), F.col("handled"))],
+        _OVERALL: kpis.values(),
+        _QUEUE: [kpis[name] for name in QUEUE_KPIS],
+        _STATUS: [metric(F.concat(F.lit(STATUS_PREFIX), "subject"), F.col("calls_count"))],
+        _AGENT: [metric(F.concat(F.lit(AGENT_PREFIX), "subject"), F.col("calls_count"))],
     }
     own = F.coalesce(*[F.when(F.col("scope") == scope, F.array(*each)) for scope, each in per_scope.items()])
-    return spread.select("calculated_at", "time_window", "queue_id", F.inline(own))
+    queue_id = F.expr(f"if(scope = {_QUEUE}, subject, NULL) AS queue_id")
+    return spread.select("calculated_at", "time_window", queue_id, F.inline(own))

@@ -79,6 +79,8 @@ class Table:
     """A stored table as it was when opened or refreshed, plus its own changes.
 
     The latest value of the timestamp column ``tracked`` is noted with each change. ``options`` go to Parquet.
+    Rows are shuffled by period before they are written. A writer whose partitions are about even already, and
+    hold few periods each, can turn that off with ``rebalances``.
     """
 
     spark: SparkSession
@@ -87,6 +89,7 @@ class Table:
     layout: Layout | None = None
     tracked: str | None = None
     options: Mapping[str, str] | None = None
+    rebalances: bool = True
 
     def __post_init__(self) -> None:
         self.path = self.path.rstrip("/")
@@ -241,8 +244,10 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows, partitions = rows.to(self.schema), None
         if self.layout:
-            # Rebalancing merges small partitions and splits large ones, so a busy period gets many writers.
-            rows = rows.withColumn("period", self.layout.period()).hint("rebalance", "period")
+            rows = rows.withColumn("period", self.layout.period())
+            if self.rebalances:
+                # Rebalancing merges small partitions and splits large ones, so a busy period gets many writers.
+                rows = rows.hint("rebalance", "period")
             rows, partitions = rows.sortWithinPartitions("period", self.layout.column), "period"
         rows.write.options(**(self.options or {})).parquet(self._locate(folder), partitionBy=partitions)
 

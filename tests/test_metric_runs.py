@@ -4,7 +4,9 @@ import json
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from ringmeter.functions.clock import utc_day
 from ringmeter.functions.measures import OVERALL_KPIS
 from ringmeter.jobs import analyser, daily
 from ringmeter.jobs.dashboard import DIRECTORIES, refresh, refresh_directory
@@ -84,6 +86,44 @@ def test_backfilling_a_day_counts_calls_before_midnight_and_keeps_other_days(spa
     assert marks(redone) == [(at(minute), 1 if minute < 720 else 2) for minute in range(714, 725, 2)]
 
 
+def test_a_backfill_counts_repeated_and_incomplete_calls_across_midnight(spark, tmp_path):
+    late = {"ended_at": at(719)}
+    calls = [
+        *[call("twice", **late)] * 2,
+        call("no agent or queue", agent_id=None, queue_id=None, wait_seconds=None, **late),
+        call("no status", status=None, **late),
+        call("empty names", agent_id="", queue_id="", **late),
+        call("no end", ended_at=None),
+    ]
+    runs = analyser.backfill(frame(spark, "calls", calls), str(tmp_path)).read()
+    counts = runs.where("time_window = '10m' AND (name IS NULL OR name RLIKE 'calls|status')")
+    per_run = [
+        (None, None, 1),
+        (None, "agent_calls_", 1),
+        (None, "agent_calls_ann", 2),
+        (None, "calls_count", 1),
+        (None, "calls_count", 5),
+        (None, "status_completed", 4),
+        ("", "calls_count", 1),
+        ("sales", "calls_count", 3),
+    ]
+    expected = [(at(minute), "10m", *row) for minute in range(720, 729, 2) for row in per_run]
+    assert tuples(counts) == expected
+    waits = runs.where("time_window = '2m' AND name = 'avg_wait_seconds' AND value > 0")
+    assert tuples(waits, "queue_id", "value") == [(None, 8), ("", 10), ("sales", 10)]
+    assert analyser.backfill(frame(spark, "calls", []), str(tmp_path)).read().isEmpty()
+
+
+def test_backfilled_runs_split_a_busy_day_and_keep_quiet_ones_together(spark):
+    quiet = [call(f"quiet {day}", ended_at=at(day * 24 * 60)) for day in range(1, 21)]
+    busy = [call(f"busy {n}", agent_id=str(n)) for n in range(400)]
+    runs = metrics.backfilled_runs(frame(spark, "calls", quiet + busy).coalesce(1))
+    pieces = tuples(runs.select(utc_day("calculated_at"), F.spark_partition_id()).distinct())
+    days, tasks = zip(*pieces)
+    assert days.count(at().date()) > 4
+    assert len(pieces) < len(set(days)) + len(set(tasks))
+
+
 def test_computed_runs_pass_their_own_audit(spark, awkward_tables):
     runs = metrics.backfilled_runs(frame(spark, "calls", awkward_tables["calls"])).selectExpr("*", "0 AS id")
     findings = tuples(run_history.run_findings(runs).where("agent_calls > 0 OR status_calls = 0"), "findings")

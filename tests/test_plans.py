@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ringmeter.functions.clock import latest_time
 from ringmeter.operators.keyed import attach, top_per_key
@@ -46,6 +47,19 @@ def plan(capsys):
     return physical_plan
 
 
+@pytest.fixture
+def written_plans(plan, monkeypatch):
+    """The plans of the rows that are written as Parquet during the test."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def noting(writer, *args, **options):
+        plans.append(plan(writer._df))
+        parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 @pytest.fixture
 def read(spark, sample_dir):
     return Inputs(spark, sample_dir).read
@@ -67,6 +81,13 @@ def test_a_metric_run_is_one_scan_of_its_window(read, configured, plan):
     assert "call_id" not in scan and "customer_phone" not in scan
 
 
+def test_a_backfill_shuffles_its_tallies_but_not_their_copies(spark, tmp_path, written_plans):
+    QUERIES["analyser_backfill"](spark, write_tables(tmp_path, calls=[call("a")]))
+    (shape,) = written_plans
+    assert (shape.count("FileScan"), shape.count("Exchange")) == (1, 2)
+    assert "calculated_at" not in shape.partition("Exchange")[2]
+
+
 def test_dashboard_reads_skip_the_older_runs(spark, sample_dir, configured, plan):
     with configured(WHOLE_FILTERS):
         shape = plan(QUERIES["latest_queue_metrics"](spark, sample_dir))
