@@ -13,3 +13,9 @@ def spread_out(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.hint("rebalance", cores)
+
+
+def filled_tasks(rows: DataFrame) -> int:
+    """How many shuffle partitions the scanned ``rows`` fill: one per split, up to the session's number."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(rows.rdd.getNumPartitions(), partitions), 1)

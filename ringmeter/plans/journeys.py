@@ -22,6 +22,7 @@ from ringmeter.functions.clock import (
 from ringmeter.functions.measures import HANDLED, HAS_NUMBER, INBOUND, UNANSWERED, percent, summed
 from ringmeter.operators.asof import not_followed, with_next
 from ringmeter.operators.graphs import follow_chains
+from ringmeter.operators.hot_keys import has_frequent_key
 
 HANDOVER_TIME = timedelta(minutes=10)
 
@@ -170,9 +171,10 @@ def _session_figures() -> list[Column]:
 
 
 def session_pieces(calls: DataFrame, gap: timedelta = HALF_HOUR) -> DataFrame:
-    """Each number's calls summed per slot as long as ``gap``, within which no session can break.
+    """The calls as pieces of sessions, of which no number has too many for one task.
 
-    However often a number calls, it is left with one row per slot.
+    A frequent number's calls are summed per slot as long as ``gap``, within which no session can break.
+    All others stay single: they seldom share a slot, so summing would shuffle them without making them fewer.
     """
     singles = calls.where(HAS_NUMBER).selectExpr(
         "customer_phone",
@@ -184,8 +186,9 @@ def session_pieces(calls: DataFrame, gap: timedelta = HALF_HOUR) -> DataFrame:
         "call_id AS last_call_id",
         "status AS last_status",
     )
-    per_slot = singles.groupBy(slot_number("first_ended_at", gap).alias("slot"), "customer_phone")
-    return per_slot.agg(*_session_figures()).drop("slot")
+    is_frequent = has_frequent_key(singles, "customer_phone")
+    per_slot = singles.where(is_frequent).groupBy(slot_number("first_ended_at", gap).alias("slot"), "customer_phone")
+    return per_slot.agg(*_session_figures()).drop("slot").unionByName(singles.where(~is_frequent))
 
 
 def joined_sessions(pieces: DataFrame, gap: timedelta = HALF_HOUR, *extra: Column) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ringmeter.functions.clock import DAY, ceil_to, floor_to, shifted, slot_number, ticks
 from ringmeter.functions.measures import HANDLED, OVERALL_KPIS, QUEUE_KPIS, kpi, tallies, tallies_behind
+from ringmeter.operators.spread import filled_tasks
 from ringmeter.settings import DEFAULT_RUNS, RunSettings
 
 STATUS_PREFIX = "status_"
@@ -136,9 +137,7 @@ def _spreading_tasks(calls: DataFrame, settings: RunSettings) -> int:
 
     Left to itself, Spark would size the tasks by the shuffled tallies, which are far smaller than their copies.
     """
-    shuffle_partitions = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    filled = max(min(calls.rdd.getNumPartitions(), shuffle_partitions), 1)
-    return filled * sum(window // settings.beat + 1 for window in settings.windows.values())
+    return filled_tasks(calls) * sum(window // settings.beat + 1 for window in settings.windows.values())
 
 
 def _spread(counted: DataFrame, settings: RunSettings, *keys: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringmeter.functions.clock import DAY, HALF_HOUR, shifted, slot_number
 from ringmeter.functions.measures import HAS_NUMBER
+from ringmeter.operators.spread import filled_tasks
 from ringmeter.plans import journeys
 from ringmeter.schemas import LONG, TEXT, TIME, extended, schema
 from ringmeter.sources.scratch import cached
@@ -33,6 +34,9 @@ SESSIONS = schema(
 # The few sessions that last over a day, such as a switchboard's, are filed under a day that never comes.
 _ENDLESS_DAY = 10**9
 
+# Rows take several times their stored size while they are sorted, so a split is joined by several tasks.
+_TASKS_PER_SPLIT = 3
+
 
 @dataclass(frozen=True)
 class _ByDayAndNumber(Buckets):
@@ -64,6 +68,11 @@ def _parts_within_reach(calls: DataFrame, gap: timedelta) -> set[int]:
     return {row[0] for row in on_days.select(_LAYOUT.on_day(F.col("day"))).distinct().collect()}
 
 
+def _by_number(pieces: DataFrame, *sources: DataFrame) -> DataFrame:
+    """``pieces`` with each number's in one task, in as many tasks as their ``sources`` call for."""
+    return pieces.repartition(_TASKS_PER_SPLIT * sum(map(filled_tasks, sources)), "customer_phone")
+
+
 def start_caller_sessions(
     calls: DataFrame,
     location: str,
@@ -77,11 +86,11 @@ def start_caller_sessions(
     def apply_batch(batch: DataFrame, step: Step) -> None:
         pieces = journeys.session_pieces(batch, gap)
         if not table.exists() or table.has_applied(step):
-            table.append(journeys.joined_sessions(pieces, gap), step)
+            table.append(journeys.joined_sessions(_by_number(pieces, batch), gap), step)
             return
         nearby = table.read(_parts_within_reach(batch, gap)).withColumn("part", _LAYOUT.period())
         origins = [F.collect_set("part").alias("parts"), F.bool_or(F.isnull("part")).alias("has_grown")]
-        both = nearby.unionByName(pieces, allowMissingColumns=True)
+        both = _by_number(nearby.unionByName(pieces, allowMissingColumns=True), nearby, batch)
         with cached(journeys.joined_sessions(both, gap, *origins)) as sessions:
             old_and_new = F.explode(F.array_append("parts", _LAYOUT.period()))
             changed = {row[0] for row in sessions.where("has_grown").select(old_and_new).distinct().collect()}

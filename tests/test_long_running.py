@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ringmeter.jobs import analyser, daily, history, roster
+from ringmeter.operators.hot_keys import HOT_ROWS_SETTING
 from ringmeter.plans import admission, journeys, live_replay
 from ringmeter.queries.workspace import Workspace
 from ringmeter.schemas import CALLS, INPUT_TABLES
@@ -201,6 +202,28 @@ def test_a_session_of_several_days_keeps_growing(spark, feed, places):
     assert tuples(sessions.read_sessions(spark, places[0]), "calls_count") == [(241,)]
 
 
+@pytest.mark.parametrize("hot_rows", ["1", "1000"])
+def test_sessions_keep_repeated_and_incomplete_calls(spark, feed, places, configured, hot_rows):
+    first = [
+        *[call("twice", status="abandoned")] * 2,
+        call("no end", ended_at=None),
+        call("just within", ended_at=at(30, micros=-1), wait_seconds=None),
+        call("just apart", ended_at=at(60, micros=-1), status=None, wait_seconds=None),
+        call("never ends", customer_phone="+0 2", ended_at=None),
+        call("withheld", customer_phone=""),
+        call("unknown", customer_phone=None),
+    ]
+    tie = [call("late tie", ended_at=at(30, micros=-1), status="voicemail")]
+    with configured({HOT_ROWS_SETTING: hot_rows}):
+        for calls in (first, [], tie):
+            sessions.start_caller_sessions(feed("calls", calls), *places).awaitTermination()
+    assert tuples(sessions.read_sessions(spark, places[0])) == [
+        ("+0 1", at(), at(30, micros=-1), 5, 2, 40, "voicemail"),
+        ("+0 1", at(60, micros=-1), at(60, micros=-1), 1, None, None, None),
+        ("+0 2", None, None, 1, 0, 10, "completed"),
+    ]
+
+
 def test_a_late_call_ranks_only_its_own_windows_anew(spark, store, feed, places, opened_files):
     def run(calls):
         windows.start_leaderboards(feed("calls", calls), store.table("agents").read(), *places).awaitTermination()

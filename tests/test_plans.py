@@ -7,11 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from ringmeter.functions.clock import latest_time
 from ringmeter.operators.keyed import attach, top_per_key
-from ringmeter.plans import admission, intake, metrics
+from ringmeter.plans import admission, intake, journeys, metrics
 from ringmeter.queries.catalogue import QUERIES
 from ringmeter.sources.inputs import Inputs
-from tests.compare import assert_matches_sql
-from tests.rows import call, write_tables
+from tests.compare import assert_matches_sql, tuples
+from tests.rows import at, call, frame, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 WHOLE_FILTERS = {"spark.sql.maxMetadataStringLength": "10000"}
@@ -88,6 +88,20 @@ def test_a_backfill_shuffles_its_tallies_but_not_their_copies(spark, tmp_path, w
     assert "calculated_at" not in shape.partition("Exchange")[2]
 
 
+def test_rare_callers_are_shuffled_once_to_be_joined_and_once_to_be_stored(spark, tmp_path, written_plans):
+    calls = [call(str(n), customer_phone=f"+0 {n}") for n in range(20)]
+    assert QUERIES["stream_caller_sessions"](spark, write_tables(tmp_path, calls=calls)).count() == 20
+    (shape,) = written_plans
+    assert shape.count("Exchange") == 2
+
+
+def test_only_a_frequent_number_is_summed_per_slot(spark):
+    rare = [call(f"rare {n}", customer_phone=f"+0 2{n // 2}") for n in range(10)]
+    switchboard = [call(f"busy {n}", ended_at=at(n)) for n in range(60)]
+    pieces = journeys.session_pieces(frame(spark, "calls", rare + switchboard))
+    assert tuples(pieces, "calls_count") == [(1,)] * 10 + [(30,)] * 2
+
+
 def test_dashboard_reads_skip_the_older_runs(spark, sample_dir, configured, plan):
     with configured(WHOLE_FILTERS):
         shape = plan(QUERIES["latest_queue_metrics"](spark, sample_dir))
