@@ -42,6 +42,17 @@ def _carry_rows(blocked: DataFrame, keys: Sequence[str], columns: Mapping[str, R
     return per_block.selectExpr(*keys, "_block", *carried, "false AS _is_given")
 
 
+def _with_carries(
+    given: DataFrame, carries: DataFrame, keys: Sequence[str], values: Mapping[str, Column], tasks: int | None
+) -> DataFrame:
+    """The ``given`` rows with their ``values``, and the ``carries``, which bring their own."""
+    if tasks is None:
+        return given.withColumns(values).unionByName(carries, allowMissingColumns=True)
+    either = {name: F.when(F.col("_is_given"), value).otherwise(F.col(name)) for name, value in values.items()}
+    bare = given.unionByName(carries, allowMissingColumns=True)
+    return bare.repartition(tasks, *keys, either["_block"]).withColumns(either)
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -49,18 +60,26 @@ def with_running(
     columns: Mapping[str, Running],
     block: Column | None = None,
     is_cut: Column | str = "true",
+    totals_from: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add running aggregates per key, in the ascending order of the ``order`` columns.
 
     ``block`` must never decrease along that order; without it each key is scanned whole. The rows are
     shuffled once, and those for which ``is_cut`` holds are read twice. Any other key must be a single block.
+
+    Two options make blocks cheaper. ``totals_from`` takes the place of the second reading, and must have the
+    same aggregates per key and block. With a number of ``tasks``, the rows are shuffled bare and get their
+    values afterwards; left to itself, Spark would then pack more rows into each task.
     """
-    values = [f"{running.value} AS _{name}" for name, running in columns.items()]
-    scanned, partition = rows.selectExpr("*", *values, "true AS _is_given"), keys
-    if block is not None:
-        blocked, partition = scanned.withColumn("_block", block), [*keys, "_block"]
-        carries = _carry_rows(blocked.where(is_cut), keys, columns)
-        scanned = blocked.unionByName(carries, allowMissingColumns=True)
+    values = {f"_{name}": F.expr(running.value) for name, running in columns.items()}
+    given = rows.withColumn("_is_given", F.lit(True))
+    if block is None:
+        scanned, partition = given.withColumns(values), keys
+    else:
+        values, partition = values | {"_block": block}, [*keys, "_block"]
+        totalled = (rows if totals_from is None else totals_from).withColumns(values)
+        scanned = _with_carries(given, _carry_rows(totalled.where(is_cut), keys, columns), keys, values, tasks)
 
     results = [
         f"{function}(_{name}) {_over(['_hash', *partition], order, side, leading=['_is_given'])} AS {name}"

@@ -18,6 +18,8 @@ def trailing(
     span: timedelta,
     aggregates: Mapping[str, str],
     block: timedelta | None = None,
+    totals_from: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """For rows with distinct ``time`` t, replace columns by their aggregate after t - ``span`` and up to t.
 
@@ -25,12 +27,17 @@ def trailing(
     span ending at t is the start of t's slot plus the rest of the slot before. So each row is listed twice,
     when it enters and one slot later when it leaves: what counts at t has entered in this slot or has yet
     to leave in it. Where a slot has too many rows for one task, ``block`` cuts it into shorter pieces.
+
+    ``totals_from`` are the rows that ``instants`` were aggregated from; for it and ``tasks`` see ``with_running``.
     """
-    moves = (
-        instants.withColumn("_enters", F.explode(F.lit([True, False])))
-        .withColumn("_at", F.when(F.col("_enters"), F.col(time)).otherwise(shifted(time, span)))
-        .withColumn("_slot", slot_number("_at", span))
-    )
+
+    def moves(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("_enters", F.explode(F.lit([True, False])))
+            .withColumn("_at", F.when(F.col("_enters"), F.col(time)).otherwise(shifted(time, span)))
+            .withColumn("_slot", slot_number("_at", span))
+        )
+
     parts, results = {}, {}
     for name, function in aggregates.items():
         parts[f"entered_{name}"] = Running(function, f"if(_enters, {name}, NULL)", "through")
@@ -38,5 +45,8 @@ def trailing(
         results[name] = F.expr(_COMBINED[function].format(name))
 
     blocks = slot_number("_at", block) if block else None
-    scanned = with_running(moves, ["_slot"], ["_at", "_enters"], parts, blocks)
+    totalled = None if totals_from is None else moves(totals_from)
+    scanned = with_running(
+        moves(instants), ["_slot"], ["_at", "_enters"], parts, blocks, totals_from=totalled, tasks=tasks
+    )
     return scanned.where("_enters").withColumns({time: F.col("_at"), **results}).select(*instants.columns)

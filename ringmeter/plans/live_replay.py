@@ -8,6 +8,7 @@ from ringmeter.functions.clock import HOUR, SECOND, ceil_to, seconds_between, sh
 from ringmeter.operators.hot_keys import with_running_per_key
 from ringmeter.operators.keyed import attach, broadcast_if_small, last_per_key
 from ringmeter.operators.scan import Running, with_running
+from ringmeter.operators.spread import filled_tasks
 from ringmeter.operators.trailing import trailing
 from ringmeter.plans import live
 from ringmeter.plans.admission import arrival_order
@@ -16,12 +17,17 @@ from ringmeter.sources.scratch import checkpointed
 
 # Arrivals are sorted in pieces of this length, each of which has at most ten million distinct times.
 _ARRIVAL_BLOCK = 10 * SECOND
+# Each arrival becomes two rows, which are sorted twice, so a split of events is work for several tasks.
+_TASKS_PER_SPLIT = 3
 
 
 def per_arrival(events: DataFrame, settings: LiveSettings = DEFAULT_LIVE) -> DataFrame:
     """The buffer's figures after each distinct arrival time."""
-    instants = live.arrivals(events).groupBy("arrived_at").agg(*live.combined_tallies())
-    buffers = trailing(instants, "arrived_at", settings.buffer, live.BUFFER_TALLIES, _ARRIVAL_BLOCK)
+    arrivals = live.arrivals(events)
+    instants = arrivals.groupBy("arrived_at").agg(*live.combined_tallies())
+    tasks = _TASKS_PER_SPLIT * filled_tasks(events)
+    # The blocks are totalled from the log, where a block's arrivals mostly lie together. Its instants are scattered.
+    buffers = trailing(instants, "arrived_at", settings.buffer, live.BUFFER_TALLIES, _ARRIVAL_BLOCK, arrivals, tasks)
     return live.with_buffer_figures(buffers, settings).select(
         "arrived_at",
         "buffer_size",

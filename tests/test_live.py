@@ -32,6 +32,24 @@ def topic(spark, tmp_path):
     return folder
 
 
+def test_rolling_figures_count_repeated_and_incomplete_events(spark):
+    events = [
+        *[event(1, status="abandoned", wait_seconds=30)] * 2,
+        event(2, arrived_at=at(1), status=None, wait_seconds=None, sla_met=None),
+        event(3, arrived_at=at(5, micros=-1), wait_seconds=-80),
+        event(4, arrived_at=at(6), wait_seconds=-1),
+        event(5, arrived_at=None),
+    ]
+    assert tuples(live_replay.per_arrival(frame(spark, "call_events", events))) == [
+        (None, 1, 10, 10, 0, 100, 0),
+        (at(), 2, 30, 30, 0, 100, 100),
+        (at(1), 3, 20, 30, 0, 200 / 3, 200 / 3),
+        (at(5, micros=-1), 4, -5, 30, 0, 75, 50),
+        (at(6), 2, -40, 0, 0, 100, 0),
+    ]
+    assert live_replay.per_arrival(frame(spark, "call_events", [])).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("divisor", "micros", "state"),
     [

@@ -103,6 +103,9 @@ def test_trailing_spans_exclude_their_start_and_include_their_end(spark, span, b
         expected.append((time, sum(values), max(values)))
     instants = given.toDF("time", "total", "highest")
     assert tuples(trailing(instants, "time", span, {"total": "sum", "highest": "max"}, block)) == expected
+    single = table(spark, rows).selectExpr("time", "value AS total", "value AS highest")
+    dealt = trailing(instants, "time", span, {"total": "sum", "highest": "max"}, block, totals_from=single, tasks=5)
+    assert tuples(dealt) == expected
 
 
 def test_quantiles_are_values_at_exact_places(spark):

@@ -11,7 +11,7 @@ from ringmeter.plans import admission, intake, journeys, metrics
 from ringmeter.queries.catalogue import QUERIES
 from ringmeter.sources.inputs import Inputs
 from tests.compare import assert_matches_sql, tuples
-from tests.rows import at, call, frame, write_tables
+from tests.rows import at, call, event, frame, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 WHOLE_FILTERS = {"spark.sql.maxMetadataStringLength": "10000"}
@@ -102,6 +102,12 @@ def test_only_a_frequent_number_is_summed_per_slot(spark):
     assert tuples(pieces, "calls_count") == [(1,)] * 10 + [(30,)] * 2
 
 
+def test_rolling_figures_use_their_instants_once_and_shuffle_them_bare(spark, tmp_path, plan):
+    shape = plan(QUERIES["live_rolling_per_arrival"](spark, write_tables(tmp_path, call_events=[event(1)])))
+    assert shape.count("hashpartitioning(arrived_at") == 1
+    assert shape.count("Exchange") == 4 and "xxhash64" not in shape.partition("Exchange")[2]
+
+
 def test_dashboard_reads_skip_the_older_runs(spark, sample_dir, configured, plan):
     with configured(WHOLE_FILTERS):
         shape = plan(QUERIES["latest_queue_metrics"](spark, sample_dir))
